@@ -1,0 +1,108 @@
+"""Quotes: a staple's farm, wholesale and store price side by side, per place and month.
+
+All kinds of table are matched to staples in one scan and meet in one aggregation, so the models
+that compare the steps of the chain need no joins between price panels.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricetrail.functions.amounts import is_finite
+from pricetrail.functions.places import NATION_INDENT
+from pricetrail.models.retail import official_places
+from pricetrail.settings import CHANGE_ONLY, FARMGATE, NATIONAL_CODE, RETAIL, WHOLESALE
+from pricetrail.staging.lines import latest, priced_rows
+
+SERIES_KEY = ["staple", "geo_code"]
+QUOTE_KEY = [*SERIES_KEY, "month"]
+
+# The kind of table in which each step's prices are found.
+_KIND_OF_STEP = {RETAIL: RETAIL, FARMGATE: FARMGATE, WHOLESALE: WHOLESALE, CHANGE_ONLY: FARMGATE}
+
+# What a quote keeps of the line that priced each step.
+_DETAILS = {
+    RETAIL: ("price", "released_at", "indent"),
+    FARMGATE: ("price", "released_at", "months_in_period", "retail_yield"),
+    WHOLESALE: ("price", "released_at"),
+    CHANGE_ONLY: ("price",),
+}
+
+
+def place_codes(geolocations: DataFrame, geo_labels: DataFrame) -> DataFrame:
+    """The ``geo_code`` of each ``geo_label``: official names for retail, own spellings elsewhere."""
+    retail = official_places(geolocations).selectExpr("true AS is_retail", "geo_label", "geo_code")
+    return retail.unionByName(geo_labels.selectExpr("false AS is_retail", "geo_label", "geo_code"))
+
+
+def staple_products(staples: DataFrame, commodity_maps: DataFrame) -> DataFrame:
+    """The commodity that prices each staple at each ``step``.
+
+    ``source`` is the table to look in. It is empty for store prices, which any retail table gives.
+    """
+    kind = F.col("kind")
+    usable_yield = is_finite("retail_yield") & (F.col("retail_yield") > 0)
+    usable = kind.isin(WHOLESALE, CHANGE_ONLY) | ((kind == FARMGATE) & usable_yield)
+    mapped = commodity_maps.where(usable).select(
+        "staple",
+        kind.alias("step"),
+        F.when(kind == WHOLESALE, WHOLESALE).otherwise(FARMGATE).alias("kind"),
+        F.col("table_id").alias("source"),
+        "commodity",
+        "retail_yield",
+    )
+    sold = staples.selectExpr(
+        "staple", f"'{RETAIL}' AS step", f"'{RETAIL}' AS kind", "'' AS source", "commodity"
+    )
+    return mapped.unionByName(sold, allowMissingColumns=True)
+
+
+def staple_quotes(
+    lines: DataFrame, places: DataFrame, products: DataFrame, steps: Sequence[str]
+) -> DataFrame:
+    """One row per staple, place and month with a price above zero at any of the steps.
+
+    For each step, ``STEP_count`` is the number of prices found. ``STEP_price`` and the step's other
+    details are null unless that is exactly one: two prices are ambiguous even if they agree.
+    """
+    matched = _match_lines(lines, places, products, steps)
+    carried = ["step", "released_at", "indent", "months_in_period", "retail_yield"]
+    prices = priced_rows(matched, *SERIES_KEY, *carried).where("price > 0")
+
+    def summary(step: str) -> list[Column]:
+        at_step = f"FILTER (WHERE step = '{step}')"
+        sole = [
+            f"if(count(*) {at_step} = 1, max({name}) {at_step}, NULL) AS {step}_{name}"
+            for name in _DETAILS[step]
+        ]
+        return [F.expr(text) for text in (f"count(*) {at_step} AS {step}_count", *sole)]
+
+    return prices.groupBy(*QUOTE_KEY).agg(*(column for step in steps for column in summary(step)))
+
+
+def _match_lines(
+    lines: DataFrame, places: DataFrame, products: DataFrame, steps: Sequence[str]
+) -> DataFrame:
+    """The latest lines with a ``geo_code``, once for each ``staple`` and ``step`` they price."""
+    is_retail = F.col("kind") == RETAIL
+    placed = (
+        latest(lines, *sorted({_KIND_OF_STEP[step] for step in steps}))
+        .withColumns(
+            {"is_retail": is_retail, "source": F.when(is_retail, "").otherwise(F.col("table_id"))}
+        )
+        .join(places, ["is_retail", "geo_label"], "left")
+    )
+    # Change-only foods are national by their indent, however the table spells the nation.
+    national_farm = (F.col("kind") == FARMGATE) & (F.col("indent") == NATION_INDENT)
+    geo_code = F.when(F.col("step") != CHANGE_ONLY, F.col("geo_code")).when(
+        national_farm, NATIONAL_CODE
+    )
+    return (
+        placed.where(F.isnotnull("geo_code") | national_farm)
+        .join(products.where(F.col("step").isin(*steps)), ["kind", "source", "commodity"])
+        .withColumn("geo_code", geo_code)
+        .where("geo_code IS NOT NULL")
+    )

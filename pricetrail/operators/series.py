@@ -1,0 +1,39 @@
+"""Looking along a monthly series by the calendar, so that a gap is never bridged.
+
+A series has at most one row per ``month``, which bounds every window here by the calendar.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from pricetrail.functions.periods import month_number
+
+
+def in_month_order(*keys: str) -> WindowSpec:
+    """Each series from its first month to its last."""
+    return Window.partitionBy(*keys).orderBy("month")
+
+
+def whole_series(*keys: str) -> WindowSpec:
+    """All rows of each series. The fixed order makes floating-point sums repeatable."""
+    return in_month_order(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def with_earlier(
+    frame: DataFrame, keys: Sequence[str], **wanted: tuple[Column | str, int]
+) -> DataFrame:
+    """Add, for each ``name=(value, n)``, the value exactly ``n`` calendar months earlier.
+
+    It is null where the series has no such month. All offsets share one shuffle and one sort.
+    """
+    series = Window.partitionBy(*keys).orderBy("_month_no")
+    earlier = {
+        name: F.first(value).over(series.rangeBetween(-months, -months))
+        for name, (value, months) in wanted.items()
+    }
+    numbered = frame.withColumn("_month_no", month_number("month"))
+    return numbered.withColumns(earlier).drop("_month_no")
