@@ -18,6 +18,9 @@ _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
 RETAIL_MARKS = (".", "..")
 ALL_MARKS = (".", "..", "...")
 
+# Columns count from 1, and the two labels come first.
+FIRST_CELL_COLUMN = 3
+
 _TO_THE_END = 2**31 - 1
 
 

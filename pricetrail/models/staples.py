@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change
@@ -72,8 +72,13 @@ def staple_prices(prices: DataFrame, geolocations: DataFrame, staples: DataFrame
     )
 
 
-def without_excluded(prices: DataFrame, share_exclusions: DataFrame) -> DataFrame:
-    """Drop the rows on the exclusion list, where a null month stands for every month."""
+def without_excluded(
+    prices: DataFrame, share_exclusions: DataFrame, only: Column | None = None
+) -> DataFrame:
+    """Drop the rows on the exclusion list, where a null month stands for every month.
+
+    If ``only`` is given, the list applies just to the rows that meet it.
+    """
     excluded = share_exclusions.selectExpr(
         "geo_code AS excluded_code", "staple AS excluded_staple", "price_month"
     ).distinct()
@@ -81,7 +86,7 @@ def without_excluded(prices: DataFrame, share_exclusions: DataFrame) -> DataFram
         "staple = excluded_staple AND geo_code = excluded_code"
         " AND (price_month IS NULL OR price_month = month)"
     )
-    return prices.join(excluded, covered, "left_anti")
+    return prices.join(excluded, covered if only is None else covered & only, "anti")
 
 
 def farm_prices(quotes: DataFrame, *carried: str) -> DataFrame:

@@ -7,9 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 Result = TypeVar("Result")
 
@@ -27,6 +29,13 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def summary_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """The few rows in which a job sums up its run, as a frame that needs no Python on executors."""
+    fields = DataType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), fields)
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

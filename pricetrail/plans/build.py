@@ -16,7 +16,7 @@ from pricetrail.settings import CPI, FARMGATE, RETAIL, STEPS, WHOLESALE, Setting
 from pricetrail.sources.scratch import checkpointed, stored
 from pricetrail.sources.tables import Tables
 from pricetrail.staging.feed import Feed
-from pricetrail.staging.lines import is_modelled
+from pricetrail.staging.lines import is_modelled, stage_lines
 from pricetrail.staging.panels import cpi_panel
 
 
@@ -62,9 +62,14 @@ class Build:
         """The snapshots that models and checks read."""
         return (self._feed or Feed.of_downloads(self.tables)).where(is_modelled())
 
+    @model
+    def all_lines(self) -> DataFrame:
+        """The staged lines and the unsound ones."""
+        return stage_lines(self.feed.split_lines())
+
     @model
     def lines(self) -> DataFrame:
-        return self.feed.staged_lines()
+        return self.all_lines.where("is_sound")
 
     @model
     def retail_lines(self) -> DataFrame:
@@ -189,8 +194,8 @@ class FullBuild(Build):
     """
 
     @model
-    def lines(self) -> DataFrame:
-        return stored(super().lines)
+    def all_lines(self) -> DataFrame:
+        return stored(super().all_lines)
 
     @model
     def cpi(self) -> DataFrame:

@@ -20,6 +20,11 @@ CHANGE_ONLY = "change_only"
 # The steps between farm and store at which a staple can have a price.
 STEPS = (RETAIL, FARMGATE, WHOLESALE, CHANGE_ONLY)
 
+# Reports over a fixed folder of tables use fixed days, so that they can be repeated: the day that
+# stands for today, and the day from which downloads count as the newest releases.
+REPORT_DAY = date(2026, 5, 15)
+NEWEST_RELEASES_FROM = date(2026, 2, 1)
+
 
 @dataclass(frozen=True)
 class PriceIndex:

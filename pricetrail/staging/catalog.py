@@ -74,8 +74,8 @@ def with_layout(catalog: DataFrame) -> DataFrame:
     """Read each snapshot's header once, so that no line or cell has to.
 
     Adds ``periods`` (the names of the cell columns), ``months`` (the first day of each, null for
-    yearly averages and anything else that this kind of table does not stage), ``place_is_second``
-    and ``is_quarterly``.
+    yearly averages and anything else that this kind of table does not stage), and the flags
+    ``place_is_second``, ``is_quarterly`` and ``repeats_month``.
     """
     names = column_names(F.col("header_line"))
     second_name = F.get(names, 1)
@@ -92,4 +92,5 @@ def with_layout(catalog: DataFrame) -> DataFrame:
         .otherwise(periods.calendar(periods.FULL_MONTHS))
     )
     months = F.transform("periods", lambda period: periods.period_start(period, calendar))
-    return headed.withColumn("months", months)
+    repeats_month = F.expr("array_compact(months) <> array_compact(array_distinct(months))")
+    return headed.withColumn("months", months).withColumn("repeats_month", repeats_month)

@@ -37,11 +37,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_lines(sound_lines: DataFrame) -> DataFrame:
-    """Clean the labels by the rules of each kind of table.
+def stage_lines(split: DataFrame) -> DataFrame:
+    """Clean the labels of split lines by the rules of each kind of table.
 
     Farmgate and wholesale tables are used down to regions only, and spell places their own way.
-    ``geo_label`` is the spelling under which a place is looked up.
+    ``geo_label`` is the spelling under which a place is looked up. Unsound lines pass through,
+    with their text in ``unsound_text``.
     """
     place, indent, geolocation = F.col("place"), F.col("indent"), F.col("geolocation")
     commodity, quarterly = F.col("commodity"), F.col("is_quarterly")
@@ -51,8 +52,8 @@ def stage_lines(sound_lines: DataFrame) -> DataFrame:
     label = F.lower(F.when(regional, places.without_footnote(geolocation)).otherwise(geolocation))
     level = F.when(regional & (indent > 0), "region").otherwise(places.level_of(indent))
     return (
-        sound_lines.withColumns({"indent": places.indent_of(place), "geolocation": name})
-        .where(~regional | (indent <= places.REGION_INDENT))
+        split.withColumns({"indent": places.indent_of(place), "geolocation": name})
+        .where(~regional | (indent <= places.REGION_INDENT) | ~F.col("is_sound"))
         .select(
             *LINE_KEY,
             "kind",
@@ -66,7 +67,10 @@ def stage_lines(sound_lines: DataFrame) -> DataFrame:
             F.when(quarterly, places.unindented(commodity)).otherwise(commodity).alias("commodity"),
             F.when(quarterly, MONTHS_IN_QUARTER).otherwise(1).alias("months_in_period"),
             "months",
+            "repeats_month",
             "cells",
+            "is_sound",
+            F.expr("if(is_sound, NULL, line_text) AS unsound_text"),
         )
     )
 
@@ -98,11 +102,8 @@ def explode_cells(lines: DataFrame, headings: str, heading: str) -> DataFrame:
     """One row per ``cell`` that has an entry in the array ``headings``, named ``heading``."""
     exploded = lines.select("*", F.posexplode(F.split("cells", ",")).alias("offset", "cell"))
     offset = F.col("offset")
-    return (
-        exploded.withColumns({heading: F.get(headings, offset), "column_no": offset + 3})
-        .where(F.isnotnull(heading))
-        .drop("cells", "offset", headings)
-    )
+    placed = {heading: F.get(headings, offset), "column_no": offset + cells.FIRST_CELL_COLUMN}
+    return exploded.withColumns(placed).where(F.isnotnull(heading))
 
 
 def monthly_cells(lines: DataFrame, *columns: str) -> DataFrame:
@@ -139,6 +140,21 @@ def gives_prices() -> Column:
     return F.exists(_staged_cells(), cells.is_number)
 
 
+def price_count() -> Column:
+    """How many rows :func:`priced_rows` would give for the line."""
+    return F.size(F.filter(_staged_cells(), cells.is_number))
+
+
+def newest_price() -> Column:
+    """The line's last priced ``month`` and its ``price``, as a struct; null if it has no price."""
+
+    def priced(month: Column, cell: Column) -> Column:
+        entry = F.struct(month.alias("month"), cell.try_cast("double").alias("price"))
+        return F.when(month.isNotNull() & cells.is_number(cell), entry)
+
+    return F.array_max(F.zip_with("months", F.split("cells", ","), priced))
+
+
 def _staged_cells() -> Column:
     """The line's cells, with those of periods that are not staged blanked out."""
     return F.zip_with(
