@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 Result = TypeVar("Result")
 
@@ -29,6 +29,11 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets Spark drop the joins and unions with it."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(DataType.fromDDL(schema))))).limit(0)
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The few rows in which a job sums up its run, as a frame that needs no Python on executors."""
     fields = DataType.fromDDL(schema)

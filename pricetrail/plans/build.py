@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 from typing import Any, Self
 
@@ -13,6 +13,7 @@ from pricetrail.functions.places import is_national
 from pricetrail.models import growth, inflation, quotes, retail, seasons, shares, staples, verdicts
 from pricetrail.models.spans import Spans
 from pricetrail.settings import CPI, FARMGATE, RETAIL, STEPS, WHOLESALE, Settings
+from pricetrail.sources.marts import MARTS
 from pricetrail.sources.scratch import checkpointed, stored
 from pricetrail.sources.tables import Tables
 from pricetrail.staging.feed import Feed
@@ -57,6 +58,10 @@ class Build:
         """A build over the tables in a folder."""
         return cls(Tables(spark, folder), settings)
 
+    def marts(self, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+        """Some marts by name, or all six."""
+        return {name: getattr(self, name) for name in names}
+
     @model
     def feed(self) -> Feed:
         """The snapshots that models and checks read."""

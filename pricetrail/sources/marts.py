@@ -10,16 +10,14 @@ new marts or none, a stopped run changes nothing, and a reader that is under way
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Mapping
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.combine import concurrently
-from pricetrail.sources.storage import Location
+from pricetrail.sources.storage import Location, new_version
 
 # Each mart and what its rows ascend by. The key comes last, so that the order is repeatable.
 MARTS = {
@@ -47,7 +45,7 @@ class MartStore:
 
     def publish(self, marts: Mapping[str, DataFrame]) -> None:
         """Replace the given marts, whole and together. The others stay as they are."""
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        version = new_version()
         writes = {name: partial(self._write, name, rows, version) for name, rows in marts.items()}
         concurrently(self._spark, writes)
         number, versions = self._current_edition()

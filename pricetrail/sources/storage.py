@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -59,3 +62,15 @@ class Location:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+
+def new_version() -> str:
+    """A unique folder name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, folders: Iterable[Location]
+) -> DataFrame:
+    """The rows in those of the folders that exist, so a table that was never written is empty."""
+    return spark.read.schema(schema).parquet(*(str(x) for x in folders if x.exists()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.session import tune
@@ -66,11 +66,10 @@ class Tables:
             self._frames[name] = reader.parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
+    def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+        """The table as a stream of the files that arrive in it. A backlog comes in batches."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
@@ -80,5 +79,9 @@ class Tables:
 
     def fetched_before(self, day: date) -> Tables:
         """The tables as a run at the start of ``day`` saw them: without later downloads."""
-        start = F.lit(day.isoformat()).cast("timestamp_ntz")
-        return self.replace(downloads=self["downloads"].where(F.col("fetched_at") < start))
+        return self.replace(downloads=self["downloads"].where(is_fetched_before(day)))
+
+
+def is_fetched_before(day: date) -> Column:
+    """Whether a download or snapshot was fetched before the day began."""
+    return F.col("fetched_at") < F.lit(day.isoformat()).cast("timestamp_ntz")

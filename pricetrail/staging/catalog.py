@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions import periods
 from pricetrail.functions.cells import column_names
+from pricetrail.operators.coverage import with_match_flag
 from pricetrail.settings import CPI, FARMGATE, KINDS, RETAIL
 
 SNAPSHOT_KEY = ["table_id", "released_at"]
@@ -34,15 +35,20 @@ def judge_downloads(downloads: DataFrame, source_tables: DataFrame) -> DataFrame
 
 
 def refused_downloads(downloads: DataFrame, source_tables: DataFrame) -> DataFrame:
-    """The downloads that failed the header check, each with a ``reason``."""
+    """The downloads that failed the header check, each with a ``reason``.
+
+    ``recovered`` says whether another download of the same release was accepted.
+    """
     header = F.col("header_line")
     reason = (
         F.when(header.isNull() | (header == ""), "empty")
         .when(header.startswith('"'), "other_layout")
         .otherwise("not_a_table")
     )
-    refused = judge_downloads(downloads, source_tables).where("NOT accepted")
-    return refused.select("download_id", *SNAPSHOT_KEY, "fetched_at", reason.alias("reason"))
+    judged = judge_downloads(downloads, source_tables)
+    refused = judged.where("NOT accepted").withColumn("reason", reason)
+    flagged = with_match_flag(refused, judged.where("accepted"), SNAPSHOT_KEY, "recovered")
+    return flagged.select("download_id", *SNAPSHOT_KEY, "fetched_at", "reason", "recovered")
 
 
 def snapshot_catalog(downloads: DataFrame, source_tables: DataFrame) -> DataFrame:

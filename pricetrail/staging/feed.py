@@ -42,6 +42,10 @@ class Feed:
         """Only the snapshots whose catalog row meets the condition."""
         return replace(self, catalog=replace(self.catalog, rows=self.catalog.rows.where(condition)))
 
+    def with_snapshot_column(self, name: str, value: Column) -> Feed:
+        """Add a column that is worked out once per snapshot and then seen on each of its lines."""
+        return replace(self, catalog=Lookup.of(self.catalog.rows.withColumn(name, value)))
+
     def of_rare_kind(self, kind: str) -> Feed:
         """Only one kind. If it has few tables, their ids reach the scan, which skips the rest."""
         feed = self.where(F.col("kind") == kind)

@@ -16,6 +16,9 @@ from pricetrail.staging.catalog import SNAPSHOT_KEY
 
 LINE_KEY = [*SNAPSHOT_KEY, "line_no"]
 
+# A build reads each table's latest snapshot, and the one before it for comparison.
+MODELLED_RANKS = 2
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``place``, ``commodity``, ``cells`` and ``is_sound`` to lines that carry their layout.
@@ -77,7 +80,7 @@ def stage_lines(split: DataFrame) -> DataFrame:
 
 def is_modelled() -> Column:
     """Whether a build reads the snapshot: a table's latest and previous, or the index's latest."""
-    return F.col("snapshot_rank") <= F.when(F.col("kind") == CPI, 1).otherwise(2)
+    return F.col("snapshot_rank") <= F.when(F.col("kind") == CPI, 1).otherwise(MODELLED_RANKS)
 
 
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:

@@ -22,23 +22,28 @@ def contested_series(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.groupBy(*keys).agg(contested.alias("contested")).where("contested").select(*keys)
 
 
-def one_line_per_series(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def one_line_per_series(
+    lines: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """The keys with ``months`` and ``cells``, at most one row each, and no month priced twice.
 
+    The ``carried`` columns come along; the keys must determine them.
+
     Contested series are merged cell by cell, which tasks can do in part before the shuffle, so a
     series on very many lines is no burden. A month that they price twice counts as unpriced.
     """
-    keys = list(keys)
-    distinct = once(lines.dropna(subset=keys), *keys, "repeats_month", "months", "cells")
+    keys, labels = list(keys), [*keys, *carried]
+    keyed = lines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    distinct = once(keyed, *labels, "repeats_month", "months", "cells")
     contested = contested_series(distinct, keys)
     merged = (
         explode_cells(distinct.join(contested, keys), "months", "month")
         .where(is_number(F.col("cell")))
-        .groupBy(*keys, "month")
+        .groupBy(*labels, "month")
         .agg(F.count("*").alias("prices"), F.max("cell").alias("cell"))
         .where("prices = 1")
-        .groupBy(*keys)
+        .groupBy(*labels)
         .agg(F.collect_list(F.struct("month", "cell")).alias("sole"))
-        .selectExpr(*keys, "sole.month AS months", "array_join(sole.cell, ',') AS cells")
+        .selectExpr(*labels, "sole.month AS months", "array_join(sole.cell, ',') AS cells")
     )
     return distinct.join(contested, keys, "anti").select(*merged.columns).union(merged)
