@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.series import in_month_order
+from pricetrail.operators.offsets import in_month_order
 from pricetrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)

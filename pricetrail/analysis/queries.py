@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.analysis import audits, backtest, gaps, lag_model, profiles, shapes
-from pricetrail.models.shares import farmer_shares
-from pricetrail.models.staples import farm_prices, with_comparisons, without_excluded
 from pricetrail.plans.build import Build
-from pricetrail.settings import FARMGATE
 
 
 def exclusion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many farm prices each exclusion removes, so that dead entries can be found."""
     build = Build.over(spark, folder)
-    prices = farm_prices(build.quotes(FARMGATE))
-    return audits.exclusion_audit(prices, build.tables["share_exclusions"])
+    return audits.exclusion_audit(build.without_exclusions().farm_prices, build.tables["share_exclusions"])
 
 
 def unit_mismatch_candidates(
@@ -23,7 +19,7 @@ def unit_mismatch_candidates(
 ) -> DataFrame:
     """Places and staples whose farm price usually sits near or above the store price."""
     build = Build.over(spark, folder)
-    shares = farmer_shares(build.chain_quotes)
+    shares = build.without_exclusions().shares
     return audits.unit_mismatch_candidates(shares, build.tables["share_exclusions"], min_share)
 
 
@@ -31,9 +27,7 @@ def unsupported_national_prices(
     spark: SparkSession, folder: str, factor: float = audits.SUPPORT_FACTOR
 ) -> DataFrame:
     """National farm prices that the regions' prices do not support."""
-    build = Build.over(spark, folder)
-    prices = without_excluded(farm_prices(build.quotes(FARMGATE)), build.tables["share_exclusions"])
-    return audits.unsupported_national_prices(prices, factor)
+    return audits.unsupported_national_prices(Build.over(spark, folder).farm_prices, factor)
 
 
 def profile_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +37,7 @@ def profile_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_spread_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate spread of yearly store price changes over all staples and places."""
-    return profiles.price_spread(with_comparisons(Build.over(spark, folder).store_prices))
+    return profiles.price_spread(Build.over(spark, folder).staple_prices)
 
 
 def usual_range_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The office's CSV dialect: two quoted labels, then one bare cell per period.
 
-    "....Hadrisk","SEBOBOKE, RED, 1 KG",41.20,..,43.05,.
+A line looks like ``"....Hadrisk","SEBOBOKE, RED, 1 KG",41.20,..,43.05,.``
 """
 
 from __future__ import annotations
@@ -21,44 +21,25 @@ ALL_MARKS = (".", "..", "...")
 # Columns count from 1, and the two labels come first.
 FIRST_CELL_COLUMN = 3
 
-_TO_THE_END = 2**31 - 1
 
-
-def column_names(header_line: Column) -> Column:
+def column_names(header_line: Column | str) -> Column:
     """The names in a header line, labels first."""
     return F.split(F.replace(header_line, F.lit('"')), ",")
 
 
-def label_pairs(line_text: Column) -> Column:
-    """An array holding the line's two quoted labels as one text; empty if the line is malformed."""
-    return F.regexp_extract_all(line_text, F.lit(rf'^({_LABEL},{_LABEL})(?:,[^"]*+)?\z'))
-
-
-def unquoted_labels(label_pair: Column) -> tuple[Column, Column]:
-    """The two labels of a pair that :func:`label_pairs` found."""
-    first = F.regexp_extract(label_pair, f"^{_LABEL}", 0)
-    second = F.substring(label_pair, F.length(first) + 2, _TO_THE_END)
-    return _unquote(first), _unquote(second)
-
-
-def _unquote(label: Column) -> Column:
-    return F.replace(F.substring(label, 2, F.length(label) - 2), F.lit('""'), F.lit('"'))
+def leading_labels(text: Column | str, count: int) -> Column:
+    """The first ``count`` quoted labels of a text, as written; empty if it starts otherwise."""
+    return F.regexp_extract(text, "^" + ",".join([_LABEL] * count), 0)
 
 
-def cell_text(line_text: Column) -> Column:
-    """The comma-separated cells that follow a line's labels."""
-    return F.substring(F.substring_index(line_text, '"', -1), 2, _TO_THE_END)
-
-
-def cell_count(line_text: Column) -> Column:
-    """How many cells follow a line's labels, counted without splitting them."""
-    tail = F.substring_index(line_text, '"', -1)
-    return F.octet_length(tail) - F.octet_length(F.replace(tail, F.lit(",")))
+def is_number(cell: Column | str) -> Column:
+    """Whether a cell is a plain decimal number, with no padding, plus sign or exponent."""
+    return F.rlike(cell, F.lit(rf"^{_NUMBER}\z"))
 
 
-def is_number(cell: Column) -> Column:
-    """Whether a cell is a plain decimal number, with no padding, plus sign or exponent."""
-    return cell.rlike(rf"^{_NUMBER}\z")
+def is_positive_number(cell: Column) -> Column:
+    """Whether a cell is a plain decimal number above zero."""
+    return F.rlike(cell, F.lit(rf"^(?=[0.]*+[1-9]){_NUMBER}\z"))
 
 
 def cell_value(cell: Column) -> Column:

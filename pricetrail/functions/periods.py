@@ -29,23 +29,28 @@ QUARTERS = {f"Quarter {quarter}": 3 * quarter - 2 for quarter in range(1, 5)}
 MONTHS_IN_QUARTER = 3
 MONTHS_IN_YEAR = 12
 
+_YEAR_ZERO = 1970
 
-def calendar(first_months: dict[str, int]) -> Column:
-    """One of the tables above as a map literal, for :func:`period_start`."""
-    entries = ", ".join(f"'{name}', {month}" for name, month in first_months.items())
-    return F.expr(f"map({entries})")
 
+def period_starts(periods: str, first_months: dict[str, int]) -> Column:
+    """The first day of each period in an array column, by one of the tables above.
 
-def period_start(period: Column, first_months: Column) -> Column:
-    """The first day of a period like ``2018 January``; null for ``2018 Annual`` and the like."""
-    year = F.substring(period, 1, 4).try_cast("int")
-    month = F.try_element_at(first_months, F.substr(period, F.lit(6)))
-    return F.when(period.rlike("^[0-9]{4} "), F.make_date(year, month, F.lit(1)))
+    A name that is not a four-digit year, a space and an entry of the table gives null.
+    """
+    entries = ", ".join(f"'{name}', {month}" for name, month in first_months.items())
+    month = f"try_element_at(map({entries}), substr(name, 6))"
+    start = f"if(name RLIKE '^[0-9]{{4}} ', make_date(int(left(name, 4)), {month}, 1), NULL)"
+    return F.expr(f"transform({periods}, name -> {start})")
 
 
 def month_number(day: Column | str) -> Column:
-    """A count that grows by one with every calendar month, for distances and range frames."""
-    return F.year(day) * MONTHS_IN_YEAR + F.month(day)
+    """The number of calendar months since January 1970, for distances and array indexes."""
+    return F.year(day) * MONTHS_IN_YEAR + F.month(day) - (_YEAR_ZERO * MONTHS_IN_YEAR + 1)
+
+
+def month_of(month_no: str) -> str:
+    """SQL for the month that has a given :func:`month_number`."""
+    return f"add_months(DATE '{_YEAR_ZERO}-01-01', {month_no})"
 
 
 def release_stamp(released_at: Column) -> Column:

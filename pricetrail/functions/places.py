@@ -12,12 +12,12 @@ REGION_INDENT = 2
 PROVINCE_INDENT = 4
 
 
-def unindented(label: Column) -> Column:
+def unindented(label: Column | str) -> Column:
     """The label without its leading dots."""
     return F.ltrim(label, F.lit("."))
 
 
-def indent_of(label: Column) -> Column:
+def indent_of(label: Column | str) -> Column:
     """The number of leading dots."""
     return F.octet_length(label) - F.octet_length(unindented(label))
 
@@ -38,4 +38,4 @@ def without_footnote(label: Column) -> Column:
 
 def is_national() -> Column:
     """Whether a row's ``geo_code`` is the nation's."""
-    return F.col("geo_code") == NATIONAL_CODE
+    return F.expr(f"geo_code = '{NATIONAL_CODE}'")

@@ -10,7 +10,7 @@ from pricetrail.functions.periods import MONTHS_IN_YEAR
 from pricetrail.models.spans import Spans, span_means
 from pricetrail.models.staples import PRODUCT_WORDS
 from pricetrail.operators.combine import union_all
-from pricetrail.operators.series import with_earlier
+from pricetrail.operators.offsets import with_earlier
 
 FOOD_KEY = ["staple", "change_only"]
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change
 from pricetrail.functions.periods import MONTHS_IN_YEAR
-from pricetrail.models.quotes import SERIES_KEY
+from pricetrail.models.chains import SERIES_KEY
 from pricetrail.models.spans import Spans, span_means
 from pricetrail.models.staples import PRICE_KEY
-from pricetrail.operators.series import with_earlier
+from pricetrail.operators.offsets import with_earlier
 
 
 def cpi_changes(cpi: DataFrame, spans: Spans) -> DataFrame:

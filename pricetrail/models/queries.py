@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models import inflation, retail, staples
 from pricetrail.plans.build import Build
-from pricetrail.settings import FARMGATE, WHOLESALE, Settings
+from pricetrail.settings import WHOLESALE, Settings
 from pricetrail.sources.marts import MartStore
 from pricetrail.sources.scratch import scratch_folder
 
@@ -28,15 +28,12 @@ def staple_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def staple_farm_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Staples' farm prices in store units, without the excluded ones."""
-    build = Build.over(spark, folder)
-    return staples.staple_farm_prices(
-        build.quotes(FARMGATE), build.tables["commodity_maps"], build.tables["share_exclusions"]
-    )
+    return Build.over(spark, folder).farm_prices
 
 
 def staple_wholesale_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Staples' wholesale prices by place and month."""
-    return staples.wholesale_prices(Build.over(spark, folder).quotes(WHOLESALE))
+    return staples.wholesale_prices(Build.over(spark, folder).chains(WHOLESALE))
 
 
 def then_now_averages(spark: SparkSession, folder: str) -> DataFrame:

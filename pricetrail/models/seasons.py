@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.periods import MONTHS_IN_YEAR, month_number
-from pricetrail.operators.series import whole_series
+from pricetrail.operators.offsets import whole_series
 
 
 def usual_band(ratios: Column) -> dict[str, Column]:

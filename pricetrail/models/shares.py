@@ -5,55 +5,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.periods import MONTHS_IN_QUARTER
-from pricetrail.models.quotes import SERIES_KEY
-from pricetrail.models.staples import farm_commodities, farm_prices, without_excluded
-from pricetrail.operators.series import in_month_order
-from pricetrail.settings import RETAIL, WHOLESALE
+from pricetrail.functions.periods import MONTHS_IN_QUARTER, month_of
+from pricetrail.functions.series import Series
+from pricetrail.models.exclusions import is_excluded, with_exclusions
+from pricetrail.models.staples import FARM, PRICE_KEY, STORE, TRADE, farm_commodities, farm_periods
 
 
-def farmer_shares(quotes: DataFrame, share_exclusions: DataFrame | None = None) -> DataFrame:
-    """One row per farm price whose month or quarter is fully covered by store prices.
+def farmer_shares(chains: DataFrame, share_exclusions: DataFrame) -> DataFrame:
+    """One row per counted farm price whose month or quarter is fully covered by store prices.
 
     The wholesale price, and with it the traders' and stores' cuts, is null unless it covers the
     period too. ``is_latest`` marks each series' last row. Nothing is clipped or rounded.
     """
-    over_period = _over_farm_period(RETAIL) | _over_farm_period(WHOLESALE)
-    shares = farm_prices(quotes.withColumns(over_period), *over_period)
-    shares = shares.where("retail_price IS NOT NULL")
-    if share_exclusions is not None:
-        shares = without_excluded(shares, share_exclusions)
-    return shares.withColumns(
-        {
-            "farmer_share": F.expr("farmgate_equivalent / retail_price"),
-            "price_gap": F.expr("retail_price - farmgate_equivalent"),
-            "trader_cut": F.expr("wholesale_price - farmgate_equivalent"),
-            "store_cut": F.expr("retail_price - wholesale_price"),
-            "is_latest": F.lead("month").over(in_month_order(*SERIES_KEY)).isNull(),
-        }
+    comparable = (
+        with_exclusions(chains, share_exclusions)
+        .withColumns(_over_farm_periods(STORE) | _over_farm_periods(TRADE))
+        .withColumn("last_share", _last_share())
+    )
+    periods = farm_periods(comparable).selectExpr(
+        *PRICE_KEY,
+        "months_in_period",
+        "farmgate_price",
+        "farmgate_equivalent",
+        "farmgate_released_at",
+        f"{STORE.price()} AS retail_price",
+        f"{TRADE.price()} AS wholesale_price",
+        f"{STORE.origin()}.released_at AS retail_released_at",
+        f"{TRADE.origin()}.released_at AS trade_released_at",
+        "month_no = last_share AS is_latest",
+    )
+    return periods.where("retail_price IS NOT NULL").selectExpr(
+        "* EXCEPT (trade_released_at)",
+        "if(wholesale_price IS NULL, NULL, trade_released_at) AS wholesale_released_at",
+        "farmgate_equivalent / retail_price AS farmer_share",
+        "retail_price - farmgate_equivalent AS price_gap",
+        "wholesale_price - farmgate_equivalent AS trader_cut",
+        "retail_price - wholesale_price AS store_cut",
     )
 
 
-def _over_farm_period(step: str) -> dict[str, Column]:
-    """A step's mean price and latest release over the farm price's period; null if it has a gap."""
-    series = in_month_order(*SERIES_KEY)
-
-    def through_quarter(name: str) -> list[Column]:
-        following = (F.lead(name, ahead).over(series) for ahead in range(1, MONTHS_IN_QUARTER))
-        return [F.col(name), *following]
+def _over_farm_periods(series: Series) -> dict[str, Column]:
+    """Where the farm price is quarterly, let each month stand for the quarter that it begins.
 
-    months = through_quarter("month")
-    prices = through_quarter(f"{step}_price")
-    releases = through_quarter(f"{step}_released_at")
-    mean = sum(prices[1:], prices[0]) / MONTHS_IN_QUARTER
-    monthly = F.col("farmgate_months_in_period") == 1
-    covered = (months[-1] == F.add_months("month", MONTHS_IN_QUARTER - 1)) & mean.isNotNull()
+    Its price becomes the mean of three months, null if any is missing, and its origin their latest.
+    """
+    quarter = [f"nth + {later}" for later in range(MONTHS_IN_QUARTER)]
+    total = " + ".join(f"get({series.prices}, {index})" for index in quarter)
+    origins = ", ".join(series.origin_at(index) for index in quarter)
+    merged = {series.prices: f"({total}) / {len(quarter)}", series.origins: f"greatest({origins})"}
     return {
-        f"{step}_price": F.when(monthly, prices[0]).when(covered, mean),
-        f"{step}_released_at": F.when(monthly, releases[0]).when(covered, F.greatest(*releases)),
+        name: F.expr(f"if({FARM.span} = 1, {name}, transform({name}, (own, nth) -> {value}))")
+        for name, value in merged.items()
     }
 
 
+def _last_share() -> Column:
+    """The month number of a chain's last share, found from the end of its arrays without a sort."""
+    month_no = FARM.month_at("nth")
+    has_share = f"""
+        get({FARM.prices}, nth) IS NOT NULL
+        AND {STORE.price(month_no)} IS NOT NULL
+        AND NOT {is_excluded(month_of(month_no))}"""
+    return F.expr(f"""
+        aggregate(
+            sequence(array_size({FARM.prices}) - 1, 0),
+            int(NULL),
+            (found, nth) -> coalesce(found, if({has_share}, {month_no}, NULL))
+        )""")
+
+
 def farmer_share_monthly(
     shares: DataFrame, geolocations: DataFrame, staples: DataFrame, commodity_maps: DataFrame
 ) -> DataFrame:

@@ -1,118 +1,110 @@
-"""Each step's prices by staple, place and month, drawn from the quotes."""
+"""Each step's prices by staple, place and month, drawn from the chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import change
-from pricetrail.functions.places import is_national, level_of
-from pricetrail.models.quotes import SERIES_KEY
-from pricetrail.operators.series import with_earlier
-from pricetrail.settings import CHANGE_ONLY, FARMGATE
+from pricetrail.functions.periods import month_of
+from pricetrail.functions.places import is_national
+from pricetrail.functions.series import Series
+from pricetrail.models.exclusions import is_excluded, with_exclusions
+from pricetrail.settings import CHANGE_ONLY, FARMGATE, RETAIL, WHOLESALE
 
 PRICE_KEY = ["month", "geo_code", "staple"]
 PRODUCT_WORDS = ["farm_measure", "farm_name", "store_name"]
 
+STORE, FARM, TRADE = Series(RETAIL), Series(FARMGATE), Series(WHOLESALE)
 
-def store_prices(quotes: DataFrame) -> DataFrame:
-    """The unambiguous store prices."""
-    return quotes.where("retail_count = 1").select(
-        *PRICE_KEY,
-        level_of(F.col("retail_indent")).alias("geo_level"),
-        F.col("retail_price").alias("price"),
-        F.col("retail_released_at").alias("released_at"),
-    )
 
+def by_period(chains: DataFrame, series: Series) -> DataFrame:
+    """Each chain once per priced period of one of its series.
 
-def with_comparisons(prices: DataFrame) -> DataFrame:
-    """Set each store price against a month ago, a year ago and the nation's in the same month."""
-    # A staple has at most places x months rows, so one shuffle safely serves both windows.
-    shifted = with_earlier(
-        prices.repartition("staple"),
-        SERIES_KEY,
-        price_month_ago=("price", 1),
-        price_year_ago=("price", 12),
-    )
-    same_month = Window.partitionBy("staple", "month")
-    national_price = F.max(F.when(is_national(), F.col("price"))).over(same_month)
-    return shifted.withColumn("national_price", national_price).withColumns(
-        {
-            "change_month": change("price", "price_month_ago"),
-            "change_year": change("price", "price_year_ago"),
-            "vs_national": change("price", "national_price"),
-        }
+    Adds the period's ``month``, ``month_no`` and ``price``, and the price's ``origin``.
+    """
+    month_no = series.month_at("nth")
+    return (
+        chains.selectExpr("*", f"posexplode({series.prices}) AS (nth, price)")
+        .where("price IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{month_no} AS month_no",
+            f"{month_of(month_no)} AS month",
+            f"{series.origin_at('nth')} AS origin",
+        )
     )
 
 
-def staple_prices(prices: DataFrame, geolocations: DataFrame, staples: DataFrame) -> DataFrame:
-    """The store price panel with its comparisons and the descriptions of place and staple."""
-    return (
-        with_comparisons(prices)
+def store_prices(chains: DataFrame) -> DataFrame:
+    """The store prices."""
+    return by_period(chains, STORE).select(*PRICE_KEY, "price")
+
+
+def staple_prices(chains: DataFrame, geolocations: DataFrame, staples: DataFrame) -> DataFrame:
+    """Each store price against a month ago, a year ago and the nation's in the same month."""
+    nation, all_places = Series("nation"), Window.partitionBy("staple")
+    national_series = {
+        name: F.first(F.when(is_national(), F.col(own)), ignorenulls=True).over(all_places)
+        for name, own in zip(nation.columns, STORE.columns)
+    }
+    described = (
+        chains.withColumns(national_series)
         .join(staples.select("staple", "category", "unit"), "staple")
         .join(geolocations.select("geo_code", "geolocation", "region_code"), "geo_code")
-        .select(
-            "month",
-            "geo_code",
-            "geolocation",
-            "geo_level",
-            "region_code",
-            "staple",
-            "category",
-            "unit",
-            "price",
-            "released_at",
-            "price_month_ago",
-            "price_year_ago",
-            "national_price",
-            "change_month",
-            "change_year",
-            "vs_national",
-        )
+    )
+    prices = by_period(described, STORE).selectExpr(
+        "month",
+        "geo_code",
+        "geolocation",
+        "origin.geo_level",
+        "region_code",
+        "staple",
+        "category",
+        "unit",
+        "price",
+        "origin.released_at",
+        f"{STORE.price('month_no - 1')} AS price_month_ago",
+        f"{STORE.price('month_no - 12')} AS price_year_ago",
+        f"{nation.price()} AS national_price",
+    )
+    return prices.selectExpr(
+        "*",
+        "price / price_month_ago - 1 AS change_month",
+        "price / price_year_ago - 1 AS change_year",
+        "price / national_price - 1 AS vs_national",
     )
 
 
-def without_excluded(
-    prices: DataFrame, share_exclusions: DataFrame, only: Column | None = None
-) -> DataFrame:
-    """Drop the rows on the exclusion list, where a null month stands for every month.
+def farm_periods(chains: DataFrame) -> DataFrame:
+    """Each chain, with its exclusions attached, once per farm price that is not excluded.
 
-    If ``only`` is given, the list applies just to the rows that meet it.
+    ``farmgate_equivalent`` is what the farmer gets per unit of the product that the store sells.
     """
-    excluded = share_exclusions.selectExpr(
-        "geo_code AS excluded_code", "staple AS excluded_staple", "price_month"
-    ).distinct()
-    covered = F.expr(
-        "staple = excluded_staple AND geo_code = excluded_code"
-        " AND (price_month IS NULL OR price_month = month)"
-    )
-    return prices.join(excluded, covered if only is None else covered & only, "anti")
-
-
-def farm_prices(quotes: DataFrame, *carried: str) -> DataFrame:
-    """The unambiguous farm prices, also per unit of what the store sells. Nothing is excluded."""
-    return quotes.where("farmgate_count = 1").selectExpr(
-        *PRICE_KEY,
-        "farmgate_months_in_period AS months_in_period",
-        "farmgate_price",
-        "farmgate_price / farmgate_retail_yield AS farmgate_equivalent",
-        "farmgate_released_at",
-        *carried,
+    return (
+        by_period(chains, FARM)
+        .where(f"NOT {is_excluded()}")
+        .selectExpr(
+            "*",
+            f"{FARM.span} AS months_in_period",
+            "price AS farmgate_price",
+            "price / retail_yield AS farmgate_equivalent",
+            "origin.released_at AS farmgate_released_at",
+        )
     )
 
 
 def farm_commodities(commodity_maps: DataFrame) -> DataFrame:
     """Each staple's ``farmgate_commodity``."""
-    farm_maps = commodity_maps.where(F.col("kind") == FARMGATE)
+    farm_maps = commodity_maps.where(f"kind = '{FARMGATE}'")
     return farm_maps.selectExpr("staple", "commodity AS farmgate_commodity")
 
 
-def staple_farm_prices(
-    quotes: DataFrame, commodity_maps: DataFrame, share_exclusions: DataFrame
+def farm_prices(
+    chains: DataFrame, commodity_maps: DataFrame, share_exclusions: DataFrame
 ) -> DataFrame:
     """The farm prices that count toward the farmer's share, with the farm product's name."""
-    counted = without_excluded(farm_prices(quotes), share_exclusions)
-    return counted.join(farm_commodities(commodity_maps), "staple").select(
+    named = chains.join(farm_commodities(commodity_maps), "staple")
+    return farm_periods(with_exclusions(named, share_exclusions)).selectExpr(
         *PRICE_KEY,
         "months_in_period",
         "farmgate_commodity",
@@ -122,16 +114,18 @@ def staple_farm_prices(
     )
 
 
-def wholesale_prices(quotes: DataFrame) -> DataFrame:
-    """The unambiguous wholesale prices."""
-    sole = quotes.where("wholesale_count = 1")
-    return sole.select(*PRICE_KEY, "wholesale_price", "wholesale_released_at")
+def wholesale_prices(chains: DataFrame) -> DataFrame:
+    """The wholesale prices."""
+    return by_period(chains, TRADE).selectExpr(
+        *PRICE_KEY, "price AS wholesale_price", "origin.released_at AS wholesale_released_at"
+    )
 
 
-def change_only_monthly(quotes: DataFrame, commodity_maps: DataFrame) -> DataFrame:
+def change_only_monthly(chains: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     """National farm and store prices of foods whose two products compare only as changes."""
-    words = commodity_maps.where(F.col("kind") == CHANGE_ONLY).select("staple", *PRODUCT_WORDS)
-    both = quotes.where("change_only_count = 1 AND retail_count = 1").join(words, "staple")
-    return both.selectExpr(
-        "month", "staple", "change_only_price AS farm", "retail_price AS store", *PRODUCT_WORDS
+    words = commodity_maps.where(f"kind = '{CHANGE_ONLY}'").select("staple", *PRODUCT_WORDS)
+    return (
+        by_period(chains.join(words, "staple"), Series(CHANGE_ONLY))
+        .selectExpr("month", "staple", "price AS farm", f"{STORE.price()} AS store", *PRODUCT_WORDS)
+        .where("store IS NOT NULL")
     )

@@ -11,10 +11,13 @@ from pricetrail.sources.scratch import checkpointed
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+_SLOT_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table and its uncompressed size.
+    """A computed table and its uncompressed size, which is 0 only if it has no rows.
 
     Spark cannot estimate the size of a join's result, so it would start to shuffle the large side
     of the next join before it learns that this side is small. Measuring first avoids that.
@@ -27,8 +30,8 @@ class Lookup:
     def of(cls, frame: DataFrame) -> Lookup:
         """Compute the frame once, weighing its rows on the way."""
         weight = Observation()
-        row_bytes = F.octet_length(F.struct(*frame.columns).cast("string"))
-        rows = checkpointed(frame.observe(weight, F.sum(row_bytes).alias("bytes")))
+        row_bytes = " + ".join(_value_bytes(f"`{name}`", kind) for name, kind in frame.dtypes)
+        rows = checkpointed(frame.observe(weight, F.expr(f"sum({row_bytes}) AS bytes")))
         return cls(rows, weight.get.get("bytes") or 0)
 
     def for_join(self) -> DataFrame:
@@ -40,3 +43,11 @@ class Lookup:
         if self.byte_count <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
             return F.broadcast(self.rows)
         return self.rows
+
+
+def _value_bytes(column: str, kind: str) -> str:
+    if kind in _FIXED_WIDTH:
+        return f"{_SLOT_BYTES}"
+    if kind.removeprefix("array<").removesuffix(">") in _FIXED_WIDTH:
+        return f"{_SLOT_BYTES} * coalesce(array_size({column}) + 2, 1)"
+    return f"{_SLOT_BYTES} + coalesce(octet_length(string({column})), 0)"

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable
-from functools import wraps
+from functools import partial, wraps
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.functions.places import is_national
-from pricetrail.models import growth, inflation, quotes, retail, seasons, shares, staples, verdicts
+from pricetrail.models import chains, growth, inflation, retail, seasons, shares, staples, verdicts
 from pricetrail.models.spans import Spans
+from pricetrail.operators.combine import concurrently
 from pricetrail.settings import CPI, FARMGATE, RETAIL, STEPS, WHOLESALE, Settings
 from pricetrail.sources.marts import MARTS
-from pricetrail.sources.scratch import checkpointed, stored
+from pricetrail.sources.scratch import checkpointed
 from pricetrail.sources.tables import Tables
 from pricetrail.staging.feed import Feed
-from pricetrail.staging.lines import is_modelled, stage_lines
+from pricetrail.staging.lines import is_modelled
 from pricetrail.staging.panels import cpi_panel
+from pricetrail.staging.series import SeriesLines
 
 
 def model(define: Callable[[Any], Any]) -> property:
@@ -58,23 +60,27 @@ class Build:
         """A build over the tables in a folder."""
         return cls(Tables(spark, folder), settings)
 
+    def without_exclusions(self) -> Self:
+        """The same build as it would be with an empty exclusion list."""
+        tables = self.tables.replace(share_exclusions=self.tables["share_exclusions"].limit(0))
+        return type(self)(tables, self.settings, self._feed)
+
     def marts(self, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
         """Some marts by name, or all six."""
-        return {name: getattr(self, name) for name in names}
+        return self.prepare(*names)
+
+    def prepare(self, *names: str) -> dict[str, Any]:
+        """Work out several models side by side, and return them by name."""
+        return concurrently(self.tables.spark, {name: partial(getattr, self, name) for name in names})
 
     @model
     def feed(self) -> Feed:
         """The snapshots that models and checks read."""
         return (self._feed or Feed.of_downloads(self.tables)).where(is_modelled())
 
-    @model
-    def all_lines(self) -> DataFrame:
-        """The staged lines and the unsound ones."""
-        return stage_lines(self.feed.split_lines())
-
     @model
     def lines(self) -> DataFrame:
-        return self.all_lines.where("is_sound")
+        return self.feed.staged_lines()
 
     @model
     def retail_lines(self) -> DataFrame:
@@ -86,47 +92,55 @@ class Build:
 
     @model
     def places(self) -> DataFrame:
-        return quotes.place_codes(self.tables["geolocations"], self.tables["geo_labels"])
+        return chains.place_codes(self.tables["geolocations"], self.tables["geo_labels"])
 
-    def quotes(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
-        """Quotes that cover at least the given steps and rows of :attr:`places`."""
-        products = quotes.staple_products(self.tables["staples"], self.tables["commodity_maps"])
+    def staple_lines(self, *steps: str, places: DataFrame | None = None) -> SeriesLines:
+        """The staples' lines for at least the given steps and rows of :attr:`places`."""
+        products = chains.staple_products(self.tables["staples"], self.tables["commodity_maps"])
         places = self.places if places is None else places
-        return quotes.staple_quotes(self.lines, places, products, steps)
+        return chains.staple_lines(self.lines, places, products, steps)
+
+    def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
+        """The chains for at least the given steps and rows of :attr:`places`."""
+        return chains.staple_chains(self.staple_lines(*steps, places=places), steps)
 
     @model
-    def chain_quotes(self) -> DataFrame:
-        """Quotes for the places that can have a farm price, which leaves out the provinces."""
+    def farmed_chains(self) -> DataFrame:
+        """Chains for the places that can have a farm price, which leaves out the provinces."""
         farmed = self.places.join(self.tables["geo_labels"].select("geo_code"), "geo_code", "semi")
-        return self.quotes(RETAIL, FARMGATE, WHOLESALE, places=farmed)
+        return self.chains(RETAIL, FARMGATE, WHOLESALE, places=farmed)
 
     @model
-    def national_quotes(self) -> DataFrame:
-        national = self.quotes(*STEPS, places=self.places.where(is_national()))
+    def national_chains(self) -> DataFrame:
+        national = self.chains(*STEPS, places=self.places.where(is_national()))
         return checkpointed(national.where(is_national()))
 
     @model
     def store_prices(self) -> DataFrame:
-        return staples.store_prices(self.quotes(RETAIL))
+        return staples.store_prices(self.chains(RETAIL))
 
     @model
     def national_store_prices(self) -> DataFrame:
-        national = self.quotes(RETAIL, places=self.places.where(is_national()))
+        national = self.chains(RETAIL, places=self.places.where(is_national()))
         return staples.store_prices(national.where(is_national()))
 
     @model
     def staple_prices(self) -> DataFrame:
         tables = self.tables
-        return staples.staple_prices(self.store_prices, tables["geolocations"], tables["staples"])
+        return staples.staple_prices(self.chains(RETAIL), tables["geolocations"], tables["staples"])
+
+    @model
+    def farm_prices(self) -> DataFrame:
+        maps, exclusions = self.tables["commodity_maps"], self.tables["share_exclusions"]
+        return staples.farm_prices(self.chains(FARMGATE), maps, exclusions)
 
     @model
     def shares(self) -> DataFrame:
-        return shares.farmer_shares(self.chain_quotes, self.tables["share_exclusions"])
+        return shares.farmer_shares(self.farmed_chains, self.tables["share_exclusions"])
 
     @model
     def national_shares(self) -> DataFrame:
-        exclusions = self.tables["share_exclusions"]
-        return checkpointed(shares.farmer_shares(self.national_quotes, exclusions))
+        return shares.farmer_shares(self.national_chains, self.tables["share_exclusions"])
 
     @model
     def spans(self) -> Spans:
@@ -134,10 +148,11 @@ class Build:
 
     @model
     def cpi_changes(self) -> DataFrame:
-        return inflation.cpi_changes(self.cpi, self.spans)
+        return inflation.cpi_changes(**self.prepare("cpi", "spans"))
 
     @model
     def real_prices(self) -> DataFrame:
+        self.prepare("shares", "cpi")
         return inflation.real_prices(self.shares, self.cpi, self.settings.index.all_goods)
 
     @model
@@ -161,10 +176,11 @@ class Build:
 
     @model
     def change_only_monthly(self) -> DataFrame:
-        return staples.change_only_monthly(self.national_quotes, self.tables["commodity_maps"])
+        return staples.change_only_monthly(self.national_chains, self.tables["commodity_maps"])
 
     @model
     def food_verdicts(self) -> DataFrame:
+        self.prepare("then_now_averages", "cpi_changes")
         real = inflation.real_prices(self.national_shares, self.cpi, self.settings.index.all_goods)
         return verdicts.food_verdicts(
             self.then_now_averages,
@@ -180,6 +196,7 @@ class Build:
 
     @model
     def growth_since_2018(self) -> DataFrame:
+        self.prepare("pooled_series", "cpi_changes")
         return growth.growth_since_base_year(
             self.pooled_series, self.cpi_changes, self.spans, self.settings.index.all_goods
         )
@@ -199,31 +216,26 @@ class FullBuild(Build):
     """
 
     @model
-    def all_lines(self) -> DataFrame:
-        return stored(super().all_lines)
+    def lines(self) -> DataFrame:
+        return checkpointed(super().lines)
 
     @model
     def cpi(self) -> DataFrame:
         return checkpointed(cpi_panel(self.lines))
 
     @model
-    def all_quotes(self) -> DataFrame:
-        return stored(super().quotes(*STEPS))
-
-    def quotes(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
-        return self.all_quotes
+    def _all_staple_lines(self) -> SeriesLines:
+        return super().staple_lines(*STEPS)
 
     @model
-    def national_quotes(self) -> DataFrame:
-        return self.all_quotes.where(is_national())
+    def _all_chains(self) -> DataFrame:
+        return checkpointed(super().chains(*STEPS))
 
-    @model
-    def shares(self) -> DataFrame:
-        return stored(super().shares)
+    def staple_lines(self, *steps: str, places: DataFrame | None = None) -> SeriesLines:
+        return self._all_staple_lines
 
-    @model
-    def national_shares(self) -> DataFrame:
-        return self.shares.where(is_national())
+    def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
+        return self._all_chains
 
     @model
     def food_verdicts(self) -> DataFrame:

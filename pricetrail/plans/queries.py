@@ -54,8 +54,7 @@ def read_snapshot_files(
     """Land the downloads as CSV files, read those back, and list every series with its coverage."""
     tables, lake = Tables(spark, folder), scratch_folder(spark, "lake")
     land(tables, lake)
-    feed = landed_feed(spark, lake, tables["source_tables"], kind, newest)
-    return series_coverage(feed.sound_lines())
+    return series_coverage(landed_feed(spark, lake, tables["source_tables"], kind, newest))
 
 
 def load_lookups(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,36 +11,35 @@ from pricetrail.functions.amounts import denoised
 from pricetrail.functions.cells import may_hold_nonpositive
 from pricetrail.functions.periods import month_number
 from pricetrail.functions.places import is_national
-from pricetrail.models.staples import PRICE_KEY, without_excluded
+from pricetrail.models.exclusions import is_excluded, with_exclusions
+from pricetrail.models.staples import PRICE_KEY
+from pricetrail.operators.combine import union_all
 from pricetrail.operators.coverage import missing_members
-from pricetrail.operators.series import in_month_order
+from pricetrail.operators.offsets import in_month_order
 from pricetrail.settings import FARMGATE, RETAIL, WHOLESALE
 from pricetrail.staging.lines import latest, newest_price, priced_rows
-from pricetrail.staging.series import contested_series
+from pricetrail.staging.series import SeriesLines
 
 # A price that grows or shrinks by more than this factor at once usually has a misplaced point.
 JUMP_FACTOR = 2
 
 
 def repeated_keys(
-    retail_lines: DataFrame, quotes: DataFrame, share_exclusions: DataFrame
+    retail_lines: DataFrame, staple_lines: SeriesLines, share_exclusions: DataFrame
 ) -> DataFrame:
-    """The places and months in which a commodity, or a staple's farm or wholesale product, has
-    several prices. Excluded farm prices are never used, so they are not reported."""
-    series = ["geo_code", "commodity"]
+    """The places and months with several prices for one product.
+
+    In stores a product is any commodity. At the farm gate and in wholesale it is a staple, and
+    excluded farm prices, which are never used, are not reported.
+    """
     placed = retail_lines.where("geo_code IS NOT NULL")
-    store = (
-        priced_rows(placed.join(contested_series(placed, series), series), *series)
-        .groupBy("month", "geo_code", F.col("commodity").alias("product"))
-        .agg(F.lit(RETAIL).alias("kind"), F.count("*").alias("row_count"))
+    store = SeriesLines(placed, ["geo_code", "commodity"]).repeated_months()
+    upstream = with_exclusions(staple_lines.repeated_months(), share_exclusions).where(
+        f"step = '{WHOLESALE}' OR (step = '{FARMGATE}' AND NOT {is_excluded()})"
     )
-    counts = [F.col(f"{step}_count").alias(step) for step in (FARMGATE, WHOLESALE)]
-    upstream = quotes.unpivot(PRICE_KEY, counts, "kind", "row_count")
-    upstream = without_excluded(upstream, share_exclusions, F.col("kind") == FARMGATE)
-    return (
-        store.unionByName(upstream.withColumnRenamed("staple", "product"))
-        .where("row_count > 1")
-        .select("kind", "month", "geo_code", "product", "row_count")
+    return union_all(
+        frame.selectExpr(f"{kind} AS kind", "month", "geo_code", f"{product} AS product", "row_count")
+        for frame, kind, product in [(store, f"'{RETAIL}'", "commodity"), (upstream, "step", "staple")]
     )
 
 

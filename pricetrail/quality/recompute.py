@@ -1,7 +1,7 @@
 """The published figures, derived a second time.
 
-The models look along each series with windows. This route starts again from the plain prices of
-each step, and uses joins on computed keys instead. It shares no calculation with the models, so a
+The models look prices up along whole series. This route starts again from one row per price, and
+uses grouping, windows and joins in SQL instead. It shares no calculation with the models, so a
 mistake in either shows up as a mismatch.
 """
 
@@ -10,70 +10,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.series import Series
+from pricetrail.models.chains import SERIES_KEY
 from pricetrail.models.growth import FOOD_KEY
-from pricetrail.models.staples import PRICE_KEY
+from pricetrail.models.staples import FARM, PRICE_KEY, by_period
 from pricetrail.operators.compare import side_by_side
 from pricetrail.plans.build import Build
 from pricetrail.quality.rules import Rules, holds
-from pricetrail.settings import NATIONAL_CODE, STEPS
-from pricetrail.sources.scratch import checkpointed, stored
+from pricetrail.settings import STEPS
+from pricetrail.sources.scratch import checkpointed
 
 _YEARLY_STORE_CHANGE = """
-    WITH store AS (SELECT * FROM {quotes} WHERE retail_price IS NOT NULL)
     SELECT
-        n.month, n.geo_code, n.staple,
-        (n.retail_price - y.retail_price) / y.retail_price AS change_year
-    FROM store n
-    LEFT JOIN store y
-        ON y.staple = n.staple AND y.geo_code = n.geo_code AND add_months(y.month, 12) = n.month
+        month, geo_code, staple,
+        if(lag(month) OVER years = add_months(month, -12),
+           (price - lag(price) OVER years) / lag(price) OVER years, NULL) AS change_year
+    FROM {prices}
+    WHERE step = 'retail'
+    WINDOW years AS (PARTITION BY staple, geo_code ORDER BY month(month), month)
 """
 
 _SHARES = """
-    WITH farm AS (
+    WITH periods AS (
         SELECT
-            q.staple, q.geo_code, q.month, q.farmgate_months_in_period AS span,
-            q.farmgate_price / m.retail_yield AS farm
-        FROM {quotes} q
-        JOIN {maps} m ON m.staple = q.staple AND m.kind = 'farmgate'
-        ANTI JOIN (SELECT DISTINCT staple, geo_code, price_month FROM {exclusions}) x
-            ON x.staple = q.staple AND x.geo_code = q.geo_code
-            AND coalesce(x.price_month, q.month) = q.month
-        WHERE q.farmgate_price IS NOT NULL
-    ),
-    periods AS (
-        SELECT
-            f.staple, f.geo_code, f.month, f.span, f.farm,
-            avg(q.retail_price) AS store,
-            if(count(q.wholesale_price) = f.span, avg(q.wholesale_price), NULL) AS wholesale_price
-        FROM farm f
-        JOIN (SELECT * FROM {quotes} WHERE geo_code IN (SELECT geo_code FROM {labels})) q
-            ON q.staple = f.staple AND q.geo_code = f.geo_code
-            AND trunc(q.month, 'quarter') = trunc(f.month, 'quarter')
-            AND (f.span = 3 OR q.month = f.month)
-        GROUP BY f.staple, f.geo_code, f.month, f.span, f.farm
-        HAVING count(q.retail_price) = f.span
+            staple, geo_code, span, if(span = 3, trunc(month, 'quarter'), month) AS start,
+            max(price) FILTER (WHERE step = 'farmgate') AS farm_price,
+            avg(price) FILTER (WHERE step = 'retail') AS store,
+            avg(price) FILTER (WHERE step = 'wholesale') AS trade,
+            count_if(step = 'retail') AS store_months,
+            count_if(step = 'wholesale') AS trade_months
+        FROM {prices}
+        WHERE span IS NOT NULL
+        GROUP BY staple, geo_code, span, start
     )
     SELECT
-        *, farm / store AS farmer_share,
-        wholesale_price - farm AS trader_cut, store - wholesale_price AS store_cut
-    FROM periods
+        p.staple, p.geo_code, start AS month, span, store,
+        farm_price / retail_yield AS farm,
+        farm / store AS farmer_share,
+        if(trade_months = span, trade, NULL) AS wholesale_price,
+        wholesale_price - farm AS trader_cut,
+        store - wholesale_price AS store_cut
+    FROM periods p
+    JOIN {maps} m ON m.staple = p.staple AND m.kind = 'farmgate'
+    ANTI JOIN (SELECT DISTINCT staple, geo_code, price_month FROM {exclusions}) x
+        ON x.staple = p.staple AND x.geo_code = p.geo_code AND coalesce(price_month, start) = start
+    WHERE farm_price IS NOT NULL AND store_months = span
 """
 
 _NATIONAL = """
-    WITH foods AS (
-        SELECT staple, false AS change_only, month, span, farm, store
-        FROM {shares}
-        WHERE geo_code = :nation
-        UNION ALL
-        SELECT staple, true, month, 1, change_only_price, retail_price
-        FROM {quotes}
-        WHERE geo_code = :nation AND change_only_price IS NOT NULL AND retail_price IS NOT NULL
-    )
-    SELECT *, (SELECT max(month) FROM {shares} WHERE geo_code = :nation) AS now_end FROM foods
+    SELECT staple, false AS change_only, month, span, farm, store FROM {shares}
+    UNION ALL
+    SELECT
+        staple, true, month, 1,
+        max(price) FILTER (WHERE step = 'change_only'), max(price) FILTER (WHERE step = 'retail')
+    FROM {prices}
+    WHERE step IN ('change_only', 'retail')
+    GROUP BY staple, month
+    HAVING count(*) = 2
 """
 
 _GROWTH = """
-    WITH aged AS (SELECT *, months_between(now_end, month) AS age FROM {national}),
+    WITH aged AS (SELECT *, months_between(:now_end, month) AS age FROM {national}),
     base AS (
         SELECT staple, change_only, avg(farm) AS farm, avg(store) AS store, avg(store - farm) AS gap
         FROM aged
@@ -100,7 +97,7 @@ _GROWTH = """
 
 _VERDICTS = """
     WITH goods AS (
-        SELECT *, months_between((SELECT max(now_end) FROM {national}), month) AS age
+        SELECT *, months_between(:now_end, month) AS age
         FROM {cpi}
         WHERE commodity = :all_goods
     ),
@@ -163,39 +160,31 @@ _YEARLY_CHANGES = """
 def comparisons(build: Build) -> dict[str, DataFrame]:
     """For each group of figures, every key with the model's values beside the recomputed ones."""
     tables, settings = build.tables, build.settings
+    sql = tables.spark.sql
+    build.prepare("cpi", "food_verdicts", "growth_since_2018", "price_changes_yearly")
+
+    lookups = {"maps": tables["commodity_maps"], "exclusions": tables["share_exclusions"]}
+    prices, nation = _plain_prices(build.chains(*STEPS)), _plain_prices(build.national_chains)
+    shares = sql(_SHARES, prices=prices, **lookups)
+    national = checkpointed(sql(_NATIONAL, shares=sql(_SHARES, prices=nation, **lookups), prices=nation))
     parameters = {
-        "nation": NATIONAL_CODE,
         "base_year": settings.base_year,
+        "now_end": national.where("NOT change_only").selectExpr("string(max(month))").first()[0],
         "all_goods": settings.index.all_goods,
         "margin": settings.verdict_margin,
         "threshold": settings.move_threshold,
     }
-
-    def derive(statement: str, **inputs: DataFrame) -> DataFrame:
-        return tables.spark.sql(statement, args=parameters, **inputs)
-
-    quotes = build.quotes(*STEPS)
-    shares = stored(
-        derive(
-            _SHARES,
-            quotes=quotes,
-            maps=tables["commodity_maps"],
-            exclusions=tables["share_exclusions"],
-            labels=tables["geo_labels"],
-        )
-    )
-    national = checkpointed(derive(_NATIONAL, shares=shares, quotes=quotes))
-    growth = checkpointed(derive(_GROWTH, national=national))
+    growth = checkpointed(sql(_GROWTH, parameters, national=national))
     judging = {"national": national, "growth": growth, "cpi": build.cpi}
     cuts = ["wholesale_price", "trader_cut", "store_cut"]
     pairs = {
-        "staple_changes": (build.staple_prices, derive(_YEARLY_STORE_CHANGE, quotes=quotes)),
+        "staple_changes": (build.staple_prices, sql(_YEARLY_STORE_CHANGE, prices=prices)),
         "farmer_share": (build.farmer_share_monthly, shares.select(*PRICE_KEY, "farmer_share")),
         "wholesale_split": (build.farmer_share_monthly, shares.select(*PRICE_KEY, *cuts)),
-        "verdicts": (build.food_verdicts, derive(_VERDICTS, **judging)),
-        "pass_through": (build.food_verdicts, derive(_PASS_THROUGH, **judging)),
+        "verdicts": (build.food_verdicts, sql(_VERDICTS, parameters, **judging)),
+        "pass_through": (build.food_verdicts, sql(_PASS_THROUGH, parameters, **judging)),
         "growth": (build.growth_since_2018, growth.drop("middle_change", "is_judged")),
-        "yearly_changes": (build.price_changes_yearly, derive(_YEARLY_CHANGES, national=national)),
+        "yearly_changes": (build.price_changes_yearly, sql(_YEARLY_CHANGES, national=national)),
     }
     key_columns = {*PRICE_KEY, *FOOD_KEY}
     return {
@@ -204,6 +193,18 @@ def comparisons(build: Build) -> dict[str, DataFrame]:
     }
 
 
+def _plain_prices(chains: DataFrame) -> DataFrame:
+    """One row per ``price`` of any ``step``, with the months in its chain's farm period as ``span``."""
+    any_step = Series("step")
+    rows = ", ".join(f"'{step}', {', '.join(Series(step).columns)}" for step in STEPS)
+    series = chains.repartition("staple").selectExpr(
+        *SERIES_KEY,
+        f"{FARM.span} AS span",
+        f"stack({len(STEPS)}, {rows}) AS (step, {', '.join(any_step.columns)})",
+    )
+    return by_period(series, any_step).select(*PRICE_KEY, "span", "step", "price")
+
+
 def recompute_rules(build: Build) -> Rules:
     """The rule, for each group of figures, that both routes agree."""
     return {

@@ -27,12 +27,14 @@ from pricetrail.staging.lines import (
 MIN_FILLED_SHARE = Fraction(9, 10)
 
 
-def rejects(all_lines: DataFrame) -> DataFrame:
+def rejects(lines: DataFrame) -> DataFrame:
     """The unsound lines, and the staged cells that are neither a number nor a missing mark."""
     sound, kind, text = F.col("is_sound"), F.col("kind"), F.col("raw_text")
-    suspects = all_lines.where(~sound | cells.has_unreadable_cell(F.col("cells"), kind))
-    pieces = once(suspects, "kind", "is_sound", "unsound_text", "months", "cells").selectExpr(
-        "*", "posexplode(if(is_sound, split(cells, ','), array(unsound_text))) AS (nth, raw_text)"
+    suspects = lines.where(F.coalesce(cells.has_unreadable_cell(F.col("cells"), kind), F.lit(True)))
+    pieces = (
+        once(suspects, "kind", "unsound_text", "months", "cells")
+        .withColumn("is_sound", F.isnotnull("cells"))
+        .selectExpr("*", "posexplode(coalesce(split(cells, ','), array(unsound_text))) AS (nth, raw_text)")
     )
     staged = F.expr("get(months, nth) IS NOT NULL")
     readable = cells.is_missing_mark(text, kind) | cells.is_number(text)

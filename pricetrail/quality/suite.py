@@ -60,7 +60,7 @@ def check_lookup_tables(build: Build) -> DataFrame:
 
 @check(ERROR)
 def snapshot_rejects(build: Build) -> DataFrame:
-    return snapshots.rejects(build.all_lines)
+    return snapshots.rejects(build.lines)
 
 
 @check(ERROR)
@@ -96,8 +96,8 @@ def check_cpi_groups(build: Build) -> DataFrame:
 
 @check(ERROR)
 def check_unique_keys(build: Build) -> DataFrame:
-    quotes = build.quotes(FARMGATE, WHOLESALE)
-    return prices.repeated_keys(build.retail_lines, quotes, build.tables["share_exclusions"])
+    upstream = build.staple_lines(FARMGATE, WHOLESALE)
+    return prices.repeated_keys(build.retail_lines, upstream, build.tables["share_exclusions"])
 
 
 @check(ERROR)

@@ -11,21 +11,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.cells import cell_value
+from pricetrail.functions.periods import month_of
 from pricetrail.operators.lookup import Lookup
-from pricetrail.releases.revisions import SERIES, offset_of, released_series
+from pricetrail.releases.revisions import SERIES, released_series
 from pricetrail.settings import RETAIL
 from pricetrail.sources.storage import Location, read_parquet
 from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
+from pricetrail.staging.series import first_month, period_cells
 
 _APPLIED_SCHEMA = "table_id string, released_at timestamp_ntz, merge_id string"
 _SERIES_SCHEMA = """
     table_id string, place string, commodity string, merge_id string,
-    month array<date>, price array<double>, changed_at array<timestamp_ntz>"""
+    first_month int, prices array<double>, changed_at array<timestamp_ntz>"""
 
 
 class CurrentPrices:
@@ -45,8 +47,16 @@ class CurrentPrices:
     def read(self) -> DataFrame:
         """One row per price, with the release that last inserted or changed it."""
         series = self._series(self.applied())
-        prices = series.select(*SERIES, F.inline(F.arrays_zip("month", "price", "changed_at")))
-        return prices.where("price IS NOT NULL")
+        return (
+            series.selectExpr("*", "posexplode(prices) AS (nth, price)")
+            .where("price IS NOT NULL")
+            .selectExpr(
+                *SERIES,
+                f"{month_of('first_month + nth')} AS month",
+                "price",
+                "changed_at[nth] AS changed_at",
+            )
+        )
 
     def merge(self, batch: Feed) -> None:
         """Apply each retail table's newest snapshot in the batch, unless a later one is stored.
@@ -83,22 +93,11 @@ class CurrentPrices:
 
 def _carry_over(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming series, in which each unchanged price keeps its stored ``changed_at``."""
-    parsed = incoming.select(
-        *SERIES,
-        "released_at",
-        F.col("months").alias("month"),
-        F.zip_with(
-            "months", F.split("cells", ","), lambda month, cell: F.when(month.isNotNull(), cell_value(cell))
-        ).alias("price"),
-    )
-    before = stored.select(*SERIES, F.struct("month", "price", "changed_at").alias("old"))
-
-    def changed_at(price: Column, offset: Column) -> Column:
-        there = offset_of(F.get("month", offset), F.col("old.month"), offset)
-        unchanged = F.get("old.price", there) == price
-        since = F.when(unchanged, F.get("old.changed_at", there)).otherwise(F.col("released_at"))
-        return F.when(price.isNotNull(), since)
-
-    return parsed.join(before, SERIES, "left").select(
-        *SERIES, "month", "price", F.transform("price", changed_at).alias("changed_at")
+    before = stored.selectExpr(*SERIES, "struct(first_month, prices, changed_at) AS old")
+    parsed = incoming.join(before, SERIES, "left").withColumns(
+        {"first_month": first_month(), "prices": F.transform(period_cells(), cell_value)}
     )
+    there = "nth + first_month - old.first_month"
+    since = f"if(get(old.prices, {there}) = price, get(old.changed_at, {there}), released_at)"
+    changed_at = f"transform(prices, (price, nth) -> {since}) AS changed_at"
+    return parsed.selectExpr(*SERIES, "first_month", "prices", changed_at)

@@ -18,7 +18,7 @@ def release_inventory(feed: Feed) -> DataFrame:
         "line_count": F.count("*"),
         "sound_lines": F.count_if("is_sound"),
     }
-    distinct_lines = feed.split_lines().groupBy(*LINE_KEY, "is_sound").count()
+    distinct_lines = feed.split_lines().groupBy(*LINE_KEY, F.expr("cells IS NOT NULL AS is_sound")).count()
     sizes = distinct_lines.groupBy(*SNAPSHOT_KEY).agg(*(x.alias(name) for name, x in counts.items()))
     return feed.catalog.rows.join(sizes, SNAPSHOT_KEY, "left").select(
         *SNAPSHOT_KEY,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import clip, compared, whole_percent
-from pricetrail.operators.series import whole_series
+from pricetrail.operators.offsets import whole_series
 from pricetrail.serving.charts import with_base_year_change
 from pricetrail.serving.rankings import outran, with_responses
 from pricetrail.serving.split import latest_national, typical_split

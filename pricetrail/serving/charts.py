@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change, clip, whole
 from pricetrail.functions.places import is_national
-from pricetrail.operators.series import whole_series
+from pricetrail.operators.offsets import whole_series
 
 
 def national_series(shares: DataFrame) -> DataFrame:

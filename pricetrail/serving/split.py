@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pricetrail.functions.amounts import clip, compared, largest_remainder, whole, whole_percent
 from pricetrail.functions.periods import month_number
 from pricetrail.functions.places import is_national
-from pricetrail.models.quotes import SERIES_KEY
+from pricetrail.models.chains import SERIES_KEY
 from pricetrail.operators.ranking import exact_medians, with_position
-from pricetrail.operators.series import with_earlier
+from pricetrail.operators.offsets import with_earlier
 
 PARTS = ["farmer", "traders", "stores"]
 

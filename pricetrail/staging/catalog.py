@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import periods
-from pricetrail.functions.cells import column_names
+from pricetrail.functions.cells import FIRST_CELL_COLUMN, column_names
 from pricetrail.operators.coverage import with_match_flag
 from pricetrail.settings import CPI, FARMGATE, KINDS, RETAIL
 
@@ -66,37 +66,53 @@ def snapshot_catalog(downloads: DataFrame, source_tables: DataFrame) -> DataFram
 
 def rank_releases(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_rank`` (1 for a table's latest release) and the neighbouring releases."""
-    newest_first = Window.partitionBy("table_id").orderBy(F.desc("released_at"))
-    return snapshots.withColumns(
-        {
-            "snapshot_rank": F.row_number().over(newest_first),
-            "previous_release": F.lead("released_at").over(newest_first),
-            "next_release": F.lag("released_at").over(newest_first),
-        }
+    newest_first = "OVER (PARTITION BY table_id ORDER BY released_at DESC)"
+    # Headers compress so well that Spark, going by shuffled bytes, would leave them to one task.
+    tasks = snapshots.sparkSession.sparkContext.defaultParallelism
+    return snapshots.repartition(tasks, "table_id").selectExpr(
+        "*",
+        f"row_number() {newest_first} AS snapshot_rank",
+        f"lead(released_at) {newest_first} AS previous_release",
+        f"lag(released_at) {newest_first} AS next_release",
     )
 
 
+def period_names() -> Column:
+    """The names of a snapshot's cell columns."""
+    names = column_names("header_line")
+    return F.slice(names, FIRST_CELL_COLUMN, F.size(names))
+
+
 def with_layout(catalog: DataFrame) -> DataFrame:
     """Read each snapshot's header once, so that no line or cell has to.
 
-    Adds ``periods`` (the names of the cell columns), ``months`` (the first day of each, null for
-    yearly averages and anything else that this kind of table does not stage), and the flags
-    ``place_is_second``, ``is_quarterly`` and ``repeats_month``.
+    Adds ``months`` (the first day of each cell column's period; null for yearly averages and all
+    else that this kind of table does not stage), ``months_in_period``, ``place_is_second``,
+    ``is_orderly`` (the staged periods follow each other without gap or repeat), and a unique
+    ``snapshot_no``, which is stable only once the result is stored.
     """
-    names = column_names(F.col("header_line"))
-    second_name = F.get(names, 1)
-    headed = catalog.withColumns(
-        {
-            "periods": F.slice(names, 3, F.size(names)),
-            "place_is_second": second_name.eqNullSafe("Geolocation"),
-            "is_quarterly": second_name.eqNullSafe("Species") & (F.col("kind") == FARMGATE),
-        }
+
+    def months_by(calendar: dict[str, int]) -> Column:
+        return periods.period_starts("periods", calendar)
+
+    quarterly = f"kind = '{FARMGATE}' AND second_name = 'Species'"
+    months = (
+        F.when(F.expr(quarterly), months_by(periods.QUARTERS))
+        .when(F.expr(f"kind = '{CPI}'"), months_by(periods.SHORT_MONTHS))
+        .otherwise(months_by(periods.FULL_MONTHS))
     )
-    calendar = (
-        F.when(F.col("is_quarterly"), periods.calendar(periods.QUARTERS))
-        .when(F.col("kind") == CPI, periods.calendar(periods.SHORT_MONTHS))
-        .otherwise(periods.calendar(periods.FULL_MONTHS))
+    step = "make_ym_interval(0, months_in_period)"
+    calendar_order = f"sequence(array_min(months), array_max(months), {step})"
+    names = {"periods": period_names(), "second_name": F.get(column_names("header_line"), 1)}
+    return (
+        catalog.withColumns(names)
+        .withColumn("months", months)
+        .selectExpr(
+            *catalog.columns,
+            "months",
+            f"if({quarterly}, {periods.MONTHS_IN_QUARTER}, 1) AS months_in_period",
+            "second_name <=> 'Geolocation' AS place_is_second",
+            f"array_compact(months) <=> {calendar_order} AS is_orderly",
+            "monotonically_increasing_id() AS snapshot_no",
+        )
     )
-    months = F.transform("periods", lambda period: periods.period_start(period, calendar))
-    repeats_month = F.expr("array_compact(months) <> array_compact(array_distinct(months))")
-    return headed.withColumn("months", months).withColumn("repeats_month", repeats_month)

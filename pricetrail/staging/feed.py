@@ -20,7 +20,7 @@ class Feed:
     """What every model starts from.
 
     Attributes:
-        catalog: One row per snapshot, with its kind, rank and header.
+        catalog: One row per snapshot, with its kind, rank, header and layout.
         lines: Raw lines, as a batch or a stream. They may come more than once, and may belong to
             responses that are not in the catalog.
     """
@@ -28,11 +28,16 @@ class Feed:
     catalog: Lookup
     lines: DataFrame
 
+    @classmethod
+    def of(cls, catalog: DataFrame, lines: DataFrame) -> Feed:
+        """The feed of a ranked catalog, whose headers are read here."""
+        return cls(Lookup.of(with_layout(catalog)), lines)
+
     @classmethod
     def of_downloads(cls, tables: Tables) -> Feed:
         """The feed of all accepted downloads."""
         catalog = snapshot_catalog(tables["downloads"], tables["source_tables"])
-        return cls(Lookup.of(catalog), tables["snapshot_lines"])
+        return cls.of(catalog, tables["snapshot_lines"])
 
     def with_lines(self, lines: DataFrame) -> Feed:
         """The same snapshots with other lines, such as a stream."""
@@ -56,17 +61,13 @@ class Feed:
         return feed.with_lines(self.lines.where(F.col("table_id").isin(ids)))
 
     def accepted_lines(self) -> DataFrame:
-        """The snapshots' lines, each with its snapshot's catalog row and layout."""
-        return self.lines.join(with_layout(self.catalog.for_join()), SNAPSHOT_KEY)
+        """The snapshots' lines, each with its snapshot's catalog row."""
+        return self.lines.join(self.catalog.for_join(), SNAPSHOT_KEY)
 
     def split_lines(self) -> DataFrame:
-        """Accepted lines with their labels, their cells and whether they are sound."""
+        """Accepted lines cut into labels and cells."""
         return split_lines(self.accepted_lines())
 
-    def sound_lines(self) -> DataFrame:
-        """The split lines that fit their header."""
-        return self.split_lines().where("is_sound")
-
     def staged_lines(self) -> DataFrame:
-        """Sound lines with clean labels, ready to be joined and exploded."""
-        return stage_lines(self.sound_lines())
+        """Split lines with clean labels, ready to be joined and exploded."""
+        return stage_lines(self.split_lines())

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import cells, places
-from pricetrail.functions.periods import MONTHS_IN_QUARTER
 from pricetrail.settings import CPI, FARMGATE, WHOLESALE
 from pricetrail.staging.catalog import SNAPSHOT_KEY
 
@@ -21,66 +20,65 @@ MODELLED_RANKS = 2
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``place``, ``commodity``, ``cells`` and ``is_sound`` to lines that carry their layout.
+    """Add ``place``, ``commodity`` and ``cells`` to lines that carry their snapshot's layout.
 
-    A line is sound if it has two quoted labels and exactly one cell per period of its header.
+    A line is sound if it has two quoted labels and then exactly one quote-free cell per period.
+    Other lines have null ``cells``, so they give no rows, and their labels mean nothing.
     """
-    text = F.col("line_text")
-    # A generator is evaluated once per line, where an expression would be copied into each filter.
-    paired = lines.withColumn("label_pair", F.explode_outer(cells.label_pairs(text)))
-    first, second = cells.unquoted_labels(F.col("label_pair"))
-    swapped = F.col("place_is_second")
-    return paired.withColumns(
+    cut = lines.withColumns(
         {
-            "place": F.when(swapped, second).otherwise(first),
-            "commodity": F.when(swapped, first).otherwise(second),
-            "cells": cells.cell_text(text),
-            "is_sound": F.isnotnull("label_pair") & (cells.cell_count(text) == F.size("periods")),
+            "labels": cells.leading_labels("line_text", 2),
+            "tail": F.substring_index("line_text", '"', -1),
         }
-    )
+    ).withColumn("first_width", F.length(cells.leading_labels("labels", 1)))
+    first = "substr(labels, 2, first_width - 2)"
+    second = "substr(labels, first_width + 3, length(labels) - first_width - 3)"
+    # A generator is evaluated once per line, where an expression would be copied into each filter.
+    unquoted = f"""
+        inline(array(struct(
+            replace(if(place_is_second, {second}, {first}), '""', '"') AS place,
+            replace(if(place_is_second, {first}, {second}), '""', '"') AS commodity
+        )))"""
+    sound = """
+        labels <> ''
+        AND octet_length(labels) + octet_length(tail) = octet_length(line_text)
+        AND octet_length(tail) - octet_length(replace(tail, ',')) = size(months)"""
+    return cut.selectExpr(*lines.columns, unquoted, f"if({sound}, substr(tail, 2), NULL) AS cells")
 
 
 def stage_lines(split: DataFrame) -> DataFrame:
     """Clean the labels of split lines by the rules of each kind of table.
 
     Farmgate and wholesale tables are used down to regions only, and spell places their own way.
-    ``geo_label`` is the spelling under which a place is looked up. Unsound lines pass through,
-    with their text in ``unsound_text``.
+    ``geo_label`` is the spelling under which a place is looked up.
     """
-    place, indent, geolocation = F.col("place"), F.col("indent"), F.col("geolocation")
-    commodity, quarterly = F.col("commodity"), F.col("is_quarterly")
-    regional = F.col("kind").isin(FARMGATE, WHOLESALE)
-
-    name = F.when(F.col("kind") == CPI, place).otherwise(places.unindented(place))
-    label = F.lower(F.when(regional, places.without_footnote(geolocation)).otherwise(geolocation))
-    level = F.when(regional & (indent > 0), "region").otherwise(places.level_of(indent))
-    return (
-        split.withColumns({"indent": places.indent_of(place), "geolocation": name})
-        .where(~regional | (indent <= places.REGION_INDENT) | ~F.col("is_sound"))
-        .select(
-            *LINE_KEY,
-            "kind",
-            "snapshot_rank",
-            "previous_release",
-            "next_release",
-            "indent",
-            "geolocation",
-            label.alias("geo_label"),
-            level.alias("geo_level"),
-            F.when(quarterly, places.unindented(commodity)).otherwise(commodity).alias("commodity"),
-            F.when(quarterly, MONTHS_IN_QUARTER).otherwise(1).alias("months_in_period"),
-            "months",
-            "repeats_month",
-            "cells",
-            "is_sound",
-            F.expr("if(is_sound, NULL, line_text) AS unsound_text"),
-        )
+    regional = F.expr(f"kind IN ('{FARMGATE}', '{WHOLESALE}')")
+    name, indent = places.unindented("place"), places.indent_of("place")
+    commodity = F.col("commodity")
+    return split.where(~regional | (indent <= places.REGION_INDENT) | F.isnull("cells")).select(
+        *LINE_KEY,
+        "kind",
+        "snapshot_no",
+        "snapshot_rank",
+        "previous_release",
+        "next_release",
+        F.when(F.expr(f"kind = '{CPI}'"), F.col("place")).otherwise(name).alias("geolocation"),
+        F.lower(F.when(regional, places.without_footnote(name)).otherwise(name)).alias("geo_label"),
+        F.when(regional & (indent > 0), "region").otherwise(places.level_of(indent)).alias("geo_level"),
+        F.when(F.expr("months_in_period > 1"), places.unindented(commodity))
+        .otherwise(commodity)
+        .alias("commodity"),
+        "months_in_period",
+        "months",
+        "is_orderly",
+        "cells",
+        F.expr("if(cells IS NULL, line_text, NULL) AS unsound_text"),
     )
 
 
 def is_modelled() -> Column:
     """Whether a build reads the snapshot: a table's latest and previous, or the index's latest."""
-    return F.col("snapshot_rank") <= F.when(F.col("kind") == CPI, 1).otherwise(MODELLED_RANKS)
+    return F.expr(f"snapshot_rank <= if(kind = '{CPI}', 1, {MODELLED_RANKS})")
 
 
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
@@ -98,15 +96,16 @@ def once(lines: DataFrame, *columns: str) -> DataFrame:
 
     The shuffle is by line, so it also spreads a very large table evenly before it is exploded.
     """
-    return lines.select(*dict.fromkeys([*LINE_KEY, *columns])).distinct()
+    return lines.selectExpr(*dict.fromkeys([*LINE_KEY, *columns])).distinct()
 
 
 def explode_cells(lines: DataFrame, headings: str, heading: str) -> DataFrame:
     """One row per ``cell`` that has an entry in the array ``headings``, named ``heading``."""
-    exploded = lines.select("*", F.posexplode(F.split("cells", ",")).alias("offset", "cell"))
-    offset = F.col("offset")
-    placed = {heading: F.get(headings, offset), "column_no": offset + cells.FIRST_CELL_COLUMN}
-    return exploded.withColumns(placed).where(F.isnotnull(heading))
+    return (
+        lines.selectExpr("*", "posexplode(split(cells, ',')) AS (nth, cell)")
+        .selectExpr("*", f"get({headings}, nth) AS {heading}", f"nth + {cells.FIRST_CELL_COLUMN} AS column_no")
+        .where(f"{heading} IS NOT NULL")
+    )
 
 
 def monthly_cells(lines: DataFrame, *columns: str) -> DataFrame:
@@ -123,11 +122,15 @@ def staged_rows(lines: DataFrame, *columns: str) -> DataFrame:
     return readable.select(*columns, "month", price.alias("price"))
 
 
+def priced_cells(lines: DataFrame, *columns: str) -> DataFrame:
+    """Those of :func:`monthly_cells` that hold a number, which is added as ``price``."""
+    numbers = monthly_cells(lines, *columns).where(cells.is_number("cell"))
+    return numbers.selectExpr("*", "try_cast(cell AS double) AS price")
+
+
 def priced_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """The named columns with ``month`` and ``price``, for the cells that hold a number."""
-    cell = F.col("cell")
-    numbers = monthly_cells(lines, *columns).where(cells.is_number(cell))
-    return numbers.select(*columns, "month", cell.try_cast("double").alias("price"))
+    return priced_cells(lines, *columns).select(*columns, "month", "price")
 
 
 def gives_rows() -> Column:
@@ -145,7 +148,7 @@ def gives_prices() -> Column:
 
 def price_count() -> Column:
     """How many rows :func:`priced_rows` would give for the line."""
-    return F.size(F.filter(_staged_cells(), cells.is_number))
+    return F.coalesce(F.array_size(F.filter(_staged_cells(), cells.is_number)), F.lit(0))
 
 
 def newest_price() -> Column:
@@ -160,8 +163,4 @@ def newest_price() -> Column:
 
 def _staged_cells() -> Column:
     """The line's cells, with those of periods that are not staged blanked out."""
-    return F.zip_with(
-        "months",
-        F.split("cells", ","),
-        lambda month, cell: F.when(month.isNull(), "").otherwise(cell),
-    )
+    return F.expr("zip_with(months, split(cells, ','), (month, cell) -> if(month IS NULL, '', cell))")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.cells import cell_value
 from pricetrail.settings import CPI, FARMGATE, RETAIL, WHOLESALE
-from pricetrail.staging.catalog import SNAPSHOT_KEY
+from pricetrail.staging.catalog import SNAPSHOT_KEY, period_names
+from pricetrail.staging.feed import Feed
 from pricetrail.staging.lines import (
     LINE_KEY,
     explode_cells,
@@ -22,10 +23,11 @@ _RELEASE = [*SNAPSHOT_KEY, "snapshot_rank"]
 _REGIONAL_SERIES = [*_RELEASE, "geolocation", "geo_label", "geo_level", "commodity"]
 
 
-def snapshot_cells(sound_lines: DataFrame) -> DataFrame:
+def snapshot_cells(feed: Feed) -> DataFrame:
     """Every cell as written, under its own header's period, with its number if it is one."""
     labels = ["kind", "snapshot_rank", "place", "commodity"]
-    exploded = explode_cells(once(sound_lines, *labels, "periods", "cells"), "periods", "period")
+    lines = once(feed.split_lines(), *labels, "header_line", "cells")
+    exploded = explode_cells(lines.withColumn("periods", period_names()), "periods", "period")
     value = cell_value(F.col("cell")).alias("value")
     return exploded.select(*LINE_KEY, "column_no", *labels, "period", "cell", value)
 

@@ -21,7 +21,7 @@ def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of every snapshot as a long row, whatever the header and label order."""
-    return panels.snapshot_cells(Feed.of_downloads(Tables(spark, folder)).sound_lines())
+    return panels.snapshot_cells(Feed.of_downloads(Tables(spark, folder)))
 
 
 def stage_retail_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,49 +1,102 @@
-"""Series that may price a month twice.
+"""One line per series, with its periods in calendar order and none priced twice.
 
-Nearly every series sits on one line, and then none of its months can be ambiguous. Finding the few
-others first spares all the rest a shuffle of their cells, each with its long commodity label.
+Nearly every series sits on a single line under an orderly header, and then none of its months can
+be ambiguous. Counting lines finds the few others. Only those are resolved cell by cell; the rest
+are never taken apart, so later shuffles move one row per series instead of a hundred.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import is_number
-from pricetrail.staging.lines import LINE_KEY, explode_cells, once
+from pricetrail.functions.periods import month_number
+from pricetrail.operators.lookup import Lookup
+from pricetrail.sources.scratch import checkpointed
+from pricetrail.staging.lines import LINE_KEY, priced_cells
 
+_LINE = [*LINE_KEY, "snapshot_no", "geo_level", "months", "is_orderly", "cells"]
+_ORIGIN = "struct(released_at, geo_level)"
 
-def contested_series(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are on several lines, or under a header that names a month twice."""
-    line = F.struct(*LINE_KEY)
-    contested = (F.min(line) != F.max(line)) | F.bool_or("repeats_month")
-    return lines.groupBy(*keys).agg(contested.alias("contested")).where("contested").select(*keys)
 
+class SeriesLines:
+    """Staged lines, sorted into those that have their series to themselves and the contested.
 
-def one_line_per_series(
-    lines: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()
-) -> DataFrame:
-    """The keys with ``months`` and ``cells``, at most one row each, and no month priced twice.
+    Args:
+        lines: Staged lines. They are read once, here.
+        keys: The columns that name a series; none may be null.
+        carried: Further columns to keep; the keys must determine them.
+        counts: The SQL condition under which a ``price`` competes for its month.
+    """
 
-    The ``carried`` columns come along; the keys must determine them.
+    def __init__(
+        self,
+        lines: DataFrame,
+        keys: Sequence[str],
+        carried: Sequence[str] = (),
+        counts: str = "true",
+    ):
+        self._keys, self._counts = list(keys), counts
+        self._labels = [*keys, *carried, "months_in_period"]
+        kept = dict.fromkeys([*self._labels, *_LINE, "monotonically_increasing_id() AS row_no"])
+        self._lines = checkpointed(lines.selectExpr(*kept))
+        one_line = "min(snapshot_no) = max(snapshot_no) AND min(line_no) = max(line_no)"
+        tallies = self._lines.groupBy(*keys).agg(
+            F.expr("count(*) AS deliveries"),
+            F.expr("min(row_no) AS first_row_no"),
+            F.expr(f"NOT ({one_line} AND bool_and(is_orderly)) AS contested"),
+        )
+        self._exceptions = Lookup.of(tallies.where("contested OR deliveries > 1")).for_join()
 
-    Contested series are merged cell by cell, which tasks can do in part before the shuffle, so a
-    series on very many lines is no burden. A month that they price twice counts as unpriced.
-    """
-    keys, labels = list(keys), [*keys, *carried]
-    keyed = lines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    distinct = once(keyed, *labels, "repeats_month", "months", "cells")
-    contested = contested_series(distinct, keys)
-    merged = (
-        explode_cells(distinct.join(contested, keys), "months", "month")
-        .where(is_number(F.col("cell")))
-        .groupBy(*labels, "month")
-        .agg(F.count("*").alias("prices"), F.max("cell").alias("cell"))
-        .where("prices = 1")
-        .groupBy(*labels)
-        .agg(F.collect_list(F.struct("month", "cell")).alias("sole"))
-        .selectExpr(*labels, "sole.month AS months", "array_join(sole.cell, ',') AS cells")
-    )
-    return distinct.join(contested, keys, "anti").select(*merged.columns).union(merged)
+    def repeated_months(self) -> DataFrame:
+        """Each series and ``month`` with several prices, and their number as ``row_count``."""
+        return self._contested_months().where("row_count > 1").drop("entry")
+
+    def one_per_series(self) -> DataFrame:
+        """At most one row per series, to be read by :func:`first_month` and :func:`period_cells`.
+
+        A month that was priced twice is left without a price, even if the two agreed. ``origins``
+        holds the ``released_at`` and ``geo_level`` of each period's line, or one entry for all.
+        """
+        alone = (
+            self._lines.join(self._exceptions, self._keys, "left")
+            .where("contested IS NULL OR (NOT contested AND row_no = first_row_no)")
+            .selectExpr(*self._labels, "months", "cells", f"array({_ORIGIN}) AS origins")
+        )
+        merged = (
+            self._contested_months()
+            .where("row_count = 1")
+            .groupBy(*self._labels)
+            .agg(
+                F.expr("sequence(min(month), max(month), make_ym_interval(0, months_in_period)) AS months"),
+                F.expr("map_from_entries(collect_list(struct(month, entry))) AS entries"),
+            )
+            .selectExpr(
+                *self._labels,
+                "months",
+                "array_join(transform(months, month -> entries[month].cell), ',', '')",
+                "transform(months, month -> entries[month].origin)",
+            )
+        )
+        return alone.union(merged)
+
+    def _contested_months(self) -> DataFrame:
+        # Tasks count their own cells first, so a series on very many lines is no burden.
+        contested = self._lines.join(self._exceptions.where("contested"), self._keys, "semi")
+        prices = priced_cells(contested, *self._labels, "geo_level").where(self._counts)
+        return prices.groupBy(*self._labels, "month").agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"first(struct(cell, {_ORIGIN} AS origin)) AS entry"),
+        )
+
+
+def first_month(months: str = "months") -> Column:
+    """The month number of a series' first period."""
+    return month_number(F.array_min(months))
+
+
+def period_cells(months: str = "months", cells: str = "cells") -> Column:
+    """A series' cells, one for each period from its first on."""
+    return F.expr(f"filter(split({cells}, ','), (cell, nth) -> {months}[nth] IS NOT NULL)")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import ALL_MARKS, cell_value, column_names, unquoted_labels
-from pricetrail.staging.catalog import SNAPSHOT_KEY
+from pricetrail.functions.cells import ALL_MARKS, cell_value, column_names
+from pricetrail.staging.catalog import SNAPSHOT_KEY, period_names
 from pricetrail.staging.feed import Feed
 
 # Centuries of monthly columns. More than this means that headers are corrupt.
 MAX_WIDE_COLUMNS = 5000
 
 
-def series_coverage(distinct_sound_lines: DataFrame) -> DataFrame:
+def series_coverage(landed: Feed) -> DataFrame:
     """One row per snapshot, place and commodity: its lines, cells, values and their extent."""
     values = F.transform(F.split("cells", ","), cell_value)
     offsets = F.transform("values", lambda value, offset: F.when(value.isNotNull(), offset))
@@ -23,7 +23,8 @@ def series_coverage(distinct_sound_lines: DataFrame) -> DataFrame:
 
     series = [*SNAPSHOT_KEY, "place", "commodity"]
     lines = (
-        distinct_sound_lines.withColumn("values", values)
+        _sound_lines(landed.with_snapshot_column("periods", period_names()))
+        .withColumn("values", values)
         .withColumns({"offsets": offsets, "values": F.array_compact("values")})
         .select(
             *series,
@@ -44,27 +45,30 @@ def series_coverage(distinct_sound_lines: DataFrame) -> DataFrame:
     )
 
 
-def wide_lines(feed: Feed) -> DataFrame:
+def wide_lines(landed: Feed) -> DataFrame:
     """One row per sound line, with its table and release and a text column per header name.
 
     Headers are united by name, so a column that a snapshot lacks is null, as are missing marks.
     """
-    names = _united_names(feed.catalog.rows)
+    names = _united_names(landed.catalog.rows)
     own_names = column_names(F.lower("header_line"))
     wanted = column_names(F.lower(F.lit(",".join(names))))
     offsets = F.transform(wanted, lambda name: (F.array_position(own_names, name) - 1).cast("int"))
     marks = ", ".join(f"'{mark}'" for mark in ALL_MARKS)
     cells = F.expr(f"transform(split(cells, ','), cell -> if(cell IN ({marks}), NULL, cell))")
-    fields = F.concat(F.array(*unquoted_labels(F.col("label_pair"))), cells)
+    labels = F.expr("if(place_is_second, array(commodity, place), array(place, commodity))")
     return (
-        feed.with_snapshot_column("offsets", offsets)
-        .sound_lines()
-        .select(*SNAPSHOT_KEY, "offsets", fields.alias("fields"))
+        _sound_lines(landed.with_snapshot_column("offsets", offsets))
+        .select(*SNAPSHOT_KEY, "offsets", F.concat(labels, cells).alias("fields"))
         .selectExpr(*SNAPSHOT_KEY, *(f"get(fields, offsets[{nth}])" for nth in range(len(names))))
         .toDF(*SNAPSHOT_KEY, *names)
     )
 
 
+def _sound_lines(feed: Feed) -> DataFrame:
+    return feed.split_lines().where("cells IS NOT NULL")
+
+
 def _united_names(catalog: DataFrame) -> list[str]:
     """Every column name of any header, from left to right. As in SQL, case makes no difference."""
     headers = catalog.select("header_line").distinct()
