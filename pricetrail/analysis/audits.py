@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import denoised
-from pricetrail.functions.places import is_national
+from pricetrail.functions.amounts import clearly_above
+from pricetrail.functions.places import IS_NATIONAL
 from pricetrail.operators.coverage import with_match_flag
 
 # No real chain leaves the farmer this much, month after month.
@@ -20,7 +20,8 @@ _SERIES = ["geo_code", "staple"]
 
 def exclusion_audit(farm_prices: DataFrame, share_exclusions: DataFrame) -> DataFrame:
     """Each distinct exclusion with the number and span of the farm prices that it removes."""
-    exclusions = share_exclusions.groupBy(*_SERIES, "price_month").agg(F.count("*").alias("entries"))
+    entries = F.count("*").alias("entries")
+    exclusions = share_exclusions.groupBy(*_SERIES, "price_month").agg(entries)
     # Counting by month and over all months gives dated and open exclusions a row each to match.
     removable = (
         farm_prices.join(exclusions, _SERIES, "semi")
@@ -39,12 +40,14 @@ def exclusion_audit(farm_prices: DataFrame, share_exclusions: DataFrame) -> Data
 
 
 def unit_mismatch_candidates(
-    unfiltered_shares: DataFrame, share_exclusions: DataFrame, min_share: float = SUSPECT_MEDIAN_SHARE
+    unfiltered_shares: DataFrame,
+    share_exclusions: DataFrame,
+    min_share: float = SUSPECT_MEDIAN_SHARE,
 ) -> DataFrame:
     """Series whose farm price is usually near or above the store price, as if in other units."""
     series = unfiltered_shares.groupBy(*_SERIES).agg(
         F.count("*").alias("periods"),
-        F.count_if(denoised("farmer_share") > 1).alias("periods_above_one"),
+        F.count_if(F.expr(clearly_above("farmer_share", "1"))).alias("periods_above_one"),
         F.median("farmer_share").alias("median_share"),
     )
     suspects = series.where(F.col("median_share") >= min_share)
@@ -52,16 +55,17 @@ def unit_mismatch_candidates(
     return with_match_flag(suspects, for_good, _SERIES, "already_excluded")
 
 
-def unsupported_national_prices(farm_prices: DataFrame, factor: float = SUPPORT_FACTOR) -> DataFrame:
+def unsupported_national_prices(
+    farm_prices: DataFrame, factor: float = SUPPORT_FACTOR
+) -> DataFrame:
     """National farm prices far above the dearest region's, or far below the cheapest's."""
-    price, national = F.col("farmgate_price"), F.col("national_price")
-    regional = F.when(~is_national(), price)
+    regions = f"FILTER (WHERE NOT {IS_NATIONAL})"
     months = farm_prices.groupBy("staple", "month").agg(
-        F.max(F.when(is_national(), price)).alias("national_price"),
-        F.count(regional).alias("regions"),
-        F.min(regional).alias("region_low"),
-        F.max(regional).alias("region_high"),
+        F.expr(f"max(farmgate_price) FILTER (WHERE {IS_NATIONAL}) AS national_price"),
+        F.expr(f"count(*) {regions} AS regions"),
+        F.expr(f"min(farmgate_price) {regions} AS region_low"),
+        F.expr(f"max(farmgate_price) {regions} AS region_high"),
     )
     return months.where(
-        (national > F.col("region_high") * factor) | (national < F.col("region_low") / factor)
+        f"national_price > region_high * {factor}D OR national_price < region_low / {factor}D"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import denoised
+from pricetrail.functions.amounts import clearly_above
 from pricetrail.models.seasons import usual_band
 
 
@@ -20,15 +20,19 @@ def usual_range_backtest(seasonal_index: DataFrame, min_years: int) -> DataFrame
         .orderBy("year")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    history = seasonal_index.withColumn("earlier", F.collect_list("ratio").over(earlier_years))
-    tested = history.where(F.size("earlier") >= min_years).withColumns(usual_band(F.col("earlier")))
-    higher = denoised("ratio") > denoised("high")
-    lower = denoised("ratio") < denoised("low")
+    earlier = F.sort_array(F.collect_list("ratio").over(earlier_years))
+    history = seasonal_index.withColumn("earlier", earlier)
+    tested = history.where(f"size(earlier) >= {min_years}").selectExpr(
+        "*",
+        f"{usual_band('earlier')} AS band",
+        f"{clearly_above('ratio', 'band.high')} AS is_higher",
+        f"{clearly_above('band.low', 'ratio')} AS is_lower",
+    )
     return tested.groupBy("staple").agg(
-        F.count("*").alias("tested"),
-        F.count_if(higher).alias("higher"),
-        F.count_if(lower).alias("lower"),
-        F.count_if(~higher & ~lower).alias("usual"),
-        F.expr("avg(abs(ratio - median)) AS seasonal_error"),
+        F.expr("count(*) AS tested"),
+        F.expr("count_if(is_higher) AS higher"),
+        F.expr("count_if(is_lower) AS lower"),
+        F.expr("count_if(NOT is_higher AND NOT is_lower) AS usual"),
+        F.expr("avg(abs(ratio - band.median)) AS seasonal_error"),
         F.expr("avg(abs(ratio - 1)) AS flat_error"),
     )

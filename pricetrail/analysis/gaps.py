@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricetrail.session import ship_with_tasks
+from pricetrail.settings import RETAIL
 
 ship_with_tasks(__name__)
 
 _SCHEMA = "staple string, geo_code string, month date, estimate double, places_priced bigint"
 
 
-def fill_price_gaps(store_prices: DataFrame) -> DataFrame:
+def fill_price_gaps(chains: DataFrame) -> DataFrame:
     """Estimate each gap from the same staple's prices elsewhere.
 
     A staple's log price is fitted, by least squares, as a place effect plus a month effect. A gap
@@ -22,17 +23,14 @@ def fill_price_gaps(store_prices: DataFrame) -> DataFrame:
 
     A staple has at most places x months prices, so each is solved exactly, inside one task.
     """
-    prices = store_prices.select("staple", "geo_code", "month", "price")
-    return prices.groupBy("staple").applyInArrow(_fill_staple, _SCHEMA)
+    series = chains.select("staple", "geo_code", f"{RETAIL}.start", f"{RETAIL}.prices")
+    return series.where("start IS NOT NULL").groupBy("staple").applyInArrow(_fill_staple, _SCHEMA)
 
 
-def _fill_staple(prices: pa.Table) -> pa.Table:
-    places = prices["geo_code"].combine_chunks().dictionary_encode()
-    months, month_no = np.unique(prices["month"].to_numpy(), return_inverse=True)
-    cells = places.indices.to_numpy(), month_no
-    priced, logs = np.zeros((2, len(places.dictionary), len(months)))
-    priced[cells] = 1
-    logs[cells] = np.log(prices["price"].to_numpy())
+def _fill_staple(series: pa.Table) -> pa.Table:
+    months, prices = _price_grid(series)
+    priced = 1.0 - np.isnan(prices)
+    logs = np.log(np.where(priced, prices, 1.0))
 
     linked = _linked_places(priced)
     place_effects, month_effects = _effects(priced, logs, linked)
@@ -41,8 +39,8 @@ def _fill_staple(prices: pa.Table) -> pa.Table:
     place, month = np.nonzero((priced == 0) & inside & (linked @ priced > 0))
     return pa.table(
         {
-            "staple": pa.repeat(prices["staple"][0], len(place)),
-            "geo_code": places.dictionary.take(place),
+            "staple": series["staple"].take(place),
+            "geo_code": series["geo_code"].take(place),
             "month": pa.array(months[month], pa.date32()),
             "estimate": np.exp(place_effects[place] + month_effects[month]),
             "places_priced": priced.sum(axis=0).astype(np.int64)[month],
@@ -50,9 +48,21 @@ def _fill_staple(prices: pa.Table) -> pa.Table:
     )
 
 
+def _price_grid(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The months that some place prices, and each place's prices in them; NaN where it has none."""
+    starts = series["start"].to_numpy()
+    rows = series["prices"].to_numpy()
+    offsets = starts - starts.min()
+    grid = np.full((len(rows), max(offsets + [len(row) for row in rows])), np.nan)
+    for place, (offset, row) in enumerate(zip(offsets, rows)):
+        grid[place, offset : offset + len(row)] = row
+    (kept,) = np.nonzero(~np.isnan(grid).all(axis=0))
+    return (starts.min() + kept).astype("datetime64[M]").astype("datetime64[D]"), grid[:, kept]
+
+
 def _linked_places(priced: np.ndarray) -> np.ndarray:
     """1 for each two places that a chain of shared months connects, else 0."""
-    linked = np.sign(priced @ priced.T)
+    linked = np.sign(priced @ priced.T + np.identity(len(priced)))
     while not np.array_equal(further := np.sign(linked @ linked), linked):
         linked = further
     return linked

@@ -27,18 +27,18 @@ def pass_through_lag_model(real: DataFrame, min_observations: int = MIN_OBSERVAT
     If they are linearly dependent, as when the farm price never fell, the fit is null.
     """
     series = in_month_order("staple", "geo_code")
-    farm = [F.col("real_farm"), *(F.lag("real_farm", back).over(series) for back in (1, 2))]
-    store_move = F.col("real_store") - F.lag("real_store").over(series)
-    observations = real.withColumns(
-        {
-            "moves": F.array(store_move, farm[0] - farm[1], farm[1] - farm[2]),
-            "unbroken": F.lag("month", 2).over(series) == F.add_months("month", -2),
-        }
-    ).where("unbroken")
+    observations = real.selectExpr(
+        "*",
+        f"lag(real_store) {series} AS store_before",
+        f"lag(real_farm) {series} AS farm_before",
+        f"lag(real_farm, 2) {series} AS farm_earlier",
+        f"lag(month, 2) {series} = add_months(month, -2) AS is_unbroken",
+    ).where("is_unbroken")
+    moves = "array(real_store - store_before, real_farm - farm_before, farm_before - farm_earlier)"
 
     # A series has one observation per month at most, so it fits in one array.
     packed = observations.groupBy("geo_code", "staple").agg(
-        F.count("*").alias("observations"), F.flatten(F.collect_list("moves")).alias("moves")
+        F.count("*").alias("observations"), F.expr(f"flatten(collect_list({moves})) AS moves")
     )
     fit = F.arrow_udf(_fit_batch, "array<double>")("moves")
     return (
@@ -59,9 +59,8 @@ def _fit(moves: np.ndarray) -> list[float] | None:
     if not np.isfinite(moves).all():
         return None
     target, now, before = moves.T
-    inputs = np.column_stack(
-        [np.ones_like(now), now.clip(min=0), now.clip(max=0), before.clip(min=0), before.clip(max=0)]
-    )
+    rises_and_falls = [now.clip(min=0), now.clip(max=0), before.clip(min=0), before.clip(max=0)]
+    inputs = np.column_stack([np.ones_like(now), *rises_and_falls])
     coefficients, _, rank, _ = np.linalg.lstsq(inputs, target, rcond=_RANK_TOLERANCE)
     if rank < inputs.shape[1]:
         return None

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.analysis import audits, backtest, gaps, lag_model, profiles, shapes
 from pricetrail.plans.build import Build
+from pricetrail.settings import RETAIL
 
 
 def exclusion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many farm prices each exclusion removes, so that dead entries can be found."""
     build = Build.over(spark, folder)
-    return audits.exclusion_audit(build.without_exclusions().farm_prices, build.tables["share_exclusions"])
+    farm_prices = build.without_exclusions().farm_prices
+    return audits.exclusion_audit(farm_prices, build.tables["share_exclusions"])
 
 
 def unit_mismatch_candidates(
@@ -51,11 +53,13 @@ def pass_through_lag_model(spark: SparkSession, folder: str) -> DataFrame:
     return lag_model.pass_through_lag_model(Build.over(spark, folder).real_prices)
 
 
-def season_shape_clusters(spark: SparkSession, folder: str, groups: int = shapes.GROUPS) -> DataFrame:
+def season_shape_clusters(
+    spark: SparkSession, folder: str, groups: int = shapes.GROUPS
+) -> DataFrame:
     """Staples grouped by the shape of their prices through the year."""
     return shapes.season_shape_clusters(Build.over(spark, folder).seasonal_baseline, groups)
 
 
 def fill_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the store prices missing inside each place's series."""
-    return gaps.fill_price_gaps(Build.over(spark, folder).store_prices)
+    return gaps.fill_price_gaps(Build.over(spark, folder).chains(RETAIL))

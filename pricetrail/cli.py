@@ -1,8 +1,9 @@
-"""The command line: refresh a lake, check a delivery, or query a lake with SQL."""
+"""The command line: refresh a lake, check a delivery, run a query, or ask a lake in SQL."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pricetrail.plans import views
 from pricetrail.plans.build import FullBuild
 from pricetrail.plans.refresh import refresh
 from pricetrail.quality.suite import CHECKS, ERROR, run_checks
+from pricetrail.registry import QUERIES
 from pricetrail.session import get_session
 from pricetrail.settings import Settings
 from pricetrail.sources.lookups import read_lookups
@@ -25,7 +27,11 @@ EXIT_UNUSABLE_REQUEST = 2
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _query:
+        for option in _folders(args).keys() - inspect.signature(QUERIES[args.name]).parameters:
+            parser.error(f"{args.name} takes no --{option}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         return args.run(get_session(), args)
@@ -48,6 +54,15 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_BLOCKED if report.violations(ERROR) else 0
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    rows = QUERIES[args.name](spark, args.tables, **_folders(args))
+    if args.out:
+        rows.write.parquet(args.out)
+    else:
+        rows.show(args.rows, truncate=False)
+    return 0
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     views.query(spark, args.lake, args.statement).show(args.rows, truncate=False)
     return 0
@@ -58,6 +73,10 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return tables.replace(**read_lookups(spark, args.lookups)) if args.lookups else tables
 
 
+def _folders(args: argparse.Namespace) -> dict[str, str]:
+    return {name: vars(args)[name] for name in ("lake", "store") if vars(args)[name]}
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
         verdict_margin=args.verdict_margin, move_threshold=args.move_threshold, as_of=args.as_of
@@ -86,6 +105,20 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--only", nargs="+", choices=CHECKS, default=CHECKS, metavar="CHECK")
     check.set_defaults(run=_check)
 
+    query = commands.add_parser(
+        "query",
+        help="run one query by name",
+        epilog="\n".join(f"{name:28} {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.add_argument("--lake", help="where a figure reads its marts, or a mart is written")
+    query.add_argument("--store", help="where a stream or merge keeps its table between runs")
+    query.add_argument("--out", help="new folder to write the result to, as Parquet")
+    query.add_argument("--rows", type=int, default=100, help="how many rows to print otherwise")
+    query.set_defaults(run=_query)
+
     sql = commands.add_parser("sql", help=f"query the views {', '.join(views.VIEWS)}")
     sql.add_argument("--lake", required=True, help="root folder of the lake")
     sql.add_argument("--rows", type=int, default=100, help="how many rows to print")

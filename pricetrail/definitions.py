@@ -39,7 +39,8 @@ def prerequisites(name: str) -> list[str]:
 
 def standalone(name: str) -> str:
     """A definition as one statement that needs nothing but the input tables."""
-    steps = [f"{step} AS MATERIALIZED (\n{statement(step)})" for step in (*prerequisites(name), name)]
+    names = (*prerequisites(name), name)
+    steps = [f"{step} AS MATERIALIZED (\n{statement(step)})" for step in names]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 

@@ -1 +1,5 @@
-"""Column expressions: the office's CSV dialect, its labels and periods, and reader-facing sums."""
+"""Expressions: the office's CSV dialect, its labels and periods, price series, and rounding.
+
+They take and return Spark SQL text. An expression then reaches Spark in one call, where building it
+from ``Column`` objects would take a round trip per operator, and seconds per job.
+"""

@@ -2,63 +2,68 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
 _JUDGED_DECIMALS = 12
 
 
-def change(now: Column | str, then: Column | str) -> Column:
+def change(now: str, then: str) -> str:
     """The relative change from ``then`` to ``now``; null if ``then`` is zero."""
-    return F.try_divide(now, then) - 1
+    return f"(try_divide({now}, {then}) - 1)"
 
 
-def whole(value: Column | str) -> Column:
+def whole(value: str) -> str:
     """The nearest whole number."""
-    return F.rint(value).try_cast("bigint")
+    return f"try_cast(rint({value}) AS bigint)"
 
 
-def whole_percent(fraction: Column) -> Column:
+def whole_percent(fraction: str) -> str:
     """A fraction as a whole number of hundredths."""
-    return whole(fraction * 100)
+    return whole(f"({fraction}) * 100")
+
 
+def clearly_above(value: str, limit: str) -> str:
+    """Whether a value exceeds a limit by more than floating-point noise.
 
-def denoised(value: Column | str) -> Column:
-    """The value without floating-point noise, so that equal prices compare as equal."""
-    return F.round(value, _JUDGED_DECIMALS)
+    Rounding to decimals is slow, so it is left for the values that lie above at all.
+    """
+    rounded = f"round({value}, {_JUDGED_DECIMALS}) > round({limit}, {_JUDGED_DECIMALS})"
+    return f"({value} > {limit} AND {rounded})"
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> str:
     """False for the infinities and for NaN, which Spark sorts above them."""
-    return F.abs(value) < math.inf
+    return f"(abs({value}) < double('infinity'))"
 
 
-def clip(value: Column, low: Column | float, high: Column | float = math.inf) -> Column:
+def clip(value: str, low: str, high: str = "double('infinity')") -> str:
     """The value held between two bounds. Unlike ``least`` and ``greatest``, null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return f"if(({value}) IS NULL, NULL, least(greatest({value}, {low}), {high}))"
 
 
-def compared(value: Column, other: Column | int, *, above: str, equal: str, below: str) -> Column:
+def compared(value: str, other: str, *, above: str, equal: str, below: str) -> str:
     """A word for how one value stands to another; null if either is null."""
-    return F.when(value > other, above).when(value < other, below).when(value == other, equal)
+    return f"""CASE
+        WHEN {value} > {other} THEN '{above}'
+        WHEN {value} < {other} THEN '{below}'
+        WHEN {value} = {other} THEN '{equal}'
+    END"""
 
 
-def largest_remainder(parts: dict[str, Column], total: Column, decimals: int) -> dict[str, Column]:
+def largest_remainder(parts: Sequence[str], total: str, decimals: int) -> list[str]:
     """Whole numbers close to ``parts`` that add up to the whole number ``total``.
 
     Every part is rounded down, and those that lost the largest fractions gain one each until the
     total is met. Fractions that agree to ``decimals`` places are served in the order of ``parts``.
     """
-    floors = [F.floor(part).cast("double") for part in parts.values()]
-    losses = [F.rint((part - low) * 10.0**decimals) for part, low in zip(parts.values(), floors)]
-    shortfall = total - sum(floors)
+    floors = [f"double(floor({part}))" for part in parts]
+    losses = [f"rint(({part} - {floor}) * 1e{decimals})" for part, floor in zip(parts, floors)]
+    shortfall = f"{total} - ({' + '.join(floors)})"
 
-    def rounded(index: int) -> Column:
-        earlier = [loss >= losses[index] for loss in losses[:index]]
-        later = [loss > losses[index] for loss in losses[index + 1 :]]
-        served_before = sum((ahead.cast("int") for ahead in earlier + later), F.lit(0))
-        return (floors[index] + (served_before < shortfall).cast("int")).try_cast("bigint")
+    def rounded(index: int) -> str:
+        earlier = [f"int({loss} >= {losses[index]})" for loss in losses[:index]]
+        later = [f"int({loss} > {losses[index]})" for loss in losses[index + 1 :]]
+        served_before = " + ".join(["0", *earlier, *later])
+        return f"try_cast({floors[index]} + int({served_before} < {shortfall}) AS bigint)"
 
-    return {name: rounded(index) for index, name in enumerate(parts)}
+    return [rounded(index) for index in range(len(parts))]

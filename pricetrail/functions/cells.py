@@ -5,14 +5,13 @@ A line looks like ``"....Hadrisk","SEBOBOKE, RED, 1 KG",41.20,..,43.05,.``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
 from pricetrail.settings import RETAIL
 
-# Possessive quantifiers keep Java's matcher from recursing, so labels may be of any length.
+# Possessive quantifiers keep Java's matcher from recursing, so lines may be of any length.
 _LABEL = r'"(?:[^"]++|"")*+"'
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
+_NUMBER = r"-?+\d++(?:\.\d++)?+"
 
 # What the office writes for a missing value. Retail tables never use the third mark.
 RETAIL_MARKS = (".", "..")
@@ -22,46 +21,77 @@ ALL_MARKS = (".", "..", "...")
 FIRST_CELL_COLUMN = 3
 
 
-def column_names(header_line: Column | str) -> Column:
-    """The names in a header line, labels first."""
-    return F.split(F.replace(header_line, F.lit('"')), ",")
+def column_names(header_line: str, limit: int = -1) -> str:
+    """The names in a header line, labels first. With a ``limit``, the last entry is the rest."""
+    return f"""split(replace({header_line}, '"'), ',', {limit})"""
 
 
-def leading_labels(text: Column | str, count: int) -> Column:
+def leading_labels(text: str, count: int) -> str:
     """The first ``count`` quoted labels of a text, as written; empty if it starts otherwise."""
-    return F.regexp_extract(text, "^" + ",".join([_LABEL] * count), 0)
+    return f"regexp_extract({text}, r'^{','.join([_LABEL] * count)}', 0)"
 
 
-def is_number(cell: Column | str) -> Column:
-    """Whether a cell is a plain decimal number, with no padding, plus sign or exponent."""
-    return F.rlike(cell, F.lit(rf"^{_NUMBER}\z"))
+def unquoted(label: str) -> str:
+    """The text of a quoted label."""
+    return f"""replace(substr({label}, 2, length({label}) - 2), '""', '"')"""
 
 
-def is_positive_number(cell: Column) -> Column:
-    """Whether a cell is a plain decimal number above zero."""
-    return F.rlike(cell, F.lit(rf"^(?=[0.]*+[1-9]){_NUMBER}\z"))
+def comma_count(text: str) -> str:
+    """The number of commas in a text."""
+    return f"(octet_length({text}) - octet_length(replace({text}, ',')))"
 
 
-def cell_value(cell: Column) -> Column:
-    """The cell's number, or null if it holds anything else."""
-    return F.when(is_number(cell), cell.try_cast("double"))
+def is_number(cell: str) -> str:
+    """Whether a cell is a decimal number with no padding, plus sign or exponent."""
+    return rf"({cell} RLIKE r'^{_NUMBER}\z')"
 
 
-def is_missing_mark(cell: Column, kind: Column) -> Column:
+def is_plain(cells: str) -> str:
+    """Whether comma-separated cells hold nothing but digits and points, as nearly all do.
+
+    Asking this once per line saves a pattern match per cell, which costs more than parsing it.
+    """
+    return rf"({cells} RLIKE r'^[\d.,]*\z')"
+
+
+def is_plain_number(cell: str) -> str:
+    """A quicker :func:`is_number` for a cell of a plain line: at most one point, inside it."""
+    one_point_at_most = f"substring_index({cell}, '.', 2) = {cell}"
+    return f"({cell} >= '0' AND NOT endswith({cell}, '.') AND {one_point_at_most})"
+
+
+def is_missing_mark(cell: str, kind: str = "kind") -> str:
     """Whether a cell says "no value" in a way that its kind of table allows."""
-    return cell.isin(*RETAIL_MARKS) | (cell.isin(*ALL_MARKS) & (kind != RETAIL))
+    return f"if({kind} = '{RETAIL}', {cell} IN {RETAIL_MARKS}, {cell} IN {ALL_MARKS})"
+
+
+def map_numbers(cells: str, result: str) -> str:
+    """For each ``cell``, at offset ``nth``: ``result`` if it is a number, else null."""
+
+    def mapped(test: Callable[[str], str]) -> str:
+        return f"transform(split({cells}, ','), (cell, nth) -> if({test('cell')}, {result}, NULL))"
+
+    return f"if({is_plain(cells)}, {mapped(is_plain_number)}, {mapped(is_number)})"
+
+
+def cell_values(cells: str, positive_only: bool = False) -> str:
+    """The number in each of the comma-separated cells, or null."""
+    value = "double(cell)"
+    positive = f"if(cell >= '1' OR {value} > 0, {value}, NULL)"
+    return map_numbers(cells, positive if positive_only else value)
 
 
-def has_unreadable_cell(cells: Column, kind: Column) -> Column:
-    """Whether any of the comma-separated cells is neither a number nor a missing mark."""
+def all_readable(cells: str, kind: str = "kind") -> str:
+    """Whether each of the comma-separated cells is a number or a missing mark."""
 
-    def any_other_than(marks: tuple[str, ...]) -> Column:
-        readable = "|".join([_NUMBER, *(rf"\Q{mark}\E" for mark in marks)])
-        return F.concat(F.lit(","), cells).rlike(rf",(?!(?:{readable})(?:,|\z))")
+    def numbers_or(marks: tuple[str, ...]) -> str:
+        longest_first = (rf"\Q{mark}\E" for mark in reversed(marks))
+        cell = f"(?>{_NUMBER}|{'|'.join(longest_first)})"
+        return rf"{cells} RLIKE r'^{cell}(?:,{cell})*+\z'"
 
-    return F.when(kind == RETAIL, any_other_than(RETAIL_MARKS)).otherwise(any_other_than(ALL_MARKS))
+    return f"if({kind} = '{RETAIL}', {numbers_or(RETAIL_MARKS)}, {numbers_or(ALL_MARKS)})"
 
 
-def may_hold_nonpositive(cells: Column) -> Column:
+def may_hold_nonpositive(cells: str) -> str:
     """False only if none of the comma-separated cells can be zero or negative."""
-    return cells.contains("-") | cells.startswith("0") | cells.contains(",0")
+    return f"({cells} LIKE '%-%' OR {cells} LIKE '0%' OR {cells} LIKE '%,0%')"

@@ -1,9 +1,9 @@
-"""Period names, release stamps and month arithmetic. A month is the date of its first day."""
+"""Period names, release stamps and month arithmetic.
 
-from __future__ import annotations
+A ``month`` is the date of its first day. A ``month_no`` counts months since January 1970.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 # The English month names, as the office's headers spell them.
 MONTH_NAMES = (
@@ -21,10 +21,10 @@ MONTH_NAMES = (
     "December",
 )
 
-# What may follow the year in a period's name, and the month in which that period starts.
-FULL_MONTHS = {name: number for number, name in enumerate(MONTH_NAMES, start=1)}
-SHORT_MONTHS = {name[:3]: number for name, number in FULL_MONTHS.items()}
-QUARTERS = {f"Quarter {quarter}": 3 * quarter - 2 for quarter in range(1, 5)}
+# What follows the year in the names of one year's columns. The last is the yearly average.
+MONTHLY_YEAR = (*MONTH_NAMES, "Annual")
+QUARTERLY_YEAR = ("Quarter 1", "Quarter 2", "Quarter 3", "Quarter 4", "Annual")
+INDEX_YEAR = (*(name[:3] for name in MONTH_NAMES), "Ave")
 
 MONTHS_IN_QUARTER = 3
 MONTHS_IN_YEAR = 12
@@ -32,38 +32,33 @@ MONTHS_IN_YEAR = 12
 _YEAR_ZERO = 1970
 
 
-def period_starts(periods: str, first_months: dict[str, int]) -> Column:
-    """The first day of each period in an array column, by one of the tables above.
-
-    A name that is not a four-digit year, a space and an entry of the table gives null.
-    """
-    entries = ", ".join(f"'{name}', {month}" for name, month in first_months.items())
-    month = f"try_element_at(map({entries}), substr(name, 6))"
-    start = f"if(name RLIKE '^[0-9]{{4}} ', make_date(int(left(name, 4)), {month}, 1), NULL)"
-    return F.expr(f"transform({periods}, name -> {start})")
+def january_number(year: str) -> str:
+    """The month number with which a year starts."""
+    return f"(({year} - {_YEAR_ZERO}) * {MONTHS_IN_YEAR})"
 
 
-def month_number(day: Column | str) -> Column:
-    """The number of calendar months since January 1970, for distances and array indexes."""
-    return F.year(day) * MONTHS_IN_YEAR + F.month(day) - (_YEAR_ZERO * MONTHS_IN_YEAR + 1)
+def month_number(day: str) -> str:
+    """The number of the month in which a day lies, for distances and array indexes."""
+    return f"({january_number(f'year({day})')} + month({day}) - 1)"
 
 
-def month_of(month_no: str) -> str:
-    """SQL for the month that has a given :func:`month_number`."""
+def month_of(month_no: str = "month_no") -> str:
+    """The month that has a given number."""
     return f"add_months(DATE '{_YEAR_ZERO}-01-01', {month_no})"
 
 
-def release_stamp(released_at: Column) -> Column:
+def release_stamp(released_at: str) -> str:
     """A release time as file names carry it, ``20260106T090217``, whatever the session's zone."""
-    return F.translate(F.substring(released_at.cast("string"), 1, 19), " -:", "T")
+    return f"translate(left(string({released_at}), 19), ' -:', 'T')"
 
 
-def stamp_time(stamp: Column) -> Column:
+def stamp_time(stamp: str) -> str:
     """The inverse of :func:`release_stamp`; null for any other text."""
     fields = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z"
-    return listed_time(F.regexp_replace(stamp, fields, "$1-$2-$3T$4:$5:$6"))
+    return listed_time(f"regexp_replace({stamp}, r'{fields}', '$1-$2-$3T$4:$5:$6')")
 
 
-def listed_time(text: Column) -> Column:
+def listed_time(text: str) -> str:
     """A real time written exactly like ``2026-01-06T09:02:17``; null for any other text."""
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    shape = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+    return f"if({text} RLIKE r'{shape}', try_cast({text} AS timestamp_ntz), NULL)"

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from pricetrail.settings import NATIONAL_CODE
 
 NATION_INDENT = 0
 REGION_INDENT = 2
 PROVINCE_INDENT = 4
 
+IS_NATIONAL = f"geo_code = '{NATIONAL_CODE}'"
+
 
-def unindented(label: Column | str) -> Column:
+def unindented(label: str) -> str:
     """The label without its leading dots."""
-    return F.ltrim(label, F.lit("."))
+    return f"trim(LEADING '.' FROM {label})"
 
 
-def indent_of(label: Column | str) -> Column:
+def indent_of(label: str) -> str:
     """The number of leading dots."""
-    return F.octet_length(label) - F.octet_length(unindented(label))
+    return f"(octet_length({label}) - octet_length({unindented(label)}))"
 
 
-def level_of(indent: Column) -> Column:
+def level_of(indent: str) -> str:
     """The level that an indent stands for, or null for an indent that the office never uses."""
-    return (
-        F.when(indent == NATION_INDENT, "national")
-        .when(indent == REGION_INDENT, "region")
-        .when(indent == PROVINCE_INDENT, "province")
-    )
+    return f"""CASE {indent}
+        WHEN {NATION_INDENT} THEN 'national'
+        WHEN {REGION_INDENT} THEN 'region'
+        WHEN {PROVINCE_INDENT} THEN 'province'
+    END"""
 
 
-def without_footnote(label: Column) -> Column:
+def without_footnote(label: str) -> str:
     """The label without a final footnote mark such as `` 1/``, and without outer spaces."""
-    return F.trim(F.regexp_replace(label, r"(?<!\s)\s++[0-9]++/\z", ""))
-
-
-def is_national() -> Column:
-    """Whether a row's ``geo_code`` is the nation's."""
-    return F.expr(f"geo_code = '{NATIONAL_CODE}'")
+    return rf"trim(regexp_replace({label}, r'(?<!\s)\s++\d++/\z', ''))"

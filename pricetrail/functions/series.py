@@ -1,39 +1,73 @@
-"""A whole price series in one row, with prices looked up by calendar month."""
+"""A whole price series in one value, with prices looked up by calendar month.
+
+Indexing a series takes the place of a self-join or a window over a row per month, and shuffles move
+one row instead of a hundred. A month without a price gives null, so a gap is never bridged.
+
+A series is a struct of:
+
+    start      the number of its first month
+    prices     a price, or null, for each month from then on; a quarter's sits in its first month
+    origins    the release and place level of each month's price, or one entry for all months
+    counts     how many lines priced each month; null if the series comes from a single line
+"""
 
 from __future__ import annotations
 
+SERIES_TYPE = """struct<
+    start: int,
+    prices: array<double>,
+    origins: array<struct<released_at: timestamp_ntz, geo_level: string>>,
+    counts: array<bigint>>"""
+
+
+def new_series(start: str, prices: str, released_at: str, geo_level: str) -> str:
+    """The series of a single line."""
+    origins = f"array(struct({released_at}, {geo_level}))"
+    return f"cast(struct({start}, {prices}, {origins}, NULL) AS {SERIES_TYPE})"
+
+
+def price_at(series: str, month_no: str = "month_no") -> str:
+    """The price in some month, or null."""
+    return f"get({series}.prices, {month_no} - {series}.start)"
+
+
+def origin_at(series: str, month_no: str = "month_no") -> str:
+    """The ``released_at`` and ``geo_level`` of the price in a month that has one."""
+    return f"get({series}.origins, least({month_no} - {series}.start, size({series}.origins) - 1))"
+
 
-class Series:
-    """The names of a series' columns, and SQL expressions that read them.
+def month_numbers(series: str, other: str | None = None) -> str:
+    """Every month of a series, or from the first to the last of two, of which one may be null."""
+    first, last = f"{series}.start", _last_month(series)
+    if other:
+        first, last = f"least({first}, {other}.start)", f"greatest({last}, {_last_month(other)})"
+    return f"sequence({first}, {last})"
 
-    Indexing the arrays takes the place of a self-join or a window over a row per month. A month
-    without a price gives null, so a gap is never bridged.
 
-    Attributes:
-        first: The month number of the first period.
-        span: The months in a period: 1, or 3 for a quarterly series.
-        prices: An array with a price, or null, for each period from the first on.
-        origins: An array with each price's ``released_at`` and ``geo_level``, or one entry for all.
-    """
+def last_priced(series: str) -> str:
+    """The number of the last month with a price, or null."""
+    offsets = f"transform({series}.prices, (price, nth) -> if(price IS NULL, NULL, nth))"
+    return f"({series}.start + array_max({offsets}))"
 
-    PARTS = ("first", "span", "prices", "origins")
 
-    def __init__(self, name: str):
-        self.columns = [f"{name}_{part}" for part in self.PARTS]
-        self.first, self.span, self.prices, self.origins = self.columns
+def overlay(one: str, other: str) -> str:
+    """Two parts of a series as one. A month that both price is ambiguous, and gets no price."""
+    months = month_numbers(one, other)
+    counts = f"transform({months}, month_no -> {_count_at(one)} + {_count_at(other)})"
+    price = f"if(lines = 1, coalesce({price_at(one)}, {price_at(other)}), NULL)"
+    origin = f"if({price_at(one)} IS NULL, {origin_at(other)}, {origin_at(one)})"
+    return f"""struct(
+        least({one}.start, {other}.start) AS start,
+        zip_with({months}, {counts}, (month_no, lines) -> {price}) AS prices,
+        transform({months}, month_no -> {origin}) AS origins,
+        {counts} AS counts
+    )"""
 
-    def price(self, month_no: str = "month_no") -> str:
-        """The price of a monthly series in some month."""
-        return f"get({self.prices}, {month_no} - {self.first})"
 
-    def origin(self, month_no: str = "month_no") -> str:
-        """The origin of that price."""
-        return self.origin_at(f"{month_no} - {self.first}")
+def _last_month(series: str) -> str:
+    return f"{series}.start + size({series}.prices) - 1"
 
-    def origin_at(self, index: str) -> str:
-        """The origin of the price at an index."""
-        return f"get({self.origins}, least({index}, size({self.origins}) - 1))"
 
-    def month_at(self, index: str) -> str:
-        """The month number with which the period at an index starts."""
-        return f"({self.first} + {index} * {self.span})"
+def _count_at(series: str) -> str:
+    counted = f"get({series}.counts, month_no - {series}.start)"
+    return f"coalesce({counted}, if({price_at(series)} IS NULL, 0L, 1L))"

@@ -11,25 +11,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import is_positive_number
-from pricetrail.functions.series import Series
+from pricetrail.functions.amounts import is_finite
 from pricetrail.models.retail import official_places
 from pricetrail.settings import CHANGE_ONLY, FARMGATE, NATIONAL_CODE, RETAIL, WHOLESALE
 from pricetrail.staging.lines import latest
-from pricetrail.staging.series import SeriesLines, first_month, period_cells
+from pricetrail.staging.series import one_per_series
 
 SERIES_KEY = ["staple", "geo_code"]
 
 # The kind of table in which each step's prices are found.
 _KIND_OF_STEP = {RETAIL: RETAIL, FARMGATE: FARMGATE, WHOLESALE: WHOLESALE, CHANGE_ONLY: FARMGATE}
 
+_FARM_PRODUCT = ["retail_yield", "months_in_period"]
+
 
 def place_codes(geolocations: DataFrame, geo_labels: DataFrame) -> DataFrame:
-    """The ``geo_code`` of each ``geo_label``: official names for retail, own spellings elsewhere."""
+    """The ``geo_code`` of each ``geo_label``: official names in retail, own spellings elsewhere."""
     retail = official_places(geolocations).selectExpr("true AS is_retail", "geo_label", "geo_code")
     return retail.unionByName(geo_labels.selectExpr("false AS is_retail", "geo_label", "geo_code"))
 
 
+def with_place_code(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """Each staged line with the ``geo_code`` that :func:`place_codes` gives it, or null."""
+    spelt = lines.selectExpr("*", f"kind = '{RETAIL}' AS is_retail")
+    return spelt.join(places, ["is_retail", "geo_label"], "left")
+
+
 def staple_products(staples: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     """The commodity that prices each staple at each ``step``.
 
@@ -37,14 +44,14 @@ def staple_products(staples: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     """
     usable = f"""
         kind IN ('{WHOLESALE}', '{CHANGE_ONLY}')
-        OR (kind = '{FARMGATE}' AND retail_yield > 0 AND retail_yield < double('infinity'))"""
+        OR (kind = '{FARMGATE}' AND retail_yield > 0 AND {is_finite("retail_yield")})"""
     mapped = commodity_maps.where(usable).selectExpr(
         "staple",
         "kind AS step",
         f"if(kind = '{CHANGE_ONLY}', '{FARMGATE}', kind) AS kind",
         "table_id AS source",
         "commodity",
-        f"if(kind = '{FARMGATE}', retail_yield, NULL) AS retail_yield",
+        "retail_yield",
     )
     sold = staples.selectExpr(
         "staple", f"'{RETAIL}' AS step", f"'{RETAIL}' AS kind", "'' AS source", "commodity"
@@ -52,49 +59,44 @@ def staple_products(staples: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     return mapped.unionByName(sold, allowMissingColumns=True)
 
 
-def staple_lines(
+def staple_chains(
     lines: DataFrame, places: DataFrame, products: DataFrame, steps: Sequence[str]
-) -> SeriesLines:
-    """The latest lines of known places, once for each ``staple`` and ``step`` that they price.
+) -> DataFrame:
+    """One row per staple and place, with a series, or null, named after each step.
 
-    Only prices above zero count: a zero means that nothing was sold.
+    Only prices above zero count: a zero means that nothing was sold. ``months_in_period`` is that
+    of the farm price, and ``retail_yield`` the store units that one unit of the farm product gives.
+    Rows are partitioned by staple, which has at most one per place; later steps reuse that.
     """
+
+    def of_step(step: str, column: str) -> Column:
+        return F.expr(f"first({column}) FILTER (WHERE step = '{step}')")
+
+    series = one_per_series(
+        _staple_lines(lines, places, products, steps),
+        key=[*SERIES_KEY, "step", *_FARM_PRODUCT],
+        partition_by=["staple"],
+        positive_only=True,
+    )
+    return series.groupBy(*SERIES_KEY).agg(
+        *(of_step(FARMGATE, column).alias(column) for column in _FARM_PRODUCT),
+        *(of_step(step, "series").alias(step) for step in steps),
+    )
+
+
+def _staple_lines(
+    lines: DataFrame, places: DataFrame, products: DataFrame, steps: Sequence[str]
+) -> DataFrame:
+    """The latest lines of known places, once for each ``staple`` and ``step`` that they price."""
     # Change-only foods are national by their indent, however the table spells the nation.
     national_farm = f"kind = '{FARMGATE}' AND geo_level = 'national'"
     geo_code = f"if(step = '{CHANGE_ONLY}', if({national_farm}, '{NATIONAL_CODE}', NULL), geo_code)"
-    matched = (
-        latest(lines, *sorted({_KIND_OF_STEP[step] for step in steps}))
-        .selectExpr("*", f"kind = '{RETAIL}' AS is_retail", "if(is_retail, '', table_id) AS source")
-        .join(places, ["is_retail", "geo_label"], "left")
+    kinds = sorted({_KIND_OF_STEP[step] for step in steps})
+    return (
+        with_place_code(latest(lines, *kinds), places)
         .where(f"geo_code IS NOT NULL OR {national_farm}")
+        .selectExpr("*", "if(is_retail, '', table_id) AS source")
         .join(products.where(F.col("step").isin(*steps)), ["kind", "source", "commodity"])
         .withColumn("geo_code", F.expr(geo_code))
         .where("geo_code IS NOT NULL")
     )
-    return SeriesLines(matched, [*SERIES_KEY, "step"], ["retail_yield"], counts="price > 0")
-
-
-def staple_chains(matched: SeriesLines, steps: Sequence[str]) -> DataFrame:
-    """One row per staple and place, with the columns of a ``Series`` for each step, or nulls.
-
-    ``retail_yield`` is the number of store units that one unit of the farm product gives. Rows are
-    partitioned by staple, which has at most one series per place and step; later steps reuse that.
-    """
-
-    def price(cell: Column) -> Column:
-        return F.when(is_positive_number(cell), cell.try_cast("double"))
-
-    parts = (first_month(), F.col("months_in_period"), F.transform(period_cells(), price), F.col("origins"))
-    series = F.struct(*(part.alias(name) for part, name in zip(parts, Series.PARTS)))
-    side_by_side = [
-        F.expr(f"(first(series) FILTER (WHERE step = '{step}')).{part} AS {column}")
-        for step in steps
-        for part, column in zip(Series.PARTS, Series(step).columns)
-    ]
-    return (
-        matched.one_per_series()
-        .repartition("staple")
-        .withColumn("series", series)
-        .groupBy(*SERIES_KEY)
-        .agg(F.expr("max(retail_yield) AS retail_yield"), *side_by_side)
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change
 from pricetrail.functions.periods import MONTHS_IN_YEAR
-from pricetrail.models.spans import Spans, span_means
+from pricetrail.models.spans import Spans
 from pricetrail.models.staples import PRODUCT_WORDS
 from pricetrail.operators.combine import union_all
 from pricetrail.operators.offsets import with_earlier
@@ -33,25 +33,20 @@ def price_changes_yearly(pool: DataFrame) -> DataFrame:
     """The latest month, or quarter, against a year earlier. Series that lag behind drop out."""
     # One row for monthly series and one for quarterly ones.
     newest = F.broadcast(pool.groupBy("months_in_period").agg(F.max("month").alias("newest")))
-    ends = pool.join(newest, "months_in_period").where(
-        F.col("month").isin(F.col("newest"), F.add_months("newest", -MONTHS_IN_YEAR))
-    )
+    ends = pool.join(newest, "months_in_period").where("month IN (newest, add_months(newest, -12))")
     paired = with_earlier(
-        ends,
-        FOOD_KEY,
-        farm_year_ago=("farm", MONTHS_IN_YEAR),
-        store_year_ago=("store", MONTHS_IN_YEAR),
+        ends, FOOD_KEY, MONTHS_IN_YEAR, farm_year_ago="farm", store_year_ago="store"
     )
-    return paired.where("month = newest AND farm_year_ago IS NOT NULL").select(
+    return paired.where("farm_year_ago IS NOT NULL").selectExpr(
         *FOOD_KEY,
         "month",
-        F.add_months("month", -MONTHS_IN_YEAR).alias("month_year_ago"),
+        "add_months(month, -12) AS month_year_ago",
         "farm_year_ago",
-        F.col("farm").alias("farm_now"),
+        "farm AS farm_now",
         "store_year_ago",
-        F.col("store").alias("store_now"),
-        change("farm", "farm_year_ago").alias("farm_change"),
-        change("store", "store_year_ago").alias("store_change"),
+        "store AS store_now",
+        f"{change('farm', 'farm_year_ago')} AS farm_change",
+        f"{change('store', 'store_year_ago')} AS store_change",
         "months_in_period",
         *PRODUCT_WORDS,
     )
@@ -61,23 +56,21 @@ def growth_since_base_year(
     pool: DataFrame, cpi_changes: DataFrame, spans: Spans, group: str
 ) -> DataFrame:
     """Each food's farm and store price growth from then to now, beside one group's inflation."""
-    is_then, is_now, bounds = spans.is_then(), spans.is_now(), spans.bounds()
     inflation = cpi_changes.where(F.col("commodity") == group).select("cpi_change").scalar()
+    compared = pool.where(f"{spans.covers('then')} OR {spans.covers('now')}")
     # Summing in month order gives foods with equal prices equal growth, so rankings see the tie.
-    in_order = pool.where(is_then | is_now).repartition(*FOOD_KEY).sortWithinPartitions("month")
-    means = in_order.groupBy(*FOOD_KEY).agg(
-        *span_means("farm", "farm", is_then, is_now),
-        *span_means("store", "store", is_then, is_now),
-    )
-    return means.where("farm_then IS NOT NULL AND farm_now IS NOT NULL").select(
+    in_order = compared.repartition(*FOOD_KEY).sortWithinPartitions("month")
+    prices = [*spans.means("farm"), *spans.means("store")]
+    means = in_order.groupBy(*FOOD_KEY).agg(*map(F.expr, prices))
+    growth = means.where("farm_then IS NOT NULL AND farm_now IS NOT NULL").selectExpr(
         *FOOD_KEY,
-        bounds["now_start"].alias("now_start"),
-        bounds["now_end"].alias("now_end"),
+        f"{spans.bounds['now_start']} AS now_start",
+        f"{spans.bounds['now_end']} AS now_end",
         "farm_then",
         "farm_now",
         "store_then",
         "store_now",
-        change("farm_now", "farm_then").alias("farm_change"),
-        change("store_now", "store_then").alias("store_change"),
-        inflation.alias("cpi_change"),
+        f"{change('farm_now', 'farm_then')} AS farm_change",
+        f"{change('store_now', 'store_then')} AS store_change",
     )
+    return growth.withColumn("cpi_change", inflation)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pricetrail.functions.amounts import change
 from pricetrail.functions.periods import MONTHS_IN_YEAR
 from pricetrail.models.chains import SERIES_KEY
-from pricetrail.models.spans import Spans, span_means
+from pricetrail.models.spans import Spans
 from pricetrail.models.staples import PRICE_KEY
 from pricetrail.operators.offsets import with_earlier
 
 
 def cpi_changes(cpi: DataFrame, spans: Spans) -> DataFrame:
     """Each index group's mean then and now, and the inflation between them."""
-    means = cpi.groupBy("commodity").agg(*span_means("cpi", "cpi", spans.is_then(), spans.is_now()))
-    return means.withColumn("cpi_change", change("cpi_now", "cpi_then"))
+    means = cpi.groupBy("commodity").agg(*map(F.expr, spans.means("cpi")))
+    return means.selectExpr("*", f"{change('cpi_now', 'cpi_then')} AS cpi_change")
 
 
 def real_prices(shares: DataFrame, cpi: DataFrame, group: str) -> DataFrame:
@@ -43,22 +43,23 @@ def pass_through(real: DataFrame, move_threshold: float) -> DataFrame:
     Each direction's figure is a ratio of summed moves, so small farm moves cannot inflate it.
     """
     pairs = with_earlier(
-        real,
-        SERIES_KEY,
-        farm_before=("real_farm", MONTHS_IN_YEAR),
-        store_before=("real_store", MONTHS_IN_YEAR),
-    ).where("farm_before IS NOT NULL")
-    farm_change = change("real_farm", "farm_before")
+        real, SERIES_KEY, MONTHS_IN_YEAR, farm_before="real_farm", store_before="real_store"
+    )
+    moves = pairs.where("farm_before IS NOT NULL").selectExpr(
+        *SERIES_KEY,
+        "real_farm - farm_before AS farm_move",
+        "real_store - store_before AS store_move",
+        f"{change('real_farm', 'farm_before')} AS farm_change",
+        f"farm_change > {move_threshold}D AS up",
+        f"farm_change < {-move_threshold}D AS down",
+    )
 
-    def response(direction: str, moved: Column) -> list[Column]:
-        store_moves = F.sum(F.when(moved, F.expr("real_store - store_before")))
-        farm_moves = F.sum(F.when(moved, F.expr("real_farm - farm_before")))
+    def response(direction: str) -> list[Column]:
+        moved = f"FILTER (WHERE {direction})"
+        ratio = f"try_divide(sum(store_move) {moved}, sum(farm_move) {moved})"
         return [
-            F.count_if(moved).alias(f"{direction}_months"),
-            F.try_divide(store_moves, farm_moves).alias(f"{direction}_pass_through"),
+            F.expr(f"count_if({direction}) AS {direction}_months"),
+            F.expr(f"{ratio} AS {direction}_pass_through"),
         ]
 
-    return pairs.groupBy("geo_code", "staple").agg(
-        *response("up", farm_change > move_threshold),
-        *response("down", farm_change < -move_threshold),
-    )
+    return moves.groupBy("geo_code", "staple").agg(*response("up"), *response("down"))

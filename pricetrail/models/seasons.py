@@ -1,94 +1,98 @@
 """A staple's usual course through the year, learned from its national store prices.
 
-Every group here is part of one national series, so its size is bounded by the calendar, and one
-shuffle by staple serves all steps.
+A staple's whole series lies in one row, so its years and calendar months are slices of one array,
+and nothing here needs a sort or a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pricetrail.functions.periods import MONTHS_IN_YEAR, month_number
-from pricetrail.operators.offsets import whole_series
+from pricetrail.functions.periods import january_number, month_of
+from pricetrail.functions.series import last_priced, price_at
+from pricetrail.settings import RETAIL
 
 
-def usual_band(ratios: Column) -> dict[str, Column]:
-    """The ``low``, ``median`` and ``high`` of an array of ratios.
+def usual_band(ratios: str) -> str:
+    """SQL for a struct with the ``low``, ``median`` and ``high`` of a sorted array of ratios.
 
     The single lowest and highest are passed over, so that one odd year does not widen the band.
     """
-    ordered, last = F.sort_array(ratios), F.size(ratios) - 1
-    below, above = F.shiftright(last, 1), F.shiftright(last + 1, 1)
-    return {
-        "low": F.get(ordered, 1),
-        "median": (F.get(ordered, below) + F.get(ordered, above)) / 2,
-        "high": F.get(ordered, last - 1),
-    }
+    count = f"size({ratios})"
+    middle = f"get({ratios}, int(({count} - 1) DIV 2)) + get({ratios}, int({count} DIV 2))"
+    return f"""struct(
+        get({ratios}, 1) AS low, ({middle}) / 2 AS median, get({ratios}, {count} - 2) AS high
+    )"""
 
 
-def seasonal_index(national_prices: DataFrame) -> DataFrame:
+def seasonal_index(national_chains: DataFrame) -> DataFrame:
     """Each price as a ratio to its own year's mean, for full years before the staple's latest."""
-    rated = _with_ratios(national_prices).where("ratio IS NOT NULL")
-    return rated.select("staple", "year", "calendar_month", "price", "ratio")
+    years = _with_full_years(national_chains).selectExpr("staple", "inline_outer(full_years)")
+    months = years.selectExpr("*", "posexplode(prices) AS (nth, price)")
+    return months.selectExpr(
+        "staple", "year", "nth + 1 AS calendar_month", "price", "price / mean AS ratio"
+    )
 
 
-def seasonal_baseline(national_prices: DataFrame, staples: DataFrame, min_years: int) -> DataFrame:
+def seasonal_baseline(national_chains: DataFrame, staples: DataFrame, min_years: int) -> DataFrame:
     """The seasonal mart: each calendar month's usual range, scaled to today's price level.
 
     The price level is the mean of the twelve months before the latest, so that the price being
     judged does not move its own range. It is null unless all twelve are there.
     """
-    age = month_number("latest_month") - month_number("month")
-    trailing = F.when(age.between(1, MONTHS_IN_YEAR), F.col("price"))
-    series = whole_series("staple")
-    level = F.when(F.count(trailing).over(series) == MONTHS_IN_YEAR, F.avg(trailing).over(series))
-    recent = age < MONTHS_IN_YEAR
-    months = (
-        _with_ratios(national_prices)
-        .withColumn("price_level", level)
-        .groupBy("staple", "calendar_month")
-        .agg(
-            F.count("ratio").alias("years_used"),
-            F.collect_list("ratio").alias("ratios"),
-            F.max("price_level").alias("price_level"),
-            F.max("latest_month").alias("latest_month"),
-            F.max(F.when(recent, F.col("month"))).alias("recent_month"),
-            F.max(F.when(recent, F.col("price"))).alias("recent_price"),
-        )
-        .where(F.col("years_used") >= min_years)
+    ratios = "sort_array(transform(full_years, year -> year.prices[nth] / year.mean))"
+    by_month = f"transform(sequence(0, 11), nth -> {ratios})"
+    bands = f"transform({by_month}, ratios -> {usual_band('ratios')})"
+    described = national_chains.join(staples.select("staple", "unit"), "staple")
+    banded = _with_full_years(described).selectExpr(
+        "*",
+        "bigint(size(full_years)) AS years_used",
+        f"if(years_used >= {min_years}, {bands}, NULL) AS bands",
+        "array_max(bands.median) - array_min(bands.median) AS swing",
+        f"{_mean(_twelve_prices('latest_no - 12'))} AS price_level",
+    )
+    months = banded.selectExpr("*", "posexplode_outer(bands) AS (nth, band)").selectExpr(
+        "*",
+        "latest_no - pmod(latest_no - nth, 12) AS recent_no",
+        f"{price_at(RETAIL, 'recent_no')} AS recent_price",
     )
-    band = usual_band(F.col("ratios"))
-    banded = months.withColumns({f"ratio_{name}": ratio for name, ratio in band.items()})
-    year = Window.partitionBy("staple")
-    swing = F.max("ratio_median").over(year) - F.min("ratio_median").over(year)
-    return banded.join(staples.select("staple", "unit"), "staple").select(
+    return months.where("band IS NOT NULL").selectExpr(
         "staple",
-        "calendar_month",
+        "nth + 1 AS calendar_month",
         "years_used",
-        *(f"ratio_{name}" for name in band),
-        swing.alias("swing"),
+        "band.low AS ratio_low",
+        "band.median AS ratio_median",
+        "band.high AS ratio_high",
+        "swing",
         "price_level",
-        *(F.expr(f"ratio_{name} * price_level AS usual_{name}") for name in band),
-        "latest_month",
-        "recent_month",
+        "band.low * price_level AS usual_low",
+        "band.median * price_level AS usual_median",
+        "band.high * price_level AS usual_high",
+        f"{month_of('latest_no')} AS latest_month",
+        f"if(recent_price IS NULL, NULL, {month_of('recent_no')}) AS recent_month",
         "recent_price",
-        F.when(F.isnotnull("recent_month"), F.col("unit")).alias("unit"),
+        "if(recent_price IS NULL, NULL, unit) AS unit",
     )
 
 
-def _with_ratios(national_prices: DataFrame) -> DataFrame:
-    """All prices with the staple's ``latest_month``; ``ratio`` is null outside full past years."""
-    dated = national_prices.select(
-        "staple",
-        "month",
-        "price",
-        F.year("month").alias("year"),
-        F.month("month").alias("calendar_month"),
-        F.max("month").over(whole_series("staple")).alias("latest_month"),
+def _with_full_years(national_chains: DataFrame) -> DataFrame:
+    """Add the number of the latest priced month, and each earlier year that has all 12 prices."""
+    years = f"sequence(year({month_of(f'{RETAIL}.start')}), latest_year)"
+    prices = _twelve_prices(january_number("year"))
+    priced = f"transform({years}, year -> struct(year, {prices} AS prices))"
+    averaged = f"transform({priced}, x -> struct(x.year, x.prices, {_mean('x.prices')} AS mean))"
+    dated = national_chains.selectExpr(
+        "*", f"{last_priced(RETAIL)} AS latest_no", f"year({month_of('latest_no')}) AS latest_year"
     )
-    year = whole_series("staple", "year")
-    is_full = F.count("price").over(year) == MONTHS_IN_YEAR
-    is_past = F.col("year") < F.year("latest_month")
-    ratio = F.when(is_full & is_past, F.col("price") / F.avg("price").over(year))
-    return dated.withColumn("ratio", ratio)
+    counted = "x.mean IS NOT NULL AND x.year < latest_year"
+    return dated.selectExpr("*", f"filter({averaged}, x -> {counted}) AS full_years")
+
+
+def _twelve_prices(first_month_no: str) -> str:
+    months = f"sequence({first_month_no}, {first_month_no} + 11)"
+    return f"transform({months}, month_no -> {price_at(RETAIL)})"
+
+
+def _mean(twelve_prices: str) -> str:
+    """Null if any of the prices is."""
+    return f"aggregate({twelve_prices}, 0D, (total, price) -> total + price) / 12"

@@ -2,13 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pricetrail.functions.periods import MONTHS_IN_QUARTER, month_of
-from pricetrail.functions.series import Series
+from pricetrail.functions.periods import month_of
+from pricetrail.functions.series import month_numbers, origin_at, price_at
 from pricetrail.models.exclusions import is_excluded, with_exclusions
-from pricetrail.models.staples import FARM, PRICE_KEY, STORE, TRADE, farm_commodities, farm_periods
+from pricetrail.models.staples import with_farm_commodity
+from pricetrail.settings import FARMGATE, RETAIL, WHOLESALE
+
+_QUARTER = ["month_no", "month_no + 1", "month_no + 2"]
+
+_MART_COLUMNS = [
+    "month",
+    "geo_code",
+    "geolocation",
+    "geo_level",
+    "staple",
+    "category",
+    "unit",
+    "months_in_period",
+    "farmgate_commodity",
+    "farmgate_price",
+    "farmgate_equivalent",
+    "retail_price",
+    "farmer_share",
+    "price_gap",
+    "wholesale_price",
+    "trader_cut",
+    "store_cut",
+    "farmgate_released_at",
+    "retail_released_at",
+    "wholesale_released_at",
+    "is_latest",
+]
+
+
+def farmer_share_monthly(
+    chains: DataFrame,
+    geolocations: DataFrame,
+    staples: DataFrame,
+    commodity_maps: DataFrame,
+    share_exclusions: DataFrame,
+) -> DataFrame:
+    """The share mart: :func:`farmer_shares` with the names of place, staple and farm product."""
+    described = (
+        with_farm_commodity(chains, commodity_maps)
+        .join(staples.select("staple", "category", "unit"), "staple")
+        .join(geolocations.select("geo_code", "geolocation", "geo_level"), "geo_code")
+    )
+    return farmer_shares(described, share_exclusions)
 
 
 def farmer_shares(chains: DataFrame, share_exclusions: DataFrame) -> DataFrame:
@@ -17,92 +59,40 @@ def farmer_shares(chains: DataFrame, share_exclusions: DataFrame) -> DataFrame:
     The wholesale price, and with it the traders' and stores' cuts, is null unless it covers the
     period too. ``is_latest`` marks each series' last row. Nothing is clipped or rounded.
     """
-    comparable = (
+    has_share = f"""
+        {price_at(FARMGATE)} IS NOT NULL AND {_period_price(RETAIL)} IS NOT NULL
+        AND NOT {is_excluded(month_of())}"""
+    periods = (
         with_exclusions(chains, share_exclusions)
-        .withColumns(_over_farm_periods(STORE) | _over_farm_periods(TRADE))
-        .withColumn("last_share", _last_share())
-    )
-    periods = farm_periods(comparable).selectExpr(
-        *PRICE_KEY,
-        "months_in_period",
-        "farmgate_price",
-        "farmgate_equivalent",
-        "farmgate_released_at",
-        f"{STORE.price()} AS retail_price",
-        f"{TRADE.price()} AS wholesale_price",
-        f"{STORE.origin()}.released_at AS retail_released_at",
-        f"{TRADE.origin()}.released_at AS trade_released_at",
-        "month_no = last_share AS is_latest",
+        .selectExpr("*", f"filter({month_numbers(FARMGATE)}, month_no -> {has_share}) AS starts")
+        .selectExpr("*", "posexplode(reverse(starts)) AS (later_periods, month_no)")
     )
-    return periods.where("retail_price IS NOT NULL").selectExpr(
-        "* EXCEPT (trade_released_at)",
-        "if(wholesale_price IS NULL, NULL, trade_released_at) AS wholesale_released_at",
+    shares = periods.selectExpr(
+        "*",
+        f"{month_of()} AS month",
+        f"{price_at(FARMGATE)} AS farmgate_price",
+        f"{_period_price(RETAIL)} AS retail_price",
+        f"{_period_price(WHOLESALE)} AS wholesale_price",
+        "farmgate_price / retail_yield AS farmgate_equivalent",
         "farmgate_equivalent / retail_price AS farmer_share",
         "retail_price - farmgate_equivalent AS price_gap",
         "wholesale_price - farmgate_equivalent AS trader_cut",
         "retail_price - wholesale_price AS store_cut",
+        f"{origin_at(FARMGATE)}.released_at AS farmgate_released_at",
+        f"{_period_release(RETAIL)} AS retail_released_at",
+        f"if(wholesale_price IS NULL, NULL, {_period_release(WHOLESALE)}) AS wholesale_released_at",
+        "later_periods = 0 AS is_latest",
     )
+    return shares.selectExpr(*(name for name in _MART_COLUMNS if name in shares.columns))
 
 
-def _over_farm_periods(series: Series) -> dict[str, Column]:
-    """Where the farm price is quarterly, let each month stand for the quarter that it begins.
-
-    Its price becomes the mean of three months, null if any is missing, and its origin their latest.
-    """
-    quarter = [f"nth + {later}" for later in range(MONTHS_IN_QUARTER)]
-    total = " + ".join(f"get({series.prices}, {index})" for index in quarter)
-    origins = ", ".join(series.origin_at(index) for index in quarter)
-    merged = {series.prices: f"({total}) / {len(quarter)}", series.origins: f"greatest({origins})"}
-    return {
-        name: F.expr(f"if({FARM.span} = 1, {name}, transform({name}, (own, nth) -> {value}))")
-        for name, value in merged.items()
-    }
-
-
-def _last_share() -> Column:
-    """The month number of a chain's last share, found from the end of its arrays without a sort."""
-    month_no = FARM.month_at("nth")
-    has_share = f"""
-        get({FARM.prices}, nth) IS NOT NULL
-        AND {STORE.price(month_no)} IS NOT NULL
-        AND NOT {is_excluded(month_of(month_no))}"""
-    return F.expr(f"""
-        aggregate(
-            sequence(array_size({FARM.prices}) - 1, 0),
-            int(NULL),
-            (found, nth) -> coalesce(found, if({has_share}, {month_no}, NULL))
-        )""")
+def _period_price(series: str) -> str:
+    """A monthly series' mean over the farm price's period; null if it lacks any of the months."""
+    prices = [price_at(series, month_no) for month_no in _QUARTER]
+    return f"if(months_in_period = 1, {prices[0]}, ({' + '.join(prices)}) / {len(prices)})"
 
 
-def farmer_share_monthly(
-    shares: DataFrame, geolocations: DataFrame, staples: DataFrame, commodity_maps: DataFrame
-) -> DataFrame:
-    """The share mart: the shares with the descriptions of place, staple and farm product."""
-    return (
-        shares.join(staples.select("staple", "category", "unit"), "staple")
-        .join(farm_commodities(commodity_maps), "staple")
-        .join(geolocations.select("geo_code", "geolocation", "geo_level"), "geo_code")
-        .select(
-            "month",
-            "geo_code",
-            "geolocation",
-            "geo_level",
-            "staple",
-            "category",
-            "unit",
-            "months_in_period",
-            "farmgate_commodity",
-            "farmgate_price",
-            "farmgate_equivalent",
-            "retail_price",
-            "farmer_share",
-            "price_gap",
-            "wholesale_price",
-            "trader_cut",
-            "store_cut",
-            "farmgate_released_at",
-            "retail_released_at",
-            "wholesale_released_at",
-            "is_latest",
-        )
-    )
+def _period_release(series: str) -> str:
+    """The latest release behind a :func:`_period_price`."""
+    releases = [f"{origin_at(series, month_no)}.released_at" for month_no in _QUARTER]
+    return f"if(months_in_period = 1, {releases[0]}, greatest({', '.join(releases)}))"

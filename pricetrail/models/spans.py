@@ -5,11 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from pricetrail.functions.periods import MONTHS_IN_YEAR
-
 
 @dataclass(frozen=True)
 class Spans:
@@ -18,34 +13,25 @@ class Spans:
     base_year: int
     latest_month: date | None
 
-    @classmethod
-    def ending_with(cls, national_shares: DataFrame, base_year: int) -> Spans:
-        """Now ends with the newest national share of any staple, so all staples compare alike."""
-        return cls(base_year, national_shares.agg(F.max("month")).first()[0])
-
-    def bounds(self) -> dict[str, Column]:
-        """The first and last month of both spans."""
-        now_end = F.lit(self.latest_month and self.latest_month.isoformat()).cast("date")
+    @property
+    def bounds(self) -> dict[str, str]:
+        """SQL for the first and last month of both spans."""
+        now_end = f"DATE '{self.latest_month}'" if self.latest_month else "date(NULL)"
         return {
-            "then_start": F.expr(f"make_date({self.base_year}, 1, 1)"),
-            "then_end": F.expr(f"make_date({self.base_year}, {MONTHS_IN_YEAR}, 1)"),
-            "now_start": F.add_months(now_end, 1 - MONTHS_IN_YEAR),
+            "then_start": f"make_date({self.base_year}, 1, 1)",
+            "then_end": f"make_date({self.base_year}, 12, 1)",
+            "now_start": f"add_months({now_end}, -11)",
             "now_end": now_end,
         }
 
-    def is_then(self) -> Column:
-        """Whether a row's ``month`` lies in the base year."""
-        return F.year("month") == self.base_year
-
-    def is_now(self) -> Column:
-        """Whether a row's ``month`` lies in the last twelve months."""
-        bounds = self.bounds()
-        return F.col("month").between(bounds["now_start"], bounds["now_end"])
-
-
-def span_means(name: str, value: str, is_then: Column, is_now: Column) -> list[Column]:
-    """The aggregates ``NAME_then`` and ``NAME_now``: a column's plain mean over each span."""
-    return [
-        F.avg(F.when(is_then, F.col(value))).alias(f"{name}_then"),
-        F.avg(F.when(is_now, F.col(value))).alias(f"{name}_now"),
-    ]
+    def covers(self, span: str) -> str:
+        """SQL for whether a row's ``month`` lies in the span ``then`` or ``now``."""
+        start, end = self.bounds[f"{span}_start"], self.bounds[f"{span}_end"]
+        return f"(month >= {start} AND month <= {end})"
+
+    def means(self, name: str) -> list[str]:
+        """SQL for the aggregates ``NAME_then`` and ``NAME_now``: a column's mean over each span."""
+        return [
+            f"avg({name}) FILTER (WHERE {self.covers(span)}) AS {name}_{span}"
+            for span in ("then", "now")
+        ]

@@ -2,130 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pricetrail.functions.periods import month_of
-from pricetrail.functions.places import is_national
-from pricetrail.functions.series import Series
+from pricetrail.functions.places import IS_NATIONAL
+from pricetrail.functions.series import origin_at, price_at
 from pricetrail.models.exclusions import is_excluded, with_exclusions
 from pricetrail.settings import CHANGE_ONLY, FARMGATE, RETAIL, WHOLESALE
+from pricetrail.staging.lines import of_kind
+from pricetrail.staging.series import explode_prices
 
 PRICE_KEY = ["month", "geo_code", "staple"]
 PRODUCT_WORDS = ["farm_measure", "farm_name", "store_name"]
 
-STORE, FARM, TRADE = Series(RETAIL), Series(FARMGATE), Series(WHOLESALE)
-
-
-def by_period(chains: DataFrame, series: Series) -> DataFrame:
-    """Each chain once per priced period of one of its series.
-
-    Adds the period's ``month``, ``month_no`` and ``price``, and the price's ``origin``.
-    """
-    month_no = series.month_at("nth")
-    return (
-        chains.selectExpr("*", f"posexplode({series.prices}) AS (nth, price)")
-        .where("price IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{month_no} AS month_no",
-            f"{month_of(month_no)} AS month",
-            f"{series.origin_at('nth')} AS origin",
-        )
-    )
-
 
 def store_prices(chains: DataFrame) -> DataFrame:
     """The store prices."""
-    return by_period(chains, STORE).select(*PRICE_KEY, "price")
+    return explode_prices(chains, RETAIL).select(*PRICE_KEY, "price")
 
 
 def staple_prices(chains: DataFrame, geolocations: DataFrame, staples: DataFrame) -> DataFrame:
     """Each store price against a month ago, a year ago and the nation's in the same month."""
-    nation, all_places = Series("nation"), Window.partitionBy("staple")
-    national_series = {
-        name: F.first(F.when(is_national(), F.col(own)), ignorenulls=True).over(all_places)
-        for name, own in zip(nation.columns, STORE.columns)
-    }
+    nation = f"first(if({IS_NATIONAL}, {RETAIL}, NULL)) IGNORE NULLS OVER (PARTITION BY staple)"
     described = (
-        chains.withColumns(national_series)
+        chains.selectExpr("*", f"{nation} AS nation")
         .join(staples.select("staple", "category", "unit"), "staple")
         .join(geolocations.select("geo_code", "geolocation", "region_code"), "geo_code")
     )
-    prices = by_period(described, STORE).selectExpr(
+    return explode_prices(described, RETAIL).selectExpr(
         "month",
         "geo_code",
         "geolocation",
-        "origin.geo_level",
+        f"{origin_at(RETAIL)}.geo_level AS geo_level",
         "region_code",
         "staple",
         "category",
         "unit",
         "price",
-        "origin.released_at",
-        f"{STORE.price('month_no - 1')} AS price_month_ago",
-        f"{STORE.price('month_no - 12')} AS price_year_ago",
-        f"{nation.price()} AS national_price",
-    )
-    return prices.selectExpr(
-        "*",
+        f"{origin_at(RETAIL)}.released_at AS released_at",
+        f"{price_at(RETAIL, 'month_no - 1')} AS price_month_ago",
+        f"{price_at(RETAIL, 'month_no - 12')} AS price_year_ago",
+        f"{price_at('nation')} AS national_price",
         "price / price_month_ago - 1 AS change_month",
         "price / price_year_ago - 1 AS change_year",
         "price / national_price - 1 AS vs_national",
     )
 
 
-def farm_periods(chains: DataFrame) -> DataFrame:
-    """Each chain, with its exclusions attached, once per farm price that is not excluded.
-
-    ``farmgate_equivalent`` is what the farmer gets per unit of the product that the store sells.
-    """
-    return (
-        by_period(chains, FARM)
-        .where(f"NOT {is_excluded()}")
-        .selectExpr(
-            "*",
-            f"{FARM.span} AS months_in_period",
-            "price AS farmgate_price",
-            "price / retail_yield AS farmgate_equivalent",
-            "origin.released_at AS farmgate_released_at",
-        )
-    )
-
-
-def farm_commodities(commodity_maps: DataFrame) -> DataFrame:
-    """Each staple's ``farmgate_commodity``."""
-    farm_maps = commodity_maps.where(f"kind = '{FARMGATE}'")
-    return farm_maps.selectExpr("staple", "commodity AS farmgate_commodity")
+def with_farm_commodity(chains: DataFrame, commodity_maps: DataFrame) -> DataFrame:
+    """The chains that have a farm product, with its name as ``farmgate_commodity``."""
+    farm_maps = of_kind(commodity_maps, FARMGATE)
+    return chains.join(farm_maps.selectExpr("staple", "commodity AS farmgate_commodity"), "staple")
 
 
 def farm_prices(
     chains: DataFrame, commodity_maps: DataFrame, share_exclusions: DataFrame
 ) -> DataFrame:
-    """The farm prices that count toward the farmer's share, with the farm product's name."""
-    named = chains.join(farm_commodities(commodity_maps), "staple")
-    return farm_periods(with_exclusions(named, share_exclusions)).selectExpr(
+    """The farm prices that are not excluded.
+
+    ``farmgate_equivalent`` is what the farmer gets per unit of the product that the store sells.
+    """
+    farmed = with_exclusions(with_farm_commodity(chains, commodity_maps), share_exclusions)
+    counted = explode_prices(farmed, FARMGATE).where(f"NOT {is_excluded()}")
+    return counted.selectExpr(
         *PRICE_KEY,
         "months_in_period",
         "farmgate_commodity",
-        "farmgate_price",
-        "farmgate_equivalent",
-        "farmgate_released_at",
+        "price AS farmgate_price",
+        "price / retail_yield AS farmgate_equivalent",
+        f"{origin_at(FARMGATE)}.released_at AS farmgate_released_at",
     )
 
 
 def wholesale_prices(chains: DataFrame) -> DataFrame:
     """The wholesale prices."""
-    return by_period(chains, TRADE).selectExpr(
-        *PRICE_KEY, "price AS wholesale_price", "origin.released_at AS wholesale_released_at"
+    return explode_prices(chains, WHOLESALE).selectExpr(
+        *PRICE_KEY,
+        "price AS wholesale_price",
+        f"{origin_at(WHOLESALE)}.released_at AS wholesale_released_at",
     )
 
 
 def change_only_monthly(chains: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     """National farm and store prices of foods whose two products compare only as changes."""
-    words = commodity_maps.where(f"kind = '{CHANGE_ONLY}'").select("staple", *PRODUCT_WORDS)
-    return (
-        by_period(chains.join(words, "staple"), Series(CHANGE_ONLY))
-        .selectExpr("month", "staple", "price AS farm", f"{STORE.price()} AS store", *PRODUCT_WORDS)
-        .where("store IS NOT NULL")
+    words = of_kind(commodity_maps, CHANGE_ONLY).select("staple", *PRODUCT_WORDS)
+    prices = explode_prices(chains.join(words, "staple"), CHANGE_ONLY).selectExpr(
+        "month", "staple", "price AS farm", f"{price_at(RETAIL)} AS store", *PRODUCT_WORDS
     )
+    return prices.where("store IS NOT NULL")

@@ -6,38 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change
-from pricetrail.models.spans import Spans, span_means
+from pricetrail.models.spans import Spans
 from pricetrail.settings import PriceIndex, Settings
 
-# The middle is everyone between the farm gate and the till.
-_AVERAGED = {"farm": "farmgate_equivalent", "store": "retail_price", "middle": "price_gap"}
-
 
 def then_now_averages(national_shares: DataFrame, spans: Spans) -> DataFrame:
-    """Each staple's mean prices, gap and price parts then and now, if it has rows in both spans."""
-    is_then = spans.is_then()
-    is_now = spans.is_now() & ~is_then
-    in_span = {"then": is_then, "now": is_now}
+    """Each staple's mean prices, gap and price parts then and now, if it has rows in both spans.
+
+    The middle is everyone between the farm gate and the till. A part of 100 is a ratio of sums,
+    over the rows that have a wholesale price.
+    """
+    span = f"CASE WHEN {spans.covers('then')} THEN 'then' WHEN {spans.covers('now')} THEN 'now' END"
+    tagged = national_shares.selectExpr(
+        "*", f"{span} AS span", "if(wholesale_price IS NULL, NULL, retail_price) AS split_price"
+    )
 
-    def part_of_100(cut: str, rows: Column) -> Column:
-        split = rows & F.isnotnull("wholesale_price")
-        return 100 * F.sum(F.when(split, F.col(cut))) / F.sum(F.when(split, F.col("retail_price")))
+    def measures(span: str) -> list[str]:
+        rows = f"FILTER (WHERE span = '{span}')"
+        return [
+            f"count(*) {rows} AS {span}_months",
+            f"avg(farmgate_equivalent) {rows} AS farm_{span}",
+            f"avg(retail_price) {rows} AS store_{span}",
+            f"avg(price_gap) {rows} AS middle_{span}",
+            f"100 * sum(trader_cut) {rows} / sum(split_price) {rows} AS trader_part_{span}",
+            f"100 * sum(store_cut) {rows} / sum(split_price) {rows} AS store_part_{span}",
+        ]
 
-    counts = [F.count_if(rows).alias(f"{span}_months") for span, rows in in_span.items()]
-    means = [
-        mean for name, value in _AVERAGED.items() for mean in span_means(name, value, is_then, is_now)
-    ]
-    parts = [
-        part_of_100(f"{who}_cut", rows).alias(f"{who}_part_{span}")
-        for who in ("trader", "store")
-        for span, rows in in_span.items()
-    ]
-    averages = national_shares.groupBy("staple").agg(*counts, *means, *parts)
-    return averages.where("then_months > 0 AND now_months > 0").select(
+    paired = [F.expr(each) for pair in zip(measures("then"), measures("now")) for each in pair]
+    averages = tagged.where("span IS NOT NULL").groupBy("staple").agg(*paired)
+    return averages.where("then_months > 0 AND now_months > 0").selectExpr(
         "staple",
-        *(bound.alias(name) for name, bound in spans.bounds().items()),
-        *averages.columns[1:],
-        *(change(f"{name}_now", f"{name}_then").alias(f"{name}_change") for name in _AVERAGED),
+        *(f"{bound} AS {name}" for name, bound in spans.bounds.items()),
+        "* EXCEPT (staple)",
+        f"{change('farm_now', 'farm_then')} AS farm_change",
+        f"{change('store_now', 'store_then')} AS store_change",
+        f"{change('middle_now', 'middle_then')} AS middle_change",
     )
 
 
@@ -49,22 +52,22 @@ def food_verdicts(
     settings: Settings,
 ) -> DataFrame:
     """The verdict mart: suspicious if the gap outgrew inflation by more than the margin."""
-    outgrew = F.col("middle_change") > F.col("inflation.cpi_change") + settings.verdict_margin
+    outgrew = f"middle_change > inflation.cpi_change + {settings.verdict_margin}D"
     return (
         averages.join(staples.select("staple", "category", "unit"), "staple")
         .join(national_pass_through, "staple", "left")
         .withColumn("inflation", _inflation(cpi_changes, settings.index).scalar())
-        .select(
+        .selectExpr(
             "staple",
             "category",
             "unit",
             *averages.columns[1:],
             "inflation.*",
-            F.coalesce("up_months", F.lit(0)).alias("up_months"),
+            "coalesce(up_months, 0) AS up_months",
             "up_pass_through",
-            F.coalesce("down_months", F.lit(0)).alias("down_months"),
+            "coalesce(down_months, 0) AS down_months",
             "down_pass_through",
-            F.when(outgrew, "suspicious").otherwise("cleared").alias("verdict"),
+            f"if({outgrew}, 'suspicious', 'cleared') AS verdict",
         )
     )
 

@@ -1,4 +1,4 @@
-"""K-means with guarantees that the library's own fit does not give."""
+"""K-means with guarantees that MLlib's fit alone does not give."""
 
 from __future__ import annotations
 
@@ -30,11 +30,12 @@ def k_means(frame: DataFrame, vector: str, k: int, slack: float = 1e-3, seed: in
         clusters = _describe(assigned, vector, centres)
         means = [cluster.mean for cluster in clusters]
         mixed = [cluster for cluster in clusters if cluster.least != cluster.greatest]
+        moved = max(map(math.dist, means, centres), default=0)
         if len(clusters) < k and mixed:
             largest = max(mixed, key=lambda cluster: cluster.members)
             means.remove(largest.mean)
             means += [largest.least, largest.greatest]
-        elif len(means) == len(centres) and max(map(math.dist, means, centres), default=0) <= slack / 2:
+        elif len(means) == len(centres) and moved <= slack / 2:
             own = F.col("cluster")
             members = F.lit([cluster.members for cluster in clusters]).cast("array<bigint>")[own]
             distance = F.sqrt(_squared_distances(vector, means)[own])
@@ -74,4 +75,5 @@ def _squared_distances(vector: str, centres: list[Point]) -> Column:
         squares = F.zip_with(vector, centre, lambda x, y: (x - y) * (x - y))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), squared_distance)
+    all_centres = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.transform(all_centres, squared_distance)

@@ -1,22 +1,15 @@
-"""Putting frames together, and running independent Spark actions side by side."""
+"""Putting frames together."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 from functools import reduce
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-Result = TypeVar("Result")
-
-_MAX_CONCURRENT_ACTIONS = 12
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -31,7 +24,8 @@ def one_row(*frames: DataFrame) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions with it."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(DataType.fromDDL(schema))))).limit(0)
+    no_rows = F.lit(None).cast(ArrayType(DataType.fromDDL(schema)))
+    return spark.range(0).select(F.inline(no_rows)).limit(0)
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -39,15 +33,3 @@ def summary_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     fields = DataType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records), fields)
-
-
-def concurrently(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Run the actions from threads, so that their small stages share the cluster."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-        return {name: future.result() for name, future in futures.items()}

@@ -2,39 +2,88 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
+from pricetrail.operators.lookup import Lookup
+from pricetrail.sources.scratch import measured
 
-def side_by_side(
-    actual: DataFrame, expected: DataFrame, keys: Sequence[str], tolerance: float = 1e-9
-) -> DataFrame:
-    """One row per key on either side: the structs ``actual`` and ``expected``, and ``differs``.
+TOLERANCE = 1e-9
 
-    The columns of ``expected`` are compared. A row differs if it is on one side only, or if a value
-    is null on one side only, is unequal text, or is a number further off than ``tolerance``
-    (relative for sizes above 1).
+
+@dataclass(frozen=True)
+class Comparison:
+    """Two versions of a table. The columns of ``expected`` are the ones that are compared.
+
+    Attributes:
+        actual: The version under test.
+        expected: The version that it should agree with.
+        key: The columns that identify a row; they must not be null.
+        settled_rows: How many further rows are already known to agree.
     """
-    fields = [field for field in expected.schema if field.name not in keys]
-    values = F.struct(*(field.name for field in fields))
-
-    def disagree(name: str, numeric: bool) -> Column:
-        left, right = F.col("actual")[name], F.col("expected")[name]
-        unequal = ~left.eqNullSafe(right)
-        if not numeric:
-            return unequal
-        scale = F.greatest(F.lit(1.0), F.abs(left), F.abs(right))
-        return unequal & ~F.coalesce(F.abs(left - right) / scale <= tolerance, F.lit(False))
-
-    one_sided = F.col("actual").isNull() | F.col("expected").isNull()
-    disagreements = (disagree(field.name, field.dataType == DoubleType()) for field in fields)
-    return (
-        actual.select(*keys, values.alias("actual"))
-        .join(expected.select(*keys, values.alias("expected")), list(keys), "full")
-        .withColumn("differs", reduce(operator.or_, disagreements, one_sided))
-    )
+
+    actual: DataFrame
+    expected: DataFrame
+    key: Sequence[str]
+    settled_rows: int = 0
+
+    def of(self, *columns: str) -> Comparison:
+        """The comparison of some columns only."""
+        expected = self.expected.select(*self.key, *columns)
+        return Comparison(self.actual, expected, self.key, self.settled_rows)
+
+    def narrowed(self, block: Sequence[str]) -> Comparison:
+        """The same comparison without the blocks of rows whose checksums agree.
+
+        ``block`` is a part of the key. Only a checksum per block is shuffled here, so two large
+        tables that mostly agree never have to be joined row by row.
+        """
+        block = list(block)
+        terms = [*self.key]
+        for name, kind in self._compared_columns():
+            value = f"rint({name} / {TOLERANCE})" if kind == "double" else name
+            terms += [value, f"isnull({name})"]
+        checksum = f"struct(count(*) AS rows, bit_xor(xxhash64({', '.join(terms)})) AS bits)"
+        actual = self.actual.groupBy(block).agg(F.expr(f"{checksum} AS actual"))
+        expected = self.expected.groupBy(block).agg(F.expr(f"{checksum} AS expected"))
+        blocks, settled, open_blocks = measured(
+            actual.join(expected, block, "full").selectExpr("*", "actual <=> expected AS agrees"),
+            "coalesce(sum(if(agrees, actual.rows, 0)), 0)",
+            "count_if(NOT agrees)",
+        )
+        suspects = blocks.where("NOT agrees").select(block)
+        suspects = Lookup.of(suspects).for_join() if open_blocks else suspects.limit(0)
+        return Comparison(
+            self.actual.join(suspects, block, "semi"),
+            self.expected.join(suspects, block, "semi"),
+            self.key,
+            self.settled_rows + settled,
+        )
+
+    def side_by_side(self) -> DataFrame:
+        """One row per key on either side: the structs ``actual`` and ``expected``, and ``differs``.
+
+        A row differs if it is on one side only, or if a value is null on one side only, is unequal
+        text, or is a number further off than the tolerance (relative for sizes above 1).
+        """
+        columns = self._compared_columns()
+        values = f"struct({', '.join(name for name, _ in columns)})"
+        reasons = ["actual IS NULL", "expected IS NULL", *(_disagree(*each) for each in columns)]
+        actual = self.actual.selectExpr(*self.key, f"{values} AS actual")
+        expected = self.expected.selectExpr(*self.key, f"{values} AS expected")
+        both = actual.join(expected, list(self.key), "full")
+        return both.selectExpr("*", f"{' OR '.join(reasons)} AS differs")
+
+    def _compared_columns(self) -> list[tuple[str, str]]:
+        return [(name, kind) for name, kind in self.expected.dtypes if name not in self.key]
+
+
+def _disagree(name: str, kind: str) -> str:
+    left, right = f"actual.{name}", f"expected.{name}"
+    if kind != "double":
+        return f"NOT {left} <=> {right}"
+    distance = f"abs({left} - {right}) / greatest(1, abs({left}), abs({right}))"
+    return f"NOT ({left} <=> {right} OR ({distance} <= {TOLERANCE}) IS TRUE)"

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.sources.scratch import checkpointed
+from pricetrail.sources.scratch import measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -17,22 +17,37 @@ _SLOT_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table and its uncompressed size, which is 0 only if it has no rows.
+    """A computed table and what was learned of it on the way.
 
     Spark cannot estimate the size of a join's result, so it would start to shuffle the large side
     of the next join before it learns that this side is small. Measuring first avoids that.
+
+    Attributes:
+        rows: The table.
+        byte_count: Its uncompressed size.
+        time_span: An SQL condition that all rows meet. Applied to the large side of a join, it
+            reaches the scan, so that older data is neither parsed nor shuffled.
     """
 
     rows: DataFrame
     byte_count: int
+    time_span: str = "true"
 
     @classmethod
-    def of(cls, frame: DataFrame) -> Lookup:
-        """Compute the frame once, weighing its rows on the way."""
-        weight = Observation()
+    def of(cls, frame: DataFrame, timed_by: str | None = None) -> Lookup:
+        """Compute the frame once. ``timed_by`` names the timestamp for :attr:`time_span`."""
         row_bytes = " + ".join(_value_bytes(f"`{name}`", kind) for name, kind in frame.dtypes)
-        rows = checkpointed(frame.observe(weight, F.expr(f"sum({row_bytes}) AS bytes")))
-        return cls(rows, weight.get.get("bytes") or 0)
+        size = f"coalesce(sum({row_bytes}), 0)"
+        if timed_by is None:
+            return cls(*measured(frame, size))
+        ends = (f"string({end}({timed_by}))" for end in ("min", "max"))
+        rows, byte_count, first, last = measured(frame, size, *ends)
+        span = f"{timed_by} >= TIMESTAMP_NTZ '{first}' AND {timed_by} <= TIMESTAMP_NTZ '{last}'"
+        return cls(rows, byte_count, span if first else "false")
+
+    @property
+    def is_empty(self) -> bool:
+        return self.byte_count == 0
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small and the session allows broadcasts.
@@ -42,12 +57,12 @@ class Lookup:
         threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         if self.byte_count <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
             return F.broadcast(self.rows)
-        return self.rows
+        return self.rows.hint("merge")
 
 
 def _value_bytes(column: str, kind: str) -> str:
-    if kind in _FIXED_WIDTH:
-        return f"{_SLOT_BYTES}"
+    """SQL for about how many bytes a value takes up in one of Spark's rows."""
+    slots = f"coalesce(array_size({column}) + 2, 1)" if kind.startswith("array<") else "1"
     if kind.removeprefix("array<").removesuffix(">") in _FIXED_WIDTH:
-        return f"{_SLOT_BYTES} * coalesce(array_size({column}) + 2, 1)"
-    return f"{_SLOT_BYTES} + coalesce(octet_length(string({column})), 0)"
+        return f"{_SLOT_BYTES} * {slots}"
+    return f"{_SLOT_BYTES} * {slots} + coalesce(octet_length(string({column})), 0)"

@@ -7,33 +7,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pricetrail.functions.periods import month_number
 
 
-def in_month_order(*keys: str) -> WindowSpec:
-    """Each series from its first month to its last."""
-    return Window.partitionBy(*keys).orderBy("month")
+def in_month_order(*key: str) -> str:
+    """SQL for the window of each series from its first month to its last."""
+    return f"OVER (PARTITION BY {', '.join(key)} ORDER BY month)"
 
 
-def whole_series(*keys: str) -> WindowSpec:
-    """All rows of each series. The fixed order makes floating-point sums repeatable."""
-    return in_month_order(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def over_whole_series(*key: str) -> str:
+    """SQL for the window of all rows of a series. The fixed order makes sums repeatable."""
+    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return f"OVER (PARTITION BY {', '.join(key)} ORDER BY month {all_rows})"
 
 
-def with_earlier(
-    frame: DataFrame, keys: Sequence[str], **wanted: tuple[Column | str, int]
-) -> DataFrame:
-    """Add, for each ``name=(value, n)``, the value exactly ``n`` calendar months earlier.
+def with_earlier(frame: DataFrame, key: Sequence[str], months: int, **wanted: str) -> DataFrame:
+    """Add, for each ``name=column``, the column's value exactly so many calendar months earlier.
 
-    It is null where the series has no such month. All offsets share one shuffle and one sort.
+    It is null where the series has no such month. This takes one sort instead of a self-join.
     """
-    series = Window.partitionBy(*keys).orderBy("_month_no")
-    earlier = {
-        name: F.first(value).over(series.rangeBetween(-months, -months))
-        for name, (value, months) in wanted.items()
-    }
-    numbered = frame.withColumn("_month_no", month_number("month"))
-    return numbered.withColumns(earlier).drop("_month_no")
+    that_month = f"""OVER (
+        PARTITION BY {", ".join(key)} ORDER BY _month_no
+        RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING
+    )"""
+    earlier = (f"first({column}) {that_month} AS {name}" for name, column in wanted.items())
+    numbered = frame.selectExpr("*", f"{month_number('month')} AS _month_no")
+    return numbered.selectExpr("* EXCEPT (_month_no)", *earlier)

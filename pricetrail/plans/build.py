@@ -2,45 +2,32 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable
-from functools import partial, wraps
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.functions.places import is_national
+from pricetrail.concurrency import computed_once, concurrently
+from pricetrail.functions.places import IS_NATIONAL
 from pricetrail.models import chains, growth, inflation, retail, seasons, shares, staples, verdicts
 from pricetrail.models.spans import Spans
-from pricetrail.operators.combine import concurrently
 from pricetrail.settings import CPI, FARMGATE, RETAIL, STEPS, WHOLESALE, Settings
-from pricetrail.sources.marts import MARTS
-from pricetrail.sources.scratch import checkpointed
+from pricetrail.sources.marts import MARTS, MartStore
+from pricetrail.sources.scratch import checkpointed, measured, stored
 from pricetrail.sources.tables import Tables
+from pricetrail.staging.facts import with_facts
 from pricetrail.staging.feed import Feed
-from pricetrail.staging.lines import is_modelled
+from pricetrail.staging.lines import IS_MODELLED
 from pricetrail.staging.panels import cpi_panel
-from pricetrail.staging.series import SeriesLines
-
-
-def model(define: Callable[[Any], Any]) -> property:
-    """A property that is worked out once per build, even if several threads ask at once."""
-
-    @wraps(define)
-    def get(build: Build) -> Any:
-        with build._locks.setdefault(define, threading.Lock()):
-            if define not in build._models:
-                build._models[define] = define(build)
-            return build._models[define]
-
-    return property(get)
 
 
 class Build:
     """All models over one set of inputs, each defined when it is first asked for.
 
-    Models stay lazy, so Spark reads only what the result needs. The exceptions are the national
-    series and the price index, which nearly every mart reads several times.
+    A model reads only the steps and places that it needs. For runs that need many models, use
+    :class:`FullBuild`.
 
     Args:
         tables: The lookup tables and, unless ``feed`` is given, the downloads.
@@ -51,9 +38,7 @@ class Build:
     def __init__(self, tables: Tables, settings: Settings | None = None, feed: Feed | None = None):
         self.tables = tables
         self.settings = settings or Settings()
-        self._feed = feed
-        self._models: dict[Callable, Any] = {}
-        self._locks: dict[Callable, threading.Lock] = {}
+        self._snapshots = feed
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> Self:
@@ -63,7 +48,7 @@ class Build:
     def without_exclusions(self) -> Self:
         """The same build as it would be with an empty exclusion list."""
         tables = self.tables.replace(share_exclusions=self.tables["share_exclusions"].limit(0))
-        return type(self)(tables, self.settings, self._feed)
+        return type(self)(tables, self.settings, self._snapshots)
 
     def marts(self, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
         """Some marts by name, or all six."""
@@ -71,117 +56,128 @@ class Build:
 
     def prepare(self, *names: str) -> dict[str, Any]:
         """Work out several models side by side, and return them by name."""
-        return concurrently(self.tables.spark, {name: partial(getattr, self, name) for name in names})
+        getters = {name: partial(getattr, self, name) for name in names}
+        return concurrently(self.tables.spark, getters)
+
+    # Staged data
 
-    @model
+    @computed_once
     def feed(self) -> Feed:
         """The snapshots that models and checks read."""
-        return (self._feed or Feed.of_downloads(self.tables)).where(is_modelled())
+        return (self._snapshots or Feed.of_downloads(self.tables)).where(IS_MODELLED)
 
-    @model
+    @computed_once
     def lines(self) -> DataFrame:
-        return self.feed.staged_lines()
+        """The staged lines with the facts that checks ask about."""
+        return with_facts(self.feed.staged_lines)
 
-    @model
+    @computed_once
     def retail_lines(self) -> DataFrame:
         return retail.placed_retail_lines(self.lines, self.tables["geolocations"])
 
-    @model
+    @computed_once
     def cpi(self) -> DataFrame:
-        return checkpointed(cpi_panel(self.feed.of_rare_kind(CPI).staged_lines()))
+        return checkpointed(cpi_panel(self.feed.latest_of_rare_kind(CPI)))
 
-    @model
+    # Chains
+
+    @computed_once
     def places(self) -> DataFrame:
         return chains.place_codes(self.tables["geolocations"], self.tables["geo_labels"])
 
-    def staple_lines(self, *steps: str, places: DataFrame | None = None) -> SeriesLines:
-        """The staples' lines for at least the given steps and rows of :attr:`places`."""
-        products = chains.staple_products(self.tables["staples"], self.tables["commodity_maps"])
-        places = self.places if places is None else places
-        return chains.staple_lines(self.lines, places, products, steps)
-
     def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
         """The chains for at least the given steps and rows of :attr:`places`."""
-        return chains.staple_chains(self.staple_lines(*steps, places=places), steps)
+        products = chains.staple_products(self.tables["staples"], self.tables["commodity_maps"])
+        places = self.places if places is None else places
+        return chains.staple_chains(self.feed.staged_lines, places, products, steps)
 
-    @model
+    @computed_once
     def farmed_chains(self) -> DataFrame:
         """Chains for the places that can have a farm price, which leaves out the provinces."""
         farmed = self.places.join(self.tables["geo_labels"].select("geo_code"), "geo_code", "semi")
         return self.chains(RETAIL, FARMGATE, WHOLESALE, places=farmed)
 
-    @model
+    @computed_once
     def national_chains(self) -> DataFrame:
-        national = self.chains(*STEPS, places=self.places.where(is_national()))
-        return checkpointed(national.where(is_national()))
+        return self.chains(*STEPS, places=self.places.where(IS_NATIONAL)).where(IS_NATIONAL)
 
-    @model
-    def store_prices(self) -> DataFrame:
-        return staples.store_prices(self.chains(RETAIL))
+    @computed_once
+    def national_store_chains(self) -> DataFrame:
+        return self.chains(RETAIL, places=self.places.where(IS_NATIONAL)).where(IS_NATIONAL)
 
-    @model
-    def national_store_prices(self) -> DataFrame:
-        national = self.chains(RETAIL, places=self.places.where(is_national()))
-        return staples.store_prices(national.where(is_national()))
+    # Prices by staple, place and month
 
-    @model
+    @computed_once
     def staple_prices(self) -> DataFrame:
         tables = self.tables
         return staples.staple_prices(self.chains(RETAIL), tables["geolocations"], tables["staples"])
 
-    @model
+    @computed_once
     def farm_prices(self) -> DataFrame:
         maps, exclusions = self.tables["commodity_maps"], self.tables["share_exclusions"]
         return staples.farm_prices(self.chains(FARMGATE), maps, exclusions)
 
-    @model
+    @computed_once
     def shares(self) -> DataFrame:
         return shares.farmer_shares(self.farmed_chains, self.tables["share_exclusions"])
 
-    @model
+    @computed_once
+    def real_prices(self) -> DataFrame:
+        inputs = self.prepare("shares", "cpi")
+        return inflation.real_prices(**inputs, group=self.settings.index.all_goods)
+
+    # National figures
+
+    @computed_once
     def national_shares(self) -> DataFrame:
         return shares.farmer_shares(self.national_chains, self.tables["share_exclusions"])
 
-    @model
+    @computed_once
+    def _measured_shares(self) -> tuple[DataFrame, date | None]:
+        return measured(self.national_shares, "max(month)")
+
+    @property
+    def stored_shares(self) -> DataFrame:
+        """The national shares, for figures that read them more than once or need the spans."""
+        return self._measured_shares[0]
+
+    @property
     def spans(self) -> Spans:
-        return Spans.ending_with(self.national_shares, self.settings.base_year)
+        """Now ends with the newest national share of any staple, so all staples compare alike."""
+        return Spans(self.settings.base_year, self._measured_shares[1])
 
-    @model
+    @computed_once
     def cpi_changes(self) -> DataFrame:
         return inflation.cpi_changes(**self.prepare("cpi", "spans"))
 
-    @model
-    def real_prices(self) -> DataFrame:
-        self.prepare("shares", "cpi")
-        return inflation.real_prices(self.shares, self.cpi, self.settings.index.all_goods)
-
-    @model
+    @computed_once
     def then_now_averages(self) -> DataFrame:
-        return verdicts.then_now_averages(self.national_shares, self.spans)
+        return verdicts.then_now_averages(self.stored_shares, self.spans)
 
-    @model
+    @computed_once
     def pooled_series(self) -> DataFrame:
-        return growth.pooled_series(self.national_shares, self.change_only_monthly)
+        return growth.pooled_series(self.stored_shares, self.change_only_monthly)
 
-    @model
+    @computed_once
     def seasonal_index(self) -> DataFrame:
-        return seasons.seasonal_index(self.national_store_prices)
+        return seasons.seasonal_index(self.national_store_chains)
+
+    # The marts
 
-    @model
+    @computed_once
     def farmer_share_monthly(self) -> DataFrame:
-        tables = self.tables
-        return shares.farmer_share_monthly(
-            self.shares, tables["geolocations"], tables["staples"], tables["commodity_maps"]
-        )
+        lookups = ("geolocations", "staples", "commodity_maps", "share_exclusions")
+        tables = {name: self.tables[name] for name in lookups}
+        return shares.farmer_share_monthly(self.farmed_chains, **tables)
 
-    @model
+    @computed_once
     def change_only_monthly(self) -> DataFrame:
         return staples.change_only_monthly(self.national_chains, self.tables["commodity_maps"])
 
-    @model
+    @computed_once
     def food_verdicts(self) -> DataFrame:
         self.prepare("then_now_averages", "cpi_changes")
-        real = inflation.real_prices(self.national_shares, self.cpi, self.settings.index.all_goods)
+        real = inflation.real_prices(self.stored_shares, self.cpi, self.settings.index.all_goods)
         return verdicts.food_verdicts(
             self.then_now_averages,
             self.cpi_changes,
@@ -190,65 +186,81 @@ class Build:
             self.settings,
         )
 
-    @model
+    @computed_once
     def price_changes_yearly(self) -> DataFrame:
         return growth.price_changes_yearly(self.pooled_series)
 
-    @model
+    @computed_once
     def growth_since_2018(self) -> DataFrame:
         self.prepare("pooled_series", "cpi_changes")
         return growth.growth_since_base_year(
             self.pooled_series, self.cpi_changes, self.spans, self.settings.index.all_goods
         )
 
-    @model
+    @computed_once
     def seasonal_baseline(self) -> DataFrame:
         return seasons.seasonal_baseline(
-            self.national_store_prices, self.tables["staples"], self.settings.min_season_years
+            self.national_store_chains, self.tables["staples"], self.settings.min_season_years
         )
 
 
 class FullBuild(Build):
     """A build for runs that need every mart and every check.
 
-    The raw lines are staged once and matched to staples once. Everything else reads those two
-    stored tables, and the checks see the very rows that would be published.
+    One pass over the raw lines gives the chains of all steps and places, and one more gives the
+    facts for all checks. Marts that take a shuffle to compute are stored, so the checks see the
+    very rows that would be published.
     """
 
-    @model
+    @computed_once
     def lines(self) -> DataFrame:
-        return checkpointed(super().lines)
+        return stored(super().lines)
 
-    @model
-    def cpi(self) -> DataFrame:
-        return checkpointed(cpi_panel(self.lines))
-
-    @model
-    def _all_staple_lines(self) -> SeriesLines:
-        return super().staple_lines(*STEPS)
-
-    @model
+    @computed_once
     def _all_chains(self) -> DataFrame:
         return checkpointed(super().chains(*STEPS))
 
-    def staple_lines(self, *steps: str, places: DataFrame | None = None) -> SeriesLines:
-        return self._all_staple_lines
-
     def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
         return self._all_chains
 
-    @model
+    @computed_once
     def food_verdicts(self) -> DataFrame:
         return checkpointed(super().food_verdicts)
 
-    @model
+    @computed_once
     def price_changes_yearly(self) -> DataFrame:
         return checkpointed(super().price_changes_yearly)
 
-    @model
+    @computed_once
     def growth_since_2018(self) -> DataFrame:
         return checkpointed(super().growth_since_2018)
 
-    @model
+    @computed_once
     def seasonal_baseline(self) -> DataFrame:
         return checkpointed(super().seasonal_baseline)
+
+
+def _published(name: str) -> property:
+    return computed_once(lambda build: build.store.read(name, build.versions))
+
+
+class PublishedBuild(Build):
+    """The build that is published in a lake. Its marts are read, all from the same edition."""
+
+    def __init__(self, tables: Tables, lake: str, settings: Settings | None = None):
+        super().__init__(tables, settings)
+        self.store = MartStore(tables.spark, lake)
+        self.versions = self.store.versions()
+
+    farmer_share_monthly = shares = _published("farmer_share_monthly")
+    food_verdicts = then_now_averages = _published("food_verdicts")
+    change_only_monthly = _published("change_only_monthly")
+    price_changes_yearly = _published("price_changes_yearly")
+    growth_since_2018 = _published("growth_since_2018")
+    seasonal_baseline = _published("seasonal_baseline")
+
+    @property
+    def national_shares(self) -> DataFrame:
+        return self.shares.where(IS_NATIONAL)
+
+    stored_shares = national_shares

@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.combine import concurrently, summary_frame, union_all
+from pricetrail.concurrency import concurrently
+from pricetrail.operators.combine import summary_frame, union_all
 from pricetrail.plans import views
-from pricetrail.plans.build import Build, FullBuild
+from pricetrail.plans.build import FullBuild
 from pricetrail.plans.ingest import land, landed_feed
 from pricetrail.plans.publish import publish
 from pricetrail.plans.refresh import refresh
@@ -36,7 +37,7 @@ EXAMPLE_STATEMENT = """
 def ingest_releases(
     spark: SparkSession, folder: str, newest_from: date = NEWEST_RELEASES_FROM
 ) -> DataFrame:
-    """Land the earlier downloads, then all of them twice, and list the files that each run wrote."""
+    """Land the earlier downloads, then all of them twice, and list the files each run wrote."""
     tables, lake = Tables(spark, folder), scratch_folder(spark, "lake")
     runs = [tables.fetched_before(newest_from), tables, tables]
     written = union_all(
@@ -66,7 +67,8 @@ def load_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Build and check all six marts, publish them if nothing blocks, and say what readers find."""
-    build, lake = FullBuild.over(spark, folder, Settings(as_of=as_of)), scratch_folder(spark, "lake")
+    build = FullBuild.over(spark, folder, Settings(as_of=as_of))
+    lake = scratch_folder(spark, "lake")
     result = publish(build, lake)
     store = MartStore(spark, lake)
     built = concurrently(spark, {name: rows.count for name, rows in build.marts().items()})
@@ -134,6 +136,6 @@ def _filled_lake(spark: SparkSession, folder: str, view_names: Sequence[str]) ->
     if views.RAW_VIEW in view_names:
         steps["raw"] = lambda: land(tables, lake)
     if marts:
-        steps["marts"] = lambda: MartStore(spark, lake).publish(Build(tables).marts(marts))
+        steps["marts"] = lambda: MartStore(spark, lake).publish(FullBuild(tables).marts(marts))
     concurrently(spark, steps)
     return lake

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.functions.periods import MONTHS_IN_YEAR
+from pricetrail.models.staples import PRICE_KEY
+from pricetrail.operators.compare import TOLERANCE
 from pricetrail.plans.build import Build
-from pricetrail.quality.rules import Rules, holds, unique
-
-TOLERANCE = 1e-9
+from pricetrail.quality.rules import Rules, holds, not_null, unique
 
 
 def mart_rules(build: Build) -> Rules:
     """The invariants that readers of the marts rely on."""
-    verdicts = build.food_verdicts
+    verdicts = build.marts()["food_verdicts"]
     return {
         "middle_then_positive": holds(verdicts, ["staple"], F.col("middle_then") > 0),
-        "cpi_change_present": holds(verdicts, ["staple"], F.isnotnull("cpi_change")),
+        "cpi_change_present": not_null(verdicts, ["staple"], "cpi_change"),
         "yearly_staple_unique": unique(build.price_changes_yearly.select("staple"), "staple"),
         "growth_staple_unique": unique(build.growth_since_2018.select("staple"), "staple"),
-        "cuts_add_up": cuts_add_up(build.shares),
+        "cuts_add_up": cuts_add_up(build.farmer_share_monthly),
         "band_sane": band_sane(build.seasonal_baseline, build.settings.min_season_years),
         "ratios_average_one": ratios_average_one(build.seasonal_index),
     }
@@ -28,7 +29,7 @@ def mart_rules(build: Build) -> Rules:
 def cuts_add_up(shares: DataFrame) -> DataFrame:
     """The rule that the traders' and the stores' cut make up the whole gap."""
     adds_up = F.expr("abs(trader_cut + store_cut - price_gap)") <= TOLERANCE
-    return holds(shares.where("wholesale_price IS NOT NULL"), ["month", "geo_code", "staple"], adds_up)
+    return holds(shares.where("wholesale_price IS NOT NULL"), PRICE_KEY, adds_up)
 
 
 def band_sane(baseline: DataFrame, min_years: int) -> DataFrame:
@@ -45,6 +46,6 @@ def band_sane(baseline: DataFrame, min_years: int) -> DataFrame:
 def ratios_average_one(seasonal_index: DataFrame) -> DataFrame:
     """The rule that every year of the index has twelve ratios with a mean of one."""
     key = ["staple", "year"]
-    balanced = (F.count("ratio") == 12) & (F.abs(F.avg("ratio") - 1) <= TOLERANCE)
+    balanced = (F.count("ratio") == MONTHS_IN_YEAR) & (F.abs(F.avg("ratio") - 1) <= TOLERANCE)
     years = seasonal_index.groupBy(*key).agg(balanced.alias("balanced"))
     return holds(years, key, F.col("balanced"))

@@ -7,60 +7,66 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import denoised
+from pricetrail.functions.amounts import clearly_above
 from pricetrail.functions.cells import may_hold_nonpositive
-from pricetrail.functions.periods import month_number
-from pricetrail.functions.places import is_national
+from pricetrail.functions.periods import month_number, month_of
+from pricetrail.functions.places import IS_NATIONAL
+from pricetrail.models.chains import SERIES_KEY
 from pricetrail.models.exclusions import is_excluded, with_exclusions
-from pricetrail.models.staples import PRICE_KEY
+from pricetrail.models.staples import PRICE_KEY, store_prices
 from pricetrail.operators.combine import union_all
 from pricetrail.operators.coverage import missing_members
 from pricetrail.operators.offsets import in_month_order
 from pricetrail.settings import FARMGATE, RETAIL, WHOLESALE
-from pricetrail.staging.lines import latest, newest_price, priced_rows
-from pricetrail.staging.series import SeriesLines
+from pricetrail.staging.lines import latest, priced_rows
+from pricetrail.staging.series import ambiguous_months, one_per_series
 
 # A price that grows or shrinks by more than this factor at once usually has a misplaced point.
 JUMP_FACTOR = 2
 
 
 def repeated_keys(
-    retail_lines: DataFrame, staple_lines: SeriesLines, share_exclusions: DataFrame
+    retail_lines: DataFrame, chains: DataFrame, share_exclusions: DataFrame
 ) -> DataFrame:
     """The places and months with several prices for one product.
 
     In stores a product is any commodity. At the farm gate and in wholesale it is a staple, and
     excluded farm prices, which are never used, are not reported.
     """
-    placed = retail_lines.where("geo_code IS NOT NULL")
-    store = SeriesLines(placed, ["geo_code", "commodity"]).repeated_months()
-    upstream = with_exclusions(staple_lines.repeated_months(), share_exclusions).where(
-        f"step = '{WHOLESALE}' OR (step = '{FARMGATE}' AND NOT {is_excluded()})"
-    )
-    return union_all(
-        frame.selectExpr(f"{kind} AS kind", "month", "geo_code", f"{product} AS product", "row_count")
-        for frame, kind, product in [(store, f"'{RETAIL}'", "commodity"), (upstream, "step", "staple")]
+    key = ["commodity", "geo_code"]
+    store = one_per_series(retail_lines.where("geo_code IS NOT NULL"), key, partition_by=key)
+    upstream = chains.unpivot(SERIES_KEY, [FARMGATE, WHOLESALE], "kind", "series")
+    products = union_all(
+        [
+            store.selectExpr(f"'{RETAIL}' AS kind", "commodity AS product", "geo_code", "series"),
+            with_exclusions(upstream, share_exclusions).withColumnRenamed("staple", "product"),
+        ]
     )
+    used = f"kind <> '{FARMGATE}' OR NOT {is_excluded()}"
+    repeated = ambiguous_months(products, "series").where(used)
+    return repeated.select("kind", "month", "geo_code", "product", "row_count")
 
 
 def nonpositive_prices(retail_lines: DataFrame) -> DataFrame:
     """Store prices of zero or less. Elsewhere a zero only means that nothing was sold."""
-    suspects = retail_lines.where(may_hold_nonpositive(F.col("cells")))
+    suspects = retail_lines.where(may_hold_nonpositive("cells"))
     prices = priced_rows(suspects, "geo_code", "commodity", "released_at").where("price <= 0")
     return prices.select("month", "geo_code", "commodity", "price", "released_at")
 
 
-def basket_gaps(retail_lines: DataFrame, national_prices: DataFrame, staples: DataFrame) -> DataFrame:
+def basket_gaps(
+    retail_lines: DataFrame, national_chains: DataFrame, staples: DataFrame
+) -> DataFrame:
     """The months with national store prices in which a staple has none."""
-    months = priced_rows(retail_lines.where(is_national())).select("month")
-    gaps = missing_members(staples.select("staple"), months, national_prices)
+    months = priced_rows(retail_lines.where(IS_NATIONAL)).select("month")
+    gaps = missing_members(staples.select("staple"), months, store_prices(national_chains))
     return gaps.select("month", "staple")
 
 
 def impossible_shares(shares: DataFrame) -> DataFrame:
     """Shares that leave the farmer nothing, or more than the store takes in."""
-    share = denoised("farmer_share")
-    outside = shares.where((share <= 0) | (share > 1))
+    is_nothing = f"farmer_share < 1e-9 AND NOT {clearly_above('farmer_share', '0')}"
+    outside = shares.where(f"({is_nothing}) OR {clearly_above('farmer_share', '1')}")
     return outside.select(*PRICE_KEY, "farmgate_equivalent", "retail_price", "farmer_share")
 
 
@@ -72,24 +78,22 @@ def price_jumps(retail_lines: DataFrame, factor: float = JUMP_FACTOR) -> DataFra
         .agg(F.count("*").alias("prices"), F.max("price").alias("price"))
         .where("prices = 1")
     )
-    series = in_month_order("commodity")
-    price, previous = F.col("price"), F.col("previous_price")
-    return sole.select(
+    paired = sole.selectExpr(
         "commodity",
         "month",
         "price",
-        F.lag("month").over(series).alias("previous_month"),
-        F.lag("price").over(series).alias("previous_price"),
-    ).where((price > previous * factor) | (price < previous / factor))
+        f"lag(month) {in_month_order('commodity')} AS previous_month",
+        f"lag(price) {in_month_order('commodity')} AS previous_price",
+    )
+    return paired.where(f"price > previous_price * {factor}D OR price < previous_price / {factor}D")
 
 
 def staleness(lines: DataFrame, as_of: date, allowed_months: int) -> DataFrame:
     """One row: how far the newest month with a store price lies behind a given day."""
-    newest = latest(lines, RETAIL).agg(F.max(newest_price()["month"]).alias("latest_month"))
-    behind = month_number(F.lit(as_of)) - month_number("latest_month")
-    return newest.select(
-        F.lit(as_of).alias("as_of"),
-        "latest_month",
-        behind.alias("months_behind"),
-        F.coalesce(behind > allowed_months, F.lit(False)).alias("is_stale"),
+    newest = latest(lines, RETAIL).agg(F.max("last_month_no").alias("month_no"))
+    return newest.selectExpr(
+        f"DATE '{as_of}' AS as_of",
+        f"{month_of()} AS latest_month",
+        f"{month_number('as_of')} - month_no AS months_behind",
+        f"(months_behind > {allowed_months}) IS TRUE AS is_stale",
     )

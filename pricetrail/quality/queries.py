@@ -104,8 +104,7 @@ def check_mart_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_recompute(spark: SparkSession, folder: str) -> DataFrame:
     """How many published figures differ from a second, independent derivation."""
-    totals = tally(recompute.recompute_rules(FullBuild.over(spark, folder)))
-    return totals.toDF("check_name", "rows_compared", "mismatches")
+    return recompute.mismatch_counts(FullBuild.over(spark, folder))
 
 
 def quality_report(

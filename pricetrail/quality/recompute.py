@@ -7,27 +7,33 @@ mistake in either shows up as a mismatch.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.series import Series
+from pricetrail.concurrency import concurrently
 from pricetrail.models.chains import SERIES_KEY
 from pricetrail.models.growth import FOOD_KEY
-from pricetrail.models.staples import FARM, PRICE_KEY, by_period
-from pricetrail.operators.compare import side_by_side
+from pricetrail.models.staples import PRICE_KEY, store_prices
+from pricetrail.operators.compare import Comparison
 from pricetrail.plans.build import Build
-from pricetrail.quality.rules import Rules, holds
-from pricetrail.settings import STEPS
-from pricetrail.sources.scratch import checkpointed
+from pricetrail.quality import rules
+from pricetrail.settings import FARMGATE, RETAIL, STEPS
+from pricetrail.sources.scratch import checkpointed, measured
+from pricetrail.staging.series import explode_prices
 
 _YEARLY_STORE_CHANGE = """
-    SELECT
-        month, geo_code, staple,
-        if(lag(month) OVER years = add_months(month, -12),
-           (price - lag(price) OVER years) / lag(price) OVER years, NULL) AS change_year
-    FROM {prices}
-    WHERE step = 'retail'
-    WINDOW years AS (PARTITION BY staple, geo_code ORDER BY month(month), month)
+    WITH paired AS (
+        SELECT
+            *,
+            max(price) OVER (
+                PARTITION BY staple, geo_code ORDER BY year(month) * 12 + month(month)
+                RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING
+            ) AS earlier
+        FROM {prices}
+    )
+    SELECT month, geo_code, staple, (price - earlier) / earlier AS change_year FROM paired
 """
 
 _SHARES = """
@@ -40,7 +46,6 @@ _SHARES = """
             count_if(step = 'retail') AS store_months,
             count_if(step = 'wholesale') AS trade_months
         FROM {prices}
-        WHERE span IS NOT NULL
         GROUP BY staple, geo_code, span, start
     )
     SELECT
@@ -108,7 +113,9 @@ _VERDICTS = """
         FROM goods
     ),
     judged AS (
-        SELECT staple, middle_change, (SELECT try_divide(recent - base, base) FROM levels) AS cpi_change
+        SELECT
+            staple, middle_change,
+            (SELECT try_divide(recent - base, base) FROM levels) AS cpi_change
         FROM {growth}
         WHERE is_judged
     )
@@ -157,57 +164,92 @@ _YEARLY_CHANGES = """
 """
 
 
-def comparisons(build: Build) -> dict[str, DataFrame]:
-    """For each group of figures, every key with the model's values beside the recomputed ones."""
-    tables, settings = build.tables, build.settings
-    sql = tables.spark.sql
-    build.prepare("cpi", "food_verdicts", "growth_since_2018", "price_changes_yearly")
-
-    lookups = {"maps": tables["commodity_maps"], "exclusions": tables["share_exclusions"]}
-    prices, nation = _plain_prices(build.chains(*STEPS)), _plain_prices(build.national_chains)
-    shares = sql(_SHARES, prices=prices, **lookups)
-    national = checkpointed(sql(_NATIONAL, shares=sql(_SHARES, prices=nation, **lookups), prices=nation))
-    parameters = {
-        "base_year": settings.base_year,
-        "now_end": national.where("NOT change_only").selectExpr("string(max(month))").first()[0],
-        "all_goods": settings.index.all_goods,
-        "margin": settings.verdict_margin,
-        "threshold": settings.move_threshold,
-    }
-    growth = checkpointed(sql(_GROWTH, parameters, national=national))
-    judging = {"national": national, "growth": growth, "cpi": build.cpi}
+def mismatch_counts(build: Build) -> DataFrame:
+    """For each group of figures, how many keys were compared and how many of them differ."""
+    compared = comparisons(build)
+    settled = {name: comparison.settled_rows for name, comparison in compared.items()}
+    totals = rules.tally(_as_rules(compared), already_passed=settled)
+    return totals.toDF("check_name", "rows_compared", "mismatches")
+
+
+def mismatches(build: Build) -> DataFrame:
+    """Each key on which the two routes differ, with the values of both."""
+    return rules.broken(_as_rules(comparisons(build)))
+
+
+def comparisons(build: Build) -> dict[str, Comparison]:
+    """For each group of figures, the model's values against the recomputed ones."""
+    parts = {part.__name__: partial(part, build) for part in (_stores, _shares, _national)}
+    found = concurrently(build.tables.spark, parts)
+    return {name: comparison for part in found.values() for name, comparison in part.items()}
+
+
+def _stores(build: Build) -> dict[str, Comparison]:
+    prices = store_prices(build.chains(RETAIL).repartition("staple"))
+    again = build.tables.spark.sql(_YEARLY_STORE_CHANGE, prices=prices)
+    changes = Comparison(build.staple_prices, again, PRICE_KEY)
+    return {"staple_changes": changes.narrowed(SERIES_KEY)}
+
+
+def _shares(build: Build) -> dict[str, Comparison]:
     cuts = ["wholesale_price", "trader_cut", "store_cut"]
-    pairs = {
-        "staple_changes": (build.staple_prices, sql(_YEARLY_STORE_CHANGE, prices=prices)),
-        "farmer_share": (build.farmer_share_monthly, shares.select(*PRICE_KEY, "farmer_share")),
-        "wholesale_split": (build.farmer_share_monthly, shares.select(*PRICE_KEY, *cuts)),
-        "verdicts": (build.food_verdicts, sql(_VERDICTS, parameters, **judging)),
-        "pass_through": (build.food_verdicts, sql(_PASS_THROUGH, parameters, **judging)),
-        "growth": (build.growth_since_2018, growth.drop("middle_change", "is_judged")),
-        "yearly_changes": (build.price_changes_yearly, sql(_YEARLY_CHANGES, national=national)),
-    }
-    key_columns = {*PRICE_KEY, *FOOD_KEY}
+    again = _shares_again(build, build.chains(*STEPS))
+    both = Comparison(build.farmer_share_monthly, again, PRICE_KEY).of("farmer_share", *cuts)
+    both = both.narrowed(SERIES_KEY)
+    return {"farmer_share": both.of("farmer_share"), "wholesale_split": both.of(*cuts)}
+
+
+def _national(build: Build) -> dict[str, Comparison]:
+    sql, settings, chains = build.tables.spark.sql, build.settings, build.national_chains
+
+    def recomputed() -> dict[str, DataFrame]:
+        national, now_end = measured(
+            sql(_NATIONAL, shares=_shares_again(build, chains), prices=_plain_prices(chains)),
+            "string(max(if(change_only, NULL, month)))",
+        )
+        parameters = {
+            "base_year": settings.base_year,
+            "now_end": now_end,
+            "all_goods": settings.index.all_goods,
+            "margin": settings.verdict_margin,
+            "threshold": settings.move_threshold,
+        }
+        growth = checkpointed(sql(_GROWTH, parameters, national=national))
+        inputs = {"national": national, "growth": growth, "cpi": build.cpi}
+        return {
+            "verdicts": sql(_VERDICTS, parameters, **inputs),
+            "pass_through": sql(_PASS_THROUGH, parameters, **inputs),
+            "growth": growth.drop("middle_change", "is_judged"),
+            "yearly_changes": sql(_YEARLY_CHANGES, national=national),
+        }
+
+    again = concurrently(chains.sparkSession, {"marts": build.marts, "again": recomputed})["again"]
     return {
-        name: side_by_side(model, again, [key for key in again.columns if key in key_columns])
-        for name, (model, again) in pairs.items()
+        "verdicts": Comparison(build.food_verdicts, again["verdicts"], ["staple"]),
+        "pass_through": Comparison(build.food_verdicts, again["pass_through"], ["staple"]),
+        "growth": Comparison(build.growth_since_2018, again["growth"], FOOD_KEY),
+        "yearly_changes": Comparison(build.price_changes_yearly, again["yearly_changes"], FOOD_KEY),
     }
 
 
-def _plain_prices(chains: DataFrame) -> DataFrame:
-    """One row per ``price`` of any ``step``, with the months in its chain's farm period as ``span``."""
-    any_step = Series("step")
-    rows = ", ".join(f"'{step}', {', '.join(Series(step).columns)}" for step in STEPS)
-    series = chains.repartition("staple").selectExpr(
-        *SERIES_KEY,
-        f"{FARM.span} AS span",
-        f"stack({len(STEPS)}, {rows}) AS (step, {', '.join(any_step.columns)})",
+def _shares_again(build: Build, chains: DataFrame) -> DataFrame:
+    return build.tables.spark.sql(
+        _SHARES,
+        prices=_plain_prices(chains.where(F.isnotnull(FARMGATE))),
+        maps=build.tables["commodity_maps"],
+        exclusions=build.tables["share_exclusions"],
     )
-    return by_period(series, any_step).select(*PRICE_KEY, "span", "step", "price")
 
 
-def recompute_rules(build: Build) -> Rules:
-    """The rule, for each group of figures, that both routes agree."""
+def _plain_prices(chains: DataFrame) -> DataFrame:
+    """One row per ``price`` of any ``step``; ``span`` is the months in its chain's farm period."""
+    chain = [*SERIES_KEY, F.col("months_in_period").alias("span")]
+    series = chains.unpivot(chain, list(STEPS), "step", "series").repartition("staple")
+    return explode_prices(series, "series").select(*PRICE_KEY, "span", "step", "price")
+
+
+def _as_rules(compared: dict[str, Comparison]) -> rules.Rules:
     return {
-        name: holds(rows, rows.drop("differs").columns, ~F.col("differs"))
-        for name, rows in comparisons(build).items()
+        name: rules.holds(x.side_by_side(), [*x.key, "actual", "expected"], ~F.col("differs"))
+        for name, x in compared.items()
     }

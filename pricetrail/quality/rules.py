@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.combine import union_all
+from pricetrail.operators.combine import summary_frame, union_all
 from pricetrail.operators.coverage import with_match_flag
 
 Rules = Mapping[str, DataFrame]
@@ -19,9 +19,13 @@ Rules = Mapping[str, DataFrame]
 
 def holds(frame: DataFrame, subject: Sequence[str], condition: Column) -> DataFrame:
     """The rule that every row meets a condition. Null does not."""
-    return frame.select(
-        F.to_json(F.struct(*subject)).alias("subject"), (~condition.eqNullSafe(True)).alias("broken")
-    )
+    described = F.expr(f"to_json(struct({', '.join(subject)})) AS subject")
+    return frame.select(described, (~condition.eqNullSafe(True)).alias("broken"))
+
+
+def not_null(frame: DataFrame, subject: Sequence[str], column: str) -> DataFrame:
+    """The rule that a column is always filled."""
+    return holds(frame, subject, F.isnotnull(column))
 
 
 def accepted(frame: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -42,24 +46,31 @@ def found_in(frame: DataFrame, parent: DataFrame, *on: str) -> DataFrame:
     return holds(flagged, frame.columns, F.col("found"))
 
 
-def tally(rules: Rules) -> DataFrame:
-    """One row per ``rule``, also for one without subjects: ``rows_checked`` and ``violations``."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("rule"),
-            F.count("*").alias("rows_checked"),
-            F.count_if("broken").alias("violations"),
-        )
-        for name, rows in rules.items()
+def tally(rules: Rules, already_passed: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per ``rule``, also for one without subjects: ``rows_checked`` and ``violations``.
+
+    ``already_passed`` counts further rows of some rules that are known to keep them.
+    """
+    tested = _named(rules).selectExpr("rule", "1L AS subjects", "broken")
+    passed = summary_frame(
+        tested.sparkSession,
+        [(name, (already_passed or {}).get(name, 0), False) for name in rules],
+        "rule string, subjects bigint, broken boolean",
+    )
+    return (
+        tested.union(passed)
+        .groupBy("rule")
+        .agg(F.sum("subjects").alias("rows_checked"), F.count_if("broken").alias("violations"))
     )
 
 
 def broken(rules: Rules) -> DataFrame:
     """Each ``rule`` with every ``subject`` that breaks it."""
-    return union_all(
-        rows.where("broken").select(F.lit(name).alias("rule"), "subject")
-        for name, rows in rules.items()
-    )
+    return _named(rules).where("broken").select("rule", "subject")
+
+
+def _named(rules: Rules) -> DataFrame:
+    return union_all(rows.withColumn("rule", F.lit(name)) for name, rows in rules.items())
 
 
 def _filled(frame: DataFrame, column: str) -> DataFrame:

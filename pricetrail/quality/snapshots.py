@@ -1,4 +1,4 @@
-"""Whether the office delivered what it usually does: whole lines, tables, places and commodities."""
+"""Whether the office delivered as usual: whole lines, and all tables, places and commodities."""
 
 from __future__ import annotations
 
@@ -7,21 +7,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions import cells
+from pricetrail.functions.cells import is_missing_mark
 from pricetrail.models.retail import official_places
 from pricetrail.operators.combine import union_all
 from pricetrail.operators.coverage import missing_members, with_match_flag
 from pricetrail.settings import CPI, FARMGATE, RETAIL, WHOLESALE, PriceIndex
-from pricetrail.staging.lines import (
-    LINE_KEY,
-    gives_prices,
-    gives_rows,
-    latest,
-    of_kind,
-    once,
-    price_count,
-    staged_rows,
-)
+from pricetrail.staging.layout import CALENDAR, is_staged
+from pricetrail.staging.lines import LINE_KEY, explode_cells, latest, of_kind, once, staged_rows
 
 # A release with fewer filled cells than this, against the one before, was probably cut short.
 MIN_FILLED_SHARE = Fraction(9, 10)
@@ -29,52 +21,44 @@ MIN_FILLED_SHARE = Fraction(9, 10)
 
 def rejects(lines: DataFrame) -> DataFrame:
     """The unsound lines, and the staged cells that are neither a number nor a missing mark."""
-    sound, kind, text = F.col("is_sound"), F.col("kind"), F.col("raw_text")
-    suspects = lines.where(F.coalesce(cells.has_unreadable_cell(F.col("cells"), kind), F.lit(True)))
-    pieces = (
-        once(suspects, "kind", "unsound_text", "months", "cells")
-        .withColumn("is_sound", F.isnotnull("cells"))
-        .selectExpr("*", "posexplode(coalesce(split(cells, ','), array(unsound_text))) AS (nth, raw_text)")
-    )
-    staged = F.expr("get(months, nth) IS NOT NULL")
-    readable = cells.is_missing_mark(text, kind) | cells.is_number(text)
-    return pieces.where(~sound | (staged & ~readable)).selectExpr(
+    suspects = once(lines.where("NOT is_readable"), "kind", *CALENDAR, "cells", "unsound_text")
+    # An unsound line is given one blank cell, so that it too comes out as a row.
+    pieces = explode_cells(suspects.fillna({"cells": ""}))
+    unreadable = f"{is_staged()} AND NOT (is_number OR {is_missing_mark('cell')})"
+    return pieces.where(f"unsound_text IS NOT NULL OR ({unreadable})").selectExpr(
         *LINE_KEY,
-        f"if(is_sound, nth + {cells.FIRST_CELL_COLUMN}, 0) AS column_no",
-        "if(is_sound, 'bad_cell', 'bad_line') AS problem",
-        "raw_text",
+        "if(unsound_text IS NULL, column_no, 0) AS column_no",
+        "if(unsound_text IS NULL, 'bad_cell', 'bad_line') AS problem",
+        "coalesce(unsound_text, cell) AS raw_text",
     )
 
 
 def table_problems(lines: DataFrame, source_tables: DataFrame) -> DataFrame:
     """Known tables that came empty or not at all, and retail tables that are not fully listed."""
-    gives_any = F.when(F.col("kind") == CPI, gives_prices()).otherwise(gives_rows())
-    known = source_tables.selectExpr("table_id", "commodity_group IS NULL AS lacks_group")
     newest, retail = F.col("snapshot_rank") == 1, F.col("kind") == RETAIL
-    # Each test of a line's cells comes last, so it runs only where it can decide something.
-    delivered = (
-        lines.join(known, "table_id", "left")
-        .groupBy("table_id")
-        .agg(
-            F.bool_or(newest & gives_any).alias("filled"),
-            F.bool_or(retail & F.isnull("lacks_group") & gives_rows()).alias("unlisted"),
-            F.bool_or(retail & newest & F.col("lacks_group") & gives_prices()).alias("ungrouped"),
-        )
+    gives_any = F.expr(f"if(kind = '{CPI}', gives_prices, gives_rows)")
+    delivered = lines.groupBy("table_id").agg(
+        F.bool_or(newest & gives_any).alias("is_filled"),
+        F.bool_or(retail & F.col("gives_rows")).alias("has_retail_rows"),
+        F.bool_or(retail & newest & F.col("gives_prices")).alias("has_store_prices"),
     )
+    known = source_tables.selectExpr("table_id", "commodity_group", "true AS is_listed")
     problem = """
         CASE
-            WHEN unlisted THEN 'unlisted'
-            WHEN lacks_group IS NOT NULL AND filled IS NOT TRUE THEN 'missing'
-            WHEN ungrouped THEN 'no_group'
+            WHEN is_listed IS NULL AND has_retail_rows THEN 'unlisted'
+            WHEN is_listed AND is_filled IS NOT TRUE THEN 'missing'
+            WHEN is_listed AND commodity_group IS NULL AND has_store_prices THEN 'no_group'
         END AS problem"""
     problems = known.join(delivered, "table_id", "full").selectExpr("table_id", problem)
     return problems.where("problem IS NOT NULL")
 
 
-def missing_places(lines: DataFrame, source_tables: DataFrame, geolocations: DataFrame) -> DataFrame:
+def missing_places(
+    lines: DataFrame, source_tables: DataFrame, geolocations: DataFrame
+) -> DataFrame:
     """The official places that a listed retail table's latest snapshot lacks."""
     places = official_places(geolocations)
-    present = latest(lines, RETAIL).where(gives_rows()).join(places, "geo_label")
+    present = latest(lines, RETAIL).where("gives_rows").join(places, "geo_label")
     retail_tables = source_tables.where(F.col("kind") == RETAIL).select("table_id")
     missing = missing_members(retail_tables, places.select("geo_code"), present)
     return missing.join(geolocations, "geo_code").select("table_id", "geo_code", "geolocation")
@@ -106,7 +90,7 @@ def label_problems(lines: DataFrame, place_codes: DataFrame) -> DataFrame:
 
 def vanished_commodities(lines: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     """The farmgate and wholesale maps whose commodity is not in their table's latest snapshot."""
-    staged = latest(lines, FARMGATE, WHOLESALE).where(gives_rows())
+    staged = latest(lines, FARMGATE, WHOLESALE).where("gives_rows")
     source = ["kind", "table_id", "commodity"]
     maps = of_kind(commodity_maps, FARMGATE, WHOLESALE)
     return maps.join(staged.select(*source).distinct(), source, "anti").select("staple", *source)
@@ -119,12 +103,12 @@ def fell_short(filled: Column, previous_filled: Column) -> Column:
 
 def shrunken_tables(lines: DataFrame) -> DataFrame:
     """The retail tables whose latest release has far fewer prices than the previous one."""
-    counted = of_kind(lines, RETAIL).withColumn("filled", price_count())
-    tables = once(counted, "snapshot_rank", "filled").groupBy("table_id")
-    return tables.agg(
-        F.expr("sum(if(snapshot_rank = 1, filled, 0)) AS latest_filled"),
-        F.expr("sum(if(snapshot_rank = 2, filled, 0)) AS previous_filled"),
-    ).where(fell_short(F.col("latest_filled"), F.col("previous_filled")))
+    counted = once(of_kind(lines, RETAIL), "snapshot_rank", "price_count")
+    tables = counted.groupBy("table_id").agg(
+        F.expr("sum(if(snapshot_rank = 1, price_count, 0)) AS latest_filled"),
+        F.expr("sum(if(snapshot_rank = 2, price_count, 0)) AS previous_filled"),
+    )
+    return tables.where(fell_short(F.col("latest_filled"), F.col("previous_filled")))
 
 
 def index_problems(cpi: DataFrame, index: PriceIndex) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import is_finite
+from pricetrail.models.chains import with_place_code
 from pricetrail.operators.combine import union_all
 from pricetrail.settings import CPI, FARMGATE, KINDS, RETAIL, WHOLESALE
 from pricetrail.staging.lines import latest, priced_rows
@@ -25,7 +26,8 @@ def spot_results(lines: DataFrame, place_codes: DataFrame, spot_checks: DataFram
     """Each look-up with the nearest modelled value for its cell, and whether it ``passed``."""
     checks = spot_checks.withColumns(_scope()).withColumnRenamed("price_month", "month")
     asked = checks.where(is_finite("price")).select(*_CELL, "price")
-    found = checks.join(_nearest(asked, _candidates(lines, place_codes, asked)), asked.columns, "left")
+    nearest = _nearest(asked, _candidates(lines, place_codes, asked))
+    found = checks.join(nearest, asked.columns, "left")
     tolerance = F.coalesce(*(F.when(F.col("kind") == kind, x) for kind, x in TOLERANCES.items()))
     return found.select(
         "check_id",
@@ -48,14 +50,8 @@ def _scope() -> dict[str, Column]:
 def _candidates(lines: DataFrame, place_codes: DataFrame, asked: DataFrame) -> DataFrame:
     """The values in the cells that were looked up. Only lines of such series are exploded."""
     wanted = asked.groupBy(*_SERIES).agg(F.collect_set("month").alias("asked_months"))
-    matched = (
-        latest(lines, *KINDS)
-        .where((F.col("kind") != WHOLESALE) | (F.col("geo_level") == "national"))
-        .withColumn("is_retail", F.col("kind") == RETAIL)
-        .join(place_codes, ["is_retail", "geo_label"], "left")
-        .withColumns(_scope())
-        .join(wanted, _SERIES)
-    )
+    usable = latest(lines, *KINDS).where(f"kind <> '{WHOLESALE}' OR geo_level = 'national'")
+    matched = with_place_code(usable, place_codes).withColumns(_scope()).join(wanted, _SERIES)
     values = priced_rows(matched, *_SERIES, "asked_months")
     return values.where("array_contains(asked_months, month)").select(*_CELL, "price")
 

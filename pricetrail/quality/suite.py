@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from pricetrail.operators.combine import concurrently, summary_frame
+from pricetrail.concurrency import concurrently
+from pricetrail.operators.combine import summary_frame
 from pricetrail.plans.build import Build
 from pricetrail.quality import lookups, marts, prices, recompute, snapshots, spot_checks
 from pricetrail.quality.rules import broken
@@ -45,7 +47,7 @@ def check(severity: str) -> Callable:
 
 @check(ERROR)
 def check_recompute(build: Build) -> DataFrame:
-    return broken(recompute.recompute_rules(build))
+    return recompute.mismatches(build)
 
 
 @check(ERROR)
@@ -96,7 +98,7 @@ def check_cpi_groups(build: Build) -> DataFrame:
 
 @check(ERROR)
 def check_unique_keys(build: Build) -> DataFrame:
-    upstream = build.staple_lines(FARMGATE, WHOLESALE)
+    upstream = build.chains(FARMGATE, WHOLESALE)
     return prices.repeated_keys(build.retail_lines, upstream, build.tables["share_exclusions"])
 
 
@@ -108,7 +110,7 @@ def check_positive_prices(build: Build) -> DataFrame:
 @check(ERROR)
 def check_basket_complete(build: Build) -> DataFrame:
     staples = build.tables["staples"]
-    return prices.basket_gaps(build.retail_lines, build.national_store_prices, staples)
+    return prices.basket_gaps(build.retail_lines, build.national_store_chains, staples)
 
 
 @check(ERROR)
@@ -136,12 +138,12 @@ def warn_stale_month(build: Build) -> DataFrame:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What one check found. ``rows`` are the violating rows, as stored."""
+    """What one check found. The violating rows are stored as Parquet under ``path``."""
 
     name: str
     severity: str
     violations: int
-    rows: DataFrame
+    path: str
 
     @property
     def status(self) -> str:
@@ -175,10 +177,10 @@ def run_checks(build: Build, folder: str, names: Iterable[str] = CHECKS) -> Repo
 
 
 def _run_check(name: str, build: Build, path: str) -> Outcome:
-    found = CHECKS[name].violating_rows(build)
+    written = Observation()
+    found = CHECKS[name].violating_rows(build).observe(written, F.count("*").alias("rows"))
     found.write.parquet(path)
-    rows = found.sparkSession.read.schema(found.schema).parquet(path)
-    outcome = Outcome(name, CHECKS[name].severity, rows.count(), rows)
+    outcome = Outcome(name, CHECKS[name].severity, written.get["rows"], path)
     if outcome.violations:
         logger.warning("%s: %s, %d rows in %s", name, outcome.status, outcome.violations, path)
     return outcome

@@ -14,20 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import cell_value
-from pricetrail.functions.periods import month_of
-from pricetrail.operators.lookup import Lookup
 from pricetrail.releases.revisions import SERIES, released_series
 from pricetrail.settings import RETAIL
 from pricetrail.sources.storage import Location, read_parquet
 from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
-from pricetrail.staging.series import first_month, period_cells
+from pricetrail.staging.series import explode_prices
 
 _APPLIED_SCHEMA = "table_id string, released_at timestamp_ntz, merge_id string"
 _SERIES_SCHEMA = """
     table_id string, place string, commodity string, merge_id string,
-    first_month int, prices array<double>, changed_at array<timestamp_ntz>"""
+    stored struct<start: int, prices: array<double>, changed_at: array<timestamp_ntz>>"""
 
 
 class CurrentPrices:
@@ -46,17 +43,8 @@ class CurrentPrices:
 
     def read(self) -> DataFrame:
         """One row per price, with the release that last inserted or changed it."""
-        series = self._series(self.applied())
-        return (
-            series.selectExpr("*", "posexplode(prices) AS (nth, price)")
-            .where("price IS NOT NULL")
-            .selectExpr(
-                *SERIES,
-                f"{month_of('first_month + nth')} AS month",
-                "price",
-                "changed_at[nth] AS changed_at",
-            )
-        )
+        prices = explode_prices(self._series(self.applied()), "stored")
+        return prices.selectExpr(*SERIES, "month", "price", "stored.changed_at[nth] AS changed_at")
 
     def merge(self, batch: Feed) -> None:
         """Apply each retail table's newest snapshot in the batch, unless a later one is stored.
@@ -64,14 +52,14 @@ class CurrentPrices:
         The snapshot's new prices are inserted, changed ones updated, and those it lacks deleted.
         Merging the same batch again, or a late old release, changes nothing.
         """
-        due = Lookup.of(self._due(batch.catalog.rows))
-        if not due.byte_count:
+        due = Feed(self._due(batch.catalog), batch.lines)
+        if due.layouts.is_empty:
             return
         merge_id = uuid.uuid4().hex
-        incoming = released_series(Feed(due, batch.lines).staged_lines())
-        merged = _carry_over(incoming, self._series(due.rows)).withColumn("merge_id", F.lit(merge_id))
+        merged = _carry_over(released_series(due.staged_lines), self._series(due.layouts.rows))
+        merged = merged.withColumn("merge_id", F.lit(merge_id))
         merged.write.parquet(f"{self._prices}/merge={merge_id}")
-        entries = due.rows.select(*SNAPSHOT_KEY, F.lit(merge_id).alias("merge_id"))
+        entries = due.layouts.rows.select(*SNAPSHOT_KEY, F.lit(merge_id).alias("merge_id"))
         entries.write.mode("append").parquet(str(self._applied))
 
     def _due(self, catalog: DataFrame) -> DataFrame:
@@ -85,6 +73,7 @@ class CurrentPrices:
     def _series(self, versions: DataFrame) -> DataFrame:
         """The stored series of some (``table_id``, ``merge_id``), read from those merges only."""
         key = ["table_id", "merge_id"]
+        # There is one id per call of merge(), however much data the calls brought.
         merge_ids = versions.agg(F.collect_set("merge_id")).first()[0]
         folders = [self._prices / f"merge={merge_id}" for merge_id in merge_ids]
         stored = read_parquet(self._spark, _SERIES_SCHEMA, folders)
@@ -93,11 +82,8 @@ class CurrentPrices:
 
 def _carry_over(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming series, in which each unchanged price keeps its stored ``changed_at``."""
-    before = stored.selectExpr(*SERIES, "struct(first_month, prices, changed_at) AS old")
-    parsed = incoming.join(before, SERIES, "left").withColumns(
-        {"first_month": first_month(), "prices": F.transform(period_cells(), cell_value)}
-    )
-    there = "nth + first_month - old.first_month"
-    since = f"if(get(old.prices, {there}) = price, get(old.changed_at, {there}), released_at)"
-    changed_at = f"transform(prices, (price, nth) -> {since}) AS changed_at"
-    return parsed.selectExpr(*SERIES, "first_month", "prices", changed_at)
+    there = "nth + series.start - stored.start"
+    since = f"if(get(stored.prices, {there}) = price, get(stored.changed_at, {there}), released_at)"
+    changed_at = f"transform(series.prices, (price, nth) -> {since}) AS changed_at"
+    both = incoming.join(stored, SERIES, "left")
+    return both.selectExpr(*SERIES, f"struct(series.start, series.prices, {changed_at}) AS stored")

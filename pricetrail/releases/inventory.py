@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import column_names
+from pricetrail.functions.cells import comma_count
 from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
 from pricetrail.staging.lines import LINE_KEY
@@ -13,17 +13,22 @@ from pricetrail.staging.lines import LINE_KEY
 
 def release_inventory(feed: Feed) -> DataFrame:
     """Every snapshot with its delivered, distinct and sound lines and its number of columns."""
+    feed = feed.with_snapshot_column("column_count", f"{comma_count('header_line')} + 1")
     counts = {
         "delivered_rows": F.sum("count"),
         "line_count": F.count("*"),
         "sound_lines": F.count_if("is_sound"),
     }
-    distinct_lines = feed.split_lines().groupBy(*LINE_KEY, F.expr("cells IS NOT NULL AS is_sound")).count()
-    sizes = distinct_lines.groupBy(*SNAPSHOT_KEY).agg(*(x.alias(name) for name, x in counts.items()))
-    return feed.catalog.rows.join(sizes, SNAPSHOT_KEY, "left").select(
+    sizes = (
+        feed.split_lines.groupBy(*LINE_KEY, F.expr("cells IS NOT NULL AS is_sound"))
+        .count()
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return feed.layouts.rows.join(sizes, SNAPSHOT_KEY, "left").selectExpr(
         *SNAPSHOT_KEY,
         "kind",
-        F.expr("snapshot_rank = 1 AS is_latest"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
-        F.size(column_names(F.col("header_line"))).alias("column_count"),
+        "snapshot_rank = 1 AS is_latest",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "column_count",
     )

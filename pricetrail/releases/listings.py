@@ -16,10 +16,10 @@ def wanted_releases(listings: DataFrame, source_tables: DataFrame) -> DataFrame:
 
     Every retail table is wanted. In the other folders, only those listed under that kind are.
     """
-    sightings = listings.where("entry_type = 't'").select(
+    sightings = listings.where("entry_type = 't'").selectExpr(
         "folder",
-        F.regexp_replace("entry_id", r"\.px\z", "").alias("table_id"),
-        listed_time(F.col("updated")).alias("released_at"),
+        r"regexp_replace(entry_id, r'\.px\z', '') AS table_id",
+        f"{listed_time('updated')} AS released_at",
         "listed_at",
     )
     return (

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators.combine import concurrently
+from pricetrail.concurrency import concurrently
 from pricetrail.plans.build import Build
 from pricetrail.releases import inventory, listings, revisions, verdicts
 from pricetrail.releases.current import CurrentPrices
@@ -44,17 +44,17 @@ def release_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The retail prices that each table's latest release added, revised or removed."""
-    return revisions.release_diff(_feed(spark, folder).staged_lines())
+    return revisions.release_diff(_feed(spark, folder).staged_lines)
 
 
 def revision_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How often and how much retail prices are revised, by the age of the month."""
-    return revisions.revision_profile(_feed(spark, folder).staged_lines())
+    return revisions.revision_profile(_feed(spark, folder).staged_lines)
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of every retail price across all releases."""
-    return revisions.revision_history(_feed(spark, folder).staged_lines())
+    return revisions.revision_history(_feed(spark, folder).staged_lines)
 
 
 def merge_current_prices(

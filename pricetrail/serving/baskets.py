@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import is_finite, largest_remainder, whole
@@ -40,20 +40,20 @@ def basket_choices(basket_lines: DataFrame, shares: DataFrame, staples: DataFram
 
 def priced_lines(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
     """Each basket line at its food's latest national prices, in whole amounts that add up."""
-    bought = basket_lines.where(is_finite("quantity") & (F.col("quantity") > 0))
+    bought = basket_lines.where(f"quantity > 0 AND {is_finite('quantity')}")
     bought = bought.drop("is_example").distinct()
 
-    def amount(unit_price: str) -> Column:
-        return F.round(F.col("quantity") * F.col(unit_price), _AMOUNT_DECIMALS)
+    def amount(unit_price: str) -> str:
+        return f"round(quantity * {unit_price}, {_AMOUNT_DECIMALS})"
 
-    amounts = bought.join(_fully_split(shares), "staple").select(
+    amounts = bought.join(_fully_split(shares), "staple").selectExpr(
         *bought.drop("staple", "quantity").columns,
         *_PERIOD,
-        whole(amount("retail_price")).alias("pay"),
-        *(amount(unit_price).alias(part) for part, unit_price in _UNIT_PRICES.items()),
+        f"{whole(amount('retail_price'))} AS pay",
+        *(f"{amount(unit_price)} AS {part}" for part, unit_price in _UNIT_PRICES.items()),
     )
-    parts = {part: F.col(part) for part in PARTS}
-    return amounts.withColumns(largest_remainder(parts, F.col("pay"), _AMOUNT_DECIMALS))
+    wholes = largest_remainder(PARTS, "pay", _AMOUNT_DECIMALS)
+    return amounts.withColumns({part: F.expr(x) for part, x in zip(PARTS, wholes)})
 
 
 def basket_receipts(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def basket_receipts(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def basket_summary(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
-    """How much of each basket is spent after the farm, and the period most of its prices are from."""
+    """How much of each basket is spent after the farm, and the period of most of its prices."""
     periods = (
         priced_lines(basket_lines.drop("item"), shares)
         .groupBy("basket_id", *_PERIOD)

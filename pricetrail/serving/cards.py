@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import clip, compared, whole_percent
-from pricetrail.operators.offsets import whole_series
+from pricetrail.operators.offsets import over_whole_series
 from pricetrail.serving.charts import with_base_year_change
 from pricetrail.serving.rankings import outran, with_responses
 from pricetrail.serving.split import latest_national, typical_split
@@ -21,7 +20,9 @@ def food_cards(shares: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     latest = latest_national(shares)
     typical = typical_split(latest).select("farmer_whole").scalar()
-    cards = with_responses(verdicts).join(latest, "staple").select(
+    standing = compared("farmer_whole", "typical_whole", above="more", equal="about", below="less")
+    cards = with_responses(verdicts).join(latest, "staple").withColumn("typical_whole", typical)
+    return cards.selectExpr(
         "staple",
         "month",
         "months_in_period",
@@ -29,37 +30,39 @@ def food_cards(shares: DataFrame, verdicts: DataFrame) -> DataFrame:
         "farmgate_equivalent",
         "trader_cut",
         "store_cut",
-        F.when(F.isnull("wholesale_price"), clip(F.col("price_gap"), 0.0)).alias("gap"),
+        f"if(wholesale_price IS NULL, {clip('price_gap', '0')}, NULL) AS gap",
         "verdict",
         "middle_change",
         "cpi_change",
         "up",
         "down",
-        whole_percent(F.col("farmer_share")).alias("farmer_whole"),
-        typical.alias("typical_whole"),
+        f"{whole_percent('farmer_share')} AS farmer_whole",
+        "typical_whole",
+        f"{standing} AS compared",
     )
-    standing = compared(
-        F.col("farmer_whole"), F.col("typical_whole"), above="more", equal="about", below="less"
-    )
-    return cards.withColumn("compared", standing)
 
 
 def change_only_cards(change_only: DataFrame, yearly: DataFrame, base_year: int) -> DataFrame:
-    """Each change-only food's latest prices, and how both moved in a year and since the base year."""
+    """Each change-only food's latest prices, and their moves in a year and since the base year."""
     latest = (
         with_base_year_change(change_only, base_year)
-        .withColumn("latest_month", F.max("month").over(whole_series("staple")))
+        .selectExpr("*", f"max(month) {over_whole_series('staple')} AS latest_month")
         .where("month = latest_month")
     )
     over_year = yearly.where("change_only").selectExpr(
         "staple", "farm_change AS farm_year", "store_change AS store_year"
     )
-    moves = {
-        f"{name}_move": compared(whole_percent(F.col(name)), 0, above="rose", equal="flat", below="fell")
-        for name in _CHANGES
-    }
-    return (
-        latest.join(over_year, "staple", "left")
-        .select("staple", "month", "farm", "store", *_CHANGES)
-        .withColumns(moves | {"store_outran": outran("store_since", "farm_since")})
+    return latest.join(over_year, "staple", "left").selectExpr(
+        "staple",
+        "month",
+        "farm",
+        "store",
+        *_CHANGES,
+        *(f"{move_label(name)} AS {name}_move" for name in _CHANGES),
+        f"{outran('store_since', 'farm_since')} AS store_outran",
     )
+
+
+def move_label(change: str) -> str:
+    """SQL for the word that tells a change, judged on the whole percent that a reader sees."""
+    return compared(whole_percent(change), "0", above="rose", equal="flat", below="fell")

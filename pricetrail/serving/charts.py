@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change, clip, whole
-from pricetrail.functions.places import is_national
-from pricetrail.operators.offsets import whole_series
+from pricetrail.functions.places import IS_NATIONAL
+from pricetrail.operators.offsets import over_whole_series
 
 
 def national_series(shares: DataFrame) -> DataFrame:
     """Farm, wholesale and store prices as long rows. A quarter stays one point; gaps stay gaps."""
     lines = {"Farm": "farmgate_equivalent", "Wholesale": "wholesale_price", "Store": "retail_price"}
-    return _as_series(shares.where(is_national()), lines, "price").where("price IS NOT NULL")
+    return _as_series(shares.where(IS_NATIONAL), lines, "price").where("price IS NOT NULL")
 
 
 def recent_shares(shares: DataFrame, periods: int = 12) -> DataFrame:
     """Each staple's latest national farmer's shares, numbered from the newest."""
     newest_first = Window.partitionBy("staple").orderBy(F.desc("month"))
-    numbered = shares.where(is_national()).select(
+    numbered = shares.where(IS_NATIONAL).select(
         "staple", "month", "farmer_share", F.row_number().over(newest_first).alias("position")
     )
     position = F.col("position")
@@ -30,15 +30,12 @@ def recent_shares(shares: DataFrame, periods: int = 12) -> DataFrame:
 
 def with_base_year_change(change_only: DataFrame, base_year: int) -> DataFrame:
     """Add ``farm_since`` and ``store_since``: each price against its own base-year mean."""
-    in_base_year = F.year("month") == base_year
-    return change_only.withColumns(
-        {
-            f"{price}_since": change(
-                price, F.avg(F.when(in_base_year, F.col(price))).over(whole_series("staple"))
-            )
-            for price in ("farm", "store")
-        }
-    )
+
+    def since(price: str) -> str:
+        base = f"avg(if(year(month) = {base_year}, {price}, NULL)) {over_whole_series('staple')}"
+        return f"{change(price, base)} AS {price}_since"
+
+    return change_only.selectExpr("*", since("farm"), since("store"))
 
 
 def change_from_base_year(change_only: DataFrame, base_year: int) -> DataFrame:
@@ -49,7 +46,7 @@ def change_from_base_year(change_only: DataFrame, base_year: int) -> DataFrame:
 
 def episode(shares: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """National prices, the farmer's part of 100 and the gap through a span of months."""
-    during = shares.where(is_national() & F.col("month").between(first_month, last_month))
+    during = shares.where(IS_NATIONAL).where(F.col("month").between(first_month, last_month))
     return during.selectExpr(
         "staple",
         "month",
@@ -57,7 +54,8 @@ def episode(shares: DataFrame, first_month: date, last_month: date) -> DataFrame
         "wholesale_price AS wholesale",
         "retail_price AS store",
         "farmer_share * 100 AS farmer",
-    ).withColumn("gap", clip(F.expr("store - farm"), 0.0))
+        f"{clip('store - farm', '0')} AS gap",
+    )
 
 
 def episode_low(months: DataFrame) -> DataFrame:
@@ -67,16 +65,17 @@ def episode_low(months: DataFrame) -> DataFrame:
     """
     marks = months.groupBy("staple").agg(
         F.min(F.struct("farm", "month", "store", "farmer")).alias("low"),
-        F.min("month").alias("first_month"),
-        F.min_by("farmer", "month").alias("first_farmer"),
+        F.min(F.struct("month", "farmer")).alias("first"),
     )
-    return marks.select(
+    return marks.selectExpr(
         "staple",
-        F.col("low.month").alias("low_month"),
-        *(whole(f"low.{name}").alias(f"low_{name}") for name in ("farm", "store", "farmer")),
-        (whole("low.store") - whole("low.farm")).alias("low_gap"),
-        "first_month",
-        whole("first_farmer").alias("first_farmer"),
+        "low.month AS low_month",
+        f"{whole('low.farm')} AS low_farm",
+        f"{whole('low.store')} AS low_store",
+        f"{whole('low.farmer')} AS low_farmer",
+        "low_store - low_farm AS low_gap",
+        "first.month AS first_month",
+        f"{whole('first.farmer')} AS first_farmer",
     )
 
 

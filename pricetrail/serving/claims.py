@@ -30,7 +30,7 @@ def claims_for_staples(staples: DataFrame, public_claims: DataFrame) -> DataFram
 
 def fines_total(public_claims: DataFrame) -> DataFrame:
     """One row: the number, sum and latest date of the fines against suspects."""
-    fined = public_claims.where((F.col("claim_role") == "suspect") & is_finite("fine"))
+    fined = public_claims.where(f"claim_role = 'suspect' AND {is_finite('fine')}")
     return fined.selectExpr(
         "count(*) AS fines", "sum(fine) AS total_fine", "max(source_date) AS latest_date"
     )

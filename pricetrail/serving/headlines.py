@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.combine import concurrently, one_row
+from pricetrail.concurrency import concurrently
+from pricetrail.operators.combine import one_row
 from pricetrail.serving.charts import episode, episode_low
 from pricetrail.serving.rankings import outran, up_down_summary
 from pricetrail.serving.split import latest_national, latest_split, median_parts, typical_split
@@ -30,6 +31,7 @@ def short_version(
     hook_shares = shares.where(F.col("staple") == crisis.hook_staple)
     hook = episode_low(episode(hook_shares, crisis.first_month, crisis.last_month))
     latest = latest_national(shares)
+    splits = latest_split(latest)
     medians = concurrently(
         shares.sparkSession,
         {"parts": lambda: median_parts(verdicts), "moves": lambda: up_down_summary(verdicts)},
@@ -39,10 +41,9 @@ def short_version(
         typical_split(latest).selectExpr("farmer_whole AS farmer"),
         medians["parts"].select("traders_then", "traders_now"),
         medians["moves"].select("drop_save"),
-        latest_split(latest).selectExpr("count_if(farmer < 50) AS under_half", "count(*) AS shared"),
-        growth.agg(
-            F.count_if(outran("store_change", "farm_change")).alias("outran"),
-            F.count("*").alias("foods"),
+        splits.selectExpr("count_if(farmer < 50) AS under_half", "count(*) AS shared"),
+        growth.selectExpr(
+            f"count_if({outran('store_change', 'farm_change')}) AS outran", "count(*) AS foods"
         ),
     )
 

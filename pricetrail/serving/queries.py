@@ -1,141 +1,156 @@
-"""Reader-facing figures over a folder of input tables."""
+"""Reader-facing figures over a folder of input tables.
+
+Given a ``lake``, each figure is read off the marts that are published there. Without one, the marts
+that it needs are built from the tables first.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.plans.build import Build
+from pricetrail.plans.build import Build, PublishedBuild
 from pricetrail.serving import baskets, cards, charts, claims, headlines, rankings, seasons, split
 from pricetrail.serving.headlines import Crisis
 from pricetrail.sources.scratch import checkpointed
 from pricetrail.sources.tables import Tables
 
 
-def price_split(spark: SparkSession, folder: str) -> DataFrame:
+def price_split(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each staple's latest store price split per 100, in every place."""
-    return split.price_split(Build.over(spark, folder).shares)
+    return split.price_split(_marts(spark, folder, lake).shares)
 
 
-def typical_split(spark: SparkSession, folder: str) -> DataFrame:
+def typical_split(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each place's typical split of 100, also as whole numbers that still add up."""
-    return split.typical_split(Build.over(spark, folder).shares)
+    return split.typical_split(_marts(spark, folder, lake).shares)
 
 
-def median_parts(spark: SparkSession, folder: str) -> DataFrame:
+def median_parts(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Whether the typical food's traders and stores take more now than in the base year."""
-    return split.median_parts(Build.over(spark, folder).then_now_averages)
+    return split.median_parts(_marts(spark, folder, lake).then_now_averages)
 
 
-def newest_move(spark: SparkSession, folder: str) -> DataFrame:
+def newest_move(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each place's biggest move in a farmer's share in its newest month."""
-    return split.newest_move(Build.over(spark, folder).shares)
+    return split.newest_move(_marts(spark, folder, lake).shares)
 
 
-def store_outran_farm(spark: SparkSession, folder: str) -> DataFrame:
+def store_outran_farm(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Foods ranked by how far store price growth ran ahead of farm price growth."""
-    return rankings.store_outran_farm(Build.over(spark, folder).growth_since_2018)
+    return rankings.store_outran_farm(_marts(spark, folder, lake).growth_since_2018)
 
 
-def up_and_down(spark: SparkSession, folder: str) -> DataFrame:
+def up_and_down(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Staples ranked by how little the store price falls when the farm price falls by 10."""
-    return rankings.up_and_down(Build.over(spark, folder).food_verdicts)
+    return rankings.up_and_down(_marts(spark, folder, lake).food_verdicts)
 
 
-def up_down_summary(spark: SparkSession, folder: str) -> DataFrame:
+def up_down_summary(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Whether store prices follow farm prices up faster than down."""
-    return rankings.up_down_summary(Build.over(spark, folder).food_verdicts)
+    return rankings.up_down_summary(_marts(spark, folder, lake).food_verdicts)
 
 
-def national_series(spark: SparkSession, folder: str) -> DataFrame:
+def national_series(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Every staple's national farm, wholesale and store prices as long chart series."""
-    return charts.national_series(Build.over(spark, folder).national_shares)
+    return charts.national_series(_marts(spark, folder, lake).national_shares)
 
 
-def recent_shares(spark: SparkSession, folder: str) -> DataFrame:
+def recent_shares(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """The twelve latest national farmer's shares of every staple."""
-    return charts.recent_shares(Build.over(spark, folder).national_shares)
+    return charts.recent_shares(_marts(spark, folder, lake).national_shares)
 
 
-def change_from_2018(spark: SparkSession, folder: str) -> DataFrame:
+def change_from_2018(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Change-only foods' farm and store prices as changes from their own 2018 means."""
-    build = Build.over(spark, folder)
-    return charts.change_from_base_year(build.change_only_monthly, build.settings.base_year)
+    marts = _marts(spark, folder, lake)
+    return charts.change_from_base_year(marts.change_only_monthly, marts.settings.base_year)
 
 
-def crisis_episode(spark: SparkSession, folder: str, crisis: Crisis = Crisis()) -> DataFrame:
+def crisis_episode(
+    spark: SparkSession, folder: str, lake: str | None = None, crisis: Crisis = Crisis()
+) -> DataFrame:
     """National prices and the gap through a price crisis."""
-    shares = Build.over(spark, folder).national_shares
+    shares = _marts(spark, folder, lake).national_shares
     return charts.episode(shares, crisis.first_month, crisis.last_month)
 
 
-def episode_low(spark: SparkSession, folder: str, crisis: Crisis = Crisis()) -> DataFrame:
+def episode_low(
+    spark: SparkSession, folder: str, lake: str | None = None, crisis: Crisis = Crisis()
+) -> DataFrame:
     """Each staple's lowest farm price in a crisis, with the figures as shown to readers."""
-    return charts.episode_low(crisis_episode(spark, folder, crisis))
+    return charts.episode_low(crisis_episode(spark, folder, lake, crisis))
 
 
-def usual_year(spark: SparkSession, folder: str) -> DataFrame:
+def usual_year(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each staple's last twelve months beside its usual range."""
-    return seasons.usual_year(Build.over(spark, folder).seasonal_baseline)
+    return seasons.usual_year(_marts(spark, folder, lake).seasonal_baseline)
 
 
-def season_reading(spark: SparkSession, folder: str) -> DataFrame:
+def season_reading(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each staple's cheapest and dearest months, and whether its latest price is usual."""
-    return seasons.season_reading(Build.over(spark, folder).seasonal_baseline)
+    return seasons.season_reading(_marts(spark, folder, lake).seasonal_baseline)
 
 
-def food_cards(spark: SparkSession, folder: str) -> DataFrame:
+def food_cards(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each staple's card: latest prices, cuts, verdict, response and share."""
-    build = Build.over(spark, folder)
-    return cards.food_cards(build.national_shares, build.food_verdicts)
+    marts = _marts(spark, folder, lake)
+    return cards.food_cards(verdicts=marts.food_verdicts, shares=marts.stored_shares)
 
 
-def change_only_cards(spark: SparkSession, folder: str) -> DataFrame:
+def change_only_cards(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Each change-only food's card: latest prices and how both have moved."""
-    build = Build.over(spark, folder)
+    marts = _marts(spark, folder, lake)
     return cards.change_only_cards(
-        build.change_only_monthly, build.price_changes_yearly, build.settings.base_year
+        marts.change_only_monthly, marts.price_changes_yearly, marts.settings.base_year
     )
 
 
-def claims_for_staples(spark: SparkSession, folder: str) -> DataFrame:
-    """The public claims about each staple or its category, newest first."""
-    tables = Tables(spark, folder)
-    return claims.claims_for_staples(tables["staples"], tables["public_claims"])
-
-
-def fines_total(spark: SparkSession, folder: str) -> DataFrame:
-    """The total of the fines against suspects in the public record."""
-    return claims.fines_total(Tables(spark, folder)["public_claims"])
-
-
-def basket_choices(spark: SparkSession, folder: str) -> DataFrame:
+def basket_choices(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """The foods that a reader can put in a basket, the example basket first."""
-    build = Build.over(spark, folder)
+    marts = _marts(spark, folder, lake)
     return baskets.basket_choices(
-        build.tables["basket_lines"], build.national_shares, build.tables["staples"]
+        marts.tables["basket_lines"], marts.national_shares, marts.tables["staples"]
     )
 
 
-def basket_receipts(spark: SparkSession, folder: str) -> DataFrame:
+def basket_receipts(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Every basket as a receipt, each line split among farmer, traders and stores."""
-    build = Build.over(spark, folder)
-    return baskets.basket_receipts(build.tables["basket_lines"], build.national_shares)
+    marts = _marts(spark, folder, lake)
+    return baskets.basket_receipts(marts.tables["basket_lines"], marts.national_shares)
 
 
-def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
+def basket_summary(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """How much of each weekly basket is spent after the farm."""
-    build = Build.over(spark, folder)
-    return baskets.basket_summary(build.tables["basket_lines"], build.national_shares)
+    marts = _marts(spark, folder, lake)
+    return baskets.basket_summary(marts.tables["basket_lines"], marts.national_shares)
 
 
-def short_version(spark: SparkSession, folder: str, crisis: Crisis = Crisis()) -> DataFrame:
+def short_version(
+    spark: SparkSession, folder: str, lake: str | None = None, crisis: Crisis = Crisis()
+) -> DataFrame:
     """The twelve headline numbers of the whole finding."""
-    build = Build.over(spark, folder)
-    verdicts = checkpointed(build.food_verdicts)
-    return headlines.short_version(build.national_shares, verdicts, build.growth_since_2018, crisis)
+    marts = _marts(spark, folder, lake)
+    verdicts = checkpointed(marts.food_verdicts)
+    return headlines.short_version(marts.stored_shares, verdicts, marts.growth_since_2018, crisis)
 
 
-def mart_summary(spark: SparkSession, folder: str) -> DataFrame:
+def mart_summary(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """How fresh the marts are, and how many foods they cover."""
-    build = Build.over(spark, folder)
-    return headlines.mart_summary(build.shares, build.growth_since_2018)
+    marts = _marts(spark, folder, lake).prepare("shares", "growth_since_2018")
+    return headlines.mart_summary(marts["shares"], marts["growth_since_2018"])
+
+
+def claims_for_staples(spark: SparkSession, folder: str) -> DataFrame:
+    """The public claims about each staple or its category, newest first."""
+    tables = Tables(spark, folder)
+    return claims.claims_for_staples(tables["staples"], tables["public_claims"])
+
+
+def fines_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The total of the fines against suspects in the public record."""
+    return claims.fines_total(Tables(spark, folder)["public_claims"])
+
+
+def _marts(spark: SparkSession, folder: str, lake: str | None) -> Build:
+    tables = Tables(spark, folder)
+    return Build(tables) if lake is None else PublishedBuild(tables, lake)

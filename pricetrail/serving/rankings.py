@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import whole, whole_percent
@@ -18,21 +18,21 @@ EXAMPLE_MOVE = 10
 MIN_MOVE_MONTHS = 6
 
 
-def outran(store_change: str, farm_change: str) -> Column:
-    """Whether the store price grew more, judged on the whole percents that a reader sees."""
-    return whole_percent(F.col(store_change)) > whole_percent(F.col(farm_change))
+def outran(store_change: str, farm_change: str) -> str:
+    """SQL for whether the store price grew more, judged on the whole percents that readers see."""
+    return f"({whole_percent(store_change)} > {whole_percent(farm_change)})"
 
 
 def store_outran_farm(growth: DataFrame) -> DataFrame:
     """Foods ranked by how far store price growth ran ahead of farm price growth."""
-    leads = growth.select(
+    leads = growth.selectExpr(
         *FOOD_KEY,
         "farm_change",
         "store_change",
-        F.expr("store_change - farm_change AS store_lead"),
-        whole_percent(F.col("farm_change")).alias("farm_percent"),
-        whole_percent(F.col("store_change")).alias("store_percent"),
-        outran("store_change", "farm_change").alias("outran"),
+        "store_change - farm_change AS store_lead",
+        f"{whole_percent('farm_change')} AS farm_percent",
+        f"{whole_percent('store_change')} AS store_percent",
+        f"{outran('store_change', 'farm_change')} AS outran",
     )
     return with_position(leads, [F.desc("store_lead"), *FOOD_KEY])
 
@@ -57,13 +57,13 @@ def up_down_summary(verdicts: DataFrame, min_months: int = MIN_MOVE_MONTHS) -> D
     """One row: how many foods follow the farm price down more slowly than up, and by how much."""
     responses = checkpointed(_responses(verdicts, min_months))
     counts = responses.selectExpr("count(*) AS foods", "count_if(down < up) AS slower_down")
-    return one_row(counts, exact_medians(responses, ["up", "down"])).select(
+    return one_row(counts, exact_medians(responses, ["up", "down"])).selectExpr(
         "foods",
         "slower_down",
-        F.expr("2 * slower_down > foods AS most_slower"),
-        F.col("up").alias("median_up"),
-        F.col("down").alias("median_down"),
-        whole("down").alias("drop_save"),
+        "2 * slower_down > foods AS most_slower",
+        "up AS median_up",
+        "down AS median_down",
+        f"{whole('down')} AS drop_save",
     )
 
 

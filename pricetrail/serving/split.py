@@ -6,34 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import clip, compared, largest_remainder, whole, whole_percent
-from pricetrail.functions.periods import month_number
-from pricetrail.functions.places import is_national
+from pricetrail.functions.places import IS_NATIONAL
 from pricetrail.models.chains import SERIES_KEY
-from pricetrail.operators.ranking import exact_medians, with_position
 from pricetrail.operators.offsets import with_earlier
+from pricetrail.operators.ranking import exact_medians, with_position
 
 PARTS = ["farmer", "traders", "stores"]
 
 
 def latest_national(shares: DataFrame) -> DataFrame:
     """Each staple's newest national row of the share mart."""
-    return shares.where(is_national() & F.col("is_latest"))
+    return shares.where(f"{IS_NATIONAL} AND is_latest")
 
 
 def latest_split(shares: DataFrame) -> DataFrame:
-    """Each series' newest split per 100. Traders and stores share the rest, and never go below 0."""
-    farmer = F.col("farmer_share") * 100
-    rest = clip(100 - farmer, 0.0)
-    traders = clip(F.expr("trader_cut / retail_price * 100"), 0.0, rest)
-    return shares.where("is_latest").select(
+    """Each series' newest split per 100. Traders and stores share the rest, and stay above 0."""
+    return shares.where("is_latest").selectExpr(
         "geo_code",
         "staple",
         "month",
         "farmer_share",
-        farmer.alias("farmer"),
-        rest.alias("rest"),
-        traders.alias("traders"),
-        (rest - traders).alias("stores"),
+        "farmer_share * 100 AS farmer",
+        f"{clip('100 - farmer', '0')} AS rest",
+        f"{clip('trader_cut / retail_price * 100', '0', 'rest')} AS traders",
+        "rest - traders AS stores",
     )
 
 
@@ -51,41 +47,35 @@ def typical_split(shares: DataFrame) -> DataFrame:
         .groupBy("geo_code")
         .agg(F.count("*").alias("foods"), *(F.avg(part).alias(part) for part in PARTS))
     )
-    total = F.rint(F.expr("farmer + traders + stores"))
-    wholes = largest_remainder({f"{part}_whole": F.col(part) for part in PARTS}, total, decimals=9)
-    return means.withColumns(wholes)
+    wholes = largest_remainder(PARTS, "rint(farmer + traders + stores)", decimals=9)
+    return means.selectExpr("*", *(f"{x} AS {part}_whole" for part, x in zip(PARTS, wholes)))
 
 
 def median_parts(verdicts: DataFrame) -> DataFrame:
     """The median food's traders' and stores' part of 100, then and now."""
     parts = [f"{who}_part_{span}" for who in ("trader", "store") for span in ("then", "now")]
-    then, now = whole("trader_part_then"), whole("trader_part_now")
-    return exact_medians(verdicts, parts).withColumns(
-        {
-            "traders_then": then,
-            "traders_now": now,
-            "direction": compared(now, then, above="up", equal="same", below="down"),
-        }
+    direction = compared("traders_now", "traders_then", above="up", equal="same", below="down")
+    return exact_medians(verdicts, parts).selectExpr(
+        "*",
+        f"{whole('trader_part_then')} AS traders_then",
+        f"{whole('trader_part_now')} AS traders_now",
+        f"{direction} AS direction",
     )
 
 
 def newest_move(shares: DataFrame) -> DataFrame:
     """Each place's largest whole-number move in a farmer's share, in its newest month."""
-    monthly = shares.where("months_in_period = 1").select(
-        *SERIES_KEY, "month", whole_percent(F.col("farmer_share")).alias("share_now")
+    monthly = shares.where("months_in_period = 1").selectExpr(
+        *SERIES_KEY, "month", "is_latest", f"{whole_percent('farmer_share')} AS share_now"
     )
-    moves = with_earlier(monthly, SERIES_KEY, share_before=("share_now", 1))
+    moves = with_earlier(monthly, SERIES_KEY, 1, share_before="share_now").where("is_latest")
     # The least of these structs is the newest month's largest move, so tasks combine their own
     # rows first and no place is ever sorted whole.
-    best_first = F.struct(
-        -month_number("month"),
-        F.expr("-abs(coalesce(share_now - share_before, 0))"),
-        "staple",
-        "month",
-        "share_now",
-        "share_before",
-    )
-    best = moves.groupBy("geo_code").agg(F.min(best_first).alias("move"))
+    best_first = """struct(
+        -unix_date(month), -abs(coalesce(share_now - share_before, 0)),
+        staple, month, share_now, share_before
+    )"""
+    best = moves.groupBy("geo_code").agg(F.expr(f"min({best_first}) AS move"))
     return best.where("move.share_now <> move.share_before").selectExpr(
         "geo_code",
         "move.staple",

@@ -14,6 +14,10 @@ def get_session(app_name: str = "pricetrail", config: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression doubles the time to plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A build with its checks compiles several hundred classes, and the default keeps 100.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Intermediate results would otherwise pile up in the shared folder from run to run.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (config or {}))
     return tune(builder.getOrCreate())
@@ -29,6 +33,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),
+        # Lines cost far more to parse than to read, so even a few megabytes are worth sharing out.
+        "spark.sql.files.openCostInBytes": "512k",
         # Streams remember every line and release they have seen, which outgrows the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

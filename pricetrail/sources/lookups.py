@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.combine import concurrently, summary_frame, union_all
+from pricetrail.concurrency import concurrently
+from pricetrail.operators.combine import summary_frame, union_all
 from pricetrail.sources.tables import LOOKUP_SCHEMAS, Tables
 
 # Quotes are doubled, as spreadsheets write them, and outer spaces belong to the value.
@@ -67,7 +68,9 @@ def describe_columns(spark: SparkSession, lookups: Mapping[str, DataFrame]) -> D
     )
     return declared.join(counts, key, "left").selectExpr(
         *key,
-        *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
+        "coalesce(row_count, 0) AS row_count",
+        "coalesce(null_count, 0) AS null_count",
+        "coalesce(distinct_count, 0) AS distinct_count",
         "if(type = 'string', coalesce(char_count, 0), NULL) AS char_count",
     )
 

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.combine import concurrently
+from pricetrail.concurrency import concurrently
 from pricetrail.sources.storage import Location, new_version
 
 # Each mart and what its rows ascend by. The key comes last, so that the order is repeatable.
@@ -56,9 +56,9 @@ class MartStore:
         """The version of each mart that readers get."""
         return self._current_edition()[1]
 
-    def read(self, name: str) -> DataFrame:
-        """A published mart."""
-        versions = self.versions()
+    def read(self, name: str, versions: Mapping[str, str] | None = None) -> DataFrame:
+        """A mart as it is published now, or as it was when ``versions`` were taken."""
+        versions = versions or self.versions()
         if name not in versions:
             raise FileNotFoundError(f"the mart {name} has not been published in {self._folder}")
         return self._spark.read.parquet(f"{self._folder}/{name}/{versions[name]}")

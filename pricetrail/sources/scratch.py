@@ -8,8 +8,10 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.sources.storage import Location
 
@@ -42,6 +44,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The :func:`checkpointed` frame, then some SQL aggregates over it, taken in the same pass."""
+    observation = Observation()
+    named = {f"measure_{nth}": F.expr(aggregate) for nth, aggregate in enumerate(aggregates)}
+    rows = checkpointed(frame.observe(observation, *(x.alias(name) for name, x in named.items())))
+    values = observation.get
+    return rows, *(values[name] for name in named)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute the frame once into Parquet: for large results whose readers need only a part."""
     spark = frame.sparkSession

@@ -1,36 +1,30 @@
-"""Which downloads become snapshots, what kind each is, and how its header lays out its lines."""
+"""Which downloads become snapshots, what kind each is, and how it ranks in its table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions import periods
-from pricetrail.functions.cells import FIRST_CELL_COLUMN, column_names
 from pricetrail.operators.coverage import with_match_flag
-from pricetrail.settings import CPI, FARMGATE, KINDS, RETAIL
+from pricetrail.settings import KINDS, RETAIL
 
 SNAPSHOT_KEY = ["table_id", "released_at"]
 
 # What a true response starts with, unless source_tables says otherwise.
 RETAIL_HEADER_START = '"Geolocation","Commodity",'
 
-
-def routed_kind(listed_kind: Column) -> Column:
-    """A table's kind. The office adds retail tables unannounced, so all unknown ones are retail."""
-    return F.when(listed_kind.isin(*KINDS), listed_kind).otherwise(RETAIL)
+# A table's kind. The office adds retail tables unannounced, so all unknown ones are retail.
+ROUTED_KIND = f"if(kind IN {KINDS}, kind, '{RETAIL}') AS kind"
 
 
 def judge_downloads(downloads: DataFrame, source_tables: DataFrame) -> DataFrame:
-    """Add ``kind``, and ``accepted``: whether the response starts like the table that was asked for.
+    """Add ``kind``, and ``accepted``: whether the response starts like the table asked for.
 
     Snapshots are never rewritten, so an error page or another table must not become one.
     """
-    expected = F.coalesce("header_start", F.lit(RETAIL_HEADER_START))
-    return downloads.join(source_tables, "table_id", "left").select(
-        *downloads.columns,
-        routed_kind(F.col("kind")).alias("kind"),
-        F.coalesce(F.startswith("header_line", expected), F.lit(False)).alias("accepted"),
+    expected = f"coalesce(header_start, '{RETAIL_HEADER_START}')"
+    return downloads.join(source_tables, "table_id", "left").selectExpr(
+        *downloads.columns, ROUTED_KIND, f"startswith(header_line, {expected}) IS TRUE AS accepted"
     )
 
 
@@ -67,52 +61,9 @@ def snapshot_catalog(downloads: DataFrame, source_tables: DataFrame) -> DataFram
 def rank_releases(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_rank`` (1 for a table's latest release) and the neighbouring releases."""
     newest_first = "OVER (PARTITION BY table_id ORDER BY released_at DESC)"
-    # Headers compress so well that Spark, going by shuffled bytes, would leave them to one task.
-    tasks = snapshots.sparkSession.sparkContext.defaultParallelism
-    return snapshots.repartition(tasks, "table_id").selectExpr(
+    return snapshots.selectExpr(
         "*",
         f"row_number() {newest_first} AS snapshot_rank",
         f"lead(released_at) {newest_first} AS previous_release",
         f"lag(released_at) {newest_first} AS next_release",
     )
-
-
-def period_names() -> Column:
-    """The names of a snapshot's cell columns."""
-    names = column_names("header_line")
-    return F.slice(names, FIRST_CELL_COLUMN, F.size(names))
-
-
-def with_layout(catalog: DataFrame) -> DataFrame:
-    """Read each snapshot's header once, so that no line or cell has to.
-
-    Adds ``months`` (the first day of each cell column's period; null for yearly averages and all
-    else that this kind of table does not stage), ``months_in_period``, ``place_is_second``,
-    ``is_orderly`` (the staged periods follow each other without gap or repeat), and a unique
-    ``snapshot_no``, which is stable only once the result is stored.
-    """
-
-    def months_by(calendar: dict[str, int]) -> Column:
-        return periods.period_starts("periods", calendar)
-
-    quarterly = f"kind = '{FARMGATE}' AND second_name = 'Species'"
-    months = (
-        F.when(F.expr(quarterly), months_by(periods.QUARTERS))
-        .when(F.expr(f"kind = '{CPI}'"), months_by(periods.SHORT_MONTHS))
-        .otherwise(months_by(periods.FULL_MONTHS))
-    )
-    step = "make_ym_interval(0, months_in_period)"
-    calendar_order = f"sequence(array_min(months), array_max(months), {step})"
-    names = {"periods": period_names(), "second_name": F.get(column_names("header_line"), 1)}
-    return (
-        catalog.withColumns(names)
-        .withColumn("months", months)
-        .selectExpr(
-            *catalog.columns,
-            "months",
-            f"if({quarterly}, {periods.MONTHS_IN_QUARTER}, 1) AS months_in_period",
-            "second_name <=> 'Geolocation' AS place_is_second",
-            f"array_compact(months) <=> {calendar_order} AS is_orderly",
-            "monotonically_increasing_id() AS snapshot_no",
-        )
-    )

@@ -7,10 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.concurrency import computed_once
 from pricetrail.operators.lookup import Lookup
 from pricetrail.sources.tables import Tables
-from pricetrail.staging.catalog import SNAPSHOT_KEY, snapshot_catalog, with_layout
-from pricetrail.staging.lines import split_lines, stage_lines
+from pricetrail.staging.catalog import SNAPSHOT_KEY, snapshot_catalog
+from pricetrail.staging.layout import with_layout
+from pricetrail.staging.lines import latest, split_lines, stage_lines
 
 _MAX_PUSHED_TABLE_IDS = 10
 
@@ -20,54 +22,53 @@ class Feed:
     """What every model starts from.
 
     Attributes:
-        catalog: One row per snapshot, with its kind, rank, header and layout.
+        catalog: One row per snapshot, with its kind, rank and header.
         lines: Raw lines, as a batch or a stream. They may come more than once, and may belong to
             responses that are not in the catalog.
     """
 
-    catalog: Lookup
+    catalog: DataFrame
     lines: DataFrame
 
     @classmethod
-    def of(cls, catalog: DataFrame, lines: DataFrame) -> Feed:
-        """The feed of a ranked catalog, whose headers are read here."""
-        return cls(Lookup.of(with_layout(catalog)), lines)
-
-    @classmethod
-    def of_downloads(cls, tables: Tables) -> Feed:
+    def of_downloads(cls, tables: Tables, *, streaming: bool = False) -> Feed:
         """The feed of all accepted downloads."""
-        catalog = snapshot_catalog(tables["downloads"], tables["source_tables"])
-        return cls.of(catalog, tables["snapshot_lines"])
+        lines = tables.stream("snapshot_lines") if streaming else tables["snapshot_lines"]
+        return cls(snapshot_catalog(tables["downloads"], tables["source_tables"]), lines)
 
-    def with_lines(self, lines: DataFrame) -> Feed:
-        """The same snapshots with other lines, such as a stream."""
-        return replace(self, lines=lines)
-
-    def where(self, condition: Column) -> Feed:
+    def where(self, condition: Column | str) -> Feed:
         """Only the snapshots whose catalog row meets the condition."""
-        return replace(self, catalog=replace(self.catalog, rows=self.catalog.rows.where(condition)))
+        return replace(self, catalog=self.catalog.where(condition))
 
-    def with_snapshot_column(self, name: str, value: Column) -> Feed:
-        """Add a column that is worked out once per snapshot and then seen on each of its lines."""
-        return replace(self, catalog=Lookup.of(self.catalog.rows.withColumn(name, value)))
+    def with_snapshot_column(self, name: str, value: str) -> Feed:
+        """Work out some SQL once per snapshot, as a column that its split lines then have."""
+        return replace(self, catalog=self.catalog.withColumn(name, F.expr(value)))
 
-    def of_rare_kind(self, kind: str) -> Feed:
-        """Only one kind. If it has few tables, their ids reach the scan, which skips the rest."""
-        feed = self.where(F.col("kind") == kind)
-        tables = feed.catalog.rows.where("snapshot_rank = 1").select("table_id")
-        ids = [row.table_id for row in tables.take(_MAX_PUSHED_TABLE_IDS + 1)]
-        if len(ids) > _MAX_PUSHED_TABLE_IDS:
-            return feed
-        return feed.with_lines(self.lines.where(F.col("table_id").isin(ids)))
+    @computed_once
+    def layouts(self) -> Lookup:
+        """The catalog with its headers read, computed on first use."""
+        return Lookup.of(with_layout(self.catalog), timed_by="released_at")
 
+    @computed_once
     def accepted_lines(self) -> DataFrame:
-        """The snapshots' lines, each with its snapshot's catalog row."""
-        return self.lines.join(self.catalog.for_join(), SNAPSHOT_KEY)
+        """The snapshots' lines, each with its snapshot's layout."""
+        return self.lines.where(self.layouts.time_span).join(self.layouts.for_join(), SNAPSHOT_KEY)
 
+    @computed_once
     def split_lines(self) -> DataFrame:
         """Accepted lines cut into labels and cells."""
-        return split_lines(self.accepted_lines())
+        return split_lines(self.accepted_lines)
 
+    @computed_once
     def staged_lines(self) -> DataFrame:
         """Split lines with clean labels, ready to be joined and exploded."""
-        return stage_lines(self.split_lines())
+        return stage_lines(self.split_lines)
+
+    def latest_of_rare_kind(self, kind: str) -> DataFrame:
+        """One kind's latest staged lines. If it has few tables, the scan skips all the others."""
+        lines = latest(self.staged_lines, kind)
+        tables = latest(self.layouts.rows, kind).select("table_id")
+        ids = [row.table_id for row in tables.take(_MAX_PUSHED_TABLE_IDS + 1)]
+        if len(ids) > _MAX_PUSHED_TABLE_IDS:
+            return lines
+        return lines.where(F.col("table_id").isin(ids))

@@ -1,22 +1,25 @@
 """Lines and their cells.
 
 A line holds about a hundred cells. Labels are therefore cleaned, joined and filtered while the
-cells are still one text, and only the lines that a result needs are exploded.
+cells are still one text, and only the lines that a result needs are taken apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pricetrail.functions import cells, places
+from pricetrail.functions.periods import month_of
 from pricetrail.settings import CPI, FARMGATE, WHOLESALE
 from pricetrail.staging.catalog import SNAPSHOT_KEY
+from pricetrail.staging.layout import CALENDAR, is_staged, month_at
 
 LINE_KEY = [*SNAPSHOT_KEY, "line_no"]
+RELEASE_ORDER = ["snapshot_rank", "previous_release", "next_release"]
 
-# A build reads each table's latest snapshot, and the one before it for comparison.
+# A build reads each table's latest snapshot and, but for the price index, the one before it.
 MODELLED_RANKS = 2
+IS_MODELLED = f"snapshot_rank <= if(kind = '{CPI}', 1, {MODELLED_RANKS})"
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -25,65 +28,55 @@ def split_lines(lines: DataFrame) -> DataFrame:
     A line is sound if it has two quoted labels and then exactly one quote-free cell per period.
     Other lines have null ``cells``, so they give no rows, and their labels mean nothing.
     """
-    cut = lines.withColumns(
-        {
-            "labels": cells.leading_labels("line_text", 2),
-            "tail": F.substring_index("line_text", '"', -1),
-        }
-    ).withColumn("first_width", F.length(cells.leading_labels("labels", 1)))
-    first = "substr(labels, 2, first_width - 2)"
-    second = "substr(labels, first_width + 3, length(labels) - first_width - 3)"
-    # A generator is evaluated once per line, where an expression would be copied into each filter.
-    unquoted = f"""
-        inline(array(struct(
-            replace(if(place_is_second, {second}, {first}), '""', '"') AS place,
-            replace(if(place_is_second, {first}, {second}), '""', '"') AS commodity
-        )))"""
-    sound = """
-        labels <> ''
-        AND octet_length(labels) + octet_length(tail) = octet_length(line_text)
-        AND octet_length(tail) - octet_length(replace(tail, ',')) = size(months)"""
-    return cut.selectExpr(*lines.columns, unquoted, f"if({sound}, substr(tail, 2), NULL) AS cells")
+    # Cutting by bytes spares Spark from counting the characters of a long line.
+    cut = lines.selectExpr(
+        "*",
+        f"{cells.leading_labels('line_text', 2)} AS labels",
+        f"{cells.leading_labels('labels', 1)} AS first_label",
+        "substr(labels, length(first_label) + 2) AS second_label",
+        "substr(binary(line_text), octet_length(labels) + 1) AS tail",
+    )
+    sound = f"""
+        labels <> '' AND left(string(tail), 1) IN (',', '')
+        AND {cells.comma_count("string(tail)")} = cell_count AND NOT contains(string(tail), '"')"""
+    return cut.selectExpr(
+        "* EXCEPT (labels, first_label, second_label, tail)",
+        f"{cells.unquoted('if(place_is_second, second_label, first_label)')} AS place",
+        f"{cells.unquoted('if(place_is_second, first_label, second_label)')} AS commodity",
+        f"if({sound}, string(substr(tail, 2)), NULL) AS cells",
+    )
 
 
 def stage_lines(split: DataFrame) -> DataFrame:
     """Clean the labels of split lines by the rules of each kind of table.
 
     Farmgate and wholesale tables are used down to regions only, and spell places their own way.
-    ``geo_label`` is the spelling under which a place is looked up.
+    ``geo_label`` is the spelling under which a place is looked up. Unsound lines stay, with their
+    ``unsound_text``, so that they can be reported.
     """
-    regional = F.expr(f"kind IN ('{FARMGATE}', '{WHOLESALE}')")
-    name, indent = places.unindented("place"), places.indent_of("place")
-    commodity = F.col("commodity")
-    return split.where(~regional | (indent <= places.REGION_INDENT) | F.isnull("cells")).select(
-        *LINE_KEY,
-        "kind",
-        "snapshot_no",
-        "snapshot_rank",
-        "previous_release",
-        "next_release",
-        F.when(F.expr(f"kind = '{CPI}'"), F.col("place")).otherwise(name).alias("geolocation"),
-        F.lower(F.when(regional, places.without_footnote(name)).otherwise(name)).alias("geo_label"),
-        F.when(regional & (indent > 0), "region").otherwise(places.level_of(indent)).alias("geo_level"),
-        F.when(F.expr("months_in_period > 1"), places.unindented(commodity))
-        .otherwise(commodity)
-        .alias("commodity"),
-        "months_in_period",
-        "months",
-        "is_orderly",
-        "cells",
-        F.expr("if(cells IS NULL, line_text, NULL) AS unsound_text"),
+    named = split.selectExpr(
+        "*",
+        f"kind IN ('{FARMGATE}', '{WHOLESALE}') AS is_regional",
+        f"{places.unindented('place')} AS name",
+        f"{places.indent_of('place')} AS indent",
     )
-
-
-def is_modelled() -> Column:
-    """Whether a build reads the snapshot: a table's latest and previous, or the index's latest."""
-    return F.expr(f"snapshot_rank <= if(kind = '{CPI}', 1, {MODELLED_RANKS})")
+    staged = f"""struct(
+        if(kind = '{CPI}', place, name) AS geolocation,
+        lower(if(is_regional, {places.without_footnote("name")}, name)) AS geo_label,
+        if(is_regional AND indent > 0, 'region', {places.level_of("indent")}) AS geo_level,
+        if(months_in_period > 1, {places.unindented("commodity")}, commodity) AS commodity,
+        cells,
+        if(cells IS NULL, line_text, NULL) AS unsound_text
+    )"""
+    used = f"NOT is_regional OR indent <= {places.REGION_INDENT} OR cells IS NULL"
+    # A generator runs once per line. Plain columns would be parsed again in every later filter.
+    generator = f"inline(if({used}, array({staged}), NULL))"
+    return named.selectExpr(*LINE_KEY, "kind", *RELEASE_ORDER, *CALENDAR, generator)
 
 
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
     """The lines of some kinds of table."""
-    return lines.where(F.col("kind").isin(*kinds))
+    return lines.where(f"kind IN ({', '.join(map(repr, kinds))})")
 
 
 def latest(lines: DataFrame, *kinds: str) -> DataFrame:
@@ -99,68 +92,32 @@ def once(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.selectExpr(*dict.fromkeys([*LINE_KEY, *columns])).distinct()
 
 
-def explode_cells(lines: DataFrame, headings: str, heading: str) -> DataFrame:
-    """One row per ``cell`` that has an entry in the array ``headings``, named ``heading``."""
+def explode_cells(lines: DataFrame) -> DataFrame:
+    """One row per ``cell``: its offset ``nth``, ``column_no``, ``is_number`` and ``value``."""
+    is_number = f"if(is_plain, {cells.is_plain_number('cell')}, {cells.is_number('cell')})"
     return (
-        lines.selectExpr("*", "posexplode(split(cells, ',')) AS (nth, cell)")
-        .selectExpr("*", f"get({headings}, nth) AS {heading}", f"nth + {cells.FIRST_CELL_COLUMN} AS column_no")
-        .where(f"{heading} IS NOT NULL")
+        lines.selectExpr("*", f"{cells.is_plain('cells')} AS is_plain")
+        .selectExpr("*", "posexplode(split(cells, ',')) AS (nth, cell)")
+        .selectExpr(
+            "*",
+            f"nth + {cells.FIRST_CELL_COLUMN} AS column_no",
+            f"{is_number} AS is_number",
+            "if(is_number, double(cell), NULL) AS value",
+        )
     )
 
 
-def monthly_cells(lines: DataFrame, *columns: str) -> DataFrame:
-    """The named columns with ``month`` and ``cell``, for each staged period of each line."""
-    return explode_cells(once(lines, *columns, "months", "cells"), "months", "month")
-
-
 def staged_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """The named columns with ``month`` and ``price``. Missing marks stay, as null prices."""
-    cell = F.col("cell")
-    missing = cells.is_missing_mark(cell, F.col("kind"))
-    readable = monthly_cells(lines, *columns, "kind").where(missing | cells.is_number(cell))
-    price = F.when(~missing, cell.try_cast("double"))
-    return readable.select(*columns, "month", price.alias("price"))
-
-
-def priced_cells(lines: DataFrame, *columns: str) -> DataFrame:
-    """Those of :func:`monthly_cells` that hold a number, which is added as ``price``."""
-    numbers = monthly_cells(lines, *columns).where(cells.is_number("cell"))
-    return numbers.selectExpr("*", "try_cast(cell AS double) AS price")
+    distinct = once(lines, *columns, "kind", *CALENDAR, "cells")
+    return _dated_prices(distinct, columns, f"is_number OR {cells.is_missing_mark('cell')}")
 
 
 def priced_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """The named columns with ``month`` and ``price``, for the cells that hold a number."""
-    return priced_cells(lines, *columns).select(*columns, "month", "price")
-
-
-def gives_rows() -> Column:
-    """Whether :func:`staged_rows` would give anything for the line."""
-    kind = F.col("kind")
-    return F.exists(
-        _staged_cells(), lambda cell: cells.is_missing_mark(cell, kind) | cells.is_number(cell)
-    )
-
-
-def gives_prices() -> Column:
-    """Whether :func:`priced_rows` would give anything for the line."""
-    return F.exists(_staged_cells(), cells.is_number)
-
-
-def price_count() -> Column:
-    """How many rows :func:`priced_rows` would give for the line."""
-    return F.coalesce(F.array_size(F.filter(_staged_cells(), cells.is_number)), F.lit(0))
-
-
-def newest_price() -> Column:
-    """The line's last priced ``month`` and its ``price``, as a struct; null if it has no price."""
-
-    def priced(month: Column, cell: Column) -> Column:
-        entry = F.struct(month.alias("month"), cell.try_cast("double").alias("price"))
-        return F.when(month.isNotNull() & cells.is_number(cell), entry)
-
-    return F.array_max(F.zip_with("months", F.split("cells", ","), priced))
+    return _dated_prices(once(lines, *columns, *CALENDAR, "cells"), columns, "is_number")
 
 
-def _staged_cells() -> Column:
-    """The line's cells, with those of periods that are not staged blanked out."""
-    return F.expr("zip_with(months, split(cells, ','), (month, cell) -> if(month IS NULL, '', cell))")
+def _dated_prices(lines: DataFrame, columns: tuple[str, ...], is_wanted: str) -> DataFrame:
+    wanted = explode_cells(lines).where(f"{is_staged()} AND ({is_wanted})")
+    return wanted.selectExpr(*columns, f"{month_of(month_at())} AS month", "value AS price")

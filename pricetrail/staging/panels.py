@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import cell_value
+from pricetrail.operators.lookup import Lookup
 from pricetrail.settings import CPI, FARMGATE, RETAIL, WHOLESALE
-from pricetrail.staging.catalog import SNAPSHOT_KEY, period_names
+from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
+from pricetrail.staging.layout import period_names
 from pricetrail.staging.lines import (
     LINE_KEY,
     explode_cells,
@@ -26,10 +26,11 @@ _REGIONAL_SERIES = [*_RELEASE, "geolocation", "geo_label", "geo_level", "commodi
 def snapshot_cells(feed: Feed) -> DataFrame:
     """Every cell as written, under its own header's period, with its number if it is one."""
     labels = ["kind", "snapshot_rank", "place", "commodity"]
-    lines = once(feed.split_lines(), *labels, "header_line", "cells")
-    exploded = explode_cells(lines.withColumn("periods", period_names()), "periods", "period")
-    value = cell_value(F.col("cell")).alias("value")
-    return exploded.select(*LINE_KEY, "column_no", *labels, "period", "cell", value)
+    headers = Lookup.of(feed.catalog.selectExpr(*SNAPSHOT_KEY, f"{period_names()} AS periods"))
+    lines = once(feed.split_lines.where("cell_count > 0"), *labels, "cells")
+    return explode_cells(lines.join(headers.for_join(), SNAPSHOT_KEY)).selectExpr(
+        *LINE_KEY, "column_no", *labels, "periods[nth] AS period", "cell", "value"
+    )
 
 
 def retail_panel(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pricetrail.settings import CPI
 from pricetrail.sources.tables import Tables
 from pricetrail.staging import catalog, panels
 from pricetrail.staging.feed import Feed
-from pricetrail.staging.lines import is_modelled
+from pricetrail.staging.lines import IS_MODELLED
 
 
 def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,23 +26,23 @@ def snapshot_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_retail_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest and previous snapshot of every retail table as a monthly panel."""
-    return panels.retail_panel(_modelled(spark, folder).staged_lines())
+    return panels.retail_panel(_modelled(spark, folder).staged_lines)
 
 
 def stage_farmgate_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest and previous snapshot of every farmgate table, monthly and quarterly."""
-    return panels.farmgate_panel(_modelled(spark, folder).staged_lines())
+    return panels.farmgate_panel(_modelled(spark, folder).staged_lines)
 
 
 def stage_wholesale_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest and previous snapshot of every wholesale table as a monthly panel."""
-    return panels.wholesale_panel(_modelled(spark, folder).staged_lines())
+    return panels.wholesale_panel(_modelled(spark, folder).staged_lines)
 
 
 def stage_cpi(spark: SparkSession, folder: str) -> DataFrame:
     """The latest consumer price index by group and month."""
-    return panels.cpi_panel(_modelled(spark, folder).of_rare_kind(CPI).staged_lines())
+    return panels.cpi_panel(_modelled(spark, folder).latest_of_rare_kind(CPI))
 
 
 def _modelled(spark: SparkSession, folder: str) -> Feed:
-    return Feed.of_downloads(Tables(spark, folder)).where(is_modelled())
+    return Feed.of_downloads(Tables(spark, folder)).where(IS_MODELLED)

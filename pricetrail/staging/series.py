@@ -1,102 +1,68 @@
-"""One line per series, with its periods in calendar order and none priced twice.
-
-Nearly every series sits on a single line under an orderly header, and then none of its months can
-be ambiguous. Counting lines finds the few others. Only those are resolved cell by cell; the rest
-are never taken apart, so later shuffles move one row per series instead of a hundred.
-"""
+"""From staged lines to whole price series, and from series to a row per month."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pricetrail.functions.periods import month_number
-from pricetrail.operators.lookup import Lookup
-from pricetrail.sources.scratch import checkpointed
-from pricetrail.staging.lines import LINE_KEY, priced_cells
+from pricetrail.functions.cells import cell_values
+from pricetrail.functions.periods import month_of
+from pricetrail.functions.series import new_series, overlay
+from pricetrail.operators.folding import fold_by_key
+from pricetrail.staging.lines import LINE_KEY
 
-_LINE = [*LINE_KEY, "snapshot_no", "geo_level", "months", "is_orderly", "cells"]
-_ORIGIN = "struct(released_at, geo_level)"
+# A usual line's values without the yearly averages, and with quarters three entries apart.
+_PERIODS = """flatten(transform(
+    sequence(1, size(values), year_width), january -> slice(values, january, year_width - 1)
+))"""
+_BY_MONTH = f"""if(
+    months_in_period = 1, {_PERIODS}, flatten(transform({_PERIODS}, x -> array(x, NULL, NULL)))
+)"""
 
 
-class SeriesLines:
-    """Staged lines, sorted into those that have their series to themselves and the contested.
+def line_series(lines: DataFrame, *columns: str, positive_only: bool = False) -> DataFrame:
+    """The named columns with each sound line's ``series``, and an ``item_id`` that names it.
 
-    Args:
-        lines: Staged lines. They are read once, here.
-        keys: The columns that name a series; none may be null.
-        carried: Further columns to keep; the keys must determine them.
-        counts: The SQL condition under which a ``price`` competes for its month.
+    A line under an unusual header, which may name a month twice, gives one series per cell.
+    """
+    of_line = partial(new_series, released_at="released_at", geo_level="geo_level")
+    of_cell = f"if(month_no IS NULL, NULL, {of_line('month_no', 'array(value)')})"
+    parts = f"""CASE
+        WHEN values IS NULL THEN NULL
+        WHEN odd_month_nos IS NULL THEN array({of_line("first_month_no", _BY_MONTH)})
+        ELSE array_compact(zip_with(odd_month_nos, values, (month_no, value) -> {of_cell}))
+    END"""
+    return (
+        lines.selectExpr("*", f"{cell_values('cells', positive_only)} AS values")
+        .selectExpr("*", f"posexplode({parts}) AS (part_no, series)")
+        .selectExpr(*columns, f"struct({', '.join(LINE_KEY)}, part_no) AS item_id", "series")
+    )
+
+
+def one_per_series(
+    lines: DataFrame, key: Sequence[str], partition_by: Sequence[str], positive_only: bool = False
+) -> DataFrame:
+    """One row per key, with the ``series`` of all its lines laid over each other.
+
+    A month that two lines price is left without a price, even if they agree. A line that was merely
+    delivered twice counts once. With ``positive_only``, other numbers do not count as prices.
     """
+    parts = line_series(lines, *key, positive_only=positive_only)
+    return fold_by_key(parts, "series", overlay, partition_by)
+
+
+def explode_prices(frame: DataFrame, series: str) -> DataFrame:
+    """Each row once per ``price`` of one of its series, with the ``month`` and ``month_no``."""
+    return _explode_months(frame, series, "prices", "price").where("price IS NOT NULL")
+
+
+def ambiguous_months(frame: DataFrame, series: str) -> DataFrame:
+    """Each row once per ``month`` that several lines priced, with their number as ``row_count``."""
+    return _explode_months(frame, series, "counts", "row_count").where("row_count > 1")
+
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        keys: Sequence[str],
-        carried: Sequence[str] = (),
-        counts: str = "true",
-    ):
-        self._keys, self._counts = list(keys), counts
-        self._labels = [*keys, *carried, "months_in_period"]
-        kept = dict.fromkeys([*self._labels, *_LINE, "monotonically_increasing_id() AS row_no"])
-        self._lines = checkpointed(lines.selectExpr(*kept))
-        one_line = "min(snapshot_no) = max(snapshot_no) AND min(line_no) = max(line_no)"
-        tallies = self._lines.groupBy(*keys).agg(
-            F.expr("count(*) AS deliveries"),
-            F.expr("min(row_no) AS first_row_no"),
-            F.expr(f"NOT ({one_line} AND bool_and(is_orderly)) AS contested"),
-        )
-        self._exceptions = Lookup.of(tallies.where("contested OR deliveries > 1")).for_join()
-
-    def repeated_months(self) -> DataFrame:
-        """Each series and ``month`` with several prices, and their number as ``row_count``."""
-        return self._contested_months().where("row_count > 1").drop("entry")
-
-    def one_per_series(self) -> DataFrame:
-        """At most one row per series, to be read by :func:`first_month` and :func:`period_cells`.
-
-        A month that was priced twice is left without a price, even if the two agreed. ``origins``
-        holds the ``released_at`` and ``geo_level`` of each period's line, or one entry for all.
-        """
-        alone = (
-            self._lines.join(self._exceptions, self._keys, "left")
-            .where("contested IS NULL OR (NOT contested AND row_no = first_row_no)")
-            .selectExpr(*self._labels, "months", "cells", f"array({_ORIGIN}) AS origins")
-        )
-        merged = (
-            self._contested_months()
-            .where("row_count = 1")
-            .groupBy(*self._labels)
-            .agg(
-                F.expr("sequence(min(month), max(month), make_ym_interval(0, months_in_period)) AS months"),
-                F.expr("map_from_entries(collect_list(struct(month, entry))) AS entries"),
-            )
-            .selectExpr(
-                *self._labels,
-                "months",
-                "array_join(transform(months, month -> entries[month].cell), ',', '')",
-                "transform(months, month -> entries[month].origin)",
-            )
-        )
-        return alone.union(merged)
-
-    def _contested_months(self) -> DataFrame:
-        # Tasks count their own cells first, so a series on very many lines is no burden.
-        contested = self._lines.join(self._exceptions.where("contested"), self._keys, "semi")
-        prices = priced_cells(contested, *self._labels, "geo_level").where(self._counts)
-        return prices.groupBy(*self._labels, "month").agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"first(struct(cell, {_ORIGIN} AS origin)) AS entry"),
-        )
-
-
-def first_month(months: str = "months") -> Column:
-    """The month number of a series' first period."""
-    return month_number(F.array_min(months))
-
-
-def period_cells(months: str = "months", cells: str = "cells") -> Column:
-    """A series' cells, one for each period from its first on."""
-    return F.expr(f"filter(split({cells}, ','), (cell, nth) -> {months}[nth] IS NOT NULL)")
+def _explode_months(frame: DataFrame, series: str, field: str, name: str) -> DataFrame:
+    exploded = frame.selectExpr("*", f"posexplode({series}.{field}) AS (nth, {name})")
+    return exploded.selectExpr("*", f"{series}.start + nth AS month_no", f"{month_of()} AS month")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import ALL_MARKS, cell_value, column_names
-from pricetrail.staging.catalog import SNAPSHOT_KEY, period_names
+from pricetrail.functions.cells import ALL_MARKS, cell_values, column_names
+from pricetrail.operators.lookup import Lookup
+from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
+from pricetrail.staging.layout import period_names
 
 # Centuries of monthly columns. More than this means that headers are corrupt.
 MAX_WIDE_COLUMNS = 5000
@@ -15,33 +17,27 @@ MAX_WIDE_COLUMNS = 5000
 
 def series_coverage(landed: Feed) -> DataFrame:
     """One row per snapshot, place and commodity: its lines, cells, values and their extent."""
-    values = F.transform(F.split("cells", ","), cell_value)
-    offsets = F.transform("values", lambda value, offset: F.when(value.isNotNull(), offset))
-
-    def period_at(offset: Column) -> Column:
-        return F.when(offset.isNotNull(), F.struct(offset, F.get("periods", offset).alias("name")))
-
     series = [*SNAPSHOT_KEY, "place", "commodity"]
-    lines = (
-        _sound_lines(landed.with_snapshot_column("periods", period_names()))
-        .withColumn("values", values)
-        .withColumns({"offsets": offsets, "values": F.array_compact("values")})
-        .select(
-            *series,
-            F.size("periods").alias("cells"),
-            F.size("values").alias("values"),
-            F.expr("if(size(values) > 0, aggregate(values, 0D, (a, b) -> a + b), NULL) AS total"),
-            period_at(F.array_min("offsets")).alias("first"),
-            period_at(F.array_max("offsets")).alias("last"),
-        )
+    lines = _sound_lines(landed).selectExpr("*", f"{cell_values('cells')} AS values")
+    measured = lines.selectExpr(
+        *series,
+        "cell_count",
+        "array_compact(transform(values, (value, nth) -> if(value IS NULL, NULL, nth))) AS offsets",
+        "aggregate(values, double(NULL), (sum, value) -> coalesce(sum + value, sum, value)) AS sum",
     )
-    return lines.groupBy(*series).agg(
-        F.count("*").alias("line_count"),
-        F.sum("cells").alias("cell_count"),
-        F.sum("values").alias("value_count"),
-        F.sum("total").alias("value_sum"),
-        F.min("first")["name"].alias("first_period"),
-        F.max("last")["name"].alias("last_period"),
+    totals = measured.groupBy(*series).agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("sum(cell_count) AS cell_count"),
+        F.expr("sum(size(offsets)) AS value_count"),
+        F.expr("sum(sum) AS value_sum"),
+        F.expr("min(array_min(offsets)) AS first"),
+        F.expr("max(array_max(offsets)) AS last"),
+    )
+    headers = landed.catalog.selectExpr(*SNAPSHOT_KEY, f"{period_names()} AS periods")
+    return totals.join(Lookup.of(headers).for_join(), SNAPSHOT_KEY).selectExpr(
+        "* EXCEPT (first, last, periods)",
+        "periods[first] AS first_period",
+        "periods[last] AS last_period",
     )
 
 
@@ -50,29 +46,30 @@ def wide_lines(landed: Feed) -> DataFrame:
 
     Headers are united by name, so a column that a snapshot lacks is null, as are missing marks.
     """
-    names = _united_names(landed.catalog.rows)
-    own_names = column_names(F.lower("header_line"))
-    wanted = column_names(F.lower(F.lit(",".join(names))))
-    offsets = F.transform(wanted, lambda name: (F.array_position(own_names, name) - 1).cast("int"))
-    marks = ", ".join(f"'{mark}'" for mark in ALL_MARKS)
-    cells = F.expr(f"transform(split(cells, ','), cell -> if(cell IN ({marks}), NULL, cell))")
-    labels = F.expr("if(place_is_second, array(commodity, place), array(place, commodity))")
+    names = _united_names(landed.catalog)
+    catalog = landed.catalog.withColumn("united", F.split(F.lower(F.lit(",".join(names))), ","))
+    own = catalog.selectExpr("*", f"explode(array({column_names('lower(header_line)')})) AS own")
+    offsets = "transform(united, name -> int(array_position(own, name)) - 1) AS offsets"
+    placed = Feed(own.selectExpr("* EXCEPT (united, own)", offsets), landed.lines)
+
+    labels = "if(place_is_second, array(commodity, place), array(place, commodity))"
+    cells = f"transform(split(cells, ','), cell -> if(cell IN {ALL_MARKS}, NULL, cell))"
     return (
-        _sound_lines(landed.with_snapshot_column("offsets", offsets))
-        .select(*SNAPSHOT_KEY, "offsets", F.concat(labels, cells).alias("fields"))
+        _sound_lines(placed)
+        .selectExpr(*SNAPSHOT_KEY, "offsets", f"concat({labels}, {cells}) AS fields")
         .selectExpr(*SNAPSHOT_KEY, *(f"get(fields, offsets[{nth}])" for nth in range(len(names))))
         .toDF(*SNAPSHOT_KEY, *names)
     )
 
 
 def _sound_lines(feed: Feed) -> DataFrame:
-    return feed.split_lines().where("cells IS NOT NULL")
+    return feed.split_lines.where("cells IS NOT NULL")
 
 
 def _united_names(catalog: DataFrame) -> list[str]:
     """Every column name of any header, from left to right. As in SQL, case makes no difference."""
     headers = catalog.select("header_line").distinct()
-    named = headers.select(F.posexplode(column_names(F.col("header_line"))).alias("offset", "name"))
+    named = headers.selectExpr(f"posexplode({column_names('header_line')}) AS (offset, name)")
     names = (
         named.where(~F.lower("name").isin("", *SNAPSHOT_KEY))
         .groupBy(F.lower("name"))

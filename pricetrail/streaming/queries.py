@@ -27,25 +27,25 @@ def stream_land_snapshots(spark: SparkSession, folder: str, store: str | None =
 
 def stream_current_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Keep each retail series' newest price up to date, whatever the order of arrival."""
-    prices = jobs.newest_prices(_arriving(spark, folder).staged_lines())
+    prices = jobs.newest_prices(_arriving(spark, folder).staged_lines)
     return upsert_into(store or scratch_folder(spark, "newest-prices"), prices, SERIES)
 
 
 def stream_new_releases(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Count each release in the polled listings once, by folder and day of release."""
     tables = Tables(spark, folder)
-    days = jobs.releases_per_day(wanted_releases(tables.stream("listings"), tables["source_tables"]))
+    sightings = wanted_releases(tables.stream("listings"), tables["source_tables"])
+    days = jobs.releases_per_day(sightings)
     return upsert_into(store or scratch_folder(spark, "release-days"), days, jobs.RELEASE_DAY)
 
 
 def stream_filled_cells(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Count each arriving retail release's prices, and flag those far below the release before."""
     feed = _arriving(spark, folder)
-    counts = jobs.filled_cells(feed.staged_lines())
+    counts = jobs.filled_cells(feed.staged_lines)
     filled = upsert_into(store or scratch_folder(spark, "filled-cells"), counts, SNAPSHOT_KEY)
-    return jobs.flag_drops(filled, feed.catalog.rows)
+    return jobs.flag_drops(filled, feed.layouts.rows)
 
 
 def _arriving(spark: SparkSession, folder: str) -> Feed:
-    tables = Tables(spark, folder)
-    return Feed.of_downloads(tables).with_lines(tables.stream("snapshot_lines"))
+    return Feed.of_downloads(Tables(spark, folder), streaming=True)

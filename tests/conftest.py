@@ -10,18 +10,22 @@ from pricetrail.session import get_session
 from tests.support.odd_office import odd_office
 from tests.support.office import Office, tidy_office
 
+# Tests plan much and compute little, so the quick compiler alone is fastest.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = get_session(
         "pricetrail-tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, so that tests can lose one on purpose.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # Tests plan much and compute little, so the quick compiler alone is fastest.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -1,4 +1,4 @@
-"""An office in which everything that can go wrong does. All of it is made up, the corruption too."""
+"""An office in which everything goes wrong. All of it is made up, the corruption too."""
 
 from __future__ import annotations
 
@@ -72,18 +72,19 @@ class _Maker:
         for column in range(len(periods)):
             level *= math.exp(walk.gauss(0, 0.07))
             cell = f"{level * (1 + 0.2 * math.sin(peak + column * 2 * math.pi / 13)):.2f}"
-            faults = [".", "..", "..", "..", f"{level:.2f}", self.dice.choice(BAD_CELLS + ODD_NUMBERS)]
+            odd = self.dice.choice(BAD_CELLS + ODD_NUMBERS)
+            faults = [".", "..", "..", "..", f"{level:.2f}", odd]
             cells.append(self.dice.choice(faults) if self.dice.random() < dirt else cell)
         return cells
 
     def lines(
-        self, places: Sequence[str], commodities: Sequence[str], level: float, periods: Sequence[str]
+        self, places: Sequence[str], names: Sequence[str], level: float, periods: Sequence[str]
     ) -> list[tuple[str, ...]]:
         return [
-            (place, name, *self.cells(f"{place}{name}{level}", level, periods, 0.15 if nth else 0.01))
-            for name in commodities
-            for nth, place in enumerate(places)
-            if nth == 0 or self.dice.random() < 0.85
+            (place, name, *self.cells(f"{place}{name}{level}", level, periods, dirt))
+            for name in names
+            for place, dirt in zip(places, [0.01] + [0.15] * len(places))
+            if place == places[0] or self.dice.random() < 0.85
         ]
 
     def places(self) -> None:
@@ -106,7 +107,7 @@ class _Maker:
             late = FEBRUARY + timedelta(days=9) if released_at == NOVEMBER else None
             self.office.release("R1", released_at, [*LABELS, *periods], texts, late)
 
-        # The rest of one series, in an unlisted table, oddly indented and overlapping by some months.
+        # The rest of one series, in an unlisted table, oddly indented and partly overlapping.
         periods = months(*YEARS[4:])
         rest = [line(".tavelora", "SPLIT", "0", *self.cells("late", 55, periods[1:], 0))]
         self.office.release("R2 é+%41/[x]:*", JANUARY, [*LABELS, *periods], rest)
@@ -135,11 +136,13 @@ class _Maker:
         self.office.release("H-narrow", FEBRUARY, [], [quoted("a", "b")])
         bare = quoted(*LABELS) + ",2024 May"
         self.office.download("H-bare", JANUARY, bare, JANUARY)
-        texts = [(-700, line("TAVELORA", "bare", 3)), (0, bare), (2**40, line("..North", "bare", 4))]
+        first, last = line("TAVELORA", "bare", 3), line("..North", "bare", 4)
+        texts = [(-700, first), (0, bare), (2**40, last)]
         self.office.add("snapshot_lines", *(("H-bare", JANUARY, *text) for text in texts))
 
     def farm_and_wholesale_tables(self) -> None:
-        places = ["TAVELORA", "..NORTH 1/", "..Süd\t 12/", "..No code ", ".Elsewhere", "....Twin", "..X"]
+        places = ["TAVELORA", "..NORTH 1/", "..Süd\t 12/"]
+        places += ["..No code ", ".Elsewhere", "....Twin", "..X"]
         layouts = [
             ("F1", "farmgate", LABELS, ["Bean", "Round bavulewe", "Goat", "Split"], 30),
             ("F2", "farmgate", LABELS[::-1], ["Éclair", "leek"], 45),
@@ -154,7 +157,8 @@ class _Maker:
             for released_at in (JANUARY, FEBRUARY):
                 rows = self.lines(places, commodities, level, periods)
                 sparse = [self.dice.choice(["..", "0.00", "...", "31.00"]) for _ in periods]
-                rows += [("..North Coast", commodities[0], *sparse), ("All", commodities[-1], *sparse)]
+                rows += [("..North Coast", commodities[0], *sparse)]
+                rows += [("All", commodities[-1], *sparse)]
                 order = slice(None, None, -1 if labels[1] == "Geolocation" else 1)
                 texts = [line(*row[:2][order], *row[2:]) for row in rows] + UNSOUND_LINES[:2]
                 self.office.release(table_id, released_at, [*labels, *periods], texts)
@@ -168,14 +172,17 @@ class _Maker:
         self.office.table("P1", "cpi", INDEX_LABELS).table("P2", "cpi", INDEX_LABELS)
         self.office.release("P1", JANUARY, [*INDEX_LABELS, *periods], texts[:2] + ["junk"])
         self.office.release("P1", FEBRUARY, [*INDEX_LABELS, *periods], texts)
-        self.office.release("P2", JANUARY, [*INDEX_LABELS, "2018 Jan"], [line("TAVELORA", "x", "..")])
+        unfilled = [line("TAVELORA", "x", "..")]
+        self.office.release("P2", JANUARY, [*INDEX_LABELS, "2018 Jan"], unfilled)
 
     def staples(self) -> None:
         add, pick = self.office.add, self.dice.choice
         for staple, commodity in {**STAPLES, "Bean twin": "BEAN, RED", "Greens": None}.items():
-            add("staples", (staple, pick(["Greens", "Carp", None]), pick(["kg", "pc", "KG", None]), commodity))
-        sources = {"Bean": "F1", "Round bavulewe": "F1", "Split": "F1", "Éclair": "F2", "leek": "F2"}
-        for staple, table_id in (sources | {"Hen": "F3", "Carp": "F4"}).items():
+            category, unit = pick(["Greens", "Carp", None]), pick(["kg", "pc", "KG", None])
+            add("staples", (staple, category, unit, commodity))
+        sources = {"Bean": "F1", "Round bavulewe": "F1", "Split": "F1"}
+        sources |= {"Éclair": "F2", "leek": "F2", "Hen": "F3", "Carp": "F4"}
+        for staple, table_id in sources.items():
             add("commodity_maps", (staple, "farmgate", table_id, staple, 0.64))
         for staple in STAPLES:
             add("commodity_maps", (staple, "wholesale", "W1", staple, 9.0))
@@ -226,11 +233,14 @@ class _Maker:
             month = pick([date(2018, 1, 1), date(2021, pick([4, 5]), 1), date(2018, 1, 2), None])
             price = pick([31.0, 31.004, 100.0, 55.5, 0.0, math.nan, math.inf, None])
             place = pick([NATION, NORTH, None])
-            self.office.add("spot_checks", (check_id, kind, table_id, place, commodity, month, price))
+            looked_up = (check_id, kind, table_id, place, commodity, month, price)
+            self.office.add("spot_checks", looked_up)
 
     def claims_and_baskets(self) -> None:
         pick, names = self.dice.choice, [*STAPLES, "Greens", "bean", None]
         texts = ['a "b", c', " lead ", "cr\rlf\r\nend\n", "#not a comment", "\\", "𠮷", "", None]
+        links = ["https://records.example/1", "http://records.example", "HTTPS://x", "", None]
+        quantities = [1.0, 2.0, 0.5, 0.25, 12.0, 50.0, 0.0, -1.0, math.nan, math.inf, None]
         for claim_id in range(80):
             claim = (
                 pick(names),
@@ -240,7 +250,7 @@ class _Maker:
                 pick(["ruling", "charge", "research", "", None]),
                 pick(["Decided", "an OPINION piece", "opİnion", "", None]),
                 pick(texts),
-                pick(["https://records.example/1", "http://records.example", "HTTPS://x", "", None]),
+                pick(links),
                 pick([date(2024, 1, 1), date(2025, 6, 30), None]),
                 date(2026, 1, 1),
                 pick([1e6, 2.5e-7, 0.0, -0.0, math.nan, -math.inf, None]),
@@ -248,7 +258,7 @@ class _Maker:
             self.office.add("public_claims", (claim_id, *claim))
         for basket_id in range(25):
             for line_no in range(pick([1, 4, 12])):
-                quantity = pick([1.0, 2.0, 0.5, 0.25, 12.0, 50.0, 0.0, -1.0, math.nan, math.inf, None])
+                quantity = pick(quantities)
                 row = (basket_id, line_no, pick(names), pick(texts), quantity, basket_id in (3, 5))
                 self.office.add("basket_lines", *[row] * pick([1, 1, 2]))
 
@@ -257,14 +267,15 @@ class _Maker:
         office, pick = self.office, self.dice.choice
         for _, table_id, released_at, fetched_at, header in list(office.rows["downloads"]):
             other = pick([None, "", "<html>", '"Place","Thing",', header + ',"2030 May"'])
-            office.download(table_id, released_at, other, fetched_at + timedelta(hours=pick([0, 1])))
+            retried_at = fetched_at + timedelta(hours=pick([0, 1]))
+            office.download(table_id, released_at, other, retried_at)
             for poll in range(4):
                 stamp = released_at.isoformat()
-                odd_stamp = pick([stamp + "Z", stamp[:-3], "2026-02-30T00:00:00", stamp + "\n", None])
+                odd = pick([stamp + "Z", stamp[:-3], "2026-02-30T00:00:00", stamp + "\n", None])
                 listing = (
                     pick([f"{table_id}.px", f"{table_id}.px", table_id, f"{table_id}.px.px", None]),
                     pick(["t", "t", "t", "l", None]),
-                    pick([stamp, stamp, "2026-03-08T02:30:00", odd_stamp]),
+                    pick([stamp, stamp, "2026-03-08T02:30:00", odd]),
                     pick(["retail", "farmgate", "wholesale", "cpi", "Retail"]),
                     fetched_at + timedelta(days=poll // 2),
                 )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +14,9 @@ from pricetrail.settings import NATIONAL_CODE, PriceIndex
 from pricetrail.sources.tables import SCHEMAS
 
 NATION, NORTH, SOUTH = NATIONAL_CODE, "100000000", "200000000"
-DECEMBER, JANUARY, FEBRUARY = datetime(2025, 12, 5, 8), datetime(2026, 1, 6, 9), datetime(2026, 2, 4)
+DECEMBER = datetime(2025, 12, 5, 8)
+JANUARY = datetime(2026, 1, 6, 9)
+FEBRUARY = datetime(2026, 2, 4)
 
 LABELS = ("Geolocation", "Commodity")
 SPECIES_LABELS = ("Geolocation", "Species")
@@ -104,14 +106,15 @@ class Office:
 
 
 TIDY_YEARS = range(2018, 2026)
+TIDY_HEADER = [*LABELS, *months(*TIDY_YEARS)]
 TIDY_STAPLES = {"Bean": 40.0, "Leek": 25.0}
 
 
-def tidy_lines(price: Callable[[float, int], float]) -> list[str]:
-    """A line per staple and place, priced by the staple's level and the column's number."""
+def tidy_lines(part: float = 1.0) -> list[str]:
+    """A line per staple and place: a part of the staple's level, plus a season and a trend."""
     columns = range(len(months(*TIDY_YEARS)))
     return [
-        line(place, staple.upper(), *(f"{price(level, column):.2f}" for column in columns))
+        line(place, staple.upper(), *(f"{part * level + n % 13 + n / 10:.2f}" for n in columns))
         for staple, level in TIDY_STAPLES.items()
         for place in ("TAVELORA", "..North", "..Süd")
     ]
@@ -120,10 +123,9 @@ def tidy_lines(price: Callable[[float, int], float]) -> list[str]:
 def tidy_office() -> Office:
     """One December release per kind of table, with nothing wrong in it."""
     office = Office().with_places()
-    header = [*LABELS, *months(*TIDY_YEARS)]
-    for table_id, kind, part in [("R", "retail", 1), ("W", "wholesale", 0.7), ("F", "farmgate", 0.4)]:
-        lines = tidy_lines(lambda level, column, part=part: part * level + column % 13 + column / 10)
-        office.table(table_id, kind).release(table_id, DECEMBER, header, lines)
+    for kind, part in {"retail": 1.0, "wholesale": 0.7, "farmgate": 0.4}.items():
+        table_id = kind[0].upper()
+        office.table(table_id, kind).release(table_id, DECEMBER, TIDY_HEADER, tidy_lines(part))
 
     periods = index_months(*TIDY_YEARS)
     levels = [100 + column / 4 for column in range(len(periods))]

@@ -1,34 +1,23 @@
-"""Finding the library's queries, and comparing results."""
+"""Fetching and comparing results."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-import pricetrail
 from pricetrail import definitions
+from pricetrail.operators.combine import summary_frame
+from pricetrail.registry import QUERIES
 from pricetrail.sources.tables import SCHEMAS
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    files = sorted(Path(pricetrail.__file__).parent.glob("*/queries.py"))
-    modules = [importlib.import_module(f"pricetrail.{file.parent.name}.queries") for file in files]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 class Defined:
     """The results of the SQL definitions over one folder of tables, each worked out once."""
 
@@ -48,6 +37,30 @@ class Defined:
         return self.database.table(name).to_arrow_table()
 
 
+@contextmanager
+def running(
+    spark: SparkSession, folder: str, names: Iterable[str], options: dict[str, str] | None = None
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """The results of some queries, which run side by side, each in a session of its own."""
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in (options or {}).items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(8)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
+    """A small frame with the given rows."""
+    return summary_frame(spark, values, schema)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples with nulls first."""
     found = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
@@ -68,4 +81,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert left.is_null().equals(right.is_null()), name
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            assert left.equals(right), f"{name}: {left.combine_chunks().diff(right.combine_chunks())}"
+            assert left.equals(right), (name, left.combine_chunks().diff(right.combine_chunks()))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pricetrail import definitions
-from tests.support.results import Defined, all_queries, assert_same_rows
+from pricetrail.registry import QUERIES
+from tests.support.results import Defined, assert_same_rows, running
+
+DEFINED = [name for name in QUERIES if definitions.is_defined(name)]
 
-QUERIES = {name: query for name, query in all_queries().items() if definitions.is_defined(name)}
+# Nothing may depend on the session's time zone, so the odd tables are read in one with summer time.
+OPTIONS = {"odd_tables": {"spark.sql.session.timeZone": "America/Los_Angeles"}}
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
@@ -18,20 +20,15 @@ def results(request, spark):
     folder = request.getfixturevalue(request.param)
     tests = [item for item in request.session.items if "results" in item.fixturenames]
     wanted = [test.callspec.params for test in tests]
-
-    def run(name):
-        return QUERIES[name](spark.newSession(), folder).toArrow()
-
-    pool = ThreadPoolExecutor(6)
     names = [test["name"] for test in wanted if test["results"] == request.param]
-    yield {name: pool.submit(run, name) for name in names}, Defined(folder)
-    pool.shutdown(cancel_futures=True)
+    with running(spark, folder, names, OPTIONS.get(request.param)) as found:
+        yield found, Defined(folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(results, name):
-    running, defined = results
-    assert_same_rows(running[name].result(), defined[name])
+    found, defined = results
+    assert_same_rows(found[name].result(), defined[name])
 
 
 def test_a_definition_runs_on_its_own(tidy_tables):
