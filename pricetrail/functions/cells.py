@@ -43,7 +43,7 @@ def comma_count(text: str) -> str:
 
 def is_number(cell: str) -> str:
     """Whether a cell is a decimal number with no padding, plus sign or exponent."""
-    return rf"({cell} RLIKE r'^{_NUMBER}\z')"
+    return rf"(NOT startswith({cell}, '.') AND {cell} RLIKE r'^{_NUMBER}\z')"
 
 
 def is_plain(cells: str) -> str:
@@ -65,20 +65,24 @@ def is_missing_mark(cell: str, kind: str = "kind") -> str:
     return f"if({kind} = '{RETAIL}', {cell} IN {RETAIL_MARKS}, {cell} IN {ALL_MARKS})"
 
 
-def map_numbers(cells: str, result: str) -> str:
-    """For each ``cell``, at offset ``nth``: ``result`` if it is a number, else null."""
+def map_numbers(cells: str, result: str, chosen: str | None = None) -> str:
+    """For each ``cell``, at offset ``nth``: ``result`` if it is a number, else null.
+
+    It covers all the comma-separated ``cells``, or else an array of some ``chosen`` from them.
+    """
+    each = chosen or f"split({cells}, ',')"
 
     def mapped(test: Callable[[str], str]) -> str:
-        return f"transform(split({cells}, ','), (cell, nth) -> if({test('cell')}, {result}, NULL))"
+        return f"transform({each}, (cell, nth) -> if({test('cell')}, {result}, NULL))"
 
     return f"if({is_plain(cells)}, {mapped(is_plain_number)}, {mapped(is_number)})"
 
 
-def cell_values(cells: str, positive_only: bool = False) -> str:
-    """The number in each of the comma-separated cells, or null."""
+def cell_values(cells: str, chosen: str | None = None, positive_only: bool = False) -> str:
+    """The number in each of the comma-separated cells, or in each of some ``chosen``; else null."""
     value = "double(cell)"
     positive = f"if(cell >= '1' OR {value} > 0, {value}, NULL)"
-    return map_numbers(cells, positive if positive_only else value)
+    return map_numbers(cells, positive if positive_only else value, chosen)
 
 
 def all_readable(cells: str, kind: str = "kind") -> str:

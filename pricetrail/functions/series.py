@@ -8,22 +8,23 @@ A series is a struct of:
     start      the number of its first month
     prices     a price, or null, for each month from then on; a quarter's sits in its first month
     origins    the release and place level of each month's price, or one entry for all months
-    counts     how many lines priced each month; null if the series comes from a single line
+    counts     how many cells priced each month; null if no month can have had several
 """
 
 from __future__ import annotations
 
-SERIES_TYPE = """struct<
-    start: int,
-    prices: array<double>,
-    origins: array<struct<released_at: timestamp_ntz, geo_level: string>>,
-    counts: array<bigint>>"""
+# Years have four digits, so no series is longer.
+_MAX_MONTHS = 10_001 * 12
 
 
-def new_series(start: str, prices: str, released_at: str, geo_level: str) -> str:
-    """The series of a single line."""
-    origins = f"array(struct({released_at}, {geo_level}))"
-    return f"cast(struct({start}, {prices}, {origins}, NULL) AS {SERIES_TYPE})"
+def new_series(start: str, prices: str, origin: str, counts: str = "NULL") -> str:
+    """The series of one line. Its ``origin`` is a struct of ``released_at`` and ``geo_level``."""
+    return f"""struct(
+        {start} AS start,
+        {prices} AS prices,
+        array({origin}) AS origins,
+        cast({counts} AS array<bigint>) AS counts
+    )"""
 
 
 def price_at(series: str, month_no: str = "month_no") -> str:
@@ -31,41 +32,57 @@ def price_at(series: str, month_no: str = "month_no") -> str:
     return f"get({series}.prices, {month_no} - {series}.start)"
 
 
-def origin_at(series: str, month_no: str = "month_no") -> str:
-    """The ``released_at`` and ``geo_level`` of the price in a month that has one."""
-    return f"get({series}.origins, least({month_no} - {series}.start, size({series}.origins) - 1))"
+def prices_from(series: str, start: str) -> str:
+    """The prices as an array that begins with some month, to line up with another series."""
+    return _shifted(f"{series}.prices", f"{series}.start - ({start})")
+
+
+def origins_from(series: str, start: str, field: str = "released_at") -> str:
+    """Likewise each month's ``released_at`` or ``geo_level``. Unpriced months may have any."""
+    same_for_all = f"array_repeat({series}.origins[0].{field}, size({series}.prices))"
+    each = f"if(size({series}.origins) = 1, {same_for_all}, {series}.origins.{field})"
+    return _shifted(each, f"{series}.start - ({start})")
 
 
-def month_numbers(series: str, other: str | None = None) -> str:
-    """Every month of a series, or from the first to the last of two, of which one may be null."""
-    first, last = f"{series}.start", _last_month(series)
-    if other:
-        first, last = f"least({first}, {other}.start)", f"greatest({last}, {_last_month(other)})"
-    return f"sequence({first}, {last})"
+def month_numbers(one: str, other: str) -> str:
+    """Every month from the first to the last of two series, of which one may be null."""
+    ends = ", ".join(f"{series}.start + size({series}.prices)" for series in (one, other))
+    return f"sequence(least({one}.start, {other}.start), greatest({ends}) - 1)"
+
+
+def last_offset(prices: str) -> str:
+    """The offset of an array's last price, or null."""
+    return f"array_max(transform({prices}, (price, nth) -> if(price IS NULL, NULL, nth)))"
 
 
 def last_priced(series: str) -> str:
     """The number of the last month with a price, or null."""
-    offsets = f"transform({series}.prices, (price, nth) -> if(price IS NULL, NULL, nth))"
-    return f"({series}.start + array_max({offsets}))"
+    return f"({series}.start + {last_offset(f'{series}.prices')})"
 
 
 def overlay(one: str, other: str) -> str:
     """Two parts of a series as one. A month that both price is ambiguous, and gets no price."""
     months = month_numbers(one, other)
     counts = f"transform({months}, month_no -> {_count_at(one)} + {_count_at(other)})"
-    price = f"if(lines = 1, coalesce({price_at(one)}, {price_at(other)}), NULL)"
-    origin = f"if({price_at(one)} IS NULL, {origin_at(other)}, {origin_at(one)})"
+    price = f"if(count = 1, coalesce({price_at(one)}, {price_at(other)}), NULL)"
+    origin = f"if({price_at(one)} IS NULL, {_origin_at(other)}, {_origin_at(one)})"
     return f"""struct(
         least({one}.start, {other}.start) AS start,
-        zip_with({months}, {counts}, (month_no, lines) -> {price}) AS prices,
+        zip_with({months}, {counts}, (month_no, count) -> {price}) AS prices,
         transform({months}, month_no -> {origin}) AS origins,
         {counts} AS counts
     )"""
 
 
-def _last_month(series: str) -> str:
-    return f"{series}.start + size({series}.prices) - 1"
+def _shifted(array: str, places: str) -> str:
+    """The array moved right by so many nulls, or left by dropping entries if that is negative."""
+    padded = f"concat(array_repeat(NULL, {places}), {array})"
+    return f"slice({padded}, 1 - least({places}, 0), {_MAX_MONTHS})"
+
+
+def _origin_at(series: str) -> str:
+    """Never null, not even outside the series, so that the type of ``origins`` stays the same."""
+    return f"coalesce(get({series}.origins, month_no - {series}.start), {series}.origins[0])"
 
 
 def _count_at(series: str) -> str:

@@ -15,7 +15,7 @@ from pricetrail.functions.amounts import is_finite
 from pricetrail.models.retail import official_places
 from pricetrail.settings import CHANGE_ONLY, FARMGATE, NATIONAL_CODE, RETAIL, WHOLESALE
 from pricetrail.staging.lines import latest
-from pricetrail.staging.series import one_per_series
+from pricetrail.staging.series import line_series, one_per_series
 
 SERIES_KEY = ["staple", "geo_code"]
 
@@ -72,12 +72,9 @@ def staple_chains(
     def of_step(step: str, column: str) -> Column:
         return F.expr(f"first({column}) FILTER (WHERE step = '{step}')")
 
-    series = one_per_series(
-        _staple_lines(lines, places, products, steps),
-        key=[*SERIES_KEY, "step", *_FARM_PRODUCT],
-        partition_by=["staple"],
-        positive_only=True,
-    )
+    matched = _staple_lines(lines, places, products, steps)
+    parts = line_series(matched, *SERIES_KEY, "step", *_FARM_PRODUCT, positive_only=True)
+    series = one_per_series(parts, partition_by=["staple"])
     return series.groupBy(*SERIES_KEY).agg(
         *(of_step(FARMGATE, column).alias(column) for column in _FARM_PRODUCT),
         *(of_step(step, "series").alias(step) for step in steps),

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricetrail.functions.periods import month_of
-from pricetrail.functions.series import month_numbers, origin_at, price_at
+from pricetrail.functions.series import last_offset, origins_from, prices_from
 from pricetrail.models.exclusions import is_excluded, with_exclusions
 from pricetrail.models.staples import with_farm_commodity
 from pricetrail.settings import FARMGATE, RETAIL, WHOLESALE
+from pricetrail.staging.series import explode_months
 
-_QUARTER = ["month_no", "month_no + 1", "month_no + 2"]
+_START = f"{FARMGATE}.start"
+_QUARTER = (_START, f"{_START} + 1", f"{_START} + 2")
 
 _MART_COLUMNS = [
     "month",
@@ -59,40 +61,48 @@ def farmer_shares(chains: DataFrame, share_exclusions: DataFrame) -> DataFrame:
     The wholesale price, and with it the traders' and stores' cuts, is null unless it covers the
     period too. ``is_latest`` marks each series' last row. Nothing is clipped or rounded.
     """
-    has_share = f"""
-        {price_at(FARMGATE)} IS NOT NULL AND {_period_price(RETAIL)} IS NOT NULL
-        AND NOT {is_excluded(month_of())}"""
-    periods = (
-        with_exclusions(chains, share_exclusions)
-        .selectExpr("*", f"filter({month_numbers(FARMGATE)}, month_no -> {has_share}) AS starts")
-        .selectExpr("*", "posexplode(reverse(starts)) AS (later_periods, month_no)")
+    covered = f"zip_with({FARMGATE}.prices, store, (farm, store) -> if(store IS NULL, NULL, farm))"
+    excluded = is_excluded(month_of(f"{_START} + nth"))
+    counted = with_exclusions(chains, share_exclusions).selectExpr(
+        "*",
+        f"{_period_prices(RETAIL)} AS store",
+        f"transform({covered}, (farm, nth) -> if({excluded}, NULL, farm)) AS farm",
+        f"{last_offset('farm')} AS last_nth",
+    )
+    periods = explode_months(
+        counted,
+        _START,
+        farmgate_price="farm",
+        retail_price="store",
+        wholesale_price=_period_prices(WHOLESALE),
+        farmgate_released_at=origins_from(FARMGATE, _START),
+        retail_released_at=_period_releases(RETAIL),
+        wholesale_release=_period_releases(WHOLESALE),
     )
     shares = periods.selectExpr(
         "*",
-        f"{month_of()} AS month",
-        f"{price_at(FARMGATE)} AS farmgate_price",
-        f"{_period_price(RETAIL)} AS retail_price",
-        f"{_period_price(WHOLESALE)} AS wholesale_price",
         "farmgate_price / retail_yield AS farmgate_equivalent",
         "farmgate_equivalent / retail_price AS farmer_share",
         "retail_price - farmgate_equivalent AS price_gap",
         "wholesale_price - farmgate_equivalent AS trader_cut",
         "retail_price - wholesale_price AS store_cut",
-        f"{origin_at(FARMGATE)}.released_at AS farmgate_released_at",
-        f"{_period_release(RETAIL)} AS retail_released_at",
-        f"if(wholesale_price IS NULL, NULL, {_period_release(WHOLESALE)}) AS wholesale_released_at",
-        "later_periods = 0 AS is_latest",
+        "if(wholesale_price IS NULL, NULL, wholesale_release) AS wholesale_released_at",
+        "nth <=> last_nth AS is_latest",
     )
-    return shares.selectExpr(*(name for name in _MART_COLUMNS if name in shares.columns))
+    present = set(shares.columns)
+    return shares.selectExpr(*(name for name in _MART_COLUMNS if name in present))
 
 
-def _period_price(series: str) -> str:
-    """A monthly series' mean over the farm price's period; null if it lacks any of the months."""
-    prices = [price_at(series, month_no) for month_no in _QUARTER]
-    return f"if(months_in_period = 1, {prices[0]}, ({' + '.join(prices)}) / {len(prices)})"
+def _period_prices(step: str) -> str:
+    """A monthly series' mean over each period of the farm series; null if it lacks any month."""
+    first, second, third = (prices_from(step, start) for start in _QUARTER)
+    two = f"zip_with({first}, {second}, (x, y) -> x + y)"
+    return f"if(months_in_period = 1, {first}, zip_with({two}, {third}, (x, y) -> (x + y) / 3))"
 
 
-def _period_release(series: str) -> str:
-    """The latest release behind a :func:`_period_price`."""
-    releases = [f"{origin_at(series, month_no)}.released_at" for month_no in _QUARTER]
-    return f"if(months_in_period = 1, {releases[0]}, greatest({', '.join(releases)}))"
+def _period_releases(step: str) -> str:
+    """The latest release behind each of the :func:`_period_prices`."""
+    first, second, third = (origins_from(step, start) for start in _QUARTER)
+    later = "(x, y) -> greatest(x, y)"
+    latest = f"zip_with(zip_with({first}, {second}, {later}), {third}, {later})"
+    return f"if(months_in_period = 1, {first}, {latest})"

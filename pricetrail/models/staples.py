@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricetrail.functions.places import IS_NATIONAL
-from pricetrail.functions.series import origin_at, price_at
+from pricetrail.functions.series import origins_from, prices_from
 from pricetrail.models.exclusions import is_excluded, with_exclusions
 from pricetrail.settings import CHANGE_ONLY, FARMGATE, RETAIL, WHOLESALE
 from pricetrail.staging.lines import of_kind
@@ -28,20 +28,30 @@ def staple_prices(chains: DataFrame, geolocations: DataFrame, staples: DataFrame
         .join(staples.select("staple", "category", "unit"), "staple")
         .join(geolocations.select("geo_code", "geolocation", "region_code"), "geo_code")
     )
-    return explode_prices(described, RETAIL).selectExpr(
+    start = f"{RETAIL}.start"
+    prices = explode_prices(
+        described,
+        RETAIL,
+        geo_level=origins_from(RETAIL, start, "geo_level"),
+        released_at=origins_from(RETAIL, start),
+        price_month_ago=prices_from(RETAIL, f"{start} - 1"),
+        price_year_ago=prices_from(RETAIL, f"{start} - 12"),
+        national_price=prices_from("nation", start),
+    )
+    return prices.selectExpr(
         "month",
         "geo_code",
         "geolocation",
-        f"{origin_at(RETAIL)}.geo_level AS geo_level",
+        "geo_level",
         "region_code",
         "staple",
         "category",
         "unit",
         "price",
-        f"{origin_at(RETAIL)}.released_at AS released_at",
-        f"{price_at(RETAIL, 'month_no - 1')} AS price_month_ago",
-        f"{price_at(RETAIL, 'month_no - 12')} AS price_year_ago",
-        f"{price_at('nation')} AS national_price",
+        "released_at",
+        "price_month_ago",
+        "price_year_ago",
+        "national_price",
         "price / price_month_ago - 1 AS change_month",
         "price / price_year_ago - 1 AS change_year",
         "price / national_price - 1 AS vs_national",
@@ -62,30 +72,33 @@ def farm_prices(
     ``farmgate_equivalent`` is what the farmer gets per unit of the product that the store sells.
     """
     farmed = with_exclusions(with_farm_commodity(chains, commodity_maps), share_exclusions)
-    counted = explode_prices(farmed, FARMGATE).where(f"NOT {is_excluded()}")
+    counted = _released_prices(farmed, FARMGATE).where(f"NOT {is_excluded()}")
     return counted.selectExpr(
         *PRICE_KEY,
         "months_in_period",
         "farmgate_commodity",
         "price AS farmgate_price",
         "price / retail_yield AS farmgate_equivalent",
-        f"{origin_at(FARMGATE)}.released_at AS farmgate_released_at",
+        "released_at AS farmgate_released_at",
     )
 
 
 def wholesale_prices(chains: DataFrame) -> DataFrame:
     """The wholesale prices."""
-    return explode_prices(chains, WHOLESALE).selectExpr(
-        *PRICE_KEY,
-        "price AS wholesale_price",
-        f"{origin_at(WHOLESALE)}.released_at AS wholesale_released_at",
+    return _released_prices(chains, WHOLESALE).selectExpr(
+        *PRICE_KEY, "price AS wholesale_price", "released_at AS wholesale_released_at"
     )
 
 
 def change_only_monthly(chains: DataFrame, commodity_maps: DataFrame) -> DataFrame:
     """National farm and store prices of foods whose two products compare only as changes."""
     words = of_kind(commodity_maps, CHANGE_ONLY).select("staple", *PRODUCT_WORDS)
-    prices = explode_prices(chains.join(words, "staple"), CHANGE_ONLY).selectExpr(
-        "month", "staple", "price AS farm", f"{price_at(RETAIL)} AS store", *PRODUCT_WORDS
+    store = prices_from(RETAIL, f"{CHANGE_ONLY}.start")
+    prices = explode_prices(chains.join(words, "staple"), CHANGE_ONLY, store=store)
+    return prices.where("store IS NOT NULL").selectExpr(
+        "month", "staple", "price AS farm", "store", *PRODUCT_WORDS
     )
-    return prices.where("store IS NOT NULL")
+
+
+def _released_prices(chains: DataFrame, step: str) -> DataFrame:
+    return explode_prices(chains, step, released_at=origins_from(step, f"{step}.start"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,10 @@ from pricetrail.sources.scratch import measured
 
 TOLERANCE = 1e-9
 
+# Checksums round numbers to two grids. Near-equal numbers may straddle a step of one, but never of
+# both. The offsets are irrational, because round numbers and simple fractions are common.
+_GRID_OFFSETS = (math.pi % 1, math.pi % 1 + 0.5)
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -42,15 +47,16 @@ class Comparison:
         tables that mostly agree never have to be joined row by row.
         """
         block = list(block)
-        terms = [*self.key]
-        for name, kind in self._compared_columns():
-            value = f"rint({name} / {TOLERANCE})" if kind == "double" else name
-            terms += [value, f"isnull({name})"]
-        checksum = f"struct(count(*) AS rows, bit_xor(xxhash64({', '.join(terms)})) AS bits)"
-        actual = self.actual.groupBy(block).agg(F.expr(f"{checksum} AS actual"))
-        expected = self.expected.groupBy(block).agg(F.expr(f"{checksum} AS expected"))
+        first, second = (self._checksum(block, offset) for offset in _GRID_OFFSETS)
+        digest = f"struct(count(*) AS rows, {first} AS first, {second} AS second)"
+        actual = self.actual.groupBy(block).agg(F.expr(f"{digest} AS actual"))
+        expected = self.expected.groupBy(block).agg(F.expr(f"{digest} AS expected"))
+        agrees = """(
+            actual.rows = expected.rows
+            AND (actual.first = expected.first OR actual.second = expected.second)
+        ) IS TRUE AS agrees"""
         blocks, settled, open_blocks = measured(
-            actual.join(expected, block, "full").selectExpr("*", "actual <=> expected AS agrees"),
+            actual.join(expected, block, "full").selectExpr("*", agrees),
             "coalesce(sum(if(agrees, actual.rows, 0)), 0)",
             "count_if(NOT agrees)",
         )
@@ -77,6 +83,14 @@ class Comparison:
         both = actual.join(expected, list(self.key), "full")
         return both.selectExpr("*", f"{' OR '.join(reasons)} AS differs")
 
+    def _checksum(self, block: Sequence[str], offset: float) -> str:
+        """An aggregate over a block's rows, with numbers rounded to steps of the tolerance."""
+        terms = [name for name in self.key if name not in block]
+        for name, kind in self._compared_columns():
+            value = f"rint({name} / {TOLERANCE} + {offset}D)" if kind == "double" else name
+            terms += [value, f"isnull({name})"]
+        return f"bit_xor(xxhash64({', '.join(terms)}))"
+
     def _compared_columns(self) -> list[tuple[str, str]]:
         return [(name, kind) for name, kind in self.expected.dtypes if name not in self.key]
 

@@ -12,8 +12,8 @@ from pricetrail.sources.scratch import measured
 
 # Sized for values of about a kilobyte: the most of one key that are ever gathered in one place,
 # how many of a hot key share a salt, and the least and most that are worth a task.
-MAX_GROUP_ROWS = 25_000
-SALTED_GROUP_ROWS = 500
+MAX_GROUP_ROWS = 4000
+SALTED_GROUP_ROWS = 250
 _MIN_TASK_ROWS = 200
 _MAX_TASK_ROWS = 100_000
 

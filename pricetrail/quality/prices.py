@@ -16,10 +16,11 @@ from pricetrail.models.exclusions import is_excluded, with_exclusions
 from pricetrail.models.staples import PRICE_KEY, store_prices
 from pricetrail.operators.combine import union_all
 from pricetrail.operators.coverage import missing_members
+from pricetrail.operators.lookup import Lookup
 from pricetrail.operators.offsets import in_month_order
 from pricetrail.settings import FARMGATE, RETAIL, WHOLESALE
-from pricetrail.staging.lines import latest, priced_rows
-from pricetrail.staging.series import ambiguous_months, one_per_series
+from pricetrail.staging.lines import LINE_KEY, latest, priced_rows
+from pricetrail.staging.series import ambiguous_months, explode_prices, line_series, one_per_series
 
 # A price that grows or shrinks by more than this factor at once usually has a misplaced point.
 JUMP_FACTOR = 2
@@ -34,7 +35,8 @@ def repeated_keys(
     excluded farm prices, which are never used, are not reported.
     """
     key = ["commodity", "geo_code"]
-    store = one_per_series(retail_lines.where("geo_code IS NOT NULL"), key, partition_by=key)
+    suspects = _maybe_repeated(retail_lines.where("geo_code IS NOT NULL"), key)
+    store = one_per_series(line_series(suspects, *key), partition_by=key)
     upstream = chains.unpivot(SERIES_KEY, [FARMGATE, WHOLESALE], "kind", "series")
     products = union_all(
         [
@@ -47,6 +49,14 @@ def repeated_keys(
     return repeated.select("kind", "month", "geo_code", "product", "row_count")
 
 
+def _maybe_repeated(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The lines of the few series that have several lines or an unusual header."""
+    line = "struct(table_id, line_no)"
+    is_suspect = f"min({line}) <> max({line}) OR count(odd_month_nos) > 0 AS is_suspect"
+    suspects = lines.groupBy(key).agg(F.expr(is_suspect)).where("is_suspect").select(key)
+    return lines.join(Lookup.of(suspects).for_join(), key, "semi")
+
+
 def nonpositive_prices(retail_lines: DataFrame) -> DataFrame:
     """Store prices of zero or less. Elsewhere a zero only means that nothing was sold."""
     suspects = retail_lines.where(may_hold_nonpositive("cells"))
@@ -72,13 +82,10 @@ def impossible_shares(shares: DataFrame) -> DataFrame:
 
 def price_jumps(retail_lines: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
     """National store prices far from the commodity's last unambiguous one."""
-    sole = (
-        priced_rows(retail_lines.where("geo_level = 'national'"), "geo_code", "commodity")
-        .groupBy("commodity", "month")
-        .agg(F.count("*").alias("prices"), F.max("price").alias("price"))
-        .where("prices = 1")
-    )
-    paired = sole.selectExpr(
+    national = retail_lines.where("geo_level = 'national'")
+    parts = line_series(national, "commodity", line_key=[*LINE_KEY, "geo_code"])
+    series = one_per_series(parts, partition_by=["commodity"])
+    paired = explode_prices(series, "series").selectExpr(
         "commodity",
         "month",
         "price",

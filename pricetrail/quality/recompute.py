@@ -185,7 +185,7 @@ def comparisons(build: Build) -> dict[str, Comparison]:
 
 
 def _stores(build: Build) -> dict[str, Comparison]:
-    prices = store_prices(build.chains(RETAIL).repartition("staple"))
+    prices = store_prices(_by_staple(build.chains(RETAIL)))
     again = build.tables.spark.sql(_YEARLY_STORE_CHANGE, prices=prices)
     changes = Comparison(build.staple_prices, again, PRICE_KEY)
     return {"staple_changes": changes.narrowed(SERIES_KEY)}
@@ -244,10 +244,15 @@ def _shares_again(build: Build, chains: DataFrame) -> DataFrame:
 def _plain_prices(chains: DataFrame) -> DataFrame:
     """One row per ``price`` of any ``step``; ``span`` is the months in its chain's farm period."""
     chain = [*SERIES_KEY, F.col("months_in_period").alias("span")]
-    series = chains.unpivot(chain, list(STEPS), "step", "series").repartition("staple")
+    series = _by_staple(chains.unpivot(chain, list(STEPS), "step", "series"))
     return explode_prices(series, "series").select(*PRICE_KEY, "span", "step", "price")
 
 
+def _by_staple(series: DataFrame) -> DataFrame:
+    """Shuffle whole series now, so that the far more numerous prices need not be shuffled later."""
+    return series.repartition(max(series.rdd.getNumPartitions(), 2), "staple")
+
+
 def _as_rules(compared: dict[str, Comparison]) -> rules.Rules:
     return {
         name: rules.holds(x.side_by_side(), [*x.key, "actual", "expected"], ~F.col("differs"))

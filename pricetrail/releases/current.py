@@ -43,8 +43,9 @@ class CurrentPrices:
 
     def read(self) -> DataFrame:
         """One row per price, with the release that last inserted or changed it."""
-        prices = explode_prices(self._series(self.applied()), "stored")
-        return prices.selectExpr(*SERIES, "month", "price", "stored.changed_at[nth] AS changed_at")
+        series = self._series(self.applied())
+        prices = explode_prices(series, "stored", changed_at="stored.changed_at")
+        return prices.select(*SERIES, "month", "price", "changed_at")
 
     def merge(self, batch: Feed) -> None:
         """Apply each retail table's newest snapshot in the batch, unless a later one is stored.

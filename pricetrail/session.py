@@ -33,8 +33,12 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),
-        # Lines cost far more to parse than to read, so even a few megabytes are worth sharing out.
-        "spark.sql.files.openCostInBytes": "512k",
+        # Lines cost far more to parse than to read, so tasks get less of them, within reason.
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.maxPartitionNum": "500000",
+        # Likewise a shuffled series is small, but unfolds into a hundred rows.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Streams remember every line and release they have seen, which outgrows the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

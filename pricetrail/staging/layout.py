@@ -25,9 +25,10 @@ def period_names() -> str:
 def with_layout(catalog: DataFrame) -> DataFrame:
     """Read each snapshot's ``header_line`` once, so that no line or cell has to, and drop it.
 
-    Adds ``place_is_second``, the ``cell_count`` of a sound line, and the :data:`CALENDAR` columns.
-    ``year_width`` is the number of columns per year. ``odd_month_nos`` is null for a usual header;
-    for any other it gives each column's month, or null for a column that is not staged.
+    Adds ``place_is_second``, the ``cell_count`` of a sound line, the ``first_month_no``, the
+    ``months_in_period`` and the ``year_width`` in columns. Two more are null for a usual header:
+    ``odd_month_nos`` has each cell's month, or null if it is not staged, and ``odd_offsets`` has
+    the cells of each month from the first on.
     """
     year_names = f"""CASE
         WHEN is_quarterly THEN array{periods.QUARTERLY_YEAR}
@@ -44,14 +45,21 @@ def with_layout(catalog: DataFrame) -> DataFrame:
         f"{_year_of('period_text')} AS first_year",
         f"{comma_count('header_line')} - 1 AS cell_count",
     )
-    return read.selectExpr(
+    dated = read.selectExpr("*", f"if({_is_usual()}, NULL, {_month_numbers()}) AS odd_month_nos")
+    first_month_no = f"coalesce(array_min(odd_month_nos), {periods.january_number('first_year')})"
+    odd_offsets = """transform(
+        sequence(array_min(odd_month_nos), array_max(odd_month_nos)),
+        month_no -> filter(sequence(0, cell_count - 1), nth -> odd_month_nos[nth] = month_no)
+    )"""
+    return dated.selectExpr(
         *(name for name in catalog.columns if name != "header_line"),
         "get(names, 1) <=> 'Geolocation' AS place_is_second",
         "cell_count",
-        f"{periods.january_number('first_year')} AS first_month_no",
+        f"{first_month_no} AS first_month_no",
         "months_in_period",
         "size(year_names) AS year_width",
-        f"if({_is_usual()}, NULL, {_month_numbers()}) AS odd_month_nos",
+        "odd_month_nos",
+        f"{odd_offsets} AS odd_offsets",
     )
 
 

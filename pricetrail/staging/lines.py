@@ -71,7 +71,7 @@ def stage_lines(split: DataFrame) -> DataFrame:
     used = f"NOT is_regional OR indent <= {places.REGION_INDENT} OR cells IS NULL"
     # A generator runs once per line. Plain columns would be parsed again in every later filter.
     generator = f"inline(if({used}, array({staged}), NULL))"
-    return named.selectExpr(*LINE_KEY, "kind", *RELEASE_ORDER, *CALENDAR, generator)
+    return named.selectExpr(*LINE_KEY, "kind", *RELEASE_ORDER, *CALENDAR, "odd_offsets", generator)
 
 
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:

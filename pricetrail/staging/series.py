@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,56 +12,80 @@ from pricetrail.functions.series import new_series, overlay
 from pricetrail.operators.folding import fold_by_key
 from pricetrail.staging.lines import LINE_KEY
 
-# A usual line's values without the yearly averages, and with quarters three entries apart.
-_PERIODS = """flatten(transform(
-    sequence(1, size(values), year_width), january -> slice(values, january, year_width - 1)
-))"""
-_BY_MONTH = f"""if(
-    months_in_period = 1, {_PERIODS}, flatten(transform({_PERIODS}, x -> array(x, NULL, NULL)))
+# A usual line's cells, one per month: two blanks follow each quarter, and yearly averages go.
+_CELLS_BY_MONTH = """filter(
+    split(if(months_in_period = 1, cells, replace(cells, ',', ',,,')), ','),
+    (cell, nth) -> nth % (12 + months_in_period) < 12
 )"""
 
 
-def line_series(lines: DataFrame, *columns: str, positive_only: bool = False) -> DataFrame:
+def line_series(
+    lines: DataFrame, *columns: str, line_key: Sequence[str] = LINE_KEY, positive_only: bool = False
+) -> DataFrame:
     """The named columns with each sound line's ``series``, and an ``item_id`` that names it.
 
-    A line under an unusual header, which may name a month twice, gives one series per cell.
+    With ``positive_only``, other numbers do not count as prices.
     """
-    of_line = partial(new_series, released_at="released_at", geo_level="geo_level")
-    of_cell = f"if(month_no IS NULL, NULL, {of_line('month_no', 'array(value)')})"
-    parts = f"""CASE
-        WHEN values IS NULL THEN NULL
-        WHEN odd_month_nos IS NULL THEN array({of_line("first_month_no", _BY_MONTH)})
-        ELSE array_compact(zip_with(odd_month_nos, values, (month_no, value) -> {of_cell}))
-    END"""
+    origin = "struct(released_at, geo_level)"
+    usual_prices = cell_values("cells", _CELLS_BY_MONTH, positive_only)
+    usual = new_series("first_month_no", usual_prices, origin)
+
+    # An unusual header may name months in any order, and even twice. The outer transform only
+    # gives the line's values a name, so that they are parsed once and not once per month.
+    values_by_month = f"""transform(
+        array({cell_values("cells", positive_only=positive_only)}),
+        values -> transform(odd_offsets, each -> array_compact(transform(each, n -> values[n])))
+    )[0]"""
+    sole_prices = "transform(odd_values, each -> if(size(each) = 1, each[0], NULL))"
+    counts = "transform(odd_values, each -> size(each))"
+    odd = new_series("first_month_no", sole_prices, origin, counts)
+
+    has_months = "cells IS NOT NULL AND (odd_month_nos IS NULL OR odd_offsets IS NOT NULL)"
     return (
-        lines.selectExpr("*", f"{cell_values('cells', positive_only)} AS values")
-        .selectExpr("*", f"posexplode({parts}) AS (part_no, series)")
-        .selectExpr(*columns, f"struct({', '.join(LINE_KEY)}, part_no) AS item_id", "series")
+        lines.where(has_months)
+        .selectExpr("*", f"if(odd_offsets IS NULL, NULL, {values_by_month}) AS odd_values")
+        .selectExpr(
+            *columns,
+            f"struct({', '.join(line_key)}) AS item_id",
+            f"if(odd_values IS NULL, {usual}, {odd}) AS series",
+        )
     )
 
 
-def one_per_series(
-    lines: DataFrame, key: Sequence[str], partition_by: Sequence[str], positive_only: bool = False
-) -> DataFrame:
-    """One row per key, with the ``series`` of all its lines laid over each other.
+def one_per_series(parts: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The :func:`line_series` that agree in all their named columns, laid over each other.
 
     A month that two lines price is left without a price, even if they agree. A line that was merely
-    delivered twice counts once. With ``positive_only``, other numbers do not count as prices.
+    delivered twice counts once.
     """
-    parts = line_series(lines, *key, positive_only=positive_only)
     return fold_by_key(parts, "series", overlay, partition_by)
 
 
-def explode_prices(frame: DataFrame, series: str) -> DataFrame:
-    """Each row once per ``price`` of one of its series, with the ``month`` and ``month_no``."""
-    return _explode_months(frame, series, "prices", "price").where("price IS NOT NULL")
+def explode_months(frame: DataFrame, start: str, **arrays: str) -> DataFrame:
+    """Each row once per ``month`` in which the first array has a value, with every array's entry.
+
+    The arrays are SQL, and all begin with the month numbered ``start``. They are worked out once
+    per row, which leaves next to nothing to do per month.
+    """
+    leading, *others = arrays
+    lined_up = frame.selectExpr(
+        "*", f"{month_of(start)} AS _first", *(f"{sql} AS _{name}" for name, sql in arrays.items())
+    )
+    # Before an inner explode, Spark would add a filter that works the array out a second time.
+    exploded = lined_up.selectExpr("*", f"posexplode_outer(_{leading}) AS (nth, {leading})")
+    return exploded.where(f"{leading} IS NOT NULL").selectExpr(
+        "*",
+        "add_months(_first, nth) AS month",
+        *(f"get(_{name}, nth) AS {name}" for name in others),
+    )
+
+
+def explode_prices(frame: DataFrame, series: str, **arrays: str) -> DataFrame:
+    """:func:`explode_months` for each ``price`` of a series, and arrays lined up with it."""
+    return explode_months(frame, f"{series}.start", price=f"{series}.prices", **arrays)
 
 
 def ambiguous_months(frame: DataFrame, series: str) -> DataFrame:
     """Each row once per ``month`` that several lines priced, with their number as ``row_count``."""
-    return _explode_months(frame, series, "counts", "row_count").where("row_count > 1")
-
-
-def _explode_months(frame: DataFrame, series: str, field: str, name: str) -> DataFrame:
-    exploded = frame.selectExpr("*", f"posexplode({series}.{field}) AS (nth, {name})")
-    return exploded.selectExpr("*", f"{series}.start + nth AS month_no", f"{month_of()} AS month")
+    counted = explode_months(frame, f"{series}.start", row_count=f"{series}.counts")
+    return counted.where("row_count > 1")

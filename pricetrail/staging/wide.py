@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.cells import ALL_MARKS, cell_values, column_names
 from pricetrail.operators.lookup import Lookup
+from pricetrail.sources.scratch import checkpointed
 from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
 from pricetrail.staging.layout import period_names
@@ -22,16 +23,18 @@ def series_coverage(landed: Feed) -> DataFrame:
     measured = lines.selectExpr(
         *series,
         "cell_count",
-        "array_compact(transform(values, (value, nth) -> if(value IS NULL, NULL, nth))) AS offsets",
-        "aggregate(values, double(NULL), (sum, value) -> coalesce(sum + value, sum, value)) AS sum",
+        "array_compact(values) AS present",
+        "if(size(present) > 0, aggregate(present, 0D, (sum, value) -> sum + value), NULL) AS sum",
+        "int(array_position(values, get(present, 0))) - 1 AS first",
+        "cell_count - int(array_position(reverse(values), try_element_at(present, -1))) AS last",
     )
     totals = measured.groupBy(*series).agg(
         F.expr("count(*) AS line_count"),
         F.expr("sum(cell_count) AS cell_count"),
-        F.expr("sum(size(offsets)) AS value_count"),
+        F.expr("sum(size(present)) AS value_count"),
         F.expr("sum(sum) AS value_sum"),
-        F.expr("min(array_min(offsets)) AS first"),
-        F.expr("max(array_max(offsets)) AS last"),
+        F.expr("min(first) AS first"),
+        F.expr("max(last) AS last"),
     )
     headers = landed.catalog.selectExpr(*SNAPSHOT_KEY, f"{period_names()} AS periods")
     return totals.join(Lookup.of(headers).for_join(), SNAPSHOT_KEY).selectExpr(
@@ -46,11 +49,16 @@ def wide_lines(landed: Feed) -> DataFrame:
 
     Headers are united by name, so a column that a snapshot lacks is null, as are missing marks.
     """
-    names = _united_names(landed.catalog)
-    catalog = landed.catalog.withColumn("united", F.split(F.lower(F.lit(",".join(names))), ","))
-    own = catalog.selectExpr("*", f"explode(array({column_names('lower(header_line)')})) AS own")
-    offsets = "transform(united, name -> int(array_position(own, name)) - 1) AS offsets"
-    placed = Feed(own.selectExpr("* EXCEPT (united, own)", offsets), landed.lines)
+    headers = checkpointed(
+        landed.catalog.select("header_line")
+        .distinct()
+        .selectExpr("*", f"{column_names('lower(header_line)')} AS own")
+    )
+    names = _united_names(headers)
+    united = F.split(F.lower(F.lit(",".join(names))), ",")
+    offsets = F.transform(united, lambda name: F.array_position("own", name).cast("int") - 1)
+    positions = headers.select("header_line", offsets.alias("offsets"))
+    placed = Feed(landed.catalog.join(positions, "header_line"), landed.lines)
 
     labels = "if(place_is_second, array(commodity, place), array(place, commodity))"
     cells = f"transform(split(cells, ','), cell -> if(cell IN {ALL_MARKS}, NULL, cell))"
@@ -66,9 +74,8 @@ def _sound_lines(feed: Feed) -> DataFrame:
     return feed.split_lines.where("cells IS NOT NULL")
 
 
-def _united_names(catalog: DataFrame) -> list[str]:
+def _united_names(headers: DataFrame) -> list[str]:
     """Every column name of any header, from left to right. As in SQL, case makes no difference."""
-    headers = catalog.select("header_line").distinct()
     named = headers.selectExpr(f"posexplode({column_names('header_line')}) AS (offset, name)")
     names = (
         named.where(~F.lower("name").isin("", *SNAPSHOT_KEY))

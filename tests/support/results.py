@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -47,7 +48,9 @@ def running(
         session = spark.newSession()
         for key, value in (options or {}).items():
             session.conf.set(key, value)
-        return QUERIES[name](session, folder).toArrow()
+        result = QUERIES[name](session, folder)
+        assert_scalable(plan_of(result))
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(8)
     try:
@@ -56,6 +59,17 @@ def running(
         pool.shutdown(cancel_futures=True)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan, as ``explain`` would print it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(plan: str) -> None:
+    """No join pairs all rows, no Python runs row by row, and no filter repeats work on arrays."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"- Filter .*lambdafunction\([^)]*lambdafunction", plan)
+
+
 def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
     """A small frame with the given rows."""
     return summary_frame(spark, values, schema)

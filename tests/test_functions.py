@@ -120,7 +120,7 @@ def test_largest_remainders_add_up_and_serve_ties_in_order(evaluate):
 
 def test_overlay_is_the_same_in_any_order_and_drops_ambiguous_months(spark):
     def line(start, prices, level):
-        return series.new_series(str(start), f"array({prices})", "NULL", f"'{level}'")
+        return series.new_series(str(start), f"array({prices})", f"struct('{level}' AS geo_level)")
 
     parts = spark.sql(
         f"""SELECT explode(array(struct(
