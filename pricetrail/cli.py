@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from pricetrail.plans import views
@@ -37,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(get_session(), args)
     except (FileNotFoundError, views.RefusedStatement) as error:
         print(error, file=sys.stderr)
-        return EXIT_UNUSABLE_REQUEST
+    except AnalysisException as error:
+        # The lines after the first show Spark's plan, which does not help with a typing error.
+        print(str(error).splitlines()[0], file=sys.stderr)
+    return EXIT_UNUSABLE_REQUEST
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -64,7 +68,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    views.query(spark, args.lake, args.statement).show(args.rows, truncate=False)
+    views.query(spark, args.lake, args.statement, args.newest).show(args.rows, truncate=False)
     return 0
 
 
@@ -113,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--tables", required=True, help="folder of the input tables")
-    query.add_argument("--lake", help="where a figure reads its marts, or a mart is written")
+    query.add_argument("--lake", help="lake whose published marts a figure is read from")
     query.add_argument("--store", help="where a stream or merge keeps its table between runs")
     query.add_argument("--out", help="new folder to write the result to, as Parquet")
     query.add_argument("--rows", type=int, default=100, help="how many rows to print otherwise")
@@ -122,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help=f"query the views {', '.join(views.VIEWS)}")
     sql.add_argument("--lake", required=True, help="root folder of the lake")
     sql.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    sql.add_argument("--newest", type=int, help="limit raw to so many releases of each table")
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)
     return parser

@@ -62,14 +62,18 @@ def last_priced(series: str) -> str:
 
 def overlay(one: str, other: str) -> str:
     """Two parts of a series as one. A month that both price is ambiguous, and gets no price."""
-    months = month_numbers(one, other)
-    counts = f"transform({months}, month_no -> {_count_at(one)} + {_count_at(other)})"
-    price = f"if(count = 1, coalesce({price_at(one)}, {price_at(other)}), NULL)"
-    origin = f"if({price_at(one)} IS NULL, {_origin_at(other)}, {_origin_at(one)})"
+    start = f"least({one}.start, {other}.start)"
+    own, others = prices_from(one, start), prices_from(other, start)
+    either = f"zip_with({own}, {others}, (x, y) -> coalesce(x, y))"
+    both_counts = f"{_counts_from(one, start)}, {_counts_from(other, start)}"
+    counts = f"zip_with({both_counts}, (x, y) -> coalesce(x + y, x, y))"
+    same_origin = f"size({one}.origins) = 1 AND {one}.origins = {other}.origins"
+    origin = f"if(price IS NULL, {_origin_at(other)}, {_origin_at(one)})"
+    origins = f"zip_with({month_numbers(one, other)}, {own}, (month_no, price) -> {origin})"
     return f"""struct(
-        least({one}.start, {other}.start) AS start,
-        zip_with({months}, {counts}, (month_no, count) -> {price}) AS prices,
-        transform({months}, month_no -> {origin}) AS origins,
+        {start} AS start,
+        zip_with({either}, {counts}, (price, count) -> if(count = 1, price, NULL)) AS prices,
+        if({same_origin}, {one}.origins, {origins}) AS origins,
         {counts} AS counts
     )"""
 
@@ -85,6 +89,6 @@ def _origin_at(series: str) -> str:
     return f"coalesce(get({series}.origins, month_no - {series}.start), {series}.origins[0])"
 
 
-def _count_at(series: str) -> str:
-    counted = f"get({series}.counts, month_no - {series}.start)"
-    return f"coalesce({counted}, if({price_at(series)} IS NULL, 0L, 1L))"
+def _counts_from(series: str, start: str) -> str:
+    of_one_line = f"transform({series}.prices, price -> if(price IS NULL, 0L, 1L))"
+    return _shifted(f"coalesce({series}.counts, {of_one_line})", f"{series}.start - ({start})")

@@ -1,7 +1,7 @@
 """Models and marts over a folder of input tables.
 
-The six mart functions write their mart into a lake, without the quality gate, and return what a
-reader then finds there. Without a ``lake`` they use a scratch one.
+The six mart functions write their mart ``into`` a lake, by default a scratch one, and return what a
+reader then finds there. They do not pass the quality gate; ``plans.publish`` does.
 """
 
 from __future__ import annotations
@@ -62,40 +62,40 @@ def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
     return Build.over(spark, folder).seasonal_index
 
 
-def farmer_share_monthly(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+def farmer_share_monthly(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The mart that splits each store price among farmer, traders and stores."""
-    return _written("farmer_share_monthly", Build.over(spark, folder).farmer_share_monthly, lake)
+    return _written("farmer_share_monthly", Build.over(spark, folder).farmer_share_monthly, into)
 
 
-def change_only_monthly(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+def change_only_monthly(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The mart of national prices for foods whose farm product is not the store product."""
-    return _written("change_only_monthly", Build.over(spark, folder).change_only_monthly, lake)
+    return _written("change_only_monthly", Build.over(spark, folder).change_only_monthly, into)
 
 
 def food_verdicts(
-    spark: SparkSession, folder: str, lake: str | None = None, settings: Settings | None = None
+    spark: SparkSession, folder: str, into: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """The mart that judges whether each staple's farm-to-store gap outgrew inflation."""
-    return _written("food_verdicts", Build.over(spark, folder, settings).food_verdicts, lake)
+    return _written("food_verdicts", Build.over(spark, folder, settings).food_verdicts, into)
 
 
-def price_changes_yearly(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+def price_changes_yearly(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The mart of national farm and store price changes over the last year."""
-    return _written("price_changes_yearly", Build.over(spark, folder).price_changes_yearly, lake)
+    return _written("price_changes_yearly", Build.over(spark, folder).price_changes_yearly, into)
 
 
-def growth_since_2018(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+def growth_since_2018(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The mart of farm and store price growth since the base year, beside inflation."""
-    return _written("growth_since_2018", Build.over(spark, folder).growth_since_2018, lake)
+    return _written("growth_since_2018", Build.over(spark, folder).growth_since_2018, into)
 
 
-def seasonal_baseline(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+def seasonal_baseline(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The mart of each staple's usual store price range for every calendar month."""
-    return _written("seasonal_baseline", Build.over(spark, folder).seasonal_baseline, lake)
+    return _written("seasonal_baseline", Build.over(spark, folder).seasonal_baseline, into)
 
 
-def _written(name: str, rows: DataFrame, lake: str | None) -> DataFrame:
+def _written(name: str, rows: DataFrame, into: str | None) -> DataFrame:
     spark = rows.sparkSession
-    store = MartStore(spark, lake or scratch_folder(spark, "lake"))
+    store = MartStore(spark, into or scratch_folder(spark, "lake"))
     store.publish({name: rows})
     return store.read(name)

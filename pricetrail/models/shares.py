@@ -87,6 +87,7 @@ def farmer_shares(chains: DataFrame, share_exclusions: DataFrame) -> DataFrame:
         "wholesale_price - farmgate_equivalent AS trader_cut",
         "retail_price - wholesale_price AS store_cut",
         "if(wholesale_price IS NULL, NULL, wholesale_release) AS wholesale_released_at",
+        # A plain "=" would let Spark infer a filter that works all the arrays out again.
         "nth <=> last_nth AS is_latest",
     )
     present = set(shares.columns)

@@ -7,6 +7,7 @@ of the rows, or all of them, is still spread over the cluster.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -57,5 +58,5 @@ def _number_all(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # One count per partition is all that leaves the executors.
     sizes = dict(ranges.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    first_position = F.lit(list(firsts)).cast("array<bigint>")[range_no]
+    first_position = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[range_no]
     return ranges.select(*frame.columns, (first_position + row_no).alias("position"))

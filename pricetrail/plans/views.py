@@ -27,13 +27,21 @@ class RefusedStatement(ValueError):
     """The text is not a single statement that only reads."""
 
 
-def create_views(spark: SparkSession, lake: str, names: Iterable[str] = VIEWS) -> None:
-    """Create the named temporary views over what the lake holds now, and no others."""
+def create_views(
+    spark: SparkSession, lake: str, names: Iterable[str] = VIEWS, newest: int | None = None
+) -> None:
+    """Create the named temporary views over what the lake holds now, and no others.
+
+    All marts come from the same edition. Creating ``raw`` reads its files, so in a large lake it
+    pays to ask for only each table's ``newest`` few.
+    """
+    store = MartStore(spark, lake)
+    versions = store.versions()
     for name in names:
         if name == RAW_VIEW:
-            rows = wide_lines(landed_feed(spark, lake))
+            rows = wide_lines(landed_feed(spark, lake, newest=newest))
         elif name in MART_VIEWS:
-            rows = MartStore(spark, lake).read(MART_VIEWS[name])
+            rows = store.read(MART_VIEWS[name], versions)
         else:
             raise ValueError(f"there is no view {name!r}; choose from {', '.join(VIEWS)}")
         rows.createOrReplaceTempView(name)
@@ -45,7 +53,7 @@ def views_named_in(statement: str) -> list[str]:
     return [name for name in VIEWS if name in words]
 
 
-def query(spark: SparkSession, lake: str, statement: str) -> DataFrame:
+def query(spark: SparkSession, lake: str, statement: str, newest: int | None = None) -> DataFrame:
     """Answer a query over the views, or ``DESCRIBE`` or ``SUMMARIZE`` of a view or a query.
 
     This guards against mistakes, not against malice: a query can still call any function.
@@ -57,7 +65,7 @@ def query(spark: SparkSession, lake: str, statement: str) -> DataFrame:
     verb, body = (parts[1] or "").lower(), parts[2]
     if verb and body.lower() in VIEWS:
         body = f"TABLE {body}"
-    create_views(spark, lake, views_named_in(body))
+    create_views(spark, lake, views_named_in(body), newest)
     try:
         # Only a query can start with a bracket, so Spark's own parser turns everything else down.
         rows = spark.sql(f"(\n{body}\n)")

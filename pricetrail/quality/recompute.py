@@ -1,8 +1,8 @@
 """The published figures, derived a second time.
 
-The models look prices up along whole series. This route starts again from one row per price, and
-uses grouping, windows and joins in SQL instead. It shares no calculation with the models, so a
-mistake in either shows up as a mismatch.
+The models line whole series up by offset. This route starts again from the parsed prices, finds
+them by date, and uses grouping and joins in SQL instead. It shares none of the checked calculations
+with the models, so a mistake in either shows up as a mismatch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricetrail.concurrency import concurrently
 from pricetrail.models.chains import SERIES_KEY
 from pricetrail.models.growth import FOOD_KEY
-from pricetrail.models.staples import PRICE_KEY, store_prices
+from pricetrail.models.staples import PRICE_KEY
 from pricetrail.operators.compare import Comparison
 from pricetrail.plans.build import Build
 from pricetrail.quality import rules
@@ -24,14 +24,19 @@ from pricetrail.sources.scratch import checkpointed, measured
 from pricetrail.staging.series import explode_prices
 
 _YEARLY_STORE_CHANGE = """
-    WITH paired AS (
+    WITH dated AS (
         SELECT
-            *,
-            max(price) OVER (
-                PARTITION BY staple, geo_code ORDER BY year(month) * 12 + month(month)
-                RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING
-            ) AS earlier
-        FROM {prices}
+            staple, geo_code,
+            DATE '1970-01-01' + make_ym_interval(0, retail.start) AS first_month,
+            transform(retail.prices, (price, n) -> first_month + make_ym_interval(0, n)) AS months,
+            map_from_arrays(months, retail.prices) AS by_month
+        FROM {chains}
+    ),
+    paired AS (
+        SELECT *, by_month[month - INTERVAL 1 YEAR] AS earlier
+        FROM dated
+        LATERAL VIEW OUTER explode(by_month) AS month, price
+        WHERE price IS NOT NULL
     )
     SELECT month, geo_code, staple, (price - earlier) / earlier AS change_year FROM paired
 """
@@ -123,13 +128,16 @@ _VERDICTS = """
     FROM judged
 """
 
+# The broadcast side has one row per calendar month.
 _PASS_THROUGH = """
-    WITH deflated AS (
-        SELECT staple, month, farm / cpi * 100 AS farm, store / cpi * 100 AS store
+    WITH monthly AS (
+        SELECT month, avg(cpi) AS cpi FROM {cpi} WHERE commodity = :all_goods GROUP BY month
+    ),
+    deflated AS (
+        SELECT /*+ BROADCAST(monthly) */
+            staple, month, farm / cpi * 100 AS farm, store / cpi * 100 AS store
         FROM {national}
-        JOIN (
-            SELECT month, avg(cpi) AS cpi FROM {cpi} WHERE commodity = :all_goods GROUP BY month
-        ) USING (month)
+        JOIN monthly USING (month)
         WHERE NOT change_only AND span = 1 AND cpi > 0
     ),
     moves AS (
@@ -151,16 +159,18 @@ _PASS_THROUGH = """
     GROUP BY staple
 """
 
+# The broadcast side has one row for monthly series and one for quarterly ones.
 _YEARLY_CHANGES = """
-    SELECT
+    WITH newest AS (SELECT span, max(month) AS month FROM {national} GROUP BY span)
+    SELECT /*+ BROADCAST(newest) */
         n.staple, n.change_only,
         (n.farm - y.farm) / y.farm AS farm_change,
         (n.store - y.store) / y.store AS store_change
     FROM {national} n
+    JOIN newest ON newest.span = n.span AND newest.month = n.month
     JOIN {national} y
         ON y.staple = n.staple AND y.change_only = n.change_only
         AND add_months(y.month, 12) = n.month
-    WHERE (n.span, n.month) IN (SELECT span, max(month) FROM {national} GROUP BY span)
 """
 
 
@@ -185,8 +195,7 @@ def comparisons(build: Build) -> dict[str, Comparison]:
 
 
 def _stores(build: Build) -> dict[str, Comparison]:
-    prices = store_prices(_by_staple(build.chains(RETAIL)))
-    again = build.tables.spark.sql(_YEARLY_STORE_CHANGE, prices=prices)
+    again = build.tables.spark.sql(_YEARLY_STORE_CHANGE, chains=build.chains(RETAIL))
     changes = Comparison(build.staple_prices, again, PRICE_KEY)
     return {"staple_changes": changes.narrowed(SERIES_KEY)}
 
@@ -200,30 +209,8 @@ def _shares(build: Build) -> dict[str, Comparison]:
 
 
 def _national(build: Build) -> dict[str, Comparison]:
-    sql, settings, chains = build.tables.spark.sql, build.settings, build.national_chains
-
-    def recomputed() -> dict[str, DataFrame]:
-        national, now_end = measured(
-            sql(_NATIONAL, shares=_shares_again(build, chains), prices=_plain_prices(chains)),
-            "string(max(if(change_only, NULL, month)))",
-        )
-        parameters = {
-            "base_year": settings.base_year,
-            "now_end": now_end,
-            "all_goods": settings.index.all_goods,
-            "margin": settings.verdict_margin,
-            "threshold": settings.move_threshold,
-        }
-        growth = checkpointed(sql(_GROWTH, parameters, national=national))
-        inputs = {"national": national, "growth": growth, "cpi": build.cpi}
-        return {
-            "verdicts": sql(_VERDICTS, parameters, **inputs),
-            "pass_through": sql(_PASS_THROUGH, parameters, **inputs),
-            "growth": growth.drop("middle_change", "is_judged"),
-            "yearly_changes": sql(_YEARLY_CHANGES, national=national),
-        }
-
-    again = concurrently(chains.sparkSession, {"marts": build.marts, "again": recomputed})["again"]
+    routes = {"marts": build.marts, "again": partial(_national_again, build)}
+    again = concurrently(build.tables.spark, routes)["again"]
     return {
         "verdicts": Comparison(build.food_verdicts, again["verdicts"], ["staple"]),
         "pass_through": Comparison(build.food_verdicts, again["pass_through"], ["staple"]),
@@ -232,6 +219,29 @@ def _national(build: Build) -> dict[str, Comparison]:
     }
 
 
+def _national_again(build: Build) -> dict[str, DataFrame]:
+    sql, settings, chains = build.tables.spark.sql, build.settings, build.national_chains
+    national, now_end = measured(
+        sql(_NATIONAL, shares=_shares_again(build, chains), prices=_plain_prices(chains)),
+        "string(max(if(change_only, NULL, month)))",
+    )
+    parameters = {
+        "base_year": settings.base_year,
+        "now_end": now_end,
+        "all_goods": settings.index.all_goods,
+        "margin": settings.verdict_margin,
+        "threshold": settings.move_threshold,
+    }
+    growth = checkpointed(sql(_GROWTH, parameters, national=national))
+    inputs = {"national": national, "growth": growth, "cpi": build.cpi}
+    return {
+        "verdicts": sql(_VERDICTS, parameters, **inputs),
+        "pass_through": sql(_PASS_THROUGH, parameters, **inputs),
+        "growth": growth.drop("middle_change", "is_judged"),
+        "yearly_changes": sql(_YEARLY_CHANGES, national=national),
+    }
+
+
 def _shares_again(build: Build, chains: DataFrame) -> DataFrame:
     return build.tables.spark.sql(
         _SHARES,
@@ -244,13 +254,10 @@ def _shares_again(build: Build, chains: DataFrame) -> DataFrame:
 def _plain_prices(chains: DataFrame) -> DataFrame:
     """One row per ``price`` of any ``step``; ``span`` is the months in its chain's farm period."""
     chain = [*SERIES_KEY, F.col("months_in_period").alias("span")]
-    series = _by_staple(chains.unpivot(chain, list(STEPS), "step", "series"))
-    return explode_prices(series, "series").select(*PRICE_KEY, "span", "step", "price")
-
-
-def _by_staple(series: DataFrame) -> DataFrame:
-    """Shuffle whole series now, so that the far more numerous prices need not be shuffled later."""
-    return series.repartition(max(series.rdd.getNumPartitions(), 2), "staple")
+    series = chains.unpivot(chain, list(STEPS), "step", "series")
+    # Shuffling whole series now spares the far more numerous prices a shuffle later.
+    together = series.repartition(max(series.rdd.getNumPartitions(), 2), "staple")
+    return explode_prices(together, "series").select(*PRICE_KEY, "span", "step", "price")
 
 
 def _as_rules(compared: dict[str, Comparison]) -> rules.Rules:

@@ -60,6 +60,7 @@ def _nearest(asked: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct price of a cell, the nearest candidate (the lower on a tie).
 
     Sorting both together finds the neighbours without pairing every look-up with every candidate.
+    Equal prices are merged first, so a cell that is looked up very often is still a small group.
     """
     prices = (
         union_all([asked, candidates.withColumn("candidate", F.col("price"))])

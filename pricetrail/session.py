@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark import cloudpickle
@@ -16,7 +17,7 @@ def get_session(app_name: str = "pricetrail", config: dict[str, str] | None = No
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A build with its checks compiles several hundred classes, and the default keeps 100.
         "spark.sql.codegen.cache.maxEntries": "2000",
-        # Intermediate results would otherwise pile up in the shared folder from run to run.
+        # Lets Spark free the intermediate results that a long session no longer refers to.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (config or {}))
@@ -25,14 +26,15 @@ def get_session(app_name: str = "pricetrail", config: dict[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime options that the jobs are designed for, unless the user has set them."""
+    cores = spark.sparkContext.defaultParallelism
     options = {
+        # Spark's 200 are too many for one machine, above all in streams, and too few for a cluster.
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 4 * cores)),
         # One table or staple can hold a third of a join's rows. Splitting it is worth it even
         # when the step after the join then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The raw zone has a folder per table; by default Spark lists each in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Lines cost far more to parse than to read, so tasks get less of them, within reason.
         "spark.sql.files.openCostInBytes": "64k",
         "spark.sql.files.maxPartitionBytes": "32m",
@@ -51,6 +53,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work is done in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -5,7 +5,6 @@ Nothing here lives on an executor, so losing one never loses a stored result.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 from typing import Any
@@ -13,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.session import is_local
 from pricetrail.sources.storage import Location
 
 _SETTING = "spark.checkpoint.dir"
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="pricetrail-")
         if context.getCheckpointDir() is None:

@@ -88,7 +88,7 @@ def _is_usual() -> str:
 
 def _month_numbers() -> str:
     """Each column's month by its own name; null for yearly averages and unknown names."""
-    position = "int(array_position(year_names, substr(name, length('2018 ') + 1)))"
+    position = "int(array_position(year_names, substr(name, length('YYYY ') + 1)))"
     month_no = f"{periods.january_number(_year_of('name'))} + ({position} - 1) * months_in_period"
     is_period = f"{position} NOT IN (0, size(year_names))"
     return f"transform(split(period_text, ','), name -> if({is_period}, {month_no}, NULL))"

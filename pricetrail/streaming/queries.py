@@ -13,16 +13,17 @@ from pricetrail.releases.listings import wanted_releases
 from pricetrail.releases.revisions import SERIES
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.tables import Tables
-from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
+from pricetrail.staging.lines import LINE_KEY
 from pricetrail.streaming import jobs
-from pricetrail.streaming.sinks import append_to, upsert_into
+from pricetrail.streaming.sinks import append_new, upsert_into
 
 
 def stream_land_snapshots(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Land arriving snapshot lines exactly once, across repeated deliveries and restarts."""
-    lines = jobs.first_deliveries(_arriving(spark, folder))
-    return append_to(store or scratch_folder(spark, "landed-lines"), lines)
+    lines = jobs.storable_lines(_arriving(spark, folder))
+    store = store or scratch_folder(spark, "landed-lines")
+    return append_new(store, lines, LINE_KEY, partition="release_month").drop("release_month")
 
 
 def stream_current_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -35,15 +36,16 @@ def stream_new_releases(spark: SparkSession, folder: str, store: str | None = No
     """Count each release in the polled listings once, by folder and day of release."""
     tables = Tables(spark, folder)
     sightings = wanted_releases(tables.stream("listings"), tables["source_tables"])
-    days = jobs.releases_per_day(sightings)
-    return upsert_into(store or scratch_folder(spark, "release-days"), days, jobs.RELEASE_DAY)
+    store = store or scratch_folder(spark, "listed-releases")
+    releases = upsert_into(store, jobs.listed_releases(sightings), jobs.LISTED_RELEASE)
+    return jobs.releases_per_day(releases)
 
 
 def stream_filled_cells(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Count each arriving retail release's prices, and flag those far below the release before."""
     feed = _arriving(spark, folder)
     counts = jobs.filled_cells(feed.staged_lines)
-    filled = upsert_into(store or scratch_folder(spark, "filled-cells"), counts, SNAPSHOT_KEY)
+    filled = upsert_into(store or scratch_folder(spark, "filled-cells"), counts, jobs.LINE_BLOCK)
     return jobs.flag_drops(filled, feed.layouts.rows)
 
 

@@ -25,6 +25,8 @@ def spark() -> SparkSession:
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
+            # Lets the tests' many sessions share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -123,6 +123,7 @@ def test_the_command_line_reports_through_its_exit_code(spark, lake, spoilt_tabl
     assert cli.main([*check, "snapshot_rejects"]) == cli.EXIT_BLOCKED
     assert rows(spark.read.parquet(f"{tmp_path}/snapshot_rejects"), "problem") == [("bad_line",)]
     assert cli.main(["sql", "--lake", str(lake), "DROP TABLE x"]) == cli.EXIT_UNUSABLE_REQUEST
+    assert cli.main(["sql", "--lake", str(lake), "SELECT typo"]) == cli.EXIT_UNUSABLE_REQUEST
     assert cli.main(["sql", "--lake", str(tmp_path), "TABLE shares"]) == cli.EXIT_UNUSABLE_REQUEST
 
 
@@ -130,5 +131,8 @@ def test_the_command_line_runs_a_query_by_name(spark, lake, tidy_tables, tmp_pat
     folders = ["--tables", tidy_tables, "--lake", str(lake), "--out", str(tmp_path / "out")]
     assert cli.main(["query", "typical_split", *folders]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "out")), "foods") == [(2,)] * 3
+
+
+def test_the_command_line_cannot_write_a_mart_past_the_gate(lake, spoilt_tables):
     with pytest.raises(SystemExit):
-        cli.main(["query", "stage_cpi", *folders])
+        cli.main(["query", "food_verdicts", "--tables", spoilt_tables, "--lake", str(lake)])
