@@ -2,6 +2,9 @@
 
 All kinds of table are matched to staples in one scan and meet in one shuffle of whole series. The
 models that compare steps, months or places then need no joins between price panels.
+
+    staple  geo_code   farmgate                               retail
+    Bean    000000000  start 576, prices [9.5, 9.8, null, …]  start 577, prices [21.0, 22.4, …]
 """
 
 from __future__ import annotations

@@ -21,16 +21,13 @@ _choosing_folder = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may do without the setting."""
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _choosing_folder:
-        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-        if folder is None:
-            if not is_local(spark):
-                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="pricetrail-")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-    return folder
+            if named is None and not is_local(spark):
+                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="pricetrail-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

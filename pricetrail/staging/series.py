@@ -27,31 +27,34 @@ def line_series(
     With ``positive_only``, other numbers do not count as prices.
     """
     origin = "struct(released_at, geo_level)"
-    usual_prices = cell_values("cells", _CELLS_BY_MONTH, positive_only)
-    usual = new_series("first_month_no", usual_prices, origin)
-
-    # An unusual header may name months in any order, and even twice. The outer transform only
-    # gives the line's values a name, so that they are parsed once and not once per month.
-    values_by_month = f"""transform(
-        array({cell_values("cells", positive_only=positive_only)}),
-        values -> transform(odd_offsets, each -> array_compact(transform(each, n -> values[n])))
-    )[0]"""
-    sole_prices = "transform(odd_values, each -> if(size(each) = 1, each[0], NULL))"
-    counts = "transform(odd_values, each -> size(each))"
-    odd = new_series("first_month_no", sole_prices, origin, counts)
-
+    usual = new_series(
+        start="first_month_no",
+        prices=cell_values("cells", _CELLS_BY_MONTH, positive_only),
+        origin=origin,
+    )
+    odd = new_series(
+        start="first_month_no",
+        prices="transform(odd_values, each -> if(size(each) = 1, each[0], NULL))",
+        origin=origin,
+        counts="transform(odd_values, each -> size(each))",
+    )
     has_months = "cells IS NOT NULL AND (odd_month_nos IS NULL OR odd_offsets IS NOT NULL)"
-    return (
-        lines.where(has_months)
-        .selectExpr("*", f"if(odd_offsets IS NULL, NULL, {values_by_month}) AS odd_values")
-        .selectExpr(
-            *columns,
-            f"struct({', '.join(line_key)}) AS item_id",
-            f"if(odd_values IS NULL, {usual}, {odd}) AS series",
-        )
+    parsed = lines.where(has_months).selectExpr("*", f"{_odd_values(positive_only)} AS odd_values")
+    return parsed.selectExpr(
+        *columns,
+        f"struct({', '.join(line_key)}) AS item_id",
+        f"if(odd_values IS NULL, {usual}, {odd}) AS series",
     )
 
 
+def _odd_values(positive_only: bool) -> str:
+    """Each month's values under an unusual header, which may name months in any order or twice."""
+    values = cell_values("cells", positive_only=positive_only)
+    by_month = "transform(odd_offsets, each -> array_compact(transform(each, nth -> values[nth])))"
+    # The array of one only gives the values a name, so that they are not parsed once per month.
+    return f"if(odd_offsets IS NULL, NULL, transform(array({values}), values -> {by_month})[0])"
+
+
 def one_per_series(parts: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The :func:`line_series` that agree in all their named columns, laid over each other.
 

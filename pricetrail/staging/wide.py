@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import ALL_MARKS, cell_values, column_names
+from pricetrail.functions.cells import ALL_MARKS, column_names
 from pricetrail.operators.lookup import Lookup
 from pricetrail.sources.scratch import checkpointed
 from pricetrail.staging.catalog import SNAPSHOT_KEY
 from pricetrail.staging.feed import Feed
 from pricetrail.staging.layout import period_names
+from pricetrail.staging.lines import explode_cells
 
 # Centuries of monthly columns. More than this means that headers are corrupt.
 MAX_WIDE_COLUMNS = 5000
@@ -18,23 +19,15 @@ MAX_WIDE_COLUMNS = 5000
 
 def series_coverage(landed: Feed) -> DataFrame:
     """One row per snapshot, place and commodity: its lines, cells, values and their extent."""
-    series = [*SNAPSHOT_KEY, "place", "commodity"]
-    lines = _sound_lines(landed).selectExpr("*", f"{cell_values('cells')} AS values")
-    measured = lines.selectExpr(
-        *series,
-        "cell_count",
-        "array_compact(values) AS present",
-        "if(size(present) > 0, aggregate(present, 0D, (sum, value) -> sum + value), NULL) AS sum",
-        "int(array_position(values, get(present, 0))) - 1 AS first",
-        "cell_count - int(array_position(reverse(values), try_element_at(present, -1))) AS last",
-    )
-    totals = measured.groupBy(*series).agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(cell_count) AS cell_count"),
-        F.expr("sum(size(present)) AS value_count"),
-        F.expr("sum(sum) AS value_sum"),
-        F.expr("min(first) AS first"),
-        F.expr("max(last) AS last"),
+    series = explode_cells(_sound_lines(landed)).groupBy(*SNAPSHOT_KEY, "place", "commodity")
+    totals = series.agg(
+        F.expr("count_if(nth = 0) AS line_count"),
+        # Under a header without periods, a line still gives one empty row.
+        F.expr("count_if(nth < cell_count) AS cell_count"),
+        F.expr("count(value) AS value_count"),
+        F.expr("sum(value) AS value_sum"),
+        F.expr("min(if(value IS NULL, NULL, nth)) AS first"),
+        F.expr("max(if(value IS NULL, NULL, nth)) AS last"),
     )
     headers = landed.catalog.selectExpr(*SNAPSHOT_KEY, f"{period_names()} AS periods")
     return totals.join(Lookup.of(headers).for_join(), SNAPSHOT_KEY).selectExpr(

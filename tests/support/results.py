@@ -65,9 +65,16 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def assert_scalable(plan: str) -> None:
-    """No join pairs all rows, no Python runs row by row, and no filter repeats work on arrays."""
+    """No join pairs all rows, no Python runs row by row, and no filter is quadratic.
+
+    When Spark pushes a filter down, it may copy an array's whole computation into a lambda.
+    """
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"- Filter .*lambdafunction\([^)]*lambdafunction", plan)
+    for condition in re.findall(r"\bFilter (.*)", plan):
+        brackets = []
+        for token in re.findall(r"lambdafunction\(|[()]", condition):
+            brackets = brackets[:-1] if token == ")" else [*brackets, token]
+            assert brackets.count("lambdafunction(") <= 1, condition
 
 
 def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:

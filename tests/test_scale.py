@@ -11,7 +11,7 @@ from pricetrail.operators import folding
 from pricetrail.registry import QUERIES
 from pricetrail.sources.scratch import measured, shared_folder
 from tests.support.office import JANUARY, TIDY_HEADER, line, tidy_lines, tidy_office
-from tests.support.results import Defined, assert_same_rows, running
+from tests.support.results import Defined, assert_same_rows, assert_scalable, plan_of, running
 
 # No side is broadcast, and a few kilobytes make a partition count as skewed.
 AS_ON_A_CLUSTER = {
@@ -69,6 +69,14 @@ def test_prices_are_shuffled_once_and_before_they_are_exploded(spark, tidy_table
         assert step not in plan
 
 
+def test_the_plan_guard_notices_a_filter_that_became_quadratic(spark):
+    arrays = spark.range(3).selectExpr("id", "transform(sequence(0, id), x -> x * 2) AS doubled")
+    looked_up = arrays.selectExpr("*", "exists(sequence(0, id), x -> doubled[x] > 1) AS found")
+    assert_scalable(plan_of(looked_up))
+    with pytest.raises(AssertionError):
+        assert_scalable(plan_of(looked_up.where("found")))
+
+
 def test_the_index_tables_ids_reach_the_scan(spark, tidy_tables, capsys):
     QUERIES["stage_cpi"](spark, tidy_tables).explain("formatted")
     assert "EqualTo(table_id,P)" in capsys.readouterr().out

@@ -12,15 +12,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from pricetrail.plans.ingest import land, landed_feed
+from pricetrail.plans.queries import ingest_releases, load_lookups
+from pricetrail.settings import NEWEST_RELEASES_FROM
 from pricetrail.sources import raw
 from pricetrail.sources.file_tasks import write_files
 from pricetrail.sources.lookups import read_lookup, read_lookups, write_lookups
 from pricetrail.sources.marts import MartStore
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.storage import Location
-from pricetrail.sources.tables import Tables
+from pricetrail.sources.tables import LOOKUP_SCHEMAS, Tables
 from tests.support.office import DECEMBER, FEBRUARY, JANUARY, LABELS, Office, line, quoted
-from tests.support.results import rows, table
+from tests.support.results import Defined, rows, table
 
 HEADER = [*LABELS, "2025 May"]
 JOB_FAILED = (Py4JJavaError, PySparkException)
@@ -46,6 +48,16 @@ def test_a_release_lands_once_byte_for_byte_and_a_refused_one_never(spark, tmp_p
     assert file.read_bytes() == b"kept"
 
 
+def test_three_runs_land_every_odd_release_once(spark, odd_tables):
+    expected = []
+    for file in Defined(odd_tables)["landed_files"].to_pandas().itertuples():
+        content = file.content.encode("latin-1")
+        run_no = 1 if file.fetched_at.date() < NEWEST_RELEASES_FROM else 2
+        stored = (file.line_count, len(content), hashlib.sha256(content).hexdigest())
+        expected.append((file.table_id, file.released_at, run_no, *stored))
+    assert rows(ingest_releases(spark, odd_tables).drop("path")) == sorted(expected)
+
+
 def test_a_stopped_task_leaves_no_file_and_a_repeated_one_changes_none(tmp_path):
     def blocks(*contents):
         for content in contents:
@@ -98,6 +110,21 @@ def test_lookups_survive_the_trip_through_csv(spark, odd_tables, tmp_path):
         assert texts(loaded) == texts(tables[name])
 
 
+@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
+def test_loaded_lookups_are_described_column_by_column(spark, request, tables):
+    folder, expected = request.getfixturevalue(tables), []
+    for name in LOOKUP_SCHEMAS:
+        lookup = pq.read_table(f"{folder}/{name}.parquet")
+        for field in lookup.schema:
+            values = [x for x in lookup[field.name].to_pylist() if x not in (None, "")]
+            characters = sum(map(len, values)) if field.type == pa.string() else None
+            # Through text, because no NaN equals another, and plus zero, because -0.0 equals 0.0.
+            distinct = {repr(x + 0) if isinstance(x, float) else x for x in values}
+            counts = (len(lookup), len(lookup) - len(values), len(distinct), characters)
+            expected.append((name, field.name, *counts))
+    assert rows(load_lookups(spark, folder)) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "content",
     ["geo_code,staple,price_month,reason\n01,Bean,soon,\n", "staple,geo_code,price_month,reason\n"],
