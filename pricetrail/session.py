@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -47,10 +48,15 @@ def tune(spark: SparkSession) -> SparkSession:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    set_defaults(spark, options)
+    return spark
+
+
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set those of the runtime options that nobody has set yet."""
     for key, value in options.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -38,13 +38,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all. An existing file is never replaced."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
