@@ -22,7 +22,6 @@ from pricetrail.sources.scratch import measured
 WORD_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Spark searches a map from end to end, so a large map is kept as an array of small ones.
-_RANK_BUCKETS = 32_749
 _WORDS_PER_BUCKET = 2
 
 # A pair that a word holds more often than this is merged everywhere in one step.
@@ -37,8 +36,7 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
         self._word_pattern = word_pattern
-        # An id that no token has. It stands at both ends of a word and merges with nothing.
-        self._edge = max(ranks.values()) + 1
+        self._fold = _MergeFold(ranks)
 
     @classmethod
     def from_rank_file(cls, content: bytes, word_pattern: str = WORD_PATTERN) -> BytePairCodec:
@@ -61,11 +59,12 @@ class BytePairCodec:
         speed and never the result.
         """
         words = F.regexp_extract_all(text_or_empty(text), F.lit(self._word_pattern), 0)
-        table, buckets = self._word_table(frequent_words(word_counts(docs, words), cached_words))
+        counts = word_counts(docs.select(F.explode(words).alias("word")))
+        table, buckets = self._word_table(frequent_words(counts, cached_words))
 
         def ids_of_text(known: Column) -> Column:
             def ids_of_word(word: Column) -> Column:
-                return F.coalesce(known[_bucket(word, buckets)][word], self.encode_word(word))
+                return F.coalesce(known[_bucket(word, buckets)][word], self._fold.ids_of(word))
 
             return F.flatten(F.transform(words, ids_of_word))
 
@@ -75,30 +74,9 @@ class BytePairCodec:
         with_table = docs.withColumn(spare, table.scalar())
         return with_table.withColumn(output, let(F.col(spare), ids_of_text)).drop(spare)
 
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one word, which is not empty."""
-        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        edge = F.array(F.lit(self._edge))
-        ids = F.concat(edge, F.transform(letters, lambda byte: byte_ids[F.ascii(byte)]), edge)
-
-        def fold(rank_map: Column) -> Column:
-            def rank(left: Column, right: Column) -> Column:
-                pair = left.cast("bigint") * (self._edge + 1) + right
-                return rank_map[(pair % _RANK_BUCKETS).cast("int")][pair]
-
-            return F.aggregate(
-                F.array_repeat(F.lit(0), F.octet_length(word) - 1),
-                _ranked(ids, rank),
-                lambda state, _: _merge_best(state, rank),
-                lambda state: F.slice(state["ids"], 2, F.size(state["ids"]) - 2),
-            )
-
-        return let(self._rank_map(), fold)
-
     def decode(self, ids: Column) -> Column:
         """The bytes that some ids stand for. Null stays null; null and unknown ids add nothing."""
-        pieces: list[str | None] = [None] * self._edge
+        pieces: list[str | None] = [None] * (max(self._ranks.values()) + 1)
         for token, rank in self._ranks.items():
             pieces[rank] = base64.b64encode(token).decode()
         table = _literal(pieces, "array<binary>")
@@ -106,21 +84,10 @@ class BytePairCodec:
         found = F.transform(ids, lambda token: F.get(table, token)).cast("array<string>")
         return F.array_join(found, "").cast("binary")
 
-    def _rank_map(self) -> Column:
-        """The rank of the token that two ids make up, for every way to cut a token in two."""
-        buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
-        for token, rank in self._ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self._ranks.get(token[:cut]), self._ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pair = left * (self._edge + 1) + right
-                    buckets[pair % _RANK_BUCKETS][pair] = rank
-        return _literal(buckets, "array<map<string,int>>").cast("array<map<bigint,int>>")
-
     def _word_table(self, words: DataFrame) -> tuple[DataFrame, int]:
         """One row with the words' ids as an array of maps, and the length of that array."""
         cores = words.sparkSession.sparkContext.defaultParallelism
-        ids = self.encode_word(F.col("word")).alias("ids")
+        ids = self._fold.ids_of(F.col("word")).alias("ids")
         encoded, count = measured(words.repartition(cores).select("word", ids), "count(*)")
         buckets = count // _WORDS_PER_BUCKET + 1
         filled = encoded.groupBy(_bucket(F.col("word"), buckets).alias("id")).agg(
@@ -131,47 +98,99 @@ class BytePairCodec:
         return slots.agg(F.transform(ordered, lambda x: F.map_from_entries(x["entries"]))), buckets
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets))
+class _MergeFold:
+    """The expression that encodes one word.
 
+    Its state has one integer, a *cell*, for each token so far. From the top bits down a cell holds
+    the rank at which the token merges with the next, its position, and its id. So the smallest
+    cell marks the next merge, and a merge changes only two cells.
+    """
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant, passed as one string that the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+    def __init__(self, ranks: Mapping[bytes, int]):
+        # No token has this id. It stands at both ends of a word, and is the rank of "never".
+        self._edge = max(ranks.values()) + 1
+        self._id_bits = self._edge.bit_length()
+        self._rank_shift = 63 - self._id_bits
+        self._byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
+        # The pair of a left and a right id is in map number ``left ^ right``, under ``left``.
+        maps: list[dict[int, int]] = [{} for _ in range(1 << self._id_bits)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    maps[left ^ right][left] = rank
+        sparse = [entries or None for entries in maps]
+        self._rank_map = _literal(sparse, "array<map<string,int>>").cast("array<map<int,int>>")
 
-def _ranked(ids: Column, rank: Callable[[Column, Column], Column]) -> Column:
-    """The state of the fold: ``ids``, and the ``ranks`` of each with the next, null if none."""
+    def ids_of(self, word: Column) -> Column:
+        """The ids of a word that is not empty."""
+        letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        edge = F.array(F.lit(self._edge))
+        ids = _joined(edge, F.transform(letters, lambda byte: self._byte_ids[F.ascii(byte)]), edge)
 
-    def state(bound: Column) -> Column:
-        ranks = F.transform(bound, lambda left, at: rank(left, F.get(bound, at + 1)))
-        return F.struct(bound.alias("ids"), ranks.alias("ranks"))
+        def fold(rank_map: Column) -> Column:
+            return F.aggregate(
+                F.array_repeat(F.lit(0), F.octet_length(word) - 1),
+                self._cells(ids, rank_map),
+                lambda cells, _: self._merge_best(cells, rank_map),
+                lambda cells: self._ids(F.slice(cells, 2, F.size(cells) - 2)),
+            )
 
-    return let(ids, state)
+        return let(self._rank_map, fold)
 
+    def _cells(self, ids: Column, rank_map: Column) -> Column:
+        def cells(bound: Column) -> Column:
+            def cell(token: Column, at: Column) -> Column:
+                rank = self._rank(token, F.get(bound, at + 1), rank_map)
+                return rank + F.shiftleft(at.cast("bigint"), self._id_bits) + token
 
-def _merge_best(state: Column, rank: Callable[[Column, Column], Column]) -> Column:
-    """The state after merging the pair of lowest rank, or unchanged if no pair merges."""
-    ids, ranks, length = state["ids"], state["ranks"], F.size(state["ids"])
+            return F.transform(bound, cell)
 
-    def merge_at(best: Column, at: Column) -> Column:
-        def spliced(values: Column, kept: Column, *new: Column) -> Column:
-            rest = F.slice(values, at + 2, length)
-            return F.concat(F.slice(values, 1, kept), F.array(*new), rest)
+        return let(ids, cells)
 
-        once = F.struct(
-            spliced(ids, at - 1, best).alias("ids"),
-            spliced(ranks, at - 2, rank(ids[at - 2], best), rank(best, ids[at + 1])).alias("ranks"),
-        )
-        many = (length > _MANY_PAIRS) & (length - F.size(F.array_remove(ranks, best)) > _MANY_PAIRS)
-        everywhere = _replace_all(ids, F.slice(ids, at, 2), F.array(best))
-        return F.when(many, _ranked(everywhere, rank)).otherwise(once)
+    def _merge_best(self, cells: Column, rank_map: Column) -> Column:
+        """The cells after merging the pair of lowest rank, or unchanged if no pair merges."""
+
+        def merge_at(best: Column, at: Column) -> Column:
+            before, after = cells[at - 2], cells[at + 1]
+            merged = F.shiftright(best, self._rank_shift).cast("int")
+            unranked, position = (1 << self._rank_shift) - 1, -1 << self._id_bits
+            changed = F.array(
+                self._rank(self._id(before), merged, rank_map) + before.bitwiseAND(unranked),
+                self._rank(merged, self._id(after), rank_map)
+                + best.bitwiseAND(unranked & position)
+                + merged,
+            )
+            once = _joined(F.slice(cells, 1, at - 2), changed, F.slice(cells, at + 2, F.size(cells)))
+
+            alike = F.filter(cells, lambda cell: F.shiftright(cell, self._rank_shift) == merged)
+            many = (F.size(cells) > _MANY_PAIRS) & (F.size(alike) > _MANY_PAIRS)
+            pair = self._ids(F.slice(cells, at, 2))
+            everywhere = _replace_all(self._ids(cells), pair, F.array(merged))
+            return F.when(many, self._cells(everywhere, rank_map)).otherwise(once)
+
+        def merge(best: Column) -> Column:
+            merged = let(F.array_position(cells, best).cast("int"), lambda at: merge_at(best, at))
+            return F.when(best < self._edge << self._rank_shift, merged).otherwise(cells)
+
+        return let(F.array_min(cells), merge)
+
+    def _rank(self, left: Column, right: Column, rank_map: Column) -> Column:
+        """The rank of a pair of ids, in a cell's top bits."""
+        rank = F.coalesce(rank_map[left.bitwiseXOR(right)][left], F.lit(self._edge))
+        return F.shiftleft(rank.cast("bigint"), self._rank_shift)
 
-    def merge(best: Column) -> Column:
-        merged = let(F.array_position(ranks, best).cast("int"), lambda at: merge_at(best, at))
-        return F.when(best.isNull(), state).otherwise(merged)
+    def _id(self, cell: Column) -> Column:
+        return cell.bitwiseAND((1 << self._id_bits) - 1).cast("int")
 
-    return let(F.array_min(ranks), merge)
+    def _ids(self, cells: Column) -> Column:
+        return F.transform(cells, self._id)
+
+
+def _joined(*arrays: Column) -> Column:
+    # Inside a lambda this is much faster than ``concat``.
+    return F.flatten(F.array(*arrays))
 
 
 def _replace_all(ids: Column, old: Column, new: Column) -> Column:
@@ -182,3 +201,12 @@ def _replace_all(ids: Column, old: Column, new: Column) -> Column:
 
     replaced = F.replace(written(ids), written(old), written(new))
     return F.split(F.trim(replaced), "  ").cast("array<int>")
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(buckets))
+
+
+def _literal(value: list, kind: str) -> Column:
+    """A large constant, passed as one string that the optimiser folds into a literal."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)

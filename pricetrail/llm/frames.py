@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from pricetrail.sources.storage import Location
 
 MAX_FREQUENT_WORD_BYTES = 32
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def text_or_empty(name: str) -> Column:
@@ -24,10 +27,9 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def word_counts(frame: DataFrame, words: Column) -> DataFrame:
-    """``word`` and ``occurrences`` for each distinct element of an array column, computed once."""
-    each = frame.select(F.explode(words).alias("word"))
-    return checkpointed(each.groupBy("word").agg(F.count("*").alias("occurrences")))
+def word_counts(words: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each ``word``, computed once."""
+    return checkpointed(words.groupBy("word").agg(F.count("*").alias("occurrences")))
 
 
 def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
@@ -45,6 +47,20 @@ def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
     return short
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as soon as it ends.
+
+    A job of many steps stores each step's result, so those files would only fill the disks.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
     """The content of a vocabulary file in ``folder``, or else in the local ``$TOKENIZER_DIR``."""
     folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
