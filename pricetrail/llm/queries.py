@@ -10,10 +10,15 @@ from pricetrail.llm.chat_template import ChatTemplate
 from pricetrail.llm.corpus import read_table
 from pricetrail.llm.decontamination import find_benchmark_items
 from pricetrail.llm.frames import text_or_empty, tokenizer_file
+from pricetrail.llm.language_model import fit_language_model
+from pricetrail.llm.main_text import main_text, starter_extractor
+from pricetrail.llm.near_duplicates import Similarity, near_duplicate_groups
+from pricetrail.llm.neighbours import NeighbourGraph
 from pricetrail.llm.prefix_counts import token_count, with_prefix_counts
 from pricetrail.llm.reply_trees import format_best_branches, threads_of_turns
 from pricetrail.llm.secret_scan import BASE_RULES, Rule, SecretLedger
 from pricetrail.llm.toxicity import ToxicityModel, fit_toxicity
+from pricetrail.llm.unigrams import unigram_scores
 from pricetrail.sources.scratch import scratch_folder
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
@@ -48,6 +53,25 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their three-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's main text and its length."""
+    text = main_text(F.col("html"), starter_extractor()).alias("text")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", text)
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, its five nearest among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return NeighbourGraph.build(vectors).search(vectors.where("vec_id % 50 = 0"), count=5)
+
+
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """Each document's secrets: counts and a digest for the base rules, and all rules' spans.
 
@@ -115,6 +139,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, beside a unigram baseline. A seventh is ``held_out``."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(7) == 2
+    training = docs.where(~held_out)
+    scores = fit_language_model(training).score(docs)
+    both = unigram_scores(training, docs).join(scores, "doc_id")
+    return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])
+
+
 def _fold(folds: int) -> Column:
     """Which of so many folds a document is in, the same in every run and every engine."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
