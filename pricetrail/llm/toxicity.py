@@ -28,6 +28,8 @@ _CHUNK_BYTES = 4 * 1024 * 1024
 _PICKS = 3
 _STEPS_PER_PICK = 100
 _WINDOWS_PER_STEP = 48
+_WRONG_LABELS = 0.1
+_CLEAN_PER_TOXIC = 3
 
 
 def fit_toxicity(
@@ -109,7 +111,7 @@ class ToxicityModel:
                 held = bags.take(used)
                 inputs = _inputs(embeddings.vectors(held), codes, filled)
                 applied = Pass(self.weights, inputs, filled, training=True)
-                errors = (sigmoid(applied.logits) - labels[batch]) / len(batch)
+                errors = _errors(sigmoid(applied.logits), labels[batch]) / len(batch)
                 of_weights, of_inputs = applied.gradients(errors.astype(np.float32))
                 of_vectors = np.zeros((len(used), WIDTH), np.float32)
                 np.add.at(of_vectors, codes[filled], of_inputs.mT[filled])
@@ -142,13 +144,19 @@ class _Windows:
         return self.words.codes[np.minimum(places, ends - 1)], places < ends
 
     def training_shares(self, chances: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """How often to learn from each window: classes alike, their texts alike, suspects first."""
+        """How often to learn from each window: a class's texts alike, and their suspects first."""
         weights = chances**2 + 1e-9
         weights /= np.bincount(self.owners, weights)[self.owners]
-        weights /= np.bincount(labels, weights)[labels]
+        weights *= np.where(labels == 1, 1, _CLEAN_PER_TOXIC) / np.bincount(labels, weights)[labels]
         return weights / weights.sum()
 
 
+def _errors(chances: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss in the logits, if a share of the labels is simply wrong."""
+    trust = np.where(labels == 1, 1 - _WRONG_LABELS, _WRONG_LABELS)
+    return chances - chances * trust / (chances * trust + (1 - chances) * (1 - trust))
+
+
 def _inputs(vectors: np.ndarray, codes: np.ndarray, filled: np.ndarray) -> np.ndarray:
     inputs = vectors.take(codes, axis=0)
     inputs[~filled] = 0

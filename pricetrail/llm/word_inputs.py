@@ -36,6 +36,10 @@ _COMMON_FEATURES = 2000
 _MAX_TELLING_FEATURES = 50_000
 _TRAINING_CHUNK_BYTES = 512 * 1024
 
+# Some texts are labelled positive for no reason, and so few positive texts may well be chance.
+_UNEXPLAINED = 0.03
+_DOUBTED_TEXTS = 4
+
 
 class Bags(NamedTuple):
     """The embedding rows of some words: word ``i`` has ``rows[offsets[i]:offsets[i + 1]]``."""
@@ -182,9 +186,10 @@ def _evidence(positives: pa.Array, features: np.ndarray, in_texts: np.ndarray) -
     # Starting with the widely seen features ahead keeps a family of near copies from telling.
     support = np.bincount(held, minlength=len(features))
     chance = 0.5 * support / max(support.max(initial=0), 1)
+    trust = support / (support + _DOUBTED_TEXTS)
     for _ in range(60):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chance)[held], done) - 1e-3)
+        explained = -np.expm1(np.bincount(text, np.log1p(-chance)[held], done) - _UNEXPLAINED)
         credit = chance * np.bincount(held, 1 / explained[text], len(features))
-        chance = credit / (in_texts + 2)
+        chance = credit * trust / (in_texts + 2)
         text, held = (values[chance[held] > 1e-7] for values in (text, held))
     return -np.log1p(-chance)
