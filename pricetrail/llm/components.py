@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.frames import splittable
 from pricetrail.sources.scratch import measured
 
 
@@ -19,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _ordered(links.toDF("one", "other")).distinct()
     edges, moved = measured(edges, "count(*)")
     while moved:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = splittable(edges.groupBy("high").agg(F.min("low").alias("parent")))
         above = parents.selectExpr("high AS low", "parent AS above")
         lifted = edges.join(parents, "high").join(above, "low", "left").selectExpr(
             "if(low = parent, high, parent) AS one",

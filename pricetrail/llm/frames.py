@@ -27,6 +27,14 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows with a hot key.
+
+    Spark would reuse the aggregate's shuffle for the join, and then could not split that key.
+    """
+    return checkpointed(aggregate)
+
+
 def word_counts(words: DataFrame) -> DataFrame:
     """The ``occurrences`` of each ``word``, computed once."""
     return checkpointed(words.groupBy("word").agg(F.count("*").alias("occurrences")))

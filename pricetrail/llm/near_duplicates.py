@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.batches import text_udf
 from pricetrail.llm.components import connected_components
-from pricetrail.llm.frames import releasing_shuffles
+from pricetrail.llm.frames import releasing_shuffles, splittable
 from pricetrail.llm.shingles import (
     MINWISE_TOKENS,
     PROPOSAL,
@@ -172,7 +172,7 @@ class _PathJoin:
         children = ", ".join(map(child, range(_CHILDREN)))
         nodes = members.selectExpr(f"explode(array({children})) AS node", "id")
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        return checkpointed(nodes.join(sizes, "node"))
+        return checkpointed(nodes.join(splittable(sizes), "node"))
 
     def _leaf_tiles(self, nodes: DataFrame) -> DataFrame | None:
         """Branch until each node has few members outside its main group, and tile those leaves."""
@@ -196,7 +196,7 @@ class _PathJoin:
             F.max("count").alias("insiders"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        return members.join(census.where("outsiders > 0"), "node")
+        return members.join(splittable(census.where("outsiders > 0")), "node")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Pair each block of a node's outsiders with every other block of the node."""
