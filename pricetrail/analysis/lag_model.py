@@ -50,18 +50,24 @@ def pass_through_lag_model(real: DataFrame, min_observations: int = MIN_OBSERVAT
 
 
 def _fit_batch(series: pa.Array) -> pa.Array:
-    fits = [_fit(moves.values.to_numpy().reshape(-1, 3)) for moves in series]
-    return pa.array(fits, pa.list_(pa.float64()))
+    """The coefficients and error for each series of (store move, farm move, farm move before).
 
-
-def _fit(moves: np.ndarray) -> list[float] | None:
-    """The coefficients and error for rows of (store move, farm move, farm move a month before)."""
-    if not np.isfinite(moves).all():
-        return None
-    target, now, before = moves.T
+    All series are solved in one stack. Shorter ones get rows of zeros, which change no fit.
+    """
+    counts = series.value_lengths().to_numpy() // 3
+    is_observed = np.arange(max(counts.max(), len(_FIT))) < counts[:, None]
+    moves = np.zeros((*is_observed.shape, 3))
+    moves[is_observed] = series.flatten().to_numpy().reshape(-1, 3)
+    moves[~np.isfinite(moves).all(axis=(1, 2))] = 0
+    target, now, before = np.moveaxis(moves, 2, 0)
     rises_and_falls = [now.clip(min=0), now.clip(max=0), before.clip(min=0), before.clip(max=0)]
-    inputs = np.column_stack([np.ones_like(now), *rises_and_falls])
-    coefficients, _, rank, _ = np.linalg.lstsq(inputs, target, rcond=_RANK_TOLERANCE)
-    if rank < inputs.shape[1]:
-        return None
-    return [*coefficients, np.sqrt(np.mean((target - inputs @ coefficients) ** 2))]
+    inputs = np.stack([is_observed, *rises_and_falls], axis=2)
+
+    left, strengths, right = np.linalg.svd(inputs, full_matrices=False)
+    is_dependent = strengths[:, -1] <= _RANK_TOLERANCE * strengths[:, 0]
+    strengths[is_dependent] = np.inf
+    coefficients = np.vecmat(np.vecmat(target, left) / strengths, right)
+    errors = np.sqrt(((target - np.matvec(inputs, coefficients)) ** 2).sum(axis=1) / counts)
+    fits = np.column_stack([coefficients, errors]).ravel()
+    offsets = pa.array(np.arange(len(counts) + 1) * len(_FIT), pa.int32())
+    return pa.ListArray.from_arrays(offsets, fits, mask=pa.array(is_dependent))

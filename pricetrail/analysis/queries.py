@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.analysis import audits, backtest, gaps, lag_model, profiles, shapes
-from pricetrail.plans.build import Build
+from pricetrail.analysis import audits, backtest, gaps, impact, lag_model, lineage, profiles, shapes
+from pricetrail.plans.build import Build, FullBuild
 from pricetrail.settings import RETAIL
+from pricetrail.sources.lookups import write_lookup
+from pricetrail.sources.scratch import scratch_folder
 
 
 def exclusion_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +34,22 @@ def unsupported_national_prices(
     return audits.unsupported_national_prices(Build.over(spark, folder).farm_prices, factor)
 
 
+def exclusion_impact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """How the marts would change if the suspect farm prices were excluded too.
+
+    The new folder ``store`` gets the proposed ``share_exclusions.csv`` and the differing rows.
+    """
+    build, store = FullBuild.over(spark, folder), store or scratch_folder(spark, "proposal")
+    proposed = impact.proposed_exclusions(build)
+    write_lookup(proposed, store, "share_exclusions")
+    return impact.compare_marts(build, build.with_exclusions(proposed), f"{store}/differences")
+
+
+def share_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The table, release, line and column of every cell behind each row of the share mart."""
+    return lineage.share_lineage(Build.over(spark, folder))
+
+
 def profile_shares(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of the numeric columns of the share mart."""
     return profiles.profile(Build.over(spark, folder).shares)

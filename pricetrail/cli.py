@@ -1,4 +1,4 @@
-"""The command line: refresh a lake, check a delivery, run a query, or ask a lake in SQL."""
+"""The command line: refresh a lake, check a delivery, export, run a query, or ask a lake in SQL."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from pricetrail.plans import views
-from pricetrail.plans.build import FullBuild
+from pricetrail.plans.build import FullBuild, PublishedBuild
+from pricetrail.plans.export import describe_export, export_datasets
 from pricetrail.plans.refresh import refresh
 from pricetrail.quality.suite import CHECKS, ERROR, run_checks
 from pricetrail.registry import QUERIES
@@ -58,6 +59,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_BLOCKED if report.violations(ERROR) else 0
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    export_datasets(PublishedBuild(_tables(spark, args), args.lake), args.out)
+    describe_export(spark, args.out).show(truncate=False)
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     rows = QUERIES[args.name](spark, args.tables, **_folders(args))
     if args.out:
@@ -89,9 +96,10 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _parser() -> argparse.ArgumentParser:
     defaults = Settings()
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--tables", required=True, help="folder of the input tables")
-    inputs.add_argument("--lookups", help="folder of lookup CSV files to use instead")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, help="folder of the input tables")
+    tables.add_argument("--lookups", help="folder of lookup CSV files to use instead")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[tables])
     inputs.add_argument("--as-of", type=date.fromisoformat, default=defaults.as_of, metavar="DAY")
     inputs.add_argument("--verdict-margin", type=float, default=defaults.verdict_margin)
     inputs.add_argument("--move-threshold", type=float, default=defaults.move_threshold)
@@ -109,16 +117,21 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--only", nargs="+", choices=CHECKS, default=CHECKS, metavar="CHECK")
     check.set_defaults(run=_check)
 
+    export = commands.add_parser("export", parents=[tables], help="write a dashboard's datasets")
+    export.add_argument("--lake", required=True, help="lake whose published marts are read")
+    export.add_argument("--out", required=True, help="folder of the export, which is replaced")
+    export.set_defaults(run=_export)
+
     query = commands.add_parser(
         "query",
         help="run one query by name",
-        epilog="\n".join(f"{name:28} {function.__doc__}" for name, function in QUERIES.items()),
+        epilog="\n".join(f"{name:28} {x.__doc__.splitlines()[0]}" for name, x in QUERIES.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--tables", required=True, help="folder of the input tables")
     query.add_argument("--lake", help="lake whose published marts a figure is read from")
-    query.add_argument("--store", help="where a stream or merge keeps its table between runs")
+    query.add_argument("--store", help="where a stream, merge or proposal keeps its files")
     query.add_argument("--out", help="new folder to write the result to, as Parquet")
     query.add_argument("--rows", type=int, default=100, help="how many rows to print otherwise")
     query.set_defaults(run=_query)

@@ -47,15 +47,28 @@ def month_of(month_no: str = "month_no") -> str:
     return f"add_months(DATE '{_YEAR_ZERO}-01-01', {month_no})"
 
 
+def period_label(month: str, months_in_period: str) -> str:
+    """A period in words: ``January 2026``, or ``October–December 2025``."""
+    first, last = (
+        f"element_at(array{MONTH_NAMES}, month({day}))"
+        for day in (month, f"add_months({month}, {months_in_period} - 1)")
+    )
+    return f"{first} || if({months_in_period} = 1, '', '–' || {last}) || ' ' || year({month})"
+
+
 def release_stamp(released_at: str) -> str:
-    """A release time as file names carry it, ``20260106T090217``, whatever the session's zone."""
-    return f"translate(left(string({released_at}), 19), ' -:', 'T')"
+    """A release time as file names carry it, whatever the session's zone.
+
+    That is ``20260106T090217``, or ``20260106T090217.25`` if it has a fraction of a second.
+    """
+    return f"translate(string({released_at}), ' -:', 'T')"
 
 
 def stamp_time(stamp: str) -> str:
     """The inverse of :func:`release_stamp`; null for any other text."""
-    fields = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z"
-    return listed_time(f"regexp_replace({stamp}, r'{fields}', '$1-$2-$3T$4:$5:$6')")
+    fields = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{0,5}[1-9])?)\z"
+    spelt = f"regexp_replace({stamp}, r'{fields}', '$1-$2-$3T$4:$5:$6')"
+    return f"if({stamp} RLIKE r'{fields}', try_cast({spelt} AS timestamp_ntz), NULL)"
 
 
 def listed_time(text: str) -> str:

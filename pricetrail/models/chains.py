@@ -75,7 +75,7 @@ def staple_chains(
     def of_step(step: str, column: str) -> Column:
         return F.expr(f"first({column}) FILTER (WHERE step = '{step}')")
 
-    matched = _staple_lines(lines, places, products, steps)
+    matched = staple_lines(lines, places, products, steps)
     parts = line_series(matched, *SERIES_KEY, "step", *_FARM_PRODUCT, positive_only=True)
     series = one_per_series(parts, partition_by=["staple"])
     return series.groupBy(*SERIES_KEY).agg(
@@ -84,7 +84,7 @@ def staple_chains(
     )
 
 
-def _staple_lines(
+def staple_lines(
     lines: DataFrame, places: DataFrame, products: DataFrame, steps: Sequence[str]
 ) -> DataFrame:
     """The latest lines of known places, once for each ``staple`` and ``step`` that they price."""

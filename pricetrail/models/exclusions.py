@@ -14,7 +14,15 @@ def with_exclusions(frame: DataFrame, share_exclusions: DataFrame) -> DataFrame:
         F.expr("bool_or(price_month IS NULL) AS always_excluded"),
         F.expr("collect_set(price_month) AS excluded_months"),
     )
-    return frame.join(listed, SERIES_KEY, "left")
+    # Chains are partitioned by staple, so a join on that alone never shuffles them again.
+    entry = "struct(geo_code, struct(always_excluded, excluded_months))"
+    by_place = F.expr(f"map_from_entries(collect_list({entry})) AS by_place")
+    by_staple = listed.where("geo_code IS NOT NULL").groupBy("staple").agg(by_place)
+    return frame.join(by_staple, "staple", "left").selectExpr(
+        "* EXCEPT (by_place)",
+        "by_place[geo_code].always_excluded AS always_excluded",
+        "by_place[geo_code].excluded_months AS excluded_months",
+    )
 
 
 def is_excluded(month: str = "month") -> str:

@@ -14,7 +14,8 @@ from pricetrail.sources.scratch import checkpointed
 
 Point = list[float]
 
-_MAX_PASSES = 300
+# MLlib only gives a good start. The passes after it go on until the clusters have settled.
+_STARTING_PASSES = 300
 
 
 def k_means(frame: DataFrame, vector: str, k: int, slack: float = 1e-3, seed: int = 1) -> DataFrame:
@@ -25,7 +26,7 @@ def k_means(frame: DataFrame, vector: str, k: int, slack: float = 1e-3, seed: in
     """
     points = checkpointed(frame)
     centres = _first_centres(points, vector, k, slack, seed)
-    for _ in range(_MAX_PASSES):
+    while True:
         assigned = points.withColumn("cluster", _nearest(vector, centres))
         clusters = _describe(assigned, vector, centres)
         means = [cluster.mean for cluster in clusters]
@@ -41,7 +42,6 @@ def k_means(frame: DataFrame, vector: str, k: int, slack: float = 1e-3, seed: in
             distance = F.sqrt(_squared_distances(vector, means)[own])
             return assigned.withColumns({"members": members, "distance": distance})
         centres = means
-    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _first_centres(points: DataFrame, vector: str, k: int, slack: float, seed: int) -> list[Point]:
@@ -49,7 +49,7 @@ def _first_centres(points: DataFrame, vector: str, k: int, slack: float, seed: i
     if len(some) <= k or k == 1:
         return sorted(some)[:k]
     features = points.select(array_to_vector(F.col(vector)).alias("features"))
-    model = KMeans(k=k, seed=seed, tol=slack / 4, maxIter=_MAX_PASSES).fit(features)
+    model = KMeans(k=k, seed=seed, tol=slack / 4, maxIter=_STARTING_PASSES).fit(features)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pricetrail.operators.combine import union_all
+from pricetrail.operators.lookup import Lookup
 from pricetrail.sources.scratch import measured
 
 # Sized for values of about a kilobyte: the most of one key that are ever gathered in one place,
@@ -23,8 +25,8 @@ def fold_by_key(
 ) -> DataFrame:
     """One row per key, with all its values merged two at a time.
 
-    If some key has too many rows to gather, keys are first salted and merged in parts, in as many
-    passes as it takes. Without such a key there is a single shuffle.
+    Keys with too many rows to gather are first salted and merged in parts, in as many passes as it
+    takes. The values of all other keys are shuffled once.
 
     Args:
         items: The ``value`` column, an ``item_id`` and the key, which is all other columns. Rows
@@ -42,19 +44,21 @@ def fold_by_key(
         return gathered.selectExpr("* EXCEPT (gathered)", f"{merged} AS {value}")
 
     items, row_count = measured(items, "count(*)")
-    largest = row_count if row_count <= MAX_GROUP_ROWS else _largest_group(items, key)
-    while largest > MAX_GROUP_ROWS:
-        largest = math.ceil(largest / SALTED_GROUP_ROWS)
-        salt = F.expr(f"pmod(xxhash64(item_id), {largest}) AS item_id")
-        items = fold(items.groupBy(*key, salt))
+    sizes = items.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    largest = row_count if row_count <= MAX_GROUP_ROWS else sizes.agg(F.max("count")).first()[0]
+    if largest > MAX_GROUP_ROWS:
+        hot_keys = Lookup.of(sizes.where(F.col("count") > MAX_GROUP_ROWS)).for_join()
+        is_hot = F.xxhash64(*key) == F.col("key_hash")
+        hot, cold = (items.join(hot_keys, is_hot, how) for how in ("semi", "anti"))
+        while largest > MAX_GROUP_ROWS:
+            largest = math.ceil(largest / SALTED_GROUP_ROWS)
+            hot = fold(hot.groupBy(*key, F.expr(f"pmod(xxhash64(item_id), {largest}) AS item_id")))
+        # A salt and an original id differ in type, so they get a field each.
+        both = union_all([cold, hot.withColumnRenamed("item_id", "salt")])
+        items = both.select(*key, value, F.struct("item_id", "salt").alias("item_id"))
     return fold(items.repartition(_tasks(items, row_count), *partition_by).groupBy(*key))
 
 
-def _largest_group(items: DataFrame, key: Sequence[str]) -> int:
-    """At least the number of rows of the commonest key. Only hashes and counts are shuffled."""
-    return items.groupBy(F.xxhash64(*key)).count().agg(F.max("count")).first()[0]
-
-
 def _tasks(items: DataFrame, row_count: int) -> int:
     # Spark would go by shuffled bytes, which says too little when each row unfolds into many.
     cores = items.sparkSession.sparkContext.defaultParallelism

@@ -49,15 +49,18 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.byte_count == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the rows are small enough, and the session allows broadcasts."""
+        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.byte_count <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
+
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small and the session allows broadcasts.
+        """The rows, marked for broadcast if :attr:`is_broadcast`.
 
         Larger lookups take part in a shuffle join, whose hot keys adaptive execution splits.
         """
-        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        if self.byte_count <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
-            return F.broadcast(self.rows)
-        return self.rows.hint("merge")
+        return F.broadcast(self.rows) if self.is_broadcast else self.rows.hint("merge")
 
 
 def _value_bytes(column: str, kind: str) -> str:

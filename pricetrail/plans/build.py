@@ -16,6 +16,7 @@ from pricetrail.models.spans import Spans
 from pricetrail.settings import CPI, FARMGATE, RETAIL, STEPS, WHOLESALE, Settings
 from pricetrail.sources.marts import MARTS, MartStore
 from pricetrail.sources.scratch import checkpointed, measured, stored
+from pricetrail.sources.storage import new_version
 from pricetrail.sources.tables import Tables
 from pricetrail.staging.facts import with_facts
 from pricetrail.staging.feed import Feed
@@ -45,10 +46,13 @@ class Build:
         """A build over the tables in a folder."""
         return cls(Tables(spark, folder), settings)
 
-    def without_exclusions(self) -> Self:
-        """The same build as it would be with an empty exclusion list."""
-        tables = self.tables.replace(share_exclusions=self.tables["share_exclusions"].limit(0))
-        return type(self)(tables, self.settings, self._snapshots)
+    def with_exclusions(self, share_exclusions: DataFrame) -> Build:
+        """The build as it would be with another exclusion list. It shares this one's chains."""
+        return _Variant(self, share_exclusions)
+
+    def without_exclusions(self) -> Build:
+        """The build as it would be with an empty exclusion list."""
+        return self.with_exclusions(self.tables["share_exclusions"].limit(0))
 
     def marts(self, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
         """Some marts by name, or all six."""
@@ -85,11 +89,14 @@ class Build:
     def places(self) -> DataFrame:
         return chains.place_codes(self.tables["geolocations"], self.tables["geo_labels"])
 
+    @computed_once
+    def products(self) -> DataFrame:
+        return chains.staple_products(self.tables["staples"], self.tables["commodity_maps"])
+
     def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
         """The chains for at least the given steps and rows of :attr:`places`."""
-        products = chains.staple_products(self.tables["staples"], self.tables["commodity_maps"])
         places = self.places if places is None else places
-        return chains.staple_chains(self.feed.staged_lines, places, products, steps)
+        return chains.staple_chains(self.feed.staged_lines, places, self.products, steps)
 
     @computed_once
     def farmed_chains(self) -> DataFrame:
@@ -204,40 +211,75 @@ class Build:
         )
 
 
+class _Variant(Build):
+    """Another build's staged data and chains, with another exclusion list."""
+
+    def __init__(self, base: Build, share_exclusions: DataFrame):
+        super().__init__(base.tables.replace(share_exclusions=share_exclusions), base.settings)
+        self._base = base
+
+    feed = property(lambda build: build._base.feed)
+    cpi = property(lambda build: build._base.cpi)
+
+    def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
+        return self._base.chains(*steps, places=places)
+
+
+def _kept(name: str) -> property:
+    return computed_once(lambda build: build.keep(name, getattr(super(FullBuild, build), name)))
+
+
 class FullBuild(Build):
     """A build for runs that need every mart and every check.
 
-    One pass over the raw lines gives the chains of all steps and places, and one more gives the
-    facts for all checks. Marts that take a shuffle to compute are stored, so the checks see the
-    very rows that would be published.
+    The raw lines are scanned once. The chains of all steps and places are made from the stored
+    result, and each mart is computed once.
     """
 
     @computed_once
     def lines(self) -> DataFrame:
         return stored(super().lines)
 
+    @computed_once
+    def cpi(self) -> DataFrame:
+        return checkpointed(cpi_panel(self.lines))
+
     @computed_once
     def _all_chains(self) -> DataFrame:
-        return checkpointed(super().chains(*STEPS))
+        return checkpointed(chains.staple_chains(self.lines, self.places, self.products, STEPS))
 
     def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
         return self._all_chains
 
-    @computed_once
-    def food_verdicts(self) -> DataFrame:
-        return checkpointed(super().food_verdicts)
+    def keep(self, name: str, mart: DataFrame) -> DataFrame:
+        """Compute a mart for all who will read it."""
+        return checkpointed(mart)
 
-    @computed_once
-    def price_changes_yearly(self) -> DataFrame:
-        return checkpointed(super().price_changes_yearly)
+    farmer_share_monthly = shares = _kept("farmer_share_monthly")
+    change_only_monthly = _kept("change_only_monthly")
+    food_verdicts = _kept("food_verdicts")
+    price_changes_yearly = _kept("price_changes_yearly")
+    growth_since_2018 = _kept("growth_since_2018")
+    seasonal_baseline = _kept("seasonal_baseline")
 
-    @computed_once
-    def growth_since_2018(self) -> DataFrame:
-        return checkpointed(super().growth_since_2018)
 
-    @computed_once
-    def seasonal_baseline(self) -> DataFrame:
-        return checkpointed(super().seasonal_baseline)
+class DraftBuild(FullBuild):
+    """A build that writes its marts into a lake as drafts, so checks read what readers will get."""
+
+    def __init__(
+        self, tables: Tables, lake: str, settings: Settings | None = None, feed: Feed | None = None
+    ):
+        super().__init__(tables, settings, feed)
+        self.lake = lake
+        self.version = new_version()
+        self._store = MartStore(tables.spark, lake)
+
+    def keep(self, name: str, mart: DataFrame) -> DataFrame:
+        return self._store.draft(name, mart, self.version)
+
+    def release(self, names: Iterable[str] = MARTS) -> None:
+        """Switch the lake's readers over to these marts, whether or not they were checked."""
+        self._store.release(self.marts(names), self.version)
 
 
 def _published(name: str) -> property:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pricetrail.concurrency import concurrently
 from pricetrail.operators.combine import summary_frame, union_all
 from pricetrail.plans import views
-from pricetrail.plans.build import FullBuild
+from pricetrail.plans.build import DraftBuild, PublishedBuild
+from pricetrail.plans.export import describe_export, export_datasets
 from pricetrail.plans.ingest import land, landed_feed
 from pricetrail.plans.publish import publish
 from pricetrail.plans.refresh import refresh
@@ -23,7 +24,7 @@ from pricetrail.sources.lookups import describe_columns, read_lookups, write_loo
 from pricetrail.sources.marts import MartStore
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.tables import Tables
-from pricetrail.staging.wide import series_coverage
+from pricetrail.staging.wide import price_ranges, series_coverage
 
 # The foods whose store price falls least when the farm price falls, with the farmer's latest share.
 EXAMPLE_STATEMENT = """
@@ -67,9 +68,9 @@ def load_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Build and check all six marts, publish them if nothing blocks, and say what readers find."""
-    build = FullBuild.over(spark, folder, Settings(as_of=as_of))
     lake = scratch_folder(spark, "lake")
-    result = publish(build, lake)
+    build = DraftBuild(Tables(spark, folder), lake, Settings(as_of=as_of))
+    result = publish(build)
     store = MartStore(spark, lake)
     built = concurrently(spark, {name: rows.count for name, rows in build.marts().items()})
     found = concurrently(spark, {name: store.read(name).count for name in store.versions()})
@@ -118,8 +119,32 @@ def lake_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def adhoc_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
     """Answer a read-only SQL statement over a lake that holds the views which it names."""
-    lake = _filled_lake(spark, folder, views.views_named_in(statement))
-    return views.query(spark, lake, statement)
+    _, body = views.read_only_parts(spark, statement)
+    return views.query(spark, _filled_lake(spark, folder, views.views_named_in(body)), statement)
+
+
+def raw_price_ranges(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Each period's range of prices in the raw view, for all tables or reading only one's lines."""
+    views.create_views(spark, _filled_lake(spark, folder, [views.RAW_VIEW]), [views.RAW_VIEW])
+    raw = spark.table(views.RAW_VIEW)
+    return price_ranges(raw if table is None else raw.where(F.col("table_id") == table))
+
+
+def export_dashboard(
+    spark: SparkSession,
+    folder: str,
+    newest_from: date = NEWEST_RELEASES_FROM,
+    as_of: date = REPORT_DAY,
+) -> DataFrame:
+    """Publish without and with the newest releases, then export what passed for a dashboard."""
+    tables = Tables(spark, folder)
+    lake, export = scratch_folder(spark, "lake"), scratch_folder(spark, "export")
+    for seen in (tables.fetched_before(newest_from), tables):
+        publish(DraftBuild(seen, lake, Settings(as_of=as_of)))
+    marts = PublishedBuild(tables, lake)
+    if marts.versions:
+        export_datasets(marts, export)
+    return describe_export(spark, export)
 
 
 def _published_shares(store: MartStore) -> tuple[int | None, date | None]:
@@ -136,6 +161,6 @@ def _filled_lake(spark: SparkSession, folder: str, view_names: Sequence[str]) ->
     if views.RAW_VIEW in view_names:
         steps["raw"] = lambda: land(tables, lake)
     if marts:
-        steps["marts"] = lambda: MartStore(spark, lake).publish(FullBuild(tables).marts(marts))
+        steps["marts"] = lambda: DraftBuild(tables, lake).release(marts)
     concurrently(spark, steps)
     return lake

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans.ingest import landed_feed
@@ -22,6 +22,12 @@ MART_VIEWS = {
 }
 VIEWS = (RAW_VIEW, *MART_VIEWS)
 
+# In a statement: a quoted text or name, which is kept, or a comment that is no optimiser hint.
+_QUOTED_OR_COMMENT = re.compile(
+    r"""(\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|--[^\n]*|/\*(?!\+).*?\*/""",
+    re.DOTALL,
+)
+
 
 class RefusedStatement(ValueError):
     """The text is not a single statement that only reads."""
@@ -32,8 +38,8 @@ def create_views(
 ) -> None:
     """Create the named temporary views over what the lake holds now, and no others.
 
-    All marts come from the same edition. Creating ``raw`` reads its files, so in a large lake it
-    pays to ask for only each table's ``newest`` few.
+    All marts come from the same edition. Creating ``raw`` reads only the files' headers, or
+    those of each table's ``newest`` few; see :func:`staging.wide.wide_lines` for its columns.
     """
     store = MartStore(spark, lake)
     versions = store.versions()
@@ -61,16 +67,25 @@ def query(spark: SparkSession, lake: str, statement: str, newest: int | None = N
     Raises:
         RefusedStatement: For anything else, such as a statement that writes.
     """
-    parts = re.fullmatch(r"(?is)\s*(?:(describe|summarize)\s+)?(.*?)[\s;]*", statement)
-    verb, body = (parts[1] or "").lower(), parts[2]
-    if verb and body.lower() in VIEWS:
-        body = f"TABLE {body}"
+    verb, body = read_only_parts(spark, statement)
     create_views(spark, lake, views_named_in(body), newest)
-    try:
-        # Only a query can start with a bracket, so Spark's own parser turns everything else down.
-        rows = spark.sql(f"(\n{body}\n)")
-    except ParseException as error:
-        raise RefusedStatement(f"not a single read-only query: {statement.strip()}") from error
+    rows = spark.sql(body)
     if verb == "describe":
         return spark.sql("DESCRIBE QUERY TABLE {rows}", rows=rows)
     return rows.summary() if verb == "summarize" else rows
+
+
+def read_only_parts(spark: SparkSession, statement: str) -> tuple[str, str]:
+    """A statement's verb, if any, and its query. Refusing one does not touch the lake."""
+    bare = _QUOTED_OR_COMMENT.sub(lambda found: found[1] or " ", statement)
+    parts = re.fullmatch(r"(?is)\s*(?:(describe|summarize)\s+)?(.*?)[\s;]*", bare)
+    verb, body = (parts[1] or "").lower(), parts[2]
+    # Only a query can start with a bracket, so Spark's own parser turns everything else down.
+    body = f"(TABLE {body})" if verb and body.lower() in VIEWS else f"({body})"
+    try:
+        spark.sql(body)
+    except AnalysisException as error:
+        # Any other complaint may be about the views, which do not exist yet.
+        if isinstance(error, ParseException):
+            raise RefusedStatement(f"not a single read-only query: {statement.strip()}") from error
+    return verb, body

@@ -10,6 +10,7 @@ from pricetrail.plans.build import Build, FullBuild
 from pricetrail.quality import lookups, marts, prices, recompute, spot_checks, suite
 from pricetrail.quality.rules import tally
 from pricetrail.settings import REPORT_DAY, Settings
+from pricetrail.sources.lookups import read_lookup
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.tables import Tables
 
@@ -97,6 +98,11 @@ def check_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
     return tally(lookups.lookup_rules(build.lines, build.tables))
 
 
+def check_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated staples, maps and place labels in a folder of lookup CSV files."""
+    return lookups.repeated_keys(*(read_lookup(spark, folder, x) for x in lookups.KEYED_LOOKUPS))
+
+
 def check_mart_rules(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of the marts break each of their invariants."""
     return tally(marts.mart_rules(FullBuild.over(spark, folder)))

@@ -1,8 +1,10 @@
 """The published figures, derived a second time.
 
-The models line whole series up by offset. This route starts again from the parsed prices, finds
-them by date, and uses grouping and joins in SQL instead. It shares none of the checked calculations
-with the models, so a mistake in either shows up as a mismatch.
+The models parse each line into a whole series, lay the series of one food over each other, and line
+them up by offset. This route starts again from the staged lines and the lookup tables. It parses
+and dates cell by cell, matches staples and places itself, and uses grouping, windows and joins in
+SQL. So a mistake in either shows up as a mismatch. What both rest on, the cutting of lines into
+labels and cells and the reading of headers, is covered by the spot checks.
 """
 
 from __future__ import annotations
@@ -13,70 +15,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.concurrency import concurrently
+from pricetrail.functions.places import IS_NATIONAL
 from pricetrail.models.chains import SERIES_KEY
 from pricetrail.models.growth import FOOD_KEY
 from pricetrail.models.staples import PRICE_KEY
 from pricetrail.operators.compare import Comparison
 from pricetrail.plans.build import Build
 from pricetrail.quality import rules
-from pricetrail.settings import FARMGATE, RETAIL, STEPS
+from pricetrail.settings import FARMGATE, NATIONAL_CODE, RETAIL, WHOLESALE
 from pricetrail.sources.scratch import checkpointed, measured
-from pricetrail.staging.series import explode_prices
+from pricetrail.staging.lines import latest, priced_rows
 
-_YEARLY_STORE_CHANGE = """
-    WITH dated AS (
-        SELECT
-            staple, geo_code,
-            DATE '1970-01-01' + make_ym_interval(0, retail.start) AS first_month,
-            transform(retail.prices, (price, n) -> first_month + make_ym_interval(0, n)) AS months,
-            map_from_arrays(months, retail.prices) AS by_month
-        FROM {chains}
+_STAPLE_LINES = """
+    WITH spellings AS (
+        SELECT true AS in_stores, lower(geolocation) AS spelling, geo_code FROM {geolocations}
+        UNION ALL
+        SELECT false, geo_label, geo_code FROM {geo_labels}
     ),
-    paired AS (
-        SELECT *, by_month[month - INTERVAL 1 YEAR] AS earlier
-        FROM dated
-        LATERAL VIEW OUTER explode(by_month) AS month, price
-        WHERE price IS NOT NULL
+    wanted AS (
+        SELECT staple, 'retail' AS step, 'retail' AS kind, '' AS table_id, commodity, 1D AS units
+        FROM {staples}
+        UNION ALL
+        SELECT
+            staple, kind, if(kind = 'wholesale', kind, 'farmgate'), table_id, commodity,
+            if(kind = 'farmgate', retail_yield, 1D)
+        FROM {commodity_maps}
+        WHERE kind IN ('farmgate', 'wholesale', 'change_only')
+    )
+    SELECT
+        l.*, w.staple, w.step, w.units,
+        if(w.step = 'change_only', if(geo_level = 'national', :nation, NULL), geo_code) AS geo_code
+    FROM {lines} l
+    LEFT JOIN spellings s ON s.spelling = l.geo_label AND s.in_stores = (l.kind = 'retail')
+    JOIN wanted w
+        ON w.kind = l.kind AND w.commodity = l.commodity
+        AND w.table_id = if(l.kind = 'retail', '', l.table_id)
+    WHERE w.units > 0 AND w.units < double('infinity')
+"""
+
+_MONTHS = """
+    WITH counted AS (
+        SELECT
+            staple, geo_code, month,
+            max(months_in_period) FILTER (WHERE step = 'farmgate') AS span,
+            CASE count_if(step = 'farmgate')
+                WHEN 1 THEN max(price / units) FILTER (WHERE step = 'farmgate') END AS farm,
+            CASE count_if(step = 'wholesale')
+                WHEN 1 THEN max(price) FILTER (WHERE step = 'wholesale') END AS trade,
+            CASE count_if(step = 'retail')
+                WHEN 1 THEN max(price) FILTER (WHERE step = 'retail') END AS store,
+            CASE count_if(step = 'change_only')
+                WHEN 1 THEN max(price) FILTER (WHERE step = 'change_only') END AS other_farm
+        FROM {prices}
+        WHERE price > 0
+        GROUP BY staple, geo_code, month
     )
-    SELECT month, geo_code, staple, (price - earlier) / earlier AS change_year FROM paired
+    SELECT
+        * EXCEPT (trade),
+        max(store) OVER (
+            PARTITION BY staple, geo_code ORDER BY month
+            RANGE BETWEEN INTERVAL 1 YEAR PRECEDING AND INTERVAL 1 YEAR PRECEDING
+        ) AS store_year_ago,
+        lead(month, 2) OVER series = month + INTERVAL 2 MONTHS AS starts_three,
+        (store + lead(store) OVER series + lead(store, 2) OVER series) / 3 AS store_of_three,
+        (trade + lead(trade) OVER series + lead(trade, 2) OVER series) / 3 AS trade_of_three,
+        trade
+    FROM counted
+    WINDOW series AS (PARTITION BY staple, geo_code ORDER BY month)
+"""
+
+_STORE_CHANGES = """
+    SELECT month, geo_code, staple, (store - store_year_ago) / store_year_ago AS change_year
+    FROM {months}
+    WHERE store IS NOT NULL
 """
 
 _SHARES = """
     WITH periods AS (
         SELECT
-            staple, geo_code, span, if(span = 3, trunc(month, 'quarter'), month) AS start,
-            max(price) FILTER (WHERE step = 'farmgate') AS farm_price,
-            avg(price) FILTER (WHERE step = 'retail') AS store,
-            avg(price) FILTER (WHERE step = 'wholesale') AS trade,
-            count_if(step = 'retail') AS store_months,
-            count_if(step = 'wholesale') AS trade_months
-        FROM {prices}
-        GROUP BY staple, geo_code, span, start
+            staple, geo_code, month, span, farm,
+            if(span = 1, store, store_of_three) AS store,
+            if(span = 1, trade, trade_of_three) AS wholesale_price
+        FROM {months}
+        WHERE farm IS NOT NULL AND (span = 1 OR starts_three)
     )
     SELECT
-        p.staple, p.geo_code, start AS month, span, store,
-        farm_price / retail_yield AS farm,
+        *,
         farm / store AS farmer_share,
-        if(trade_months = span, trade, NULL) AS wholesale_price,
         wholesale_price - farm AS trader_cut,
         store - wholesale_price AS store_cut
     FROM periods p
-    JOIN {maps} m ON m.staple = p.staple AND m.kind = 'farmgate'
+    SEMI JOIN {geolocations} g ON g.geo_code = p.geo_code
     ANTI JOIN (SELECT DISTINCT staple, geo_code, price_month FROM {exclusions}) x
-        ON x.staple = p.staple AND x.geo_code = p.geo_code AND coalesce(price_month, start) = start
-    WHERE farm_price IS NOT NULL AND store_months = span
+        ON x.staple = p.staple AND x.geo_code = p.geo_code AND coalesce(price_month, month) = month
+    WHERE store IS NOT NULL
 """
 
 _NATIONAL = """
     SELECT staple, false AS change_only, month, span, farm, store FROM {shares}
     UNION ALL
-    SELECT
-        staple, true, month, 1,
-        max(price) FILTER (WHERE step = 'change_only'), max(price) FILTER (WHERE step = 'retail')
-    FROM {prices}
-    WHERE step IN ('change_only', 'retail')
-    GROUP BY staple, month
-    HAVING count(*) = 2
+    SELECT staple, true, month, 1, other_farm, store
+    FROM {months}
+    WHERE other_farm IS NOT NULL AND store IS NOT NULL
 """
 
 _GROWTH = """
@@ -189,27 +229,44 @@ def mismatches(build: Build) -> DataFrame:
 
 def comparisons(build: Build) -> dict[str, Comparison]:
     """For each group of figures, the model's values against the recomputed ones."""
-    parts = {part.__name__: partial(part, build) for part in (_stores, _shares, _national)}
-    found = concurrently(build.tables.spark, parts)
+    spark = build.tables.spark
+    routes = {"models": partial(build.chains, RETAIL), "again": partial(_months_again, build)}
+    months = concurrently(spark, routes)["again"]
+    parts = {part.__name__: partial(part, build, months) for part in (_stores, _shares, _national)}
+    found = concurrently(spark, parts)
     return {name: comparison for part in found.values() for name, comparison in part.items()}
 
 
-def _stores(build: Build) -> dict[str, Comparison]:
-    again = build.tables.spark.sql(_YEARLY_STORE_CHANGE, chains=build.chains(RETAIL))
+def _months_again(build: Build) -> DataFrame:
+    """Each staple's only prices in each place and month, with those of the months around it."""
+    sql, lookups = build.tables.spark.sql, ("staples", "commodity_maps", "geolocations", "geo_labels")
+    matched = sql(
+        _STAPLE_LINES,
+        {"nation": NATIONAL_CODE},
+        lines=latest(build.lines, RETAIL, FARMGATE, WHOLESALE),
+        **{name: build.tables[name] for name in lookups},
+    )
+    placed = matched.where("geo_code IS NOT NULL")
+    prices = priced_rows(placed, *SERIES_KEY, "step", "units", "months_in_period")
+    return checkpointed(sql(_MONTHS, prices=prices))
+
+
+def _stores(build: Build, months: DataFrame) -> dict[str, Comparison]:
+    again = build.tables.spark.sql(_STORE_CHANGES, months=months)
     changes = Comparison(build.staple_prices, again, PRICE_KEY)
     return {"staple_changes": changes.narrowed(SERIES_KEY)}
 
 
-def _shares(build: Build) -> dict[str, Comparison]:
+def _shares(build: Build, months: DataFrame) -> dict[str, Comparison]:
     cuts = ["wholesale_price", "trader_cut", "store_cut"]
-    again = _shares_again(build, build.chains(*STEPS))
+    again = _shares_again(build, months)
     both = Comparison(build.farmer_share_monthly, again, PRICE_KEY).of("farmer_share", *cuts)
     both = both.narrowed(SERIES_KEY)
     return {"farmer_share": both.of("farmer_share"), "wholesale_split": both.of(*cuts)}
 
 
-def _national(build: Build) -> dict[str, Comparison]:
-    routes = {"marts": build.marts, "again": partial(_national_again, build)}
+def _national(build: Build, months: DataFrame) -> dict[str, Comparison]:
+    routes = {"marts": build.marts, "again": partial(_national_again, build, months)}
     again = concurrently(build.tables.spark, routes)["again"]
     return {
         "verdicts": Comparison(build.food_verdicts, again["verdicts"], ["staple"]),
@@ -219,10 +276,10 @@ def _national(build: Build) -> dict[str, Comparison]:
     }
 
 
-def _national_again(build: Build) -> dict[str, DataFrame]:
-    sql, settings, chains = build.tables.spark.sql, build.settings, build.national_chains
+def _national_again(build: Build, months: DataFrame) -> dict[str, DataFrame]:
+    sql, settings, months = build.tables.spark.sql, build.settings, months.where(IS_NATIONAL)
     national, now_end = measured(
-        sql(_NATIONAL, shares=_shares_again(build, chains), prices=_plain_prices(chains)),
+        sql(_NATIONAL, shares=_shares_again(build, months), months=months),
         "string(max(if(change_only, NULL, month)))",
     )
     parameters = {
@@ -242,22 +299,9 @@ def _national_again(build: Build) -> dict[str, DataFrame]:
     }
 
 
-def _shares_again(build: Build, chains: DataFrame) -> DataFrame:
-    return build.tables.spark.sql(
-        _SHARES,
-        prices=_plain_prices(chains.where(F.isnotnull(FARMGATE))),
-        maps=build.tables["commodity_maps"],
-        exclusions=build.tables["share_exclusions"],
-    )
-
-
-def _plain_prices(chains: DataFrame) -> DataFrame:
-    """One row per ``price`` of any ``step``; ``span`` is the months in its chain's farm period."""
-    chain = [*SERIES_KEY, F.col("months_in_period").alias("span")]
-    series = chains.unpivot(chain, list(STEPS), "step", "series")
-    # Shuffling whole series now spares the far more numerous prices a shuffle later.
-    together = series.repartition(max(series.rdd.getNumPartitions(), 2), "staple")
-    return explode_prices(together, "series").select(*PRICE_KEY, "span", "step", "price")
+def _shares_again(build: Build, months: DataFrame) -> DataFrame:
+    places, exclusions = build.tables["geolocations"], build.tables["share_exclusions"]
+    return months.sparkSession.sql(_SHARES, months=months, geolocations=places, exclusions=exclusions)
 
 
 def _as_rules(compared: dict[str, Comparison]) -> rules.Rules:

@@ -172,15 +172,18 @@ class Report:
 
 def run_checks(build: Build, folder: str, names: Iterable[str] = CHECKS) -> Report:
     """Run the checks side by side, and keep each one's violating rows in ``folder/NAME``."""
-    actions = {name: partial(_run_check, name, build, f"{folder}/{name}") for name in names}
-    return Report(concurrently(build.tables.spark, actions))
 
+    def run(name: str) -> Outcome:
+        return record(name, CHECKS[name].severity, CHECKS[name].violating_rows(build), folder)
 
-def _run_check(name: str, build: Build, path: str) -> Outcome:
-    written = Observation()
-    found = CHECKS[name].violating_rows(build).observe(written, F.count("*").alias("rows"))
-    found.write.parquet(path)
-    outcome = Outcome(name, CHECKS[name].severity, written.get["rows"], path)
+    return Report(concurrently(build.tables.spark, {name: partial(run, name) for name in names}))
+
+
+def record(name: str, severity: str, violating_rows: DataFrame, folder: str) -> Outcome:
+    """Count a check's violating rows, and keep them in ``folder/NAME``."""
+    written, path = Observation(), f"{folder}/{name}"
+    violating_rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    outcome = Outcome(name, severity, written.get["rows"], path)
     if outcome.violations:
         logger.warning("%s: %s, %d rows in %s", name, outcome.status, outcome.violations, path)
     return outcome

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import is_finite, largest_remainder, whole
-from pricetrail.functions.periods import MONTHS_IN_YEAR
+from pricetrail.functions.periods import MONTHS_IN_YEAR, period_label
 from pricetrail.operators.combine import union_all
+from pricetrail.operators.lookup import Lookup
 from pricetrail.operators.ranking import with_position
 from pricetrail.serving.split import PARTS, latest_national
 
@@ -46,7 +47,10 @@ def priced_lines(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
     def amount(unit_price: str) -> str:
         return f"round(quantity * {unit_price}, {_AMOUNT_DECIMALS})"
 
-    amounts = bought.join(_fully_split(shares), "staple").selectExpr(
+    # A few staples are in most baskets. Measured, the prices are broadcast or else shuffled anew,
+    # which lets Spark split those staples.
+    prices = _fully_split(shares).select("staple", *_PERIOD, "retail_price", *_UNIT_PRICES.values())
+    amounts = bought.join(Lookup.of(prices).for_join(), "staple").selectExpr(
         *bought.drop("staple", "quantity").columns,
         *_PERIOD,
         f"{whole(amount('retail_price'))} AS pay",
@@ -78,14 +82,31 @@ def basket_receipts(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
 
 def basket_summary(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
     """How much of each basket is spent after the farm, and the period of most of its prices."""
-    periods = (
-        priced_lines(basket_lines.drop("item"), shares)
-        .groupBy("basket_id", *_PERIOD)
-        .agg(
-            F.count("*").alias("lines"),
-            F.try_sum("pay").alias("pay"),
-            F.try_sum(F.try_add("traders", "stores")).alias("after_farm"),
-        )
+    return _summed(priced_lines(basket_lines.drop("item"), shares))
+
+
+def basket_other_periods(basket_lines: DataFrame, shares: DataFrame) -> DataFrame:
+    """The lines priced in another period than most of their basket, worded for a footnote."""
+    lines = priced_lines(basket_lines, shares)
+    mixed = _summed(lines).where("other_lines > 0")
+    usual = Lookup.of(mixed.select("basket_id", "usual_month", "usual_months_in_period"))
+    differs = "month <> usual_month OR months_in_period <> usual_months_in_period"
+    others = lines.join(usual.for_join(), "basket_id").where(differs)
+    return others.selectExpr(
+        "basket_id",
+        "line_no",
+        "lower(substring_index(item, ',', 1)) AS food",
+        *_PERIOD,
+        f"{period_label(*_PERIOD)} AS period_label",
+        f"{period_label('usual_month', 'usual_months_in_period')} AS usual_label",
+    )
+
+
+def _summed(lines: DataFrame) -> DataFrame:
+    periods = lines.groupBy("basket_id", *_PERIOD).agg(
+        F.count("*").alias("lines"),
+        F.try_sum("pay").alias("pay"),
+        F.try_sum(F.try_add("traders", "stores")).alias("after_farm"),
     )
     commonest = F.max(F.struct("lines", "month", -F.col("months_in_period"), "months_in_period"))
     baskets = periods.groupBy("basket_id").agg(

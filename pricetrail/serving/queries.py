@@ -125,6 +125,12 @@ def basket_summary(spark: SparkSession, folder: str, lake: str | None = None) ->
     return baskets.basket_summary(marts.tables["basket_lines"], marts.national_shares)
 
 
+def basket_other_periods(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """The items of each basket that are priced in another period than most of its receipt."""
+    marts = _marts(spark, folder, lake)
+    return baskets.basket_other_periods(marts.tables["basket_lines"], marts.national_shares)
+
+
 def short_version(
     spark: SparkSession, folder: str, lake: str | None = None, crisis: Crisis = Crisis()
 ) -> DataFrame:

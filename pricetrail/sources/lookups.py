@@ -22,13 +22,15 @@ _DIALECT = {
 }
 
 
-def write_lookups(tables: Tables, folder: str) -> None:
-    """Write each lookup table to the new folder ``folder/NAME.csv``."""
+def write_lookup(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a lookup table to the new folder ``folder/NAME.csv``."""
+    rows.write.options(**_DIALECT, quoteAll=True).csv(f"{folder}/{name}.csv")
 
-    def write(name: str) -> None:
-        tables[name].write.options(**_DIALECT, quoteAll=True).csv(f"{folder}/{name}.csv")
 
-    concurrently(tables.spark, {name: partial(write, name) for name in LOOKUP_SCHEMAS})
+def write_lookups(tables: Tables, folder: str) -> None:
+    """Write all lookup tables, side by side."""
+    writes = {name: partial(write_lookup, tables[name], folder, name) for name in LOOKUP_SCHEMAS}
+    concurrently(tables.spark, writes)
 
 
 def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:

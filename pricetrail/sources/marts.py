@@ -1,23 +1,11 @@
-"""The published marts of a lake.
-
-    mart/NAME/VERSION/part-*.parquet    one build of one mart, never changed afterwards
-    mart/_editions/00000007.json        the version of each mart that readers get
-
-Publishing writes new version folders and then one small edition file. Readers therefore see all
-new marts or none, a stopped run changes nothing, and a reader that is under way keeps its files.
-"""
+"""The published marts of a lake: the tables of an :class:`EditionStore` in its ``mart`` folder."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.concurrency import concurrently
-from pricetrail.sources.storage import Location, new_version
+from pricetrail.sources.editions import EditionStore
 
 # Each mart and what its rows ascend by. The key comes last, so that the order is repeatable.
 MARTS = {
@@ -35,50 +23,11 @@ def mart_order(name: str) -> list[Column]:
     return [F.expr(term).asc_nulls_last() for term in MARTS[name]]
 
 
-class MartStore:
-    """Reads and publishes the marts under a lake's root. One run may publish at a time."""
+class MartStore(EditionStore):
+    """Reads and publishes the marts under a lake's root, each written in its order."""
 
     def __init__(self, spark: SparkSession, lake: str):
-        self._spark = spark
-        self._folder = Location(spark, lake) / "mart"
-        self._editions = self._folder / "_editions"
-
-    def publish(self, marts: Mapping[str, DataFrame]) -> None:
-        """Replace the given marts, whole and together. The others stay as they are."""
-        version = new_version()
-        writes = {name: partial(self._write, name, rows, version) for name, rows in marts.items()}
-        concurrently(self._spark, writes)
-        number, versions = self._current_edition()
-        edition = json.dumps(versions | dict.fromkeys(marts, version), indent=2)
-        (self._editions / f"{number + 1:08d}.json").create_text(edition)
-
-    def versions(self) -> dict[str, str]:
-        """The version of each mart that readers get."""
-        return self._current_edition()[1]
-
-    def read(self, name: str, versions: Mapping[str, str] | None = None) -> DataFrame:
-        """A mart as it is published now, or as it was when ``versions`` were taken."""
-        versions = versions or self.versions()
-        if name not in versions:
-            raise FileNotFoundError(f"the mart {name} has not been published in {self._folder}")
-        return self._spark.read.parquet(f"{self._folder}/{name}/{versions[name]}")
-
-    def written_millis(self) -> dict[str, int]:
-        """When each published mart was written. A mart whose files are gone is left out."""
-        markers = {
-            name: self._folder / f"{name}/{version}/_SUCCESS"
-            for name, version in self.versions().items()
-        }
-        return {name: file.modified_millis() for name, file in markers.items() if file.exists()}
-
-    def _write(self, name: str, rows: DataFrame, version: str) -> None:
-        writer = rows.orderBy(*mart_order(name)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder}/{name}/{version}")
+        super().__init__(spark, f"{lake}/mart")
 
-    def _current_edition(self) -> tuple[int, dict[str, str]]:
-        names = [name for name in self._editions.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        newest = names[-1]
-        return int(newest.removesuffix(".json")), json.loads((self._editions / newest).read_text())
+    def draft(self, name: str, rows: DataFrame, version: str) -> DataFrame:
+        return super().draft(name, rows.orderBy(*mart_order(name)), version)

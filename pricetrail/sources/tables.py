@@ -46,6 +46,8 @@ LOOKUP_SCHEMAS = {
 
 SCHEMAS = COLLECTED_SCHEMAS | LOOKUP_SCHEMAS
 
+BATCH_BYTES = 256 * 2**30
+
 
 class Tables:
     """A folder that holds each input table as ``NAME.parquet``, a file or a folder of files.
@@ -66,7 +68,7 @@ class Tables:
             self._frames[name] = reader.parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
-    def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream of the files that arrive in it. A backlog comes in batches."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

@@ -14,7 +14,8 @@ from pricetrail.staging.catalog import SNAPSHOT_KEY, snapshot_catalog
 from pricetrail.staging.layout import with_layout
 from pricetrail.staging.lines import latest, split_lines, stage_lines
 
-_MAX_PUSHED_TABLE_IDS = 10
+# Over how many tasks a stream spreads one snapshot's lines, if the catalog cannot be broadcast.
+_STREAM_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,10 @@ class Feed:
     lines: DataFrame
 
     @classmethod
-    def of_downloads(cls, tables: Tables, *, streaming: bool = False) -> Feed:
+    def of_downloads(cls, tables: Tables) -> Feed:
         """The feed of all accepted downloads."""
-        lines = tables.stream("snapshot_lines") if streaming else tables["snapshot_lines"]
-        return cls(snapshot_catalog(tables["downloads"], tables["source_tables"]), lines)
+        catalog = snapshot_catalog(tables["downloads"], tables["source_tables"])
+        return cls(catalog, tables["snapshot_lines"])
 
     def where(self, condition: Column | str) -> Feed:
         """Only the snapshots whose catalog row meets the condition."""
@@ -52,7 +53,14 @@ class Feed:
     @computed_once
     def accepted_lines(self) -> DataFrame:
         """The snapshots' lines, each with its snapshot's layout."""
-        return self.lines.where(self.layouts.time_span).join(self.layouts.for_join(), SNAPSHOT_KEY)
+        lines = self.lines.where(self.layouts.time_span)
+        if not lines.isStreaming or self.layouts.is_broadcast:
+            return lines.join(self.layouts.for_join(), SNAPSHOT_KEY)
+        # Stateful streams lack the adaptive execution that would split a large snapshot.
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))
+        layouts = self.layouts.rows.withColumn("salt", salts).hint("merge")
+        salted = lines.withColumn("salt", F.pmod(F.hash("line_no"), F.lit(_STREAM_SALTS)))
+        return salted.join(layouts, [*SNAPSHOT_KEY, "salt"]).drop("salt")
 
     @computed_once
     def split_lines(self) -> DataFrame:
@@ -65,10 +73,6 @@ class Feed:
         return stage_lines(self.split_lines)
 
     def latest_of_rare_kind(self, kind: str) -> DataFrame:
-        """One kind's latest staged lines. If it has few tables, the scan skips all the others."""
-        lines = latest(self.staged_lines, kind)
-        tables = latest(self.layouts.rows, kind).select("table_id")
-        ids = [row.table_id for row in tables.take(_MAX_PUSHED_TABLE_IDS + 1)]
-        if len(ids) > _MAX_PUSHED_TABLE_IDS:
-            return lines
-        return lines.where(F.col("table_id").isin(ids))
+        """The latest staged lines of a kind with few tables. The scan skips all other tables."""
+        ids = latest(self.layouts.rows, kind).select("table_id").toArrow()["table_id"].to_pylist()
+        return latest(self.staged_lines, kind).where(F.col("table_id").isin(ids))

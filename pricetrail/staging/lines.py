@@ -47,12 +47,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_lines(split: DataFrame) -> DataFrame:
+def stage_lines(split: DataFrame, *kept: str) -> DataFrame:
     """Clean the labels of split lines by the rules of each kind of table.
 
     Farmgate and wholesale tables are used down to regions only, and spell places their own way.
     ``geo_label`` is the spelling under which a place is looked up. Unsound lines stay, with their
-    ``unsound_text``, so that they can be reported.
+    ``unsound_text``, so that they can be reported. ``kept`` is SQL for further columns.
     """
     named = split.selectExpr(
         "*",
@@ -71,7 +71,8 @@ def stage_lines(split: DataFrame) -> DataFrame:
     used = f"NOT is_regional OR indent <= {places.REGION_INDENT} OR cells IS NULL"
     # A generator runs once per line. Plain columns would be parsed again in every later filter.
     generator = f"inline(if({used}, array({staged}), NULL))"
-    return named.selectExpr(*LINE_KEY, "kind", *RELEASE_ORDER, *CALENDAR, "odd_offsets", generator)
+    layout = [*RELEASE_ORDER, *CALENDAR, "odd_offsets"]
+    return named.selectExpr(*LINE_KEY, "kind", *layout, *kept, generator)
 
 
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:

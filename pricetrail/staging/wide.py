@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.cells import ALL_MARKS, column_names
+from pricetrail.functions.cells import ALL_MARKS, FIRST_CELL_COLUMN, cell_values, column_names
 from pricetrail.operators.lookup import Lookup
 from pricetrail.sources.scratch import checkpointed
 from pricetrail.staging.catalog import SNAPSHOT_KEY
@@ -13,8 +13,8 @@ from pricetrail.staging.feed import Feed
 from pricetrail.staging.layout import period_names
 from pricetrail.staging.lines import explode_cells
 
-# Centuries of monthly columns. More than this means that headers are corrupt.
-MAX_WIDE_COLUMNS = 5000
+# The columns that every wide line has, whatever its header.
+_FIXED_COLUMNS = (*SNAPSHOT_KEY, "labels", "cells")
 
 
 def series_coverage(landed: Feed) -> DataFrame:
@@ -38,28 +38,54 @@ def series_coverage(landed: Feed) -> DataFrame:
 
 
 def wide_lines(landed: Feed) -> DataFrame:
-    """One row per sound line, with its table and release and a text column per header name.
+    """One row per sound line, with its table and release and a column per header name.
 
-    Headers are united by name, so a column that a snapshot lacks is null, as are missing marks.
+    Headers are united by name, so a column that a snapshot lacks is null. Labels are text. Periods
+    are numbers, and null for missing marks and other text. Where a header repeats a name, in any
+    case, the later columns are called ``NAME, 2`` and so on.
+
+    Two more columns are the same under every header: the ``labels`` place and commodity, and all
+    ``cells``, each with its ``period``, its text as ``cell`` and its number as ``value``.
     """
-    headers = checkpointed(
-        landed.catalog.select("header_line")
-        .distinct()
-        .selectExpr("*", f"{column_names('lower(header_line)')} AS own")
-    )
-    names = _united_names(headers)
-    united = F.split(F.lower(F.lit(",".join(names))), ",")
-    offsets = F.transform(united, lambda name: F.array_position("own", name).cast("int") - 1)
-    positions = headers.select("header_line", offsets.alias("offsets"))
-    placed = Feed(landed.catalog.join(positions, "header_line"), landed.lines)
+    headers = landed.catalog.withColumn("header_id", F.sha2("header_line", 256))
+    columns = checkpointed(_header_columns(headers))
+    keys = F.sort_array(F.collect_list(F.struct("offset", "key")))["key"].alias("keys")
+    keyed = headers.join(columns.groupBy("header_id").agg(keys), "header_id")
+    placed = Feed(keyed, landed.lines).with_snapshot_column("periods", period_names())
 
     labels = "if(place_is_second, array(commodity, place), array(place, commodity))"
-    cells = f"transform(split(cells, ','), cell -> if(cell IN {ALL_MARKS}, NULL, cell))"
-    return (
-        _sound_lines(placed)
-        .selectExpr(*SNAPSHOT_KEY, "offsets", f"concat({labels}, {cells}) AS fields")
-        .selectExpr(*SNAPSHOT_KEY, *(f"get(fields, offsets[{nth}])" for nth in range(len(names))))
-        .toDF(*SNAPSHOT_KEY, *names)
+    parsed = _sound_lines(placed).selectExpr(
+        "*",
+        "periods AS period",
+        f"transform(split(cells, ','), x -> if(x IN {ALL_MARKS}, NULL, x)) AS cell",
+        f"{cell_values('cells')} AS value",
+    )
+    lines = parsed.selectExpr(
+        *SNAPSHOT_KEY,
+        "struct(place, commodity) AS labels",
+        "slice(arrays_zip(period, cell, value), 1, cell_count) AS cells",
+        f"map_from_arrays(keys, slice({labels} || cell, 1, size(keys))) AS texts",
+        "map_from_arrays(keys, slice(array(NULL, NULL) || value, 1, size(keys))) AS numbers",
+    )
+    united = columns.groupBy("key").agg(F.max("offset"), F.max("name"), F.max("is_label")).collect()
+    named = (
+        F.col("texts" if is_label else "numbers")[key].alias(name)
+        for key, _, name, is_label in sorted(united, key=lambda column: column[1:])
+    )
+    return lines.select(*SNAPSHOT_KEY, *named, "labels", "cells")
+
+
+def price_ranges(wide: DataFrame) -> DataFrame:
+    """For each snapshot and period of :func:`wide_lines`: its values' range, and who has the top."""
+    cells = wide.select(*SNAPSHOT_KEY, "labels", F.inline_outer("cells")).where("value IS NOT NULL")
+    ranges = cells.groupBy(*SNAPSHOT_KEY, "period").agg(
+        F.count("*").alias("value_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.min(F.struct(0 - F.col("value"), "labels"))["labels"].alias("top"),
+    )
+    return ranges.selectExpr(
+        "* EXCEPT (top)", "top.place AS top_place", "top.commodity AS top_commodity"
     )
 
 
@@ -67,16 +93,13 @@ def _sound_lines(feed: Feed) -> DataFrame:
     return feed.split_lines.where("cells IS NOT NULL")
 
 
-def _united_names(headers: DataFrame) -> list[str]:
-    """Every column name of any header, from left to right. As in SQL, case makes no difference."""
-    named = headers.selectExpr(f"posexplode({column_names('header_line')}) AS (offset, name)")
-    names = (
-        named.where(~F.lower("name").isin("", *SNAPSHOT_KEY))
-        .groupBy(F.lower("name"))
-        .agg(F.max("offset").alias("offset"), F.max("name").alias("name"))
-        .select("offset", "name")
-        .take(MAX_WIDE_COLUMNS + 1)
-    )
-    if len(names) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"the snapshots have more than {MAX_WIDE_COLUMNS} distinct column names")
-    return [row.name for row in sorted(names)]
+def _header_columns(headers: DataFrame) -> DataFrame:
+    """Each distinct header's columns, with a ``name`` and a lower-case ``key`` unique within it."""
+    names = f"posexplode({column_names('header_line')}) AS (offset, name)"
+    named = headers.select("header_id", "header_line").distinct().selectExpr("header_id", names)
+    nth = f"""row_number() OVER (PARTITION BY header_id, lower(name) ORDER BY offset)
+        + int(lower(name) IN {("", *_FIXED_COLUMNS)})"""
+    # No name in a header holds a comma, so a numbered one never clashes.
+    numbered = named.withColumn("name", F.expr(f"concat_ws(', ', name, nullif({nth}, 1))"))
+    is_label = f"offset + 1 < {FIRST_CELL_COLUMN} AS is_label"
+    return numbered.selectExpr("*", "lower(name) AS key", is_label)

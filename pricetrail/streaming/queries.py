@@ -1,8 +1,9 @@
 """Streaming jobs over a folder of input tables.
 
-Each reads what has arrived since its last run on the same ``store``, and returns the stored result.
-Without a ``store`` it starts afresh in a scratch folder. Downloads and lookups stand still during a
-run, so a download must be recorded before its lines are delivered.
+Each reads what has arrived since its last run on the same ``store``, in batches of about
+``batch_bytes``, and returns the stored result. Without a ``store`` it starts afresh in a scratch
+folder. Downloads and lookups stand still during a run. Landing keeps a line that comes before its
+download for a later run; the prices and counts need the download to be recorded first.
 """
 
 from __future__ import annotations
@@ -12,42 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.releases.listings import wanted_releases
 from pricetrail.releases.revisions import SERIES
 from pricetrail.sources.scratch import scratch_folder
-from pricetrail.sources.tables import Tables
+from pricetrail.sources.tables import BATCH_BYTES, Tables
 from pricetrail.staging.feed import Feed
-from pricetrail.staging.lines import LINE_KEY
 from pricetrail.streaming import jobs
-from pricetrail.streaming.sinks import append_new, upsert_into
+from pricetrail.streaming.sinks import LineStore, upsert_into
 
 
-def stream_land_snapshots(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def stream_land_snapshots(
+    spark: SparkSession, folder: str, store: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Land arriving snapshot lines exactly once, across repeated deliveries and restarts."""
-    lines = jobs.storable_lines(_arriving(spark, folder))
-    store = store or scratch_folder(spark, "landed-lines")
-    return append_new(store, lines, LINE_KEY, partition="release_month").drop("release_month")
+    feed = _arriving(spark, folder, batch_bytes)
+    lines = LineStore(store or scratch_folder(spark, "landed-lines"), feed.catalog)
+    lines.follow(feed.lines)
+    return lines.read()
 
 
-def stream_current_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def stream_current_prices(
+    spark: SparkSession, folder: str, store: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each retail series' newest price up to date, whatever the order of arrival."""
-    prices = jobs.newest_prices(_arriving(spark, folder).staged_lines)
+    prices = jobs.newest_prices(_arriving(spark, folder, batch_bytes).staged_lines)
     return upsert_into(store or scratch_folder(spark, "newest-prices"), prices, SERIES)
 
 
-def stream_new_releases(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def stream_new_releases(
+    spark: SparkSession, folder: str, store: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Count each release in the polled listings once, by folder and day of release."""
     tables = Tables(spark, folder)
-    sightings = wanted_releases(tables.stream("listings"), tables["source_tables"])
+    sightings = wanted_releases(tables.stream("listings", batch_bytes), tables["source_tables"])
     store = store or scratch_folder(spark, "listed-releases")
     releases = upsert_into(store, jobs.listed_releases(sightings), jobs.LISTED_RELEASE)
     return jobs.releases_per_day(releases)
 
 
-def stream_filled_cells(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def stream_filled_cells(
+    spark: SparkSession, folder: str, store: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Count each arriving retail release's prices, and flag those far below the release before."""
-    feed = _arriving(spark, folder)
+    feed = _arriving(spark, folder, batch_bytes)
     counts = jobs.filled_cells(feed.staged_lines)
     filled = upsert_into(store or scratch_folder(spark, "filled-cells"), counts, jobs.LINE_BLOCK)
     return jobs.flag_drops(filled, feed.layouts.rows)
 
 
-def _arriving(spark: SparkSession, folder: str) -> Feed:
-    return Feed.of_downloads(Tables(spark, folder), streaming=True)
+def _arriving(spark: SparkSession, folder: str, batch_bytes: int) -> Feed:
+    tables = Tables(spark, folder)
+    lines = tables.stream("snapshot_lines", batch_bytes)
+    return Feed.of_downloads(tables.replace(snapshot_lines=lines))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from pricetrail.session import get_session
 from tests.support.odd_office import odd_office
 from tests.support.office import Office, tidy_office
+from tests.support.results import assert_scalable, watching_plans
 
 # Tests plan much and compute little, so the quick compiler alone is fastest.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -36,6 +38,13 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def scalable_steps() -> Iterator[None]:
+    """In every test, each step that is checkpointed or written must have a plan that scales."""
+    with watching_plans(assert_scalable):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The shared sample: a few months of releases, the newest of which are faulty."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,7 +11,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from pricetrail import definitions
 from pricetrail.operators.combine import summary_frame
@@ -59,6 +61,25 @@ def running(
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def watching_plans(look_at: Callable[[str], None]) -> Iterator[None]:
+    """Show the plan of every frame that is checkpointed or written, which later plans hide."""
+    checkpoint, parquet = ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def watched_checkpoint(frame: DataFrame) -> DataFrame:
+        look_at(plan_of(frame))
+        return checkpoint(frame)
+
+    def watched_parquet(writer: DataFrameWriter, *arguments: str) -> None:
+        look_at(plan_of(writer._df))
+        parquet(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", watched_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", watched_parquet)
+        yield
+
+
 def plan_of(frame: DataFrame) -> str:
     """The frame's physical plan, as ``explain`` would print it."""
     return frame._jdf.queryExecution().executedPlan().toString()

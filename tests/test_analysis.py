@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,9 @@ from pytest import approx
 
 from pricetrail.analysis.gaps import fill_price_gaps
 from pricetrail.analysis.lag_model import pass_through_lag_model
-from tests.support.results import Defined, rows, running, table
+from pricetrail.analysis.queries import exclusion_impact
+from pricetrail.sources.lookups import read_lookup
+from tests.support.results import Defined, assert_same_rows, rows, running, table
 
 UNDEFINED = [
     "season_shape_clusters",
@@ -19,6 +23,12 @@ UNDEFINED = [
     "price_spread_approx",
 ]
 COEFFICIENTS = ["intercept", "up_now", "down_now", "up_lag", "down_lag"]
+MART_KEYS = {
+    "farmer_share_monthly": ["staple", "geo_code", "month"],
+    "food_verdicts": ["staple"],
+    "price_changes_yearly": ["staple", "change_only"],
+    "growth_since_2018": ["staple", "change_only"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +160,28 @@ def test_a_gap_is_filled_only_from_linked_places(spark):
     )
     filled = rows(fill_price_gaps(chains), "staple", "geo_code", "estimate", "places_priced")
     assert filled == [("linked", "a", approx(60), 1), ("linked", "c", approx(0.5), 2)]
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
+def test_the_impact_of_exclusions_is_what_a_rebuild_changes(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    impact = exclusion_impact(spark, folder, str(tmp_path))
+    before, after = Defined(folder), Defined(folder)
+    proposed = read_lookup(spark, str(tmp_path), "share_exclusions").toArrow()
+    assert_same_rows(proposed.drop_columns("reason"), before["proposed_exclusions"])
+    after.database.register("proposed", proposed)
+    after.database.execute("CREATE OR REPLACE TABLE share_exclusions AS FROM proposed")
+
+    counts = defaultdict(lambda: np.zeros(5, int))
+    for mart, key in MART_KEYS.items():
+        old, new = (
+            {tuple(row[name] for name in key): row for row in side[mart].to_pylist()}
+            for side in (before, after)
+        )
+        for x in old.keys() | new.keys():
+            changed = x in old and x in new and old[x] != approx(new[x], rel=1e-9, nan_ok=True)
+            counts[mart, x[0]] += [x in old, x in new, x not in new, x not in old, changed]
+    expected = sorted((*group, *x.tolist()) for group, x in counts.items() if x[2:].any())
+    assert rows(impact) == expected
+    differences = (spark.read.parquet(f"{tmp_path}/differences/{mart}") for mart in MART_KEYS)
+    assert sum(x.count() for x in differences) == sum(sum(row[4:]) for row in expected)

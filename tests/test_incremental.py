@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from functools import partial
 
@@ -13,6 +14,7 @@ from pricetrail.releases.current import CurrentPrices
 from pricetrail.releases.queries import revision_history
 from pricetrail.sources.tables import Tables
 from pricetrail.staging.feed import Feed
+from pricetrail.streaming import sinks
 from tests.support.odd_office import NOVEMBER, odd_office
 from tests.support.office import DECEMBER, FEBRUARY, JANUARY, LABELS, Office, line, months
 from tests.support.results import Defined, assert_same_rows, rows
@@ -51,6 +53,58 @@ def test_a_resumed_stream_neither_loses_nor_doubles(resumed, odd_tables, name):
     assert_same_rows(resumed[name], Defined(odd_tables)[name])
 
 
+def deliver(folder, part, table_id, *numbers):
+    """Add one file with these lines of a table's January release."""
+    lines = ((table_id, JANUARY, n, line("A", f"food {n}", n)) for n in numbers)
+    Office().add("snapshot_lines", *lines).write(folder, part)
+
+
+def record_download(folder, table_id):
+    Office().release(table_id, JANUARY, [*LABELS, "2025 May"], []).write(folder, table_id)
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAMS) - {"stream_new_releases"}))
+def test_a_backlog_is_taken_in_several_batches_and_merged(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sinks, "MAX_UNMERGED_BATCHES", 2)
+    record_download(tmp_path, "T")
+    for part, numbers in enumerate([(1, 2), (2, 3)]):
+        deliver(tmp_path, f"part-{part}", "T", *numbers)
+    run = partial(QUERIES[name], spark, str(tmp_path), str(tmp_path / "store"), batch_bytes=1)
+    run()
+    assert len(list(tmp_path.glob("store/progress/commits/[0-9]"))) > 2
+
+    deliver(tmp_path, "later", "T", 1, 4)
+    assert_same_rows(run().toArrow(), Defined(str(tmp_path))[name])
+
+
+def test_early_lines_wait_and_a_batch_meets_only_its_own_releases(spark, tmp_path):
+    run = partial(QUERIES["stream_land_snapshots"], spark, str(tmp_path), str(tmp_path / "store"))
+    record_download(tmp_path, "T")
+    deliver(tmp_path, "known", "T", 1)
+    deliver(tmp_path, "early", "U", 1)
+    assert rows(run(), "table_id", "line_no") == [("T", 1)]
+
+    # Deliberately corrupted for the time being, so that reading them would fail.
+    stored = {file: file.read_bytes() for file in tmp_path.glob("store/rows/*/*.parquet")}
+    for file in stored:
+        file.write_bytes(b"not Parquet")
+    record_download(tmp_path, "U")
+    deliver(tmp_path, "late", "U", 2)
+    run()
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert rows(run(), "table_id", "line_no") == [("T", 1), ("U", 1), ("U", 2)]
+
+
+def test_a_stream_spreads_a_release_if_the_catalog_is_not_broadcast(spark, tidy_tables, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Tables(session, tidy_tables)
+    feed = Feed.of_downloads(tables.replace(snapshot_lines=tables.stream("snapshot_lines")))
+    feed.accepted_lines.explain()
+    assert re.search(r"hashpartitioning\(table_id#\d+, released_at#\d+, salt", capsys.readouterr().out)
+
+
 @pytest.fixture(scope="module")
 def revised_tables(tmp_path_factory):
     """Four releases of one series: a price that stays, one revised, and one that comes and goes."""

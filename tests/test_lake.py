@@ -9,11 +9,23 @@ import pytest
 
 from pricetrail import cli
 from pricetrail.plans import queries, views
+from pricetrail.plans.export import DATASETS
+from pricetrail.plans.ingest import land
 from pricetrail.plans.refresh import refresh, stale_marts
 from pricetrail.registry import QUERIES
+from pricetrail.sources.editions import EditionStore
+from pricetrail.sources.lookups import write_lookups
 from pricetrail.sources.marts import MARTS, MartStore
 from pricetrail.sources.tables import Tables
-from tests.support.office import FEBRUARY, TIDY_HEADER, tidy_lines, tidy_office
+from tests.support.office import (
+    FEBRUARY,
+    LABELS,
+    TIDY_HEADER,
+    Office,
+    line,
+    tidy_lines,
+    tidy_office,
+)
 from tests.support.results import Defined, assert_same_rows, rows
 
 
@@ -75,7 +87,72 @@ def test_the_raw_view_unites_headers_by_name(spark, lake):
         SELECT table_id, min(`2018 January`), min(`2018 Jan`), count(`Commodity Description`)
         FROM raw WHERE table_id IN ('P', 'R') GROUP BY ALL;"""
     found = views.query(spark, str(lake), statement)
-    assert rows(found) == [("P", None, "100.0", 4), ("R", "25.00", None, 0)]
+    assert rows(found) == [("P", None, 100.0, 4), ("R", 25.0, None, 0)]
+
+
+def test_the_raw_view_survives_odd_headers_and_reads_only_the_tables_asked_for(spark, tmp_path):
+    names = [*LABELS, "2025 May", "2025 May", "2025 MAY", "table_id"]
+    office = Office().release("T", FEBRUARY, names, [line("A", "B", "..", 9.5, 10, "1/")])
+    # A made-up, corrupt header.
+    office.release("WIDE", FEBRUARY, [*LABELS, *map(str, range(5001))], [line("A", "B", *[1] * 5001)])
+    land(Tables(spark, office.write(tmp_path)), str(tmp_path / "lake"))
+    session = spark.newSession()
+    views.create_views(session, str(tmp_path / "lake"), ["raw"])
+    assert rows(session.sql("SELECT count(*), sum(`5000`) FROM raw")) == [(2, 1.0)]
+
+    next(tmp_path.glob("lake/raw/table=WIDE/*")).unlink()
+    columns = "`2025 May`, `2025 May, 2`, `2025 MAY, 3`, `table_id, 2`, cells[3].cell"
+    found = session.sql(f"SELECT {columns} FROM raw WHERE table_id = 'T'")
+    assert rows(found) == [(None, 9.5, 10.0, None, "1/")]
+
+
+@pytest.mark.parametrize(
+    "statement", ["SELECT '--;' AS x; -- note", "/* a */ -- b\n DESCRIBE SELECT '/*' AS `--;`;"]
+)
+def test_comments_may_stand_around_a_statement(spark, tmp_path, statement):
+    assert views.query(spark, str(tmp_path), statement).first()[0] == "--;"
+
+
+def test_a_statement_is_refused_before_any_view_is_built(spark, tmp_path):
+    with pytest.raises(views.RefusedStatement):
+        views.query(spark, str(tmp_path / "no lake"), "DROP VIEW shares")
+
+
+def test_a_repeated_lookup_key_stops_the_daily_run(spark, lake, tidy_tables, tmp_path):
+    office = tidy_office().add("staples", ("Bean",), ("bean",), ("",), ("",))
+    office.add("commodity_maps", ("Leek", "wholesale"), ("Leek", "change_only"))
+    tables = Tables(spark, office.add("geo_labels", ("süd",), ("süd",)).write(tmp_path))
+    write_lookups(tables, str(tmp_path))
+    before = MartStore(spark, str(lake)).versions()
+
+    options = ["--tables", tidy_tables, "--lake", str(lake), "--lookups", str(tmp_path), "--force"]
+    assert cli.main(["refresh", *options]) == cli.EXIT_BLOCKED
+    assert MartStore(spark, str(lake)).versions() == before
+    (finding,) = lake.glob("checks/*/check_lookup_keys")
+    expected = [("geo_label", "süd", 3), ("staple", "Bean", 2), ("wholesale_map", "Leek", 2)]
+    assert rows(spark.read.parquet(str(finding))) == expected
+    assert rows(QUERIES["check_lookup_keys"](spark, str(tmp_path))) == expected
+
+
+def test_the_export_holds_each_figure_and_changes_no_mart(spark, lake, tidy_tables, tmp_path):
+    before, defined = MartStore(spark, str(lake)).versions(), Defined(tidy_tables)
+    for name in ("public_claims.parquet", "basket_lines.parquet"):
+        shutil.copytree(f"{tidy_tables}/{name}", tmp_path / name)
+    folders = ["--tables", str(tmp_path), "--lake", str(lake), "--out", str(tmp_path / "out")]
+    assert cli.main(["export", *folders]) == 0
+
+    export = EditionStore(spark, str(tmp_path / "out"))
+    for name in DATASETS:
+        assert_same_rows(export.read(name).toArrow(), defined[name])
+    assert MartStore(spark, str(lake)).versions() == before
+
+
+def test_after_a_blocked_build_the_last_good_figures_are_exported(spark, spoilt_tables, tidy_tables):
+    defined = Defined(tidy_tables)
+    for name, row_count, measure_sum in rows(queries.export_dashboard(spark, spoilt_tables)):
+        sizes = [abs(x) for x in defined[name][DATASETS[name].measure].drop_null().to_pylist()]
+        assert row_count == len(defined[name])
+        assert measure_sum == (pytest.approx(sum(sizes)) if sizes else None)
 
 
 def test_only_the_views_that_a_statement_names_are_created(spark, lake):

@@ -7,9 +7,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.plans.build import FullBuild
+from pricetrail.models import chains
+from pricetrail.plans.build import DraftBuild, FullBuild
+from pricetrail.plans.publish import publish
 from pricetrail.quality import marts, recompute, rules
-from tests.support.office import NATION
+from pricetrail.sources.marts import MartStore
+from pricetrail.sources.tables import Tables
+from pricetrail.staging import series
+from tests.support.office import JANUARY, NATION, TIDY_HEADER, line, tidy_lines, tidy_office
 from tests.support.results import rows, table
 
 ONE_ROW = f"staple = 'Bean' AND geo_code = '{NATION}' AND month = '2020-03-01'"
@@ -29,7 +34,12 @@ class FaultyBuild(FullBuild):
 
     @property
     def food_verdicts(self):
-        mistakes = {"verdict": F.lit("guilty"), "down_pass_through": F.lit(7.0)}
+        mistakes = {
+            "verdict": F.lit("guilty"),
+            "down_pass_through": F.lit(7.0),
+            "middle_then": F.expr("if(staple = 'Bean', 0, middle_then)"),
+            "cpi_change": F.expr("if(staple = 'Leek', NULL, cpi_change)"),
+        }
         return super().food_verdicts.withColumns(mistakes)
 
     @property
@@ -39,7 +49,13 @@ class FaultyBuild(FullBuild):
 
     @property
     def price_changes_yearly(self):
-        return super().price_changes_yearly.withColumn("farm_change", F.lit(None).cast("double"))
+        changes = super().price_changes_yearly.withColumn("farm_change", F.lit(None).cast("double"))
+        twice = changes.where("staple = 'Bean'").withColumn("change_only", F.lit(True))
+        return changes.union(twice)
+
+    @property
+    def seasonal_index(self):
+        return super().seasonal_index.where("NOT (staple = 'Bean' AND month = '2020-03-01')")
 
     @property
     def seasonal_baseline(self):
@@ -61,7 +77,7 @@ def test_the_second_derivation_counts_each_planted_mistake(faulty):
         ("staple_changes", prices, 1),
         ("verdicts", 2, 2),
         ("wholesale_split", prices, 1),
-        ("yearly_changes", 2, 2),
+        ("yearly_changes", 3, 3),
     ]
 
 
@@ -72,9 +88,55 @@ def test_a_mismatch_shows_its_key_and_both_values(faulty):
 
 
 def test_mart_rules_count_each_planted_mistake(faulty):
-    found = rules.tally(marts.mart_rules(faulty)).where("violations > 0")
-    expected = [("band_sane", 2), ("cuts_add_up", 1), ("growth_staple_unique", 2)]
-    assert rows(found, "rule", "violations") == expected
+    assert rows(rules.tally(marts.mart_rules(faulty)), "rule", "violations") == [
+        ("band_sane", 2),
+        ("cpi_change_present", 1),
+        ("cuts_add_up", 1),
+        ("growth_staple_unique", 2),
+        ("middle_then_positive", 1),
+        ("ratios_average_one", 1),
+        ("yearly_staple_unique", 2),
+    ]
+
+
+def tenfold_prices(*arguments, **options):
+    tenfold = F.col("series").withField("prices", F.expr("transform(series.prices, x -> x * 10)"))
+    return series.line_series(*arguments, **options).withColumn("series", tenfold)
+
+
+def swapped_products(*tables, products=chains.staple_products):
+    swapped = F.expr("if(step = 'farmgate', 'LEEK', commodity)")
+    return products(*tables).withColumn("commodity", swapped)
+
+
+UPSTREAM_MISTAKES = {
+    "parsing": (chains, "line_series", tenfold_prices),
+    "dating": (series, "_CELLS_BY_MONTH", "slice(split(cells, ','), 1, 96)"),
+    "matching": (chains, "staple_products", swapped_products),
+    "merging": (series, "overlay", lambda one, other: one),
+}
+
+
+@pytest.fixture(scope="module")
+def two_line_tables(tmp_path_factory):
+    """Tables that pass every check, in which one farm series is spread over two lines."""
+    first, *others = tidy_lines(0.4)
+    cells = first.split(",")[2:]
+    halves = [[*cells[:50], *["."] * 54], [*["."] * 50, *cells[50:]]]
+    lines = [*(line("TAVELORA", "BEAN", *half) for half in halves), *others]
+    office = tidy_office().release("F", JANUARY, TIDY_HEADER, lines)
+    return office.write(tmp_path_factory.mktemp("two-line"))
+
+
+@pytest.mark.parametrize("mistake", [*UPSTREAM_MISTAKES, None])
+def test_a_mistake_before_the_models_blocks_publishing(
+    spark, two_line_tables, tmp_path, monkeypatch, mistake
+):
+    if mistake:
+        monkeypatch.setattr(*UPSTREAM_MISTAKES[mistake])
+    result = publish(DraftBuild(Tables(spark, two_line_tables), str(tmp_path)))
+    assert bool(result.report.outcomes["check_recompute"].violations) == bool(mistake)
+    assert bool(MartStore(spark, str(tmp_path)).versions()) == (not mistake)
 
 
 def test_rules_skip_nulls_and_a_null_parent_hides_nothing(spark):

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
-from pricetrail.operators import folding
+from pricetrail.operators import folding, lookup
 from pricetrail.registry import QUERIES
-from pricetrail.sources.scratch import measured, shared_folder
-from tests.support.office import JANUARY, TIDY_HEADER, line, tidy_lines, tidy_office
-from tests.support.results import Defined, assert_same_rows, assert_scalable, plan_of, running
+from pricetrail.sources.marts import MartStore
+from pricetrail.sources.scratch import checkpointed, measured, shared_folder
+from tests.support.office import (
+    INDEX_LABELS,
+    JANUARY,
+    TIDY_HEADER,
+    line,
+    tidy_lines,
+    tidy_office,
+)
+from tests.support.results import (
+    Defined,
+    assert_same_rows,
+    assert_scalable,
+    plan_of,
+    running,
+    watching_plans,
+)
 
 # No side is broadcast, and a few kilobytes make a partition count as skewed.
 AS_ON_A_CLUSTER = {
@@ -27,6 +43,10 @@ HOT_KEY_QUERIES = [
     "check_unique_keys",
     "revision_history",
     "release_diff",
+    "share_lineage",
+    "stream_current_prices",
+    "stream_filled_cells",
+    "stream_land_snapshots",
 ]
 
 
@@ -60,13 +80,49 @@ def test_salting_and_shuffle_joins_change_no_result(salted, hot_tables, name):
 @pytest.mark.parametrize(
     "name", ["stage_retail_prices", "staple_prices", "season_reading", "revision_history"]
 )
-def test_prices_are_shuffled_once_and_before_they_are_exploded(spark, tidy_tables, capsys, name):
-    QUERIES[name](spark, tidy_tables).explain()
-    plan = capsys.readouterr().out
+def test_prices_are_shuffled_once_and_before_they_are_exploded(spark, tidy_tables, name):
+    earlier = []
+    with watching_plans(earlier.append):
+        plan = plan_of(QUERIES[name](spark, tidy_tables))
     after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning")
     assert "explode" in after_shuffle and "explode" not in before_shuffle
     for step in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
         assert step not in plan
+    assert not any("Exchange hashpartitioning" in x for x in earlier if "line_text" in x)
+
+
+def test_a_full_build_scans_the_raw_lines_once(spark, tidy_tables):
+    plans = []
+    with watching_plans(plans.append):
+        QUERIES["publish_marts"](spark, tidy_tables)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*line_text", "".join(plans))) == 1
+
+
+def test_a_cross_join_cannot_hide_behind_a_checkpoint_or_a_mart(spark, tmp_path):
+    months = spark.range(12).toDF("calendar_month")
+    pairs = spark.range(3).toDF("staple").crossJoin(months)
+    with pytest.raises(AssertionError):
+        checkpointed(pairs)
+    with pytest.raises(AssertionError):
+        MartStore(spark, str(tmp_path)).publish({"seasonal_baseline": pairs})
+
+
+@pytest.mark.parametrize("name", ["basket_receipts", "basket_summary"])
+def test_a_staple_in_most_baskets_is_split_if_prices_are_not_broadcast(
+    spark, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    baskets = [(n, 1, "Bean" if n % 50 else "Leek", f"item {n}", 1.5, False) for n in range(9000)]
+    folder = tidy_office().add("basket_lines", *baskets).write(tmp_path)
+    session = spark.newSession()
+    # Small tables such as the exclusions may still be broadcast.
+    for key, value in (AS_ON_A_CLUSTER | {"spark.sql.autoBroadcastJoinThreshold": "4k"}).items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    result = QUERIES[name](session, folder)
+    assert_same_rows(result.toArrow(), Defined(folder)[name])
+    assert "skew=true" in plan_of(result)
 
 
 def test_the_plan_guard_notices_a_filter_that_became_quadratic(spark):
@@ -77,9 +133,13 @@ def test_the_plan_guard_notices_a_filter_that_became_quadratic(spark):
         assert_scalable(plan_of(looked_up.where("found")))
 
 
-def test_the_index_tables_ids_reach_the_scan(spark, tidy_tables, capsys):
-    QUERIES["stage_cpi"](spark, tidy_tables).explain("formatted")
-    assert "EqualTo(table_id,P)" in capsys.readouterr().out
+def test_the_ids_of_any_number_of_index_tables_reach_the_scan(spark, tmp_path, capsys):
+    office = tidy_office()
+    for table_id in (f"P{number}" for number in range(11)):
+        office.table(table_id, "cpi", INDEX_LABELS)
+        office.release(table_id, JANUARY, [*INDEX_LABELS, "2025 May"], [])
+    QUERIES["stage_cpi"](spark, office.write(tmp_path)).explain("formatted")
+    assert "In(table_id, [P,P0,P1,P10," in capsys.readouterr().out
 
 
 def test_a_task_that_is_lost_halfway_is_not_measured_twice(spark):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,10 +14,11 @@ from pyspark.errors import PySparkException
 from pricetrail.plans.ingest import land, landed_feed
 from pricetrail.plans.queries import ingest_releases, load_lookups
 from pricetrail.settings import NEWEST_RELEASES_FROM
-from pricetrail.sources import raw
+from pricetrail.sources import file_tasks
 from pricetrail.sources.file_tasks import write_files
 from pricetrail.sources.lookups import read_lookup, read_lookups, write_lookups
 from pricetrail.sources.marts import MartStore
+from pricetrail.sources.raw import RawZone
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.storage import Location
 from pricetrail.sources.tables import LOOKUP_SCHEMAS, Tables
@@ -75,28 +76,57 @@ def test_a_stopped_task_leaves_no_file_and_a_repeated_one_changes_none(tmp_path)
     assert (tmp_path / "raw/a").read_bytes() == b"onetwo"
 
 
-@pytest.mark.parametrize("max_named_files", [100, 1], ids=["files named", "zone scanned"])
+def test_releases_within_one_second_land_once_and_apart(spark, tmp_path):
+    times = [JANUARY + timedelta(microseconds=part) for part in (0, 1, 500_000)]
+    office = Office()
+    for released_at in times:
+        office.release("T", released_at, HEADER, [str(released_at)])
+    tables, lake = Tables(spark, office.write(tmp_path)), tmp_path / "lake"
+
+    assert land(tables, str(lake)).written.count() == 3
+    assert land(tables, str(lake)).written.isEmpty()
+    assert (lake / "raw/table=T/updated=20260106T090000.5.csv").exists()
+    found = rows(landed_feed(spark, str(lake)).lines, "released_at", "line_text")
+    assert found == [(released_at, str(released_at)) for released_at in times]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 3, 7, 1000])
+def test_every_line_is_in_one_split_wherever_the_file_is_cut(tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(file_tasks, "SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr(file_tasks, "_PEEK_BYTES", 4)
+    content = b"head\r\n\r\none\rtwo \x85\n\ra long line\r\nopen"
+    (tmp_path / "file").write_bytes(content)
+    offsets = pa.array(range(0, len(content) + 1, split_bytes))
+    splits = file_tasks.read_splits([(pa.repeat(f"file:{tmp_path}/file", len(offsets)), offsets)])
+    found = [text for split in splits for text in split[0].as_py()]
+    assert found == ["", "one", "two \x85", "", "a long line", "open"]
+
+
 def test_landed_files_are_chosen_by_kind_and_age_and_numbered_across_splits(
-    spark, tmp_path, monkeypatch, max_named_files
+    spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(raw, "_MAX_NAMED_FILES", max_named_files)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    monkeypatch.setattr(file_tasks, "SPLIT_BYTES", 3000)
     texts = [line("Süd", f"food {number}", number) for number in range(700)] + [quoted(*HEADER)]
     office = Office().table("W", "wholesale").release("W", JANUARY, HEADER, ["other kind"])
     office.release("T", DECEMBER, HEADER, ["older"]).release("T", JANUARY, HEADER, texts)
     office.release("U", DECEMBER, [*LABELS, "2020 May"], [])
-    tables, lake = Tables(session, office.write(tmp_path)), str(tmp_path / "lake")
+    tables, lake = Tables(spark, office.write(tmp_path)), str(tmp_path / "lake")
     land(tables, lake)
 
-    feed = landed_feed(session, lake, tables["source_tables"], kind="retail", newest=1)
+    # The unwanted files stay listed but are gone, so opening one would fail.
+    listing = RawZone(spark, lake).files()
+    monkeypatch.setattr(RawZone, "files", lambda _: listing)
+    for file in [*tmp_path.glob("lake/raw/table=W/*"), *tmp_path.glob("lake/raw/table=T/*=2025*")]:
+        file.unlink()
+
+    feed = landed_feed(spark, lake, tables["source_tables"], kind="retail", newest=1)
     assert rows(feed.catalog, "table_id", "header_line") == [
         ("T", quoted(*HEADER)),
         ("U", quoted(*LABELS, "2020 May")),
     ]
     assert rows(feed.lines, "line_no", "line_text") == list(enumerate(texts, start=1))
     with pytest.raises(FileNotFoundError, match="no cpi snapshot"):
-        landed_feed(session, lake, tables["source_tables"], kind="cpi")
+        landed_feed(spark, lake, tables["source_tables"], kind="cpi")
 
 
 def test_lookups_survive_the_trip_through_csv(spark, odd_tables, tmp_path):
