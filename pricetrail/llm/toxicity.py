@@ -31,6 +31,9 @@ _WINDOWS_PER_STEP = 48
 _WRONG_LABELS = 0.1
 _CLEAN_PER_TOXIC = 3
 
+# Noise on the word vectors keeps the network from knowing a training text by faint details.
+_INPUT_NOISE = 0.05
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -109,7 +112,8 @@ class ToxicityModel:
                 codes, filled = windows.content(batch)
                 used, codes = np.unique(codes, return_inverse=True)
                 held = bags.take(used)
-                inputs = _inputs(embeddings.vectors(held), codes, filled)
+                noise = _INPUT_NOISE * random.standard_normal((len(used), WIDTH), np.float32)
+                inputs = _inputs(embeddings.vectors(held) + noise, codes, filled)
                 applied = Pass(self.weights, inputs, filled, training=True)
                 errors = _errors(sigmoid(applied.logits), labels[batch]) / len(batch)
                 of_weights, of_inputs = applied.gradients(errors.astype(np.float32))
