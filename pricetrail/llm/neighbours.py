@@ -82,8 +82,9 @@ class NeighbourGraph:
         )
         with releasing_shuffles(rows.sparkSession):
             nodes = stored(numbered)
-            linked = nodes.join(_descend(nodes, degree), _NODE)
-            nodes = stored(linked.select(*_NODE, "digest", "vector", "links"))
+            linked = nodes.join(_descend(nodes, degree), _NODE, "left")
+            links = F.coalesce("links", F.array()).alias("links")
+            nodes = stored(linked.select(*_NODE, "digest", "vector", links))
             return cls(nodes, stored(placed.select(*_VECTOR, "id").distinct()), shards)
 
     def search(
