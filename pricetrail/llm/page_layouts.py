@@ -13,8 +13,8 @@ from collections.abc import Callable, Iterator
 # For each part of a page, opening tags that sites use for it. A plain <div> gives nothing away.
 _OPENINGS = {
     "page": ["div", 'div class="wrapper"', 'div id="page"', 'div class="site-content"'],
-    "column": ["div", "main", 'div id="main"', 'div class="content"', "td", "section"],
-    "article": ["article"] * 4 + ['div class="post"', 'div id="content"', "main", "div", "td"],
+    "column": ["div", "main", 'div id="main"', 'div class="content"', "section"],
+    "article": ["article"] * 4 + ['div class="post"', 'div id="content"', "main", "div", "div"],
     "menu": ["nav", "nav", 'div class="menu"', 'div role="navigation"', "div"],
     "header": ["header", "header", 'div id="header"', 'div class="masthead"'],
     "footer": ["footer", "footer", 'div class="footer"', 'p class="copyright"'],
@@ -46,7 +46,10 @@ class _Page:
         middle = self._article() + self._some(self._comments, self._sidebar, self._extras, odds=0.3)
         if self._by_chance(0.5):
             middle = self._part("column", self._some(self._menu, self._advert, odds=0.3) + middle)
-        body = top + middle + bottom + self._some(self._footer, odds=0.9)
+        body = top + middle + bottom
+        if self._by_chance(0.15):
+            body = f"<table><tr><td>{top}</td><td>{middle}</td></tr><tr><td>{bottom}</td></table>"
+        body += self._some(self._footer, odds=0.8)
         return f"<html><body>{self._part('page', body) if self._by_chance(0.3) else body}</body>"
 
     def _article(self) -> str:
@@ -117,7 +120,8 @@ class _Page:
     def _stray(self) -> str:
         """A line of boilerplate in an element without a telling name."""
         line = self._dice.choice(["© ", "", ""]) + self._words(1, 12)
-        return _element("div", _element(self._dice.choice(["div", "p"]), line))
+        inner = self._dice.choice([line, _element("p", line), f"<table><td>{line}</table>"])
+        return _element("div", inner)
 
     def _filler(self) -> str:
         text = self._words(2, self._dice.choice([10, 60]))
@@ -126,7 +130,7 @@ class _Page:
     def _links(self) -> str:
         links = [f'<a href="/">{self._words(1, 5)}</a>' for _ in range(self._dice.randint(2, 6))]
         if self._by_chance(0.3):
-            return " | ".join(links)
+            return self._dice.choice(["{}", "<table><td>{}</table>"]).format(" | ".join(links))
         return _element("ul", "".join(_element("li", link) for link in links))
 
     def _part(self, name: str, inside: str) -> str:
