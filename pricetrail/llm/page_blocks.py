@@ -47,6 +47,7 @@ _BOILERPLATE = frozenset(f"part {part}" for part in _LANDMARK_WORDS if part != "
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -83,43 +84,63 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The page's visible blocks in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # The standard parser refuses some marked sections, which browsers read as comments.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    # The standard parser refuses some marked sections and absurd references, which browsers skip.
+    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\ufeff").replace("<![", "<! [")))
     reader.close()
     return reader.blocks
 
 
 def block_features(blocks: list[Block]) -> list[tuple[str, ...]]:
-    """For each block: what its ancestors are, what its text is like, and its place in the page."""
-    most_prose = max((block.element.container.prose for block in blocks), default=0) or 1
-    has_article = any("in article" in x.element.path and _is_plain(x.element) for x in blocks)
-    has_content = any(block.element.nearest == "content" for block in blocks)
+    """For each block: what its ancestors are, what its text is like, and its place in the page.
+
+    Text and place matter most where no ancestor has a telling name, so they get weights of their
+    own there.
+    """
+    plain = [block.element for block in blocks if _is_plain(block.element)]
+    most_prose = max((element.container.prose for element in plain), default=0) or 1
+    has_article = any("in article" in element.path for element in plain)
+    has_content = any(element.nearest == "content" for element in plain)
+    has_names = any(block.element.nearest != "none" for block in blocks)
+    story = _titled_container(blocks)
     features, after_title = [], False
     for block in blocks:
         element, text = block.element, block.text
-        nearest, tag = element.nearest, element.block.tag
-        links = round(3 * block.linked / len(text))
-        share = round(3 * element.container.prose / most_prose)
+        nearest, tag, container = element.nearest, element.block.tag, element.container
+        in_article = "in article" in element.path
+        named = "itself" if nearest != "none" else "others" if has_names else "nothing"
+        outer = container.container
+        around = (container, outer, outer.container, outer.container.container)
+        with_title = story and (around.index(story) if story in around else "no")
         features.append(
             (
                 *element.path,
                 f"nearest {nearest}",
                 f"tag {tag}",
-                f"tag {tag} near {nearest} in article {'in article' in element.path}",
-                f"plain {_is_plain(element)} in article {'in article' in element.path} {has_article}",
-                f"unmarked {nearest == 'none'} beside content {has_content}",
-                f"links {links} in paragraph {tag == 'p'}",
-                f"share {share} unmarked {nearest == 'none'}",
-                f"length {min(len(text).bit_length() // 2, 4)} unmarked {nearest == 'none'}",
-                f"sentence {text[-1] in '.!?'} unmarked {nearest == 'none'}",
-                f"copyright {'©' in text} unmarked {nearest == 'none'}",
+                f"tag {tag}, nearest {nearest}, in article {in_article}",
+                f"plain {_is_plain(element)}, in article {in_article}, has article {has_article}",
+                f"links {round(3 * block.linked / len(text))}, paragraph {tag == 'p'}",
                 f"after title {after_title}",
+                f"named {named}, plain {_is_plain(element)}, has content {has_content}",
+                f"named {named}, with title {with_title}",
+                f"named {named == 'itself'}, {tag} in {container.tag}",
+                f"named {named}, share {round(3 * container.prose / most_prose)}",
+                f"named {named}, outer share {round(3 * outer.prose / most_prose)}",
+                f"named {named}, length {min(len(text).bit_length() // 2, 4)}",
+                f"named {named}, sentence {text[-1] in '.!?'}",
+                f"named {named == 'itself'}, copyright {'©' in text}",
             )
         )
         after_title = after_title or tag == "h1"
     return features
 
 
+def _titled_container(blocks: list[Block]) -> Element | None:
+    """Of the elements that hold a top heading, perhaps in a header, the one with the most prose."""
+    holders = (block.element.container for block in blocks if block.element.block.tag == "h1")
+    titled = [holder.container if holder.tag == "header" else holder for holder in holders]
+    return max(reversed(titled), key=lambda container: container.prose, default=None)
+
+
 def _is_plain(element: Element) -> bool:
     return _BOILERPLATE.isdisjoint(element.path)
 

@@ -15,6 +15,7 @@ _OPENINGS = {
     "page": ["div", 'div class="wrapper"', 'div id="page"', 'div class="site-content"'],
     "column": ["div", "main", 'div id="main"', 'div class="content"', "section"],
     "article": ["article"] * 4 + ['div class="post"', 'div id="content"', "main", "div", "div"],
+    "body": ["div", "section", 'div class="entry-content"'],
     "menu": ["nav", "nav", 'div class="menu"', 'div role="navigation"', "div"],
     "header": ["header", "header", 'div id="header"', 'div class="masthead"'],
     "footer": ["footer", "footer", 'div class="footer"', 'p class="copyright"'],
@@ -26,19 +27,23 @@ _OPENINGS = {
     "comment": ["article", 'div class="comment"', "div", "li", 'div class="text"'],
     "extras": ['div class="share"', 'div class="tags"', 'p class="byline"'],
 }
+_PASSAGES = ["p"] * 12 + "h2 h3 h4 ul table blockquote pre div section".split()
 
 
-def starter_pages(count: int = 1000, seed: int = 0) -> Iterator[tuple[str, str]]:
-    """Pairs of a made-up page's HTML and its main text."""
+def starter_pages(
+    count: int = 1000, seed: int = 0, nameless_share: float = 0.2
+) -> Iterator[tuple[str, str]]:
+    """Pairs of a made-up page's HTML and its main text. Some pages name none of their parts."""
     for number in range(count):
-        page = _Page(random.Random(f"{seed} {number}"))
+        page = _Page(random.Random(f"{seed} {number}"), nameless_share)
         yield page.html(), "\n".join(page.main_blocks)
 
 
 class _Page:
-    def __init__(self, dice: random.Random):
+    def __init__(self, dice: random.Random, nameless_share: float):
         self.main_blocks: list[str] = []
         self._dice = dice
+        self._is_nameless = self._by_chance(nameless_share)
 
     def html(self) -> str:
         top = self._some(self._header, self._menu, self._notice, self._advert, self._stray)
@@ -47,26 +52,28 @@ class _Page:
         if self._by_chance(0.5):
             middle = self._part("column", self._some(self._menu, self._advert, odds=0.3) + middle)
         body = top + middle + bottom
-        if self._by_chance(0.15):
-            body = f"<table><tr><td>{top}</td><td>{middle}</td></tr><tr><td>{bottom}</td></table>"
+        if self._by_chance(0.4 if self._is_nameless else 0.05):
+            rows = [[top], [self._links(), middle], [self._stray_line() + bottom]]
+            body = _element("table", "".join("<tr><td>" + "<td>".join(cells) for cells in rows))
         body += self._some(self._footer, odds=0.8)
         return f"<html><body>{self._part('page', body) if self._by_chance(0.3) else body}</body>"
 
     def _article(self) -> str:
         title = self._main("h1", 1, 12) if self._by_chance(0.85) else ""
-        opening = self._dice.choice(_OPENINGS["article"])
+        opening = "div" if self._is_nameless else self._dice.choice(_OPENINGS["article"])
         if opening == "article" and self._by_chance(0.3):
             title = f"<header>{title}{self._some(self._extras)}</header>"
         inserts = (self._advert, self._sidebar, self._form, self._extras, self._notice, self._menu)
         passages = range(self._dice.choice([1, 1, 2, 4, 8, 16]))
         body = "".join(self._passage() + self._some(*inserts, odds=0.03) for _ in passages)
         if self._by_chance(0.25):
-            body = _element(self._dice.choice(["div", "section", 'div class="entry-content"']), body)
+            body = self._part("body", body)
         ending = self._some(self._comments, self._footer, self._extras, odds=0.15)
-        return _element(opening, title + body + ending)
+        whole = title + body + ending
+        return whole if opening == "div" and self._by_chance(0.1) else _element(opening, whole)
 
     def _passage(self) -> str:
-        kind = self._dice.choice(["p"] * 12 + "h2 h3 h4 ul table blockquote pre div section".split())
+        kind = self._dice.choice(_PASSAGES)
         if kind == "ul":
             return _element(kind, "".join(self._main("li", 1, 15) for _ in range(3)))
         if kind == "table":
@@ -119,9 +126,10 @@ class _Page:
 
     def _stray(self) -> str:
         """A line of boilerplate in an element without a telling name."""
-        line = self._dice.choice(["© ", "", ""]) + self._words(1, 12)
-        inner = self._dice.choice([line, _element("p", line), f"<table><td>{line}</table>"])
-        return _element("div", inner)
+        return _element("div", self._dice.choice(["{}", "<p>{}</p>"]).format(self._stray_line()))
+
+    def _stray_line(self) -> str:
+        return self._dice.choice(["© ", ""]) + self._words(1, 12)
 
     def _filler(self) -> str:
         text = self._words(2, self._dice.choice([10, 60]))
@@ -130,12 +138,12 @@ class _Page:
     def _links(self) -> str:
         links = [f'<a href="/">{self._words(1, 5)}</a>' for _ in range(self._dice.randint(2, 6))]
         if self._by_chance(0.3):
-            return self._dice.choice(["{}", "<table><td>{}</table>"]).format(" | ".join(links))
+            return " | ".join(links)
         return _element("ul", "".join(_element("li", link) for link in links))
 
     def _part(self, name: str, inside: str) -> str:
         fitting = [x for x in _OPENINGS[name] if not (x.startswith("p ") and "<" in inside)]
-        return _element(self._dice.choice(fitting), inside)
+        return _element("div" if self._is_nameless else self._dice.choice(fitting), inside)
 
     def _some(self, *parts: Callable[[], str], odds: float = 0.5) -> str:
         shuffled = self._dice.sample(parts, len(parts))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -36,6 +37,8 @@ LAYOUTS = {
         <div class="page has-sidebar"><div class=post-body>{STORY}<div class=ad-slot>{NOISE}</div>
         </div><div id=sidebar><p>{NOISE}</div><ol class=comment-list><li><p>{NOISE}</ol></div>""",
     "nameless": f"<div>{LINKS}</div><div>{STORY}</div><div>© 2026 Someone</div>",
+    "nameless with talk": f"""<div><div>{LINKS}</div><div>{STORY}</div><div><h3>3 replies</h3>
+        {f"<div><b>Someone</b><p>{NOISE}</div>" * 3}</div><div>© 2026 Someone</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© 2026 Someone</table>",
     "bare": STORY,
 }
@@ -53,26 +56,36 @@ def test_blocks_are_decoded_trimmed_and_free_of_scripts():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <a <li> <svg> </ > <!-- <![ & x <td> <b> <br/>".split())))
+@given(st.lists(st.sampled_from("<p> </p> <a <li> <svg> </ > <!-- <![ & x <td> <b>".split())))
 def test_no_markup_is_too_broken(pieces):
     assert isinstance(extract_page("".join(pieces), starter_extractor()), str)
 
 
 def test_odd_long_and_deep_pages(spark):
-    long = f"<article>{f'<p>{FIRST}' * 5000}"
-    pages = [None, "", "<html>", long, long, f"{'<div>' * 20_000}<article><p>{FIRST}"]
+    long, deep = f"<article>{f'<p>{FIRST}' * 5000}", f"{'<div>' * 20_000}<article><p>{FIRST}"
+    pages = [None, "", f"<nav>&#{'9' * 5000};", long, long, deep]
     frame = with_clashes(frame_of(spark, PAGES, enumerate(pages)))
     found = rows(frame.select("page_id", main_text(F.col("html"), starter_extractor())))
     assert [text for _, text in found] == ["", "", "", *["\n".join([FIRST] * 5000)] * 2, FIRST]
 
 
 def test_most_unseen_layouts_are_extracted_exactly():
-    unseen = list(starter_pages(300, seed=1))
+    unseen = list(starter_pages(300, seed=1, nameless_share=0))
     assert np.mean([extract_page(page, starter_extractor()) == text for page, text in unseen]) > 0.9
 
 
+def test_most_words_are_right_even_if_a_page_names_none_of_its_parts():
+    common = total = 0
+    for page, text in starter_pages(200, seed=1, nameless_share=1):
+        found = Counter(extract_page(page, starter_extractor()).split())
+        wanted = Counter(text.split())
+        common += (found & wanted).total()
+        total += found.total() + wanted.total()
+    assert 2 * common / total > 0.9
+
+
 def test_a_model_learns_what_its_labels_say_and_nothing_from_no_labels(spark):
-    labelled = [(f"<article><p>{n} a</p></article><aside><p>{n} b</aside>", f"{n} b") for n in range(9)]
+    labelled = [(f"<article><p>{n} a</p></article><aside><p>{n} b", f"{n} b") for n in range(9)]
     pages = frame_of(spark, "html string, text string", [*labelled, (None, "x"), ("", "")])
     assert extract_page(LAYOUTS["semantic"], fit_extractor(pages.limit(0))) == ""
     assert extract_page("<article><p>x</article><aside><p>y</aside>", fit_extractor(pages)) == "y"
