@@ -50,7 +50,7 @@ def is_unigram(keys: np.ndarray) -> np.ndarray:
 def tallies(
     parts: Iterable[tuple[np.ndarray, np.ndarray]], room: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add up (keys, counts) into sorted, distinct ones. A tally is given up once it fills ``room``."""
+    """Add up (keys, counts) into sorted, distinct ones, starting anew when ``room`` is full."""
     held, size, settled = [], 0, 0
     for part in parts:
         held.append(part)

@@ -59,7 +59,8 @@ def keep_best(offers: pa.Table, degree: int) -> pa.Table:
     """Merge rows of links into one per slot, with its ``degree`` nearest, nearest first."""
     links, cosines = (offers[name].combine_chunks() for name in ("links", "cosines"))
     slots = np.repeat(offers["slot"].to_numpy(), links.value_lengths().to_numpy())
-    return _best_links(offers, slots, links.flatten().to_numpy(), cosines.flatten().to_numpy(), degree)
+    links, cosines = links.flatten().to_numpy(), cosines.flatten().to_numpy()
+    return _best_links(offers, slots, links, cosines, degree)
 
 
 def search_shard(nodes: pa.Table, queries: pa.Table, count: int, recall: float) -> pa.Table:

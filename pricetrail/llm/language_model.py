@@ -68,13 +68,16 @@ def fit_language_model(
     rows, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     slices = max(_MIN_SLICES, math.ceil(size * order / 2 / _TEXT_BYTES_PER_SLICE))
 
-    def fill(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         yield _fill_slice(key[0].as_py(), parts, bits_per_level)
 
     counted = texts.mapInArrow(partial(_count, order=order, slices=slices), _TALLY)
     every_slice = spark.range(slices).selectExpr("id", "binary('')", "binary('')")
+    by_slice = counted.union(every_slice).groupBy("slice")
     with releasing_shuffles(spark):
-        filled = checkpointed(counted.union(every_slice).groupBy("slice").applyInArrow(fill, _SLICE))
+        filled = checkpointed(by_slice.applyInArrow(fill, _SLICE))
     facts = filled.withColumn("cells", F.octet_length("cells")).toArrow().sort_by("slice")
     starts = offsets_of(facts["cells"].to_numpy() // _BLOCK_BYTES)
     unigram_total = facts["word_mass"].to_numpy().sum() + facts["words"].to_numpy().sum() + 1

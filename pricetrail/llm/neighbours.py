@@ -41,7 +41,7 @@ class NeighbourGraph:
     """An index of vectors.
 
     Attributes:
-        nodes: For each distinct vector its ``shard``, ``slot``, ``digest``, ``vector`` and ``links``.
+        nodes: Each distinct ``vector`` with its ``shard``, ``slot``, ``digest`` and ``links``.
         members: The ``id`` of every indexed row, with its vector's ``shard`` and ``digest``.
         shards: The number of shards for each length of vector.
     """
@@ -137,7 +137,7 @@ def _descend(nodes: DataFrame, degree: int) -> DataFrame:
     """Each node's ``links``, improved from random ones until little changes."""
     drawn = f"transform(sequence(1, {degree}), nth -> int(pmod(xxhash64(digest, nth), slots)))"
     graph = nodes.selectExpr(*_NODE, f"{drawn} AS links", "array(float(-2)) AS cosines")
-    known = graph.withColumns({"links": F.slice("links", 1, 0), "cosines": F.slice("cosines", 1, 0)})
+    known = graph.withColumns({name: F.slice(name, 1, 0) for name in ("links", "cosines")})
 
     def introduce(rows: pa.Table) -> pa.Table:
         return local_join(rows, 3 * degree)

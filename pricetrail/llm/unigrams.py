@@ -35,7 +35,8 @@ def unigram_scores(
     frequent = F.broadcast(frequent_words(counts, broadcast_words))
 
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    looked_up = _tokens(rows.withColumn("digest", F.xxhash64("text"))).join(frequent, "word", "left")
+    tokens = _tokens(rows.withColumn("digest", F.xxhash64("text")))
+    looked_up = tokens.join(frequent, "word", "left")
     rare = F.when(F.col("occurrences").isNull(), F.col("word")).alias("word")
     parts = looked_up.groupBy("key", "digest", rare).agg(
         F.count("*").alias("tokens"),

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "one",
     "Two  WORDS",
-    "Straße ÀÉÎ naïve wide\x85end \x1c\x00",
+    "Straße ÀÉÎ\u00a0naïve\u2003wide\x85end \x1c\x00",
     "日本語のテキスト 🙂🙂 𠮷 ▁mark",
     "it's <s> </s> <|endoftext|> <0x41> 12345 we'll\n\n\n   indented    ",
 ]

@@ -15,7 +15,7 @@ def listed(words: Words) -> list[list[str]]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab é\t\n\x0b\x1c "), max_size=6))
+@given(st.lists(st.text("ab é\t\n\x0b\x1c\u00a0"), max_size=6))
 def test_words_lie_between_ascii_white_space(texts):
     sliced = pa.array(["not part of it", *texts], pa.string())[1:]
     assert listed(spaced_words(sliced)) == [[x.decode() for x in t.encode().split()] for t in texts]

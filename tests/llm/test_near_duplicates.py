@@ -39,7 +39,8 @@ def by_all_pairs(docs, width, threshold):
         common = len(one & other)
         return common and common >= Fraction(str(threshold)) * (len(one) + len(other) - common)
 
-    groups = smallest_reachable(sets, (x for x in combinations(sets, 2) if linked(*map(sets.get, x))))
+    links = (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair)))
+    groups = smallest_reachable(sets, links)
     return sorted((key, len(sets[key]), group, key == group) for key, group in groups.items())
 
 
@@ -68,7 +69,8 @@ def test_crowded_nodes_branch_and_are_tiled_without_losing_a_link(spark):
     sharing = [f"{passage} {prose(40, n // 2)} {n}" for n in range(80)]
     texts = [*dense, *loose, *sharing, *[base] * 100]
     docs = list(enumerate(random.Random(0).sample(texts, len(texts))))
-    found = near_duplicate_groups(documents(spark, docs), Similarity(3, 0.85, node_size=12, levels=2))
+    cramped = Similarity(3, 0.85, node_size=12, levels=2)
+    found = near_duplicate_groups(documents(spark, docs), cramped)
     assert rows(found) == by_all_pairs(docs, 3, 0.85)
 
 

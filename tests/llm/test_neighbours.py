@@ -37,7 +37,8 @@ def test_descent_and_search_find_the_true_neighbours(spark):
     graph = NeighbourGraph.build(frame, degree=12)
     assert_near_brute_force(graph.search(frame.where("vec_id % 50 = 0"), 5), vectors, 5)
 
-    nodes = rows(graph.nodes.join(graph.members, ["shard", "digest"]), "shard", "slot", "id", "links")
+    named = graph.nodes.join(graph.members, ["shard", "digest"])
+    nodes = rows(named, "shard", "slot", "id", "links")
     shard = [node for node in nodes if node[0] == nodes[0][0]]
     nearest = cosines_of(vectors[[node[2] for node in shard]]).argmax(axis=1)
     assert len(nodes) == len(vectors)
@@ -49,7 +50,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_key(spark):
     copies = [(n, [1.0, 0.0]) for n in range(20, 300)]
     others = [(21, [1.0, 0.0]), (19, [1e300, 0.0]), (10, [0.0, 1.0]), (None, [1.0, 0.0])]
     longer = [(7, [1.0, 0.0, 0.0]), (8, [-2.0, 0.0, 0.0])]
-    frame = with_clashes(frame_of(spark, VECTORS, [*enumerate(unusable), *copies, *others, *longer]))
+    vectors = [*enumerate(unusable), *copies, *others, *longer]
+    frame = with_clashes(frame_of(spark, VECTORS, vectors))
     found = NeighbourGraph.build(frame).search(frame.where("vec_id < 8 OR vec_id = 20"), 3)
     assert rows(found) == [(7, 1, 8, -1.0), (20, 1, 19, 1.0), (20, 2, 21, 1.0), (20, 3, 22, 1.0)]
 

@@ -20,8 +20,8 @@ from pricetrail.llm.prefix_counts import PrefixCounter, token_count, truncated,
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.results import plan_of, rows
 
-LONG_TEXTS = [prose(20_000, 1), "a" * 50_001, " " * 3000, "ab" * 999, prose(400, 2).replace(" ", "")]
-TEXTS = [*ODD_TEXTS, *LONG_TEXTS, "one"]
+LONG_WORDS = ["a" * 50_001, " " * 3000, "ab" * 999, prose(400, 2).replace(" ", "")]
+TEXTS = [*ODD_TEXTS, *LONG_WORDS, prose(20_000, 1), "one"]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +67,7 @@ def test_odd_and_long_texts_are_encoded_and_decoded(spark, codec, byte_library):
     assert [content for *_, content in found] == [(x or "").encode() for x in TEXTS]
 
 
-def test_unknown_ids_decode_to_nothing_and_half_a_character_to_its_bytes(spark, codec, byte_library):
+def test_decoding_skips_unknown_ids_and_keeps_half_a_character(spark, codec, byte_library):
     half = byte_library.encode_single_token(b"\xf0")
     ids = spark.sql(f"SELECT explode(array(array({half}, NULL, -1, 999999), NULL)) AS ids")
     assert rows(ids.select(codec.decode(F.col("ids")).alias("bytes"))) == [(None,), (b"\xf0",)]

@@ -43,7 +43,8 @@ def test_gradients_agree_with_finite_differences():
     of_weights, of_inputs = Pass(weights, inputs, filled, training=True).gradients(pull)
 
     for values, gradient in [(inputs, of_inputs), *((weights[x], of_weights[x]) for x in weights)]:
-        nudge, before = 1e-7 * random.normal(size=values.shape), Pass(weights, inputs, filled).logits
+        before = Pass(weights, inputs, filled).logits
+        nudge = 1e-7 * random.normal(size=values.shape)
         values += nudge
         change = pull @ (Pass(weights, inputs, filled).logits - before)
         values -= nudge
