@@ -33,7 +33,7 @@ def proposed_exclusions(build: FullBuild) -> DataFrame:
     series = mismatched.where("NOT already_excluded").selectExpr(
         "geo_code",
         "staple",
-        "format_string('Perhaps in another unit: the median share is %.2f', median_share) AS reason",
+        "format_string('Perhaps in another unit: median share %.2f', median_share) AS reason",
     )
     months = audits.unsupported_national_prices(build.farm_prices).selectExpr(
         f"'{NATIONAL_CODE}' AS geo_code",

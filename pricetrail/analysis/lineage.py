@@ -29,11 +29,11 @@ def share_lineage(build: Build) -> DataFrame:
     )
     staged = stage_lines(build.feed.split_lines, "struct(place, commodity) AS written")
     matched = staple_lines(staged, build.places, build.products, (FARMGATE, RETAIL, WHOLESALE))
-    headers = Lookup.of(build.feed.catalog.selectExpr(*SNAPSHOT_KEY, f"{period_names()} AS periods"))
+    headers = build.feed.catalog.selectExpr(*SNAPSHOT_KEY, f"{period_names()} AS periods")
     lines = (
         once(matched, *SERIES_KEY, "step", "written", *CALENDAR, "cells")
         .join(Lookup.of(series).for_join(), SERIES_KEY)
-        .join(headers.for_join(), SNAPSHOT_KEY)
+        .join(Lookup.of(headers).for_join(), SNAPSHOT_KEY)
     )
     prices = explode_cells(lines).where(f"{is_staged()} AND value > 0")
     dated = prices.selectExpr("*", f"{month_at()} AS own", "own - pmod(own, span) AS start")

@@ -108,6 +108,6 @@ def describe_export(spark: SparkSession, folder: str) -> DataFrame:
         size = f"sum(abs(double({DATASETS[name].measure})))"
         return tuple(store.read(name, versions).selectExpr("count(*)", size).first())
 
-    found = concurrently(spark, {name: partial(totals, name) for name in versions.keys() & DATASETS})
+    found = concurrently(spark, {x: partial(totals, x) for x in DATASETS if x in versions})
     rows = [(name, *found.get(name, (None, None))) for name in DATASETS]
     return summary_frame(spark, rows, "dataset string, row_count bigint, measure_sum double")

@@ -105,7 +105,7 @@ _SHARES = """
         wholesale_price - farm AS trader_cut,
         store - wholesale_price AS store_cut
     FROM periods p
-    SEMI JOIN {geolocations} g ON g.geo_code = p.geo_code
+    SEMI JOIN {places} g ON g.geo_code = p.geo_code
     ANTI JOIN (SELECT DISTINCT staple, geo_code, price_month FROM {exclusions}) x
         ON x.staple = p.staple AND x.geo_code = p.geo_code AND coalesce(price_month, month) = month
     WHERE store IS NOT NULL
@@ -239,7 +239,8 @@ def comparisons(build: Build) -> dict[str, Comparison]:
 
 def _months_again(build: Build) -> DataFrame:
     """Each staple's only prices in each place and month, with those of the months around it."""
-    sql, lookups = build.tables.spark.sql, ("staples", "commodity_maps", "geolocations", "geo_labels")
+    sql = build.tables.spark.sql
+    lookups = ("staples", "commodity_maps", "geolocations", "geo_labels")
     matched = sql(
         _STAPLE_LINES,
         {"nation": NATIONAL_CODE},
@@ -301,7 +302,7 @@ def _national_again(build: Build, months: DataFrame) -> dict[str, DataFrame]:
 
 def _shares_again(build: Build, months: DataFrame) -> DataFrame:
     places, exclusions = build.tables["geolocations"], build.tables["share_exclusions"]
-    return months.sparkSession.sql(_SHARES, months=months, geolocations=places, exclusions=exclusions)
+    return months.sparkSession.sql(_SHARES, months=months, places=places, exclusions=exclusions)
 
 
 def _as_rules(compared: dict[str, Comparison]) -> rules.Rules:

@@ -76,7 +76,7 @@ def wide_lines(landed: Feed) -> DataFrame:
 
 
 def price_ranges(wide: DataFrame) -> DataFrame:
-    """For each snapshot and period of :func:`wide_lines`: its values' range, and who has the top."""
+    """Each snapshot's and period's range in :func:`wide_lines`, and the line at its top."""
     cells = wide.select(*SNAPSHOT_KEY, "labels", F.inline_outer("cells")).where("value IS NOT NULL")
     ranges = cells.groupBy(*SNAPSHOT_KEY, "period").agg(
         F.count("*").alias("value_count"),

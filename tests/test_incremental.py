@@ -102,7 +102,8 @@ def test_a_stream_spreads_a_release_if_the_catalog_is_not_broadcast(spark, tidy_
     tables = Tables(session, tidy_tables)
     feed = Feed.of_downloads(tables.replace(snapshot_lines=tables.stream("snapshot_lines")))
     feed.accepted_lines.explain()
-    assert re.search(r"hashpartitioning\(table_id#\d+, released_at#\d+, salt", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(table_id#\d+, released_at#\d+, salt", plan)
 
 
 @pytest.fixture(scope="module")

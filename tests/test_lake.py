@@ -94,7 +94,8 @@ def test_the_raw_view_survives_odd_headers_and_reads_only_the_tables_asked_for(s
     names = [*LABELS, "2025 May", "2025 May", "2025 MAY", "table_id"]
     office = Office().release("T", FEBRUARY, names, [line("A", "B", "..", 9.5, 10, "1/")])
     # A made-up, corrupt header.
-    office.release("WIDE", FEBRUARY, [*LABELS, *map(str, range(5001))], [line("A", "B", *[1] * 5001)])
+    too_many = [*LABELS, *map(str, range(5001))]
+    office.release("WIDE", FEBRUARY, too_many, [line("A", "B", *[1] * 5001)])
     land(Tables(spark, office.write(tmp_path)), str(tmp_path / "lake"))
     session = spark.newSession()
     views.create_views(session, str(tmp_path / "lake"), ["raw"])
@@ -147,7 +148,7 @@ def test_the_export_holds_each_figure_and_changes_no_mart(spark, lake, tidy_tabl
     assert MartStore(spark, str(lake)).versions() == before
 
 
-def test_after_a_blocked_build_the_last_good_figures_are_exported(spark, spoilt_tables, tidy_tables):
+def test_a_blocked_build_leaves_the_last_good_figures_to_export(spark, spoilt_tables, tidy_tables):
     defined = Defined(tidy_tables)
     for name, row_count, measure_sum in rows(queries.export_dashboard(spark, spoilt_tables)):
         sizes = [abs(x) for x in defined[name][DATASETS[name].measure].drop_null().to_pylist()]
