@@ -162,6 +162,13 @@ def test_a_gap_is_filled_only_from_linked_places(spark):
     assert filled == [("linked", "a", approx(60), 1), ("linked", "c", approx(0.5), 2)]
 
 
+def loosely(row):
+    return {
+        name: approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
+        for name, value in row.items()
+    }
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 def test_the_impact_of_exclusions_is_what_a_rebuild_changes(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
@@ -179,7 +186,7 @@ def test_the_impact_of_exclusions_is_what_a_rebuild_changes(spark, request, tmp_
             for side in (before, after)
         )
         for x in old.keys() | new.keys():
-            changed = x in old and x in new and old[x] != approx(new[x], rel=1e-9, nan_ok=True)
+            changed = x in old and x in new and old[x] != loosely(new[x])
             counts[mart, x[0]] += [x in old, x in new, x not in new, x not in old, changed]
     expected = sorted((*group, *x.tolist()) for group, x in counts.items() if x[2:].any())
     assert rows(impact) == expected

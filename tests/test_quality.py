@@ -55,7 +55,7 @@ class FaultyBuild(FullBuild):
 
     @property
     def seasonal_index(self):
-        return super().seasonal_index.where("NOT (staple = 'Bean' AND month = '2020-03-01')")
+        return super().seasonal_index.where("(staple, year, calendar_month) <> ('Bean', 2020, 3)")
 
     @property
     def seasonal_baseline(self):
