@@ -36,12 +36,14 @@ from pricetrail.llm.frames import releasing_shuffles, text_or_empty
 from pricetrail.sources.scratch import checkpointed
 
 _BLOCK_BYTES = 8 * BLOCK_CELLS
-_TEXT_BYTES_PER_SLICE = 4 * 1024 * 1024
-_MIN_SLICES = 16
 _TALLY_KEYS = 1_000_000
 _TALLY = "slice bigint, keys binary, counts binary"
 _SLICE = "slice bigint, cells binary, words bigint, word_mass double"
 
+# Every task gets the slices' offsets, so in a vast corpus the slices grow instead of multiplying.
+_TEXT_BYTES_PER_SLICE = 4 * 1024 * 1024
+_SLICE_COUNTS = (16, 2**20)
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -66,7 +68,7 @@ def fit_language_model(
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     spark, texts = docs.sparkSession, docs.select(F.col(text).alias("text"))
     rows, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    slices = max(_MIN_SLICES, math.ceil(size * order / 2 / _TEXT_BYTES_PER_SLICE))
+    slices = math.ceil(np.clip(size * order / 2 / _TEXT_BYTES_PER_SLICE, *_SLICE_COUNTS))
 
     def fill(
         key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]

@@ -63,9 +63,9 @@ def threads_of_turns(turns: DataFrame) -> DataFrame:
     """Messages for :func:`format_best_branches` from ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each row answers the one before it. Rows go by turn with nulls last, then by role and text, and
-    a repeated row is a turn of its own.
+    a repeated row is a turn of its own. Rows without a ``conv_id`` are left out.
     """
-    rows = turns.select(
+    rows = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
     )
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
