@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import splittable
-from pricetrail.sources.scratch import measured
+from pricetrail.llm.frames import compacted, splittable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of links never grows.
     """
     edges = _ordered(links.toDF("one", "other")).distinct()
-    edges, moved = measured(edges, "count(*)")
+    edges, moved = compacted(edges, "count(*)")
     while moved:
         parents = splittable(edges.groupBy("high").agg(F.min("low").alias("parent")))
         above = parents.selectExpr("high AS low", "parent AS above")
@@ -28,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "low != parent OR above IS NOT NULL AS moved",
         )
         merged = _ordered(lifted, "moved").groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = measured(merged, "count_if(moved)")
+        edges, moved = compacted(merged, "count_if(moved)")
     return edges.selectExpr("high AS id", "low AS component")
 
 

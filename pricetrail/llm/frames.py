@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.sources.scratch import checkpointed
+from pricetrail.sources.scratch import checkpointed, measured, stored
 from pricetrail.sources.storage import Location
 
 MAX_FREQUENT_WORD_BYTES = 32
 
+_SHORT_ROWS_PER_TASK = 500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,12 +29,24 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def compacted(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """As :func:`scratch.measured`, for short rows, which are then read by as few tasks as need be.
+
+    The tables of ids in a loop are far smaller than the corpus that shuffles are sized for.
+    """
+    rows, count, *values = measured(frame, "count(*)", *aggregates)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, count // _SHORT_ROWS_PER_TASK, 2)), *values
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """An aggregate, ready to be joined back to rows with a hot key.
 
-    Spark would reuse the aggregate's shuffle for the join, and then could not split that key.
+    Spark would reuse the aggregate's shuffle for the join, and then could not split that key. A
+    checkpoint would prevent that too, but it keeps Spark's size estimate. Every join multiplies
+    those, so in a loop they grow to millions of digits.
     """
-    return checkpointed(aggregate)
+    return stored(aggregate)
 
 
 def word_counts(words: DataFrame) -> DataFrame:
