@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.batches import text_udf
 from pricetrail.llm.components import connected_components
-from pricetrail.llm.frames import releasing_shuffles, splittable
+from pricetrail.llm.frames import compacted, releasing_shuffles
 from pricetrail.llm.shingles import (
     MINWISE_TOKENS,
     PROPOSAL,
@@ -33,7 +33,7 @@ from pricetrail.llm.shingles import (
     sketches,
 )
 from pricetrail.operators.lookup import Lookup
-from pricetrail.sources.scratch import checkpointed, measured, stored
+from pricetrail.sources.scratch import stored
 
 _CHILDREN = 2
 _PARTNER_GROWTH = 16
@@ -60,8 +60,8 @@ class Similarity:
     levels: int = 4
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("threshold must lie in [0.5, 1] and recall in (0, 1)")
 
     @property
     def tokens_per_level(self) -> int:
@@ -100,11 +100,11 @@ def near_duplicate_groups(
     with releasing_shuffles(docs.sparkSession):
         sketched = stored(texts.select("id", sketch("text").alias("of")).select("id", "of.*"))
         linkable = sketched.where("id IS NOT NULL AND size > 0")
-        firsts = checkpointed(linkable.groupBy("digest").agg(F.min("id").alias("id")))
+        firsts = _kept(linkable.groupBy("digest").agg(F.min("id").alias("id")))
         sets = stored(linkable.join(firsts, ["digest", "id"]).dropDuplicates(["digest", "id"]))
         components = _PathJoin(texts, sets, similarity).components()
 
-    rows = sketched.select(F.col("id").alias("key"), "size", "digest").join(firsts, "digest", "left")
+    rows = sketched.selectExpr("id AS key", "size", "digest").join(firsts, "digest", "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "id", "key"))
     return rows.join(components, "id", "left").select(
         F.col("key").alias(key),
@@ -142,25 +142,33 @@ class _PathJoin:
         trees = F.explode(F.sequence(F.lit(1), F.lit(self._similarity.trees))).alias("node")
         nodes = self._children(self._sets.select("id", "tokens", trees))
 
-        block = F.pmod(F.xxhash64("id", "node"), self._blocks_for("size"))
-        proposals = self._proposals(nodes.withColumn("tile", block), partners=1)
-        pairs = checkpointed(proposals.groupBy("id").agg(F.min("other").alias("other")))
+        is_large = F.col("size") > self._similarity.node_size
+        crowds = _pooled(nodes.where(is_large))
+        sized = crowds.join(_kept(crowds.groupBy("node").count()), "node")
+        blocks = sized.select("node", "id", F.pmod(F.hash("id", "node"), self._blocks_for("count")))
+        first = nodes.where(~is_large).selectExpr("node", "id", "0L AS tile").union(blocks)
+        proposals = self._proposals(_distinct_tiles(first), partners=1)
+        pairs = _kept(proposals.groupBy("id").agg(F.min("other").alias("other")))
         self._link(pairs)
 
         # A small node was just compared whole, so members that proposed nothing are done with it.
         proposed = nodes.join(pairs, "id", "left")
-        is_large = F.col("size") > self._similarity.node_size
-        tiles = self._leaf_tiles(proposed.where(is_large | F.col("other").isNotNull()))
-        partners, unfinished = 1, tiles is not None
+        leaves = self._leaves(proposed.where(is_large | F.col("other").isNotNull()))
+        if leaves:
+            self._link_all(_distinct_tiles(self._tiles(reduce(DataFrame.union, leaves))))
+        return self._components
+
+    def _link_all(self, tiles: DataFrame) -> None:
+        """Link a few partners each, then more in the tiles that had more, until none is left."""
+        tiles, partners, unfinished = _kept(tiles), 1, True
         while unfinished:
             partners *= _PARTNER_GROWTH
-            pairs, unfinished = measured(self._proposals(tiles, partners), "bool_or(has_more)")
-            if unfinished is not None:
-                self._link(pairs)
-        return self._components
+            pairs, unfinished = compacted(self._proposals(tiles, partners), "bool_or(has_more)")
+            self._link(pairs)
+            tiles = tiles.join(pairs.where("has_more"), "tile", "left_semi")
 
     def _children(self, members: DataFrame) -> DataFrame:
-        """The ``node``, ``id`` and node ``size`` one level down, without the nodes of one member."""
+        """One level down: each ``id`` that shares a ``node``, and its ``size`` and least id."""
 
         def child(branch: int) -> str:
             chosen = (
@@ -171,32 +179,42 @@ class _PathJoin:
 
         children = ", ".join(map(child, range(_CHILDREN)))
         nodes = members.selectExpr(f"explode(array({children})) AS node", "id")
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        return checkpointed(nodes.join(splittable(sizes), "node"))
-
-    def _leaf_tiles(self, nodes: DataFrame) -> DataFrame | None:
-        """Branch until each node has few members outside its main group, and tile those leaves."""
-        leaves = []
-        for level in range(1, self._similarity.levels + 1):
-            is_large = f"outsiders > {self._similarity.node_size}"
-            members, count, large = measured(self._census(nodes), "count(*)", f"count_if({is_large})")
-            if not large or level == self._similarity.levels:
-                leaves += [members] if count else []
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
+        return _kept(nodes.join(_kept(sizes.where("size > 1")), "node"))
+
+    def _leaves(self, nodes: DataFrame) -> list[DataFrame]:
+        """Branch until each node has few members outside its main group; see :meth:`_census`."""
+        leaves, crowded, most = [], [], self._similarity.node_size
+        for levels_left in reversed(range(self._similarity.levels)):
+            fate = f"""CASE
+                WHEN {levels_left} > 0 AND outsiders > {most} THEN 'branch'
+                WHEN greatest(insiders, outsiders) > {most} THEN 'crowded'
+                ELSE 'leaf'
+            END"""
+            members, fates = compacted(self._census(nodes), f"collect_set({fate})")
+            for name, found in (("leaf", leaves), ("crowded", crowded)):
+                found += [members.where(f"{fate} = '{name}'")] if name in fates else []
+            if "branch" not in fates:
                 break
-            leaves.append(members.where(f"NOT {is_large}"))
-            nodes = self._children(members.where(is_large).join(self._sets, "id"))
-        return self._tiles(reduce(DataFrame.union, leaves)) if leaves else None
+            nodes = self._children(members.where(f"{fate} = 'branch'").join(self._sets, "id"))
+        if crowded:
+            leaves.append(self._census(_pooled(reduce(DataFrame.union, crowded))))
+        return leaves
 
     def _census(self, nodes: DataFrame) -> DataFrame:
         """The members of nodes with several groups, and how many are in and outside the largest."""
-        members = self._with_component(nodes.select("node", "id"))
-        groups = members.groupBy("node", "component").count()
+        members = _kept(self._with_component(nodes.select("node", "id")))
+        groups = members.groupBy("node", "component").agg(
+            F.count("*").alias("count"), F.min("id").alias("anchor")
+        )
+        largest = F.max(F.struct("count", "component", "anchor"))
         census = groups.groupBy("node").agg(
-            F.max(F.struct("count", "component"))["component"].alias("main"),
+            largest["component"].alias("main"),
+            largest["anchor"].alias("anchor"),
             F.max("count").alias("insiders"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        return members.join(splittable(census.where("outsiders > 0")), "node")
+        return members.join(_kept(census.where("outsiders > 0")), "node")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Pair each block of a node's outsiders with every other block of the node."""
@@ -209,12 +227,9 @@ class _PathJoin:
         return paired.where("own != other").withColumn("tile", tile)
 
     def _proposals(self, tiles: DataFrame, partners: int) -> DataFrame:
-        """Compare within each ``node`` and ``tile``. Many trees end in the same few documents."""
-        lists = tiles.groupBy("node", "tile").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-        distinct = lists.select("ids").where("size(ids) > 1").distinct()
-        members = distinct.selectExpr("xxhash64(ids) AS tile", "explode(ids) AS id")
+        """Compare the members of each of the :func:`_distinct_tiles`."""
         member = F.struct("id", "component", "size", "parity")
-        gathered = self._with_component(members).join(self._sets, "id").groupBy("tile")
+        gathered = self._with_component(tiles).join(self._sets, "id").groupBy("tile")
         compare = partial(propose_links, threshold=self._threshold, partners=partners)
         return gathered.agg(F.collect_list(member).alias("members")).mapInArrow(compare, PROPOSAL)
 
@@ -226,7 +241,8 @@ class _PathJoin:
         def similar(left: pa.Array, right: pa.Array) -> pa.Array:
             return are_similar(left, right, width, threshold)
 
-        pairs = pairs.selectExpr("greatest(id, other) AS id", "least(id, other) AS other").distinct()
+        ordered = pairs.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
+        pairs = _kept(ordered.distinct())
         wanted = Lookup.of(pairs.selectExpr("explode(array(id, other)) AS id").distinct())
         if wanted.is_empty:
             return
@@ -241,3 +257,20 @@ class _PathJoin:
 
     def _blocks_for(self, count: str) -> Column:
         return F.ceil(F.col(count) / self._similarity.node_size)
+
+
+def _kept(ids: DataFrame) -> DataFrame:
+    """A table of ids, computed once. A join with it shuffles anew, so hot keys can be split."""
+    return compacted(ids)[0]
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """Nodes with the same ``anchor`` as one. A crowd of similar texts has a node in every tree."""
+    return _kept(members.selectExpr("xxhash64(anchor) AS node", "id").distinct())
+
+
+def _distinct_tiles(members: DataFrame) -> DataFrame:
+    """Each ``id`` of each ``node`` and ``tile``, with tiles of the same members as one ``tile``."""
+    lists = members.groupBy("node", "tile").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    distinct = lists.select("ids").where("size(ids) > 1").distinct()
+    return distinct.selectExpr("xxhash64(ids) AS tile", "explode(ids) AS id")

@@ -18,7 +18,7 @@ from pricetrail.llm.batches import extend_hash, list_array, mix, offsets_of, ran
 
 MINWISE_TOKENS = 128
 SKETCH = "struct<size:bigint,digest:binary,tokens:array<smallint>,parity:binary>"
-PROPOSAL = "id bigint, other bigint, has_more boolean"
+PROPOSAL = "tile bigint, id bigint, other bigint, has_more boolean"
 
 # A parity bitmap has a power of two of bits, about four for each shingle, within these powers.
 _PARITY_POWERS = (7, 19)
@@ -73,7 +73,7 @@ def are_similar(left: pa.Array, right: pa.Array, width: int, threshold: Fraction
 def propose_links(
     batches: Iterable[pa.RecordBatch], threshold: Fraction, partners: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the ``members`` of each small node exhaustively, by their sizes and parity bitmaps.
+    """Compare the ``members`` of each ``tile`` exhaustively, by their sizes and parity bitmaps.
 
     Every shingle flips one bit, so two bitmaps differ in at most as many bits as the sets do in
     shingles: the filter never rejects a similar pair. Each member proposes its first ``partners``
@@ -86,13 +86,14 @@ def propose_links(
             (key, component, size, 8 * len(parity), int.from_bytes(parity, "little"))
             for key, component, size, parity in zip(*(field.tolist() for field in fields))
         ]
+        spans = pairwise(offsets_of(nodes.value_lengths().to_numpy()))
         proposals = [
-            proposal
-            for start, end in pairwise(offsets_of(nodes.value_lengths().to_numpy()))
+            (tile, *proposal)
+            for tile, (start, end) in zip(batch["tile"].to_pylist(), spans)
             for proposal in _proposals(sorted(members[start:end]), threshold, partners)
         ]
         if proposals:
-            yield pa.record_batch(list(zip(*proposals)), ["id", "other", "has_more"])
+            yield pa.record_batch(list(zip(*proposals)), ["tile", "id", "other", "has_more"])
 
 
 def _proposals(members: list[tuple], threshold: Fraction, partners: int) -> Iterator[tuple]:
@@ -136,6 +137,7 @@ def _parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     sizes = np.diff(offsets)
     bits = 1 << np.clip(np.ceil(np.log2(3 * sizes + 1)), *_PARITY_POWERS).astype(np.int64)
     starts = offsets_of(bits)
-    places = np.repeat(starts[:-1], sizes) + (shingles >> 32).view(np.int64) % np.repeat(bits, sizes)
+    places = (shingles >> 32).view(np.int64) % np.repeat(bits, sizes)
+    places += np.repeat(starts[:-1], sizes)
     content = np.packbits(np.bincount(places, minlength=starts[-1]) & 1, bitorder="little")
     return pa.array([part.tobytes() for part in np.split(content, starts[1:-1] // 8)], pa.binary())
