@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,19 +150,24 @@ class _MergeFold:
         return let(ids, cells)
 
     def _merge_best(self, cells: Column, rank_map: Column) -> Column:
-        """The cells after merging the pair of lowest rank, or unchanged if no pair merges."""
+        """The cells after merging the pair of lowest rank.
+
+        A fold cannot stop early. Once no pair merges, the first cell is made negative, so that the
+        remaining steps need not search a long word again.
+        """
+        unranked, position = (1 << self._rank_shift) - 1, -1 << self._id_bits
 
         def merge_at(best: Column, at: Column) -> Column:
             before, after = cells[at - 2], cells[at + 1]
             merged = F.shiftright(best, self._rank_shift).cast("int")
-            unranked, position = (1 << self._rank_shift) - 1, -1 << self._id_bits
             changed = F.array(
                 self._rank(self._id(before), merged, rank_map) + before.bitwiseAND(unranked),
                 self._rank(merged, self._id(after), rank_map)
                 + best.bitwiseAND(unranked & position)
                 + merged,
             )
-            once = _joined(F.slice(cells, 1, at - 2), changed, F.slice(cells, at + 2, F.size(cells)))
+            rest = F.slice(cells, at + 2, F.size(cells))
+            once = _joined(F.slice(cells, 1, at - 2), changed, rest)
 
             alike = F.filter(cells, lambda cell: F.shiftright(cell, self._rank_shift) == merged)
             many = (F.size(cells) > _MANY_PAIRS) & (F.size(alike) > _MANY_PAIRS)
@@ -171,10 +176,13 @@ class _MergeFold:
             return F.when(many, self._cells(everywhere, rank_map)).otherwise(once)
 
         def merge(best: Column) -> Column:
-            merged = let(F.array_position(cells, best).cast("int"), lambda at: merge_at(best, at))
-            return F.when(best < self._edge << self._rank_shift, merged).otherwise(cells)
+            # Inside a lambda, ``array_position`` ends by throwing, at four times the fold's cost.
+            up_to = F.filter(cells, lambda x: x.bitwiseAND(unranked) <= best.bitwiseAND(unranked))
+            merged = let(F.size(up_to), lambda at: merge_at(best, at))
+            finished = _joined(F.array(F.lit(-1)), F.slice(cells, 2, F.size(cells)))
+            return F.when(best < self._edge << self._rank_shift, merged).otherwise(finished)
 
-        return let(F.array_min(cells), merge)
+        return F.when(cells[0] < 0, cells).otherwise(let(F.array_min(cells), merge))
 
     def _rank(self, left: Column, right: Column, rank_map: Column) -> Column:
         """The rank of a pair of ids, in a cell's top bits."""
