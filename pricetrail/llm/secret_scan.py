@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import let, text_or_empty
+from pricetrail.llm.frames import let, splittable, text_or_empty
 from pricetrail.operators.lookup import Lookup
 from pricetrail.sources.scratch import checkpointed
 from pricetrail.sources.storage import Location, new_version, read_parquet
@@ -96,11 +96,9 @@ class SecretLedger:
         ``secrets`` lists (start, end, kind) in that order, in code points from 0 with the end left
         out. A null or empty text has none. Other columns are ignored.
         """
-        rows = versions.select(F.struct(*keys).alias("place"), _blob(text).alias("blob"))
-        places = checkpointed(rows)
-        self._record(places, versions.select(F.struct(*keys), text_or_empty(text)))
+        places = self._update(versions, keys, text)
         secrets = F.coalesce("secrets", F.array().cast(_SPANS)).alias("secrets")
-        return places.join(self._findings(), "blob", "left").select("place.*", secrets)
+        return places.join(splittable(self._findings()), "blob", "left").select("place.*", secrets)
 
     def redact(
         self, versions: DataFrame, keys: Sequence[str], text: str = "text", mask: str = "[SECRET]"
@@ -109,7 +107,7 @@ class SecretLedger:
 
         Spans that overlap or touch share one mask. Texts without secrets, null too, stay as is.
         """
-        self.scan(versions, keys, text)
+        self._update(versions, keys, text)
         spare = "_" + max(versions.columns, key=len)
         stretches = Lookup.of(_stretches(self._findings())).for_join()
         found = stretches.toDF(f"{spare}_blob", spare)
@@ -124,6 +122,14 @@ class SecretLedger:
         found = self._current().where(F.size("spans") > 0).groupBy("blob")
         return found.agg(F.sort_array(F.flatten(F.collect_set("spans"))).alias("secrets"))
 
+    def _update(self, versions: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+        """Bring the ledger up to date, and give each row's ``place`` and ``blob``."""
+        texts = versions.select(F.struct(*keys).alias("place"), text_or_empty(text).alias("text"))
+        texts = texts.withColumn("blob", _blob("text"))
+        places = checkpointed(texts.drop("text"))
+        self._record(places, texts)
+        return places
+
     def _record(self, places: DataFrame, texts: DataFrame) -> None:
         """Scan the unseen pairs of blob and rule, each at one of the places that hold the blob."""
         holder = F.xxhash64("place")
@@ -136,7 +142,6 @@ class SecretLedger:
         work = Lookup.of(pending.where(F.size("unseen") > 0).select("blob", "holder", due))
         if work.is_empty:
             return
-        texts = texts.toDF("place", "text").withColumns({"blob": _blob("text"), "holder": holder})
         results = [
             F.when(
                 F.col("due")[nth],
@@ -144,9 +149,8 @@ class SecretLedger:
             )
             for nth, rule in enumerate(self.rules)
         ]
-        scanned = texts.join(work.for_join(), ["blob", "holder"]).select(
-            "blob", F.array_compact(F.array(*results)).alias("results")
-        )
+        held = texts.withColumn("holder", holder).join(work.for_join(), ["blob", "holder"])
+        scanned = held.select("blob", F.array_compact(F.array(*results)).alias("results"))
         run = new_version()
         entries = _located(checkpointed(scanned.distinct()).select("blob", F.inline("results")))
         entries.write.parquet(str(self._folder / "runs" / run))
@@ -158,7 +162,7 @@ def _blob(text: str) -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match in ``text``: the ``gap`` since the last, its ``width``, and if it ``counts``."""
+    """Each match in ``text``: the ``gap`` before it, its ``width``, and whether it ``counts``."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
 
     def measure(found: Column) -> Column:
