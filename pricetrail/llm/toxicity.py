@@ -2,11 +2,13 @@
 
 A text is as toxic as its worst window, so one insult in a long text is not averaged away. Labels
 belong to whole texts, so training picks, again and again, the windows that the network itself
-suspects. The network is fitted on a bounded sample, and then scores all rows without a shuffle.
+suspects. One task fits the network on a bounded sample. All rows are scored without a shuffle.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from pricetrail.sources.scratch import checkpointed
 WINDOW_WORDS = 48
 WINDOW_STRIDE = 40
 
+_SAMPLE = pa.schema({"text": pa.string(), "label": pa.int64()})
 _HIDDEN_UNITS = 8
 _SCORED_TOGETHER = 512
 _CHUNK_BYTES = 4 * 1024 * 1024
@@ -50,8 +53,17 @@ def fit_toxicity(
     toxic if any is. Null keys, empty texts and labels other than 0 and 1 teach nothing. Without
     any toxic example, every text scores near 0.
     """
-    sample = _sample(docs, labels, key, text, label, sample_rows // 2, sample_bytes // 2)
-    return ToxicityModel.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_pylist([row for x in batches for row in x.to_pylist()], _SAMPLE)
+        model = ToxicityModel.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
+    chosen = _sample(docs, labels, key, text, label, sample_rows // 2, sample_bytes // 2)
+    trained = chosen.repartition(1).sortWithinPartitions("digest").mapInArrow(train, "model binary")
+    if found := trained.collect():
+        return ToxicityModel.from_bytes(found[0].model)
+    return ToxicityModel.train(pa.array([], pa.string()), np.zeros(0, int))
 
 
 @dataclass(frozen=True)
@@ -74,6 +86,18 @@ class ToxicityModel:
         model._descend(windows, labels[windows.owners], random)
         return model
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> ToxicityModel:
+        """The model that :meth:`to_bytes` stored."""
+        arrays = dict(np.load(io.BytesIO(content)))
+        return cls(Embeddings(arrays.pop("features"), arrays.pop("table")), arrays)
+
+    def to_bytes(self) -> bytes:
+        """All weights in NumPy's ``.npz`` format, to be kept for later runs."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self.embeddings), **self.weights)
+        return content.getvalue()
+
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely the whole text is toxic. Null or without words it scores 0."""
         return text_udf(lambda: self.score_texts, "double", _CHUNK_BYTES)(text)
@@ -169,7 +193,7 @@ def _inputs(vectors: np.ndarray, codes: np.ndarray, filled: np.ndarray) -> np.nd
 
 def _sample(
     docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int, size: int
-) -> pa.Table:
+) -> DataFrame:
     """Distinct labelled texts: of each class at most so many ``rows``, of ``size`` bytes in all."""
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     texts = texts.withColumns({"digest": F.xxhash64("text"), "bytes": F.octet_length("text")})
@@ -183,5 +207,4 @@ def _sample(
         first = listed.where(F.col("label") == value).orderBy("digest").limit(rows).toArrow()
         chosen.append(first.filter(offsets_of(first["bytes"].to_numpy())[1:] <= size))
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(chosen)))
-    found = usable.join(wanted, ["digest", "bytes"]).select("digest", "text", "label").distinct()
-    return found.toArrow().sort_by("digest")
+    return usable.join(wanted, ["digest", "bytes"]).select("digest", "text", "label").distinct()
