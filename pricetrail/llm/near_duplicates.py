@@ -37,6 +37,7 @@ from pricetrail.sources.scratch import stored
 
 _CHILDREN = 2
 _PARTNER_GROWTH = 16
+_MOST_PARTS_OF_A_TIGHT_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -197,9 +198,17 @@ class _PathJoin:
             if "branch" not in fates:
                 break
             nodes = self._children(members.where(f"{fate} = 'branch'").join(self._sets, "id"))
-        if crowded:
-            leaves.append(self._census(_pooled(reduce(DataFrame.union, crowded))))
-        return leaves
+        if not crowded:
+            return leaves
+        pools = self._pooled_by_group(reduce(DataFrame.union, crowded))
+        outside = [_outside(reduce(DataFrame.union, leaves), pools)] if leaves else []
+        return [*outside, self._census(pools)]
+
+    def _pooled_by_group(self, crowded: DataFrame) -> DataFrame:
+        """All nodes that hold much of the same group as one. A sprawling group keeps its parts."""
+        sizes = self._components.groupBy(F.col("component").alias("main")).count()
+        anchor = F.expr(f"if(insiders * {_MOST_PARTS_OF_A_TIGHT_GROUP} >= count, main, anchor)")
+        return _pooled(crowded.join(_kept(sizes), "main", "left").withColumn("anchor", anchor))
 
     def _census(self, nodes: DataFrame) -> DataFrame:
         """The members of nodes with several groups, and how many are in and outside the largest."""
@@ -269,6 +278,13 @@ def _pooled(members: DataFrame) -> DataFrame:
     return _kept(members.selectExpr("xxhash64(anchor) AS node", "id").distinct())
 
 
+def _outside(leaves: DataFrame, pools: DataFrame) -> DataFrame:
+    """The leaves that do not lie wholly in one pool, where their pairs are compared anyway."""
+    shared = leaves.join(pools.withColumnRenamed("node", "pool"), "id")
+    counted = shared.groupBy("node", "pool", "insiders", "outsiders").count()
+    return leaves.join(counted.where("count = insiders + outsiders"), "node", "left_anti")
+
+
 def _distinct_tiles(members: DataFrame) -> DataFrame:
     """Each ``id`` of each ``node`` and ``tile``, with tiles of the same members as one ``tile``."""
     lists = members.groupBy("node", "tile").agg(F.sort_array(F.collect_set("id")).alias("ids"))
