@@ -3,7 +3,8 @@
 All n-grams of the training texts are counted. Tasks add up their own first, so a common n-gram
 crosses the shuffle once per few megabytes. Each slice of the filter is then built by one task, at
 about two bytes per distinct n-gram. A filter of checked size is broadcast, and texts are scored
-where they lie. A larger one is joined with the probes instead, which gives the same scores.
+where they lie. A larger one stays in slices: bundles of texts send each slice their distinct n-grams
+in one packed row, and get a byte back for each. That gives the same scores.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricetrail.llm.batches import chunks, list_array, offsets_of, run_starts, text_udf
+from pricetrail.llm.batches import chunks, offsets_of, run_starts, text_udf
 from pricetrail.llm.bloom_counts import (
     BLOCK_CELLS,
     MAX_ORDER,
@@ -39,6 +42,11 @@ _BLOCK_BYTES = 8 * BLOCK_CELLS
 _TALLY_KEYS = 1_000_000
 _TALLY = "slice bigint, keys binary, counts binary"
 _SLICE = "slice bigint, cells binary, words bigint, word_mass double"
+_PACKET = "slice bigint, bundle bigint, content binary"
+
+# The text that a task scores at once, and in how many waves the bundles take turns on the disks.
+_BUNDLE_BYTES = 8 * 1024 * 1024
+_WAVES = 4
 
 # Every task gets the slices' offsets, so in a vast corpus the slices grow instead of multiplying.
 _TEXT_BYTES_PER_SLICE = 4 * 1024 * 1024
@@ -131,43 +139,40 @@ class LanguageModel:
         return texts.select("key", text_udf(lambda: score, "double")("text"))
 
     def _by_join(self, texts: DataFrame, smoothing: Smoothing) -> DataFrame:
+        (size,) = texts.selectExpr("coalesce(sum(octet_length(text) + 16), 0)").first()
+        bundles = size // _BUNDLE_BYTES + 1
+        waves = min(_WAVES, bundles)
+        bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("key", "text"), F.lit(bundles)))
+
+        def scored(wave: int) -> DataFrame:
+            part = bundled.where(F.col("bundle") % waves == wave)
+            return checkpointed(self._score_bundles(part, math.ceil(bundles / waves), smoothing))
+
+        with releasing_shuffles(texts.sparkSession):
+            return reduce(DataFrame.union, map(scored, range(waves)))
+
+    def _score_bundles(self, texts: DataFrame, tasks: int, smoothing: Smoothing) -> DataFrame:
         layout = self.layout
 
-        def probes(chunk: pa.Array) -> pa.Array:
-            keys, offsets = ngram_keys(chunk, layout.order)
-            fields = [keys.ravel().view(np.int64), layout.blocks(keys.ravel())]
-            each = pa.StructArray.from_arrays(fields, ["ngram", "block"])
-            return list_array(offsets * layout.order, each)
-
-        def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                numbers = np.arange(*layout.starts[row["slice"] :][:2])
-                buffers = [None, pa.py_buffer(row["cells"])]
-                cells = pa.Array.from_buffers(pa.binary(_BLOCK_BYTES), len(numbers), buffers)
-                yield pa.record_batch({"block": numbers, "cells": cells.cast(pa.binary())})
-
-        @F.arrow_udf("tinyint")
-        def level(ngram: pa.Array, cells: pa.Array) -> pa.Array:
-            content = np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), np.uint64)
-            keys = ngram.to_numpy().view(np.uint64)
-            return pa.array(probed_levels(content, np.arange(len(keys)), keys))
-
-        @F.arrow_udf("double")
-        def score(levels: pa.Array) -> pa.Array:
-            offsets = offsets_of(levels.value_lengths().to_numpy()) // layout.order
-            return layout.scores(levels.flatten().to_numpy(), offsets, smoothing)
-
-        rows = texts.withColumn("row", F.struct("key", F.xxhash64("text").alias("digest")))
-        asked = text_udf(lambda: probes, "array<struct<ngram:bigint,block:bigint>>")("text")
-        each = rows.select("row", asked.alias("probes")).select("row", F.posexplode("probes"))
-        answered = each.select("row", "pos", "col.*").join(
-            self.slices.mapInArrow(blocks, "block bigint, cells binary").hint("merge"), "block"
+        def ask(bundle: pa.Table) -> pa.Table:
+            return _questions(bundle, layout)
+
+        def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            scores = _answered_scores(bundle, answers, layout, smoothing)
+            return bundle.select(["key", "count"]).append_column("score", scores)
+
+        distinct = texts.repartition(tasks, "bundle").groupBy("bundle", "key", "text").count()
+        cells = self.slices.selectExpr("slice", "bigint(NULL) AS bundle", "cells AS content")
+        answers = (
+            cells.union(distinct.groupBy("bundle").applyInArrow(ask, _PACKET))
+            .repartition(tasks, "slice")
+            .sortWithinPartitions("slice", F.asc_nulls_first("bundle"))
+            .mapInArrow(_answers, _PACKET)
         )
-        levels = answered.select("row", F.struct("pos", level("ngram", "cells").alias("level")))
-        in_order = F.sort_array(F.collect_set("found"))["level"].alias("levels")
-        gathered = levels.toDF("row", "found").groupBy("row").agg(in_order)
-        scored = gathered.select("row", score("levels").alias("score"))
-        return rows.join(scored, "row").select("key", "score")
+        result = StructType([texts.schema["key"]]).add("count", "long").add("score", "double")
+        both = distinct.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        copies = "explode(array_repeat(score, int(count))) AS score"
+        return both.applyInArrow(score, result).selectExpr("key", copies)
 
 
 @dataclass(frozen=True)
@@ -225,3 +230,48 @@ def _fill_slice(number: int, rows: Iterable[pa.RecordBatch], bits_per_level: int
     cells = filled_slice(keys, levels, bits_per_level).tobytes()
     found = {"slice": number, "cells": cells, "words": len(words), "word_mass": words.sum()}
     return pa.RecordBatch.from_pylist([found])
+
+
+def _bundle_keys(bundle: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [ngram_keys(chunk, order) for texts in bundle["text"].chunks for chunk in chunks(texts)]
+
+
+def _questions(bundle: pa.Table, layout: _Layout) -> pa.Table:
+    """A bundle's distinct n-grams in ascending order, packed into one row per slice."""
+    keys = np.sort(np.concatenate([keys.ravel() for keys, _ in _bundle_keys(bundle, layout.order)]))
+    keys = keys[run_starts(keys)]
+    numbers = slices_of(keys, len(layout.starts) - 1)
+    starts = run_starts(numbers)
+    packed = [part.tobytes() for part in np.split(keys, starts[1:])]
+    asker = pa.repeat(bundle["bundle"][0], len(starts))
+    return pa.table({"slice": numbers[starts], "bundle": asker, "content": packed})
+
+
+def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The levels for each row of :func:`_questions`. A slice's cells come before its questions."""
+    cells = None
+    for batch in batches:
+        for start, end in pairwise([*run_starts(batch["slice"].to_numpy()), len(batch)]):
+            rows = batch[start:end]
+            if not rows["bundle"][0].is_valid:
+                cells, rows = np.frombuffer(rows["content"][0].as_py(), np.uint64), rows[1:]
+            if asked := rows["content"].to_pylist():
+                keys = np.frombuffer(b"".join(asked), np.uint64)
+                levels = probed_levels(cells, blocks_of(keys, len(cells) // BLOCK_CELLS), keys)
+                ends = np.cumsum([len(part) // keys.itemsize for part in asked])
+                packed = pa.array([part.tobytes() for part in np.split(levels, ends[:-1])])
+                yield pa.record_batch([rows["slice"], rows["bundle"], packed], rows.schema.names)
+
+
+def _answered_scores(
+    bundle: pa.Table, answers: pa.Table, layout: _Layout, smoothing: Smoothing
+) -> pa.Array:
+    """The score of each text in a bundle, from the :func:`_answers` to its questions."""
+    parts = _bundle_keys(bundle, layout.order)
+    coded = pa.array(np.concatenate([keys.ravel() for keys, _ in parts])).dictionary_encode()
+    ascending = np.frombuffer(b"".join(answers.sort_by("slice")["content"].to_pylist()), np.int8)
+    levels = np.empty_like(ascending)
+    levels[np.argsort(coded.dictionary.to_numpy())] = ascending
+    ends = np.cumsum([keys.size for keys, _ in parts])
+    found = zip(np.split(levels[coded.indices.to_numpy()], ends[:-1]), parts)
+    return pa.concat_arrays([layout.scores(x, offsets, smoothing) for x, (_, offsets) in found])

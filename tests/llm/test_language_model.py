@@ -8,12 +8,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pricetrail.llm import language_model
 from pricetrail.llm.bloom_counts import BLOCK_CELLS, blocks_of, filled_slice, probed_levels
 from pricetrail.llm.language_model import Smoothing, fit_language_model
 from pricetrail.llm.queries import language_model_scores
 from pricetrail.llm.unigrams import unigram_scores
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support.results import rows
+from tests.support.results import plan_of, rows, watching_plans
 
 TRAINING = [*ODD_TEXTS, "one", prose(30_000, 1, vocabulary=40), "x" * 100]
 SCORED = [(None, "ONE É"), *enumerate([*TRAINING, prose(200, 2, vocabulary=80), "straße àéî"])]
@@ -52,6 +53,17 @@ def test_a_roomy_filter_scores_as_quantised_exact_counts_do(spark, broadcast_byt
     assert found == [(key, pytest.approx(by_exact_counts(text, 3), rel=1e-4)) for key, text in docs]
 
 
+def test_a_filter_too_large_to_broadcast_is_asked_without_a_row_per_ngram(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUNDLE_BYTES", 10_000, raising=False)
+    model = fit_language_model(documents(spark, enumerate(TRAINING)))
+    docs, plans = documents(spark, SCORED * 2), []
+    with watching_plans(plans.append):
+        joined = model.score(docs, broadcast_bytes=0)
+    assert "posexplode" not in "".join([*plans, plan_of(joined)])
+    assert rows(joined) == rows(model.score(docs))
+    assert model.score(documents(spark, []), broadcast_bytes=0).isEmpty()
+
+
 def test_a_level_is_never_too_low_and_rarely_too_high():
     random = np.random.default_rng(0)
     keys, levels = random.integers(0, 2**64, 50_000, np.uint64), random.geometric(0.6, 50_000) - 1
