@@ -23,8 +23,12 @@ from pricetrail.operators.compare import Comparison
 from pricetrail.plans.build import Build
 from pricetrail.quality import rules
 from pricetrail.settings import FARMGATE, NATIONAL_CODE, RETAIL, WHOLESALE
-from pricetrail.sources.scratch import checkpointed, measured
-from pricetrail.staging.lines import latest, priced_rows
+from pricetrail.sources.scratch import checkpointed, measured, stored
+from pricetrail.staging.layout import CALENDAR
+from pricetrail.staging.lines import LINE_KEY, latest, priced_rows
+
+# A line unfolds into about a hundred cells, which one task then groups and sorts in memory.
+_LINES_PER_TASK = 10_000
 
 _STAPLE_LINES = """
     WITH spellings AS (
@@ -77,8 +81,10 @@ _MONTHS = """
             RANGE BETWEEN INTERVAL 1 YEAR PRECEDING AND INTERVAL 1 YEAR PRECEDING
         ) AS store_year_ago,
         lead(month, 2) OVER series = month + INTERVAL 2 MONTHS AS starts_three,
-        (store + lead(store) OVER series + lead(store, 2) OVER series) / 3 AS store_of_three,
-        (trade + lead(trade) OVER series + lead(trade, 2) OVER series) / 3 AS trade_of_three,
+        if(span > 1, store + lead(store) OVER series + lead(store, 2) OVER series, NULL) / 3
+            AS store_of_three,
+        if(span > 1, trade + lead(trade) OVER series + lead(trade, 2) OVER series, NULL) / 3
+            AS trade_of_three,
         trade
     FROM counted
     WINDOW series AS (PARTITION BY staple, geo_code ORDER BY month)
@@ -238,18 +244,23 @@ def comparisons(build: Build) -> dict[str, Comparison]:
 
 
 def _months_again(build: Build) -> DataFrame:
-    """Each staple's only prices in each place and month, with those of the months around it."""
-    sql = build.tables.spark.sql
+    """Each staple's only prices in each place and month, with those of the months around it.
+
+    Whole lines are dealt out by series. All later steps reuse that, so no cell is ever shuffled.
+    """
+    spark, lines = build.tables.spark, latest(build.lines, RETAIL, FARMGATE, WHOLESALE)
     lookups = ("staples", "commodity_maps", "geolocations", "geo_labels")
-    matched = sql(
+    matched = spark.sql(
         _STAPLE_LINES,
         {"nation": NATIONAL_CODE},
-        lines=latest(build.lines, RETAIL, FARMGATE, WHOLESALE),
+        lines=lines,
         **{name: build.tables[name] for name in lookups},
     )
-    placed = matched.where("geo_code IS NOT NULL")
-    prices = priced_rows(placed, *SERIES_KEY, "step", "units", "months_in_period")
-    return checkpointed(sql(_MONTHS, prices=prices))
+    columns = [*SERIES_KEY, "step", "units"]
+    placed = matched.where("geo_code IS NOT NULL").select(*LINE_KEY, *columns, *CALENDAR, "cells")
+    tasks = max(spark.sparkContext.defaultParallelism, lines.count() // _LINES_PER_TASK)
+    prices = priced_rows(placed.repartition(tasks, *SERIES_KEY), *columns, "months_in_period")
+    return stored(spark.sql(_MONTHS, prices=prices))
 
 
 def _stores(build: Build, months: DataFrame) -> dict[str, Comparison]:

@@ -98,6 +98,15 @@ def test_a_full_build_scans_the_raw_lines_once(spark, tidy_tables):
     assert len(re.findall(r"FileScan parquet \[[^\]]*line_text", "".join(plans))) == 1
 
 
+def test_the_second_derivation_shuffles_lines_and_never_cells(spark, tidy_tables):
+    plans = []
+    with watching_plans(plans.append):
+        QUERIES["check_recompute"](spark, tidy_tables)
+    (plan,) = (x for x in plans if "AS starts_three" in x)
+    after_shuffles, *_ = plan.split("Exchange hashpartitioning")
+    assert "posexplode" in after_shuffles
+
+
 def test_a_cross_join_cannot_hide_behind_a_checkpoint_or_a_mart(spark, tmp_path):
     months = spark.range(12).toDF("calendar_month")
     pairs = spark.range(3).toDF("staple").crossJoin(months)
