@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def wide_lines(landed: Feed) -> DataFrame:
     columns = checkpointed(_header_columns(headers))
     keys = F.sort_array(F.collect_list(F.struct("offset", "key")))["key"].alias("keys")
     keyed = headers.join(columns.groupBy("header_id").agg(keys), "header_id")
-    placed = Feed(keyed, landed.lines).with_snapshot_column("periods", period_names())
+    placed = replace(landed, catalog=keyed).with_snapshot_column("periods", period_names())
 
     labels = "if(place_is_second, array(commodity, place), array(place, commodity))"
     parsed = _sound_lines(placed).selectExpr(

@@ -11,10 +11,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from pricetrail.operators import lookup
 from pricetrail.plans.ingest import land, landed_feed
 from pricetrail.plans.queries import ingest_releases, load_lookups
 from pricetrail.settings import NEWEST_RELEASES_FROM
-from pricetrail.sources import file_tasks
+from pricetrail.sources import file_tasks, raw
 from pricetrail.sources.file_tasks import write_files
 from pricetrail.sources.lookups import read_lookup, read_lookups, write_lookups
 from pricetrail.sources.marts import MartStore
@@ -22,8 +23,9 @@ from pricetrail.sources.raw import RawZone
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.storage import Location
 from pricetrail.sources.tables import LOOKUP_SCHEMAS, Tables
+from pricetrail.staging.wide import wide_lines
 from tests.support.office import DECEMBER, FEBRUARY, JANUARY, LABELS, Office, line, quoted
-from tests.support.results import Defined, rows, table
+from tests.support.results import Defined, plan_of, rows, table, watching_plans
 
 HEADER = [*LABELS, "2025 May"]
 JOB_FAILED = (Py4JJavaError, PySparkException)
@@ -59,6 +61,33 @@ def test_three_runs_land_every_odd_release_once(spark, odd_tables):
     assert rows(ingest_releases(spark, odd_tables).drop("path")) == sorted(expected)
 
 
+def test_lines_are_shuffled_once_to_land_and_never_to_meet_their_headers(
+    spark, tidy_tables, tmp_path, monkeypatch
+):
+    # Room for the snapshots' names, but not for their headers.
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 1000)
+    plans = []
+    with watching_plans(plans.append):
+        land(Tables(spark, tidy_tables), str(tmp_path))
+    (landing,) = (x for x in plans if "line_text" in x)
+    assert landing.count("Exchange hashpartitioning") == 1
+    reading = plan_of(wide_lines(landed_feed(spark, str(tmp_path))))
+    assert "Exchange" not in reading[: reading.index("read_splits")]
+
+
+def test_long_and_short_files_land_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw, "_LINES_OF_A_SHORT_FILE", 2000)
+    texts = [line("Süd", f"food {number}", number) for number in range(1500)]
+    office = Office().release("L", JANUARY, HEADER, texts)
+    office.release("S", JANUARY, HEADER, texts[:700])
+    office.add("snapshot_lines", *reversed(office.rows["snapshot_lines"]))
+    landing = land(Tables(spark, office.write(tmp_path)), str(tmp_path / "lake"))
+    assert rows(landing.written, "table_id", "line_count") == [("L", 1500), ("S", 700)]
+    for name, count in (("L", 1500), ("S", 700)):
+        (file,) = tmp_path.glob(f"lake/raw/table={name}/*")
+        assert file.read_text("latin-1").splitlines() == [quoted(*HEADER), *texts[:count]]
+
+
 def test_a_stopped_task_leaves_no_file_and_a_repeated_one_changes_none(tmp_path):
     def blocks(*contents):
         for content in contents:
