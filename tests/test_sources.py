@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -105,6 +106,18 @@ def test_a_stopped_task_leaves_no_file_and_a_repeated_one_changes_none(tmp_path)
     assert (tmp_path / "raw/a").read_bytes() == b"onetwo"
 
 
+def test_a_batch_is_written_one_block_at_a_time(tmp_path):
+    block = {"path": "raw/a", "lines": 1, "content": b"x" * 100_000}
+    batch = pa.RecordBatch.from_pylist([block] * 100)
+    tracemalloc.start()
+    try:
+        (receipt,) = write_files(f"file:{tmp_path}", [batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert receipt["byte_count"].to_pylist() == [10_000_000] and peak < 1_000_000
+
+
 def test_releases_within_one_second_land_once_and_apart(spark, tmp_path):
     times = [JANUARY + timedelta(microseconds=part) for part in (0, 1, 500_000)]
     office = Office()
