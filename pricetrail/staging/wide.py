@@ -80,14 +80,16 @@ def wide_lines(landed: Feed) -> DataFrame:
 def price_ranges(wide: DataFrame) -> DataFrame:
     """Each snapshot's and period's range in :func:`wide_lines`, and the line at its top."""
     cells = wide.select(*SNAPSHOT_KEY, "labels", F.inline_outer("cells")).where("value IS NOT NULL")
-    ranges = cells.groupBy(*SNAPSHOT_KEY, "period").agg(
+    # The labels make this an aggregate that sorts. A leading hash settles most comparisons at once.
+    key = [*SNAPSHOT_KEY, "period"]
+    ranges = cells.groupBy(F.hash(*key).alias("key_hash"), *key).agg(
         F.count("*").alias("value_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.min(F.struct(0 - F.col("value"), "labels"))["labels"].alias("top"),
     )
     return ranges.selectExpr(
-        "* EXCEPT (top)", "top.place AS top_place", "top.commodity AS top_commodity"
+        "* EXCEPT (key_hash, top)", "top.place AS top_place", "top.commodity AS top_commodity"
     )
 
 

@@ -171,6 +171,14 @@ def test_landed_files_are_chosen_by_kind_and_age_and_numbered_across_splits(
         landed_feed(spark, lake, tables["source_tables"], kind="cpi")
 
 
+def test_no_task_reads_more_of_a_large_file_than_it_can_sort_as_cells(spark, tmp_path):
+    file = tmp_path / "raw/table=T/updated=20260106T090000.csv"
+    file.parent.mkdir(parents=True)
+    file.write_text("\n".join([quoted(*HEADER), *[line("Süd", "x" * 1000, 1)] * 48_000]), "latin-1")
+    lines = landed_feed(spark, str(tmp_path)).accepted_lines
+    assert lines.count() == 48_000 and lines.rdd.getNumPartitions() >= 5
+
+
 def test_lookups_survive_the_trip_through_csv(spark, odd_tables, tmp_path):
     def texts(frame):
         return sorted(repr([None if x == "" else x for x in row]) for row in frame.collect())
