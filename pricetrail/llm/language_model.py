@@ -35,8 +35,8 @@ from pricetrail.llm.bloom_counts import (
     slices_of,
     tallies,
 )
-from pricetrail.llm.frames import releasing_shuffles, text_or_empty
-from pricetrail.sources.scratch import checkpointed
+from pricetrail.llm.frames import text_or_empty
+from pricetrail.sources.scratch import checkpointed, releasing_shuffles
 
 _BLOCK_BYTES = 8 * BLOCK_CELLS
 _TALLY_KEYS = 1_000_000

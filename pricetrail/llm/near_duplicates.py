@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.batches import text_udf
 from pricetrail.llm.components import connected_components
-from pricetrail.llm.frames import compacted, releasing_shuffles
+from pricetrail.llm.frames import compacted
 from pricetrail.llm.shingles import (
     MINWISE_TOKENS,
     PROPOSAL,
@@ -33,7 +33,7 @@ from pricetrail.llm.shingles import (
     sketches,
 )
 from pricetrail.operators.lookup import Lookup
-from pricetrail.sources.scratch import stored
+from pricetrail.sources.scratch import releasing_shuffles, stored
 
 _CHILDREN = 2
 _PARTNER_GROWTH = 16

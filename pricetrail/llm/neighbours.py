@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import releasing_shuffles
 from pricetrail.llm.graph_tasks import (
     FOUND,
     LINKS,
@@ -24,7 +23,7 @@ from pricetrail.llm.graph_tasks import (
     local_join,
     search_shard,
 )
-from pricetrail.sources.scratch import measured, stored
+from pricetrail.sources.scratch import measured, releasing_shuffles, stored
 
 _NODE = ["shard", "slot"]
 _VECTOR = ["shard", "digest"]

@@ -13,9 +13,11 @@ from pricetrail.plans.export import DATASETS
 from pricetrail.plans.ingest import land
 from pricetrail.plans.refresh import refresh, stale_marts
 from pricetrail.registry import QUERIES
+from pricetrail.sources import scratch
 from pricetrail.sources.editions import EditionStore
 from pricetrail.sources.lookups import write_lookups
 from pricetrail.sources.marts import MARTS, MartStore
+from pricetrail.sources.storage import Location
 from pricetrail.sources.tables import Tables
 from tests.support.office import (
     FEBRUARY,
@@ -68,6 +70,17 @@ def test_a_forced_run_publishes_anew(spark, tidy_tables, lake):
     assert not before.items() & MartStore(spark, str(lake)).versions().items()
 
 
+def test_a_run_frees_the_steps_that_it_stored_and_no_others(spark, tidy_tables, lake, tmp_path):
+    scratch.shared_folder(spark)
+    session = spark.newSession()
+    with pytest.MonkeyPatch.context() as patch:
+        # Other applications may be using the session's checkpoint folder.
+        patch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+        earlier, before = scratch.stored(session.range(3)), list(tmp_path.iterdir())
+        assert refresh(Tables(session, tidy_tables), str(lake), force=True).outcome == "published"
+    assert before and list(tmp_path.iterdir()) == before and earlier.count() == 3
+
+
 def test_a_lost_mart_is_stale_but_an_empty_lake_is_not(spark, lake, tmp_path):
     assert stale_marts(spark, str(tmp_path)) == stale_marts(spark, str(lake)) == []
     shutil.copytree(lake, tmp_path / "copy", ignore=shutil.ignore_patterns("food_verdicts"))
