@@ -21,7 +21,7 @@ from pricetrail.sources.file_tasks import write_files
 from pricetrail.sources.lookups import read_lookup, read_lookups, write_lookups
 from pricetrail.sources.marts import MartStore
 from pricetrail.sources.raw import RawZone
-from pricetrail.sources.scratch import scratch_folder
+from pricetrail.sources.scratch import scratch_folder, stored
 from pricetrail.sources.storage import Location
 from pricetrail.sources.tables import LOOKUP_SCHEMAS, Tables
 from pricetrail.staging.wide import wide_lines
@@ -261,3 +261,10 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(str(Location(spark, shared)))
+
+
+def test_stored_prices_take_less_than_half_the_bytes_of_their_text(spark):
+    prices = "transform(sequence(1, 100), nth -> string(pmod(hash(id, nth), 9000) / 100))"
+    lines = stored(spark.range(2000).selectExpr(f"array_join({prices}, ',') AS cells"))
+    (text_bytes,) = lines.selectExpr("sum(length(cells))").first()
+    assert sum(len(Location(spark, x).read_bytes()) for x in lines.inputFiles()) < text_bytes / 2
