@@ -22,7 +22,7 @@ from pricetrail.plans.refresh import refresh
 from pricetrail.settings import NEWEST_RELEASES_FROM, REPORT_DAY, Settings
 from pricetrail.sources.lookups import describe_columns, read_lookups, write_lookups
 from pricetrail.sources.marts import MartStore
-from pricetrail.sources.scratch import scratch_folder
+from pricetrail.sources.scratch import releasing_scratch, scratch_folder
 from pricetrail.sources.tables import Tables
 from pricetrail.staging.wide import price_ranges, series_coverage
 
@@ -140,7 +140,8 @@ def export_dashboard(
     tables = Tables(spark, folder)
     lake, export = scratch_folder(spark, "lake"), scratch_folder(spark, "export")
     for seen in (tables.fetched_before(newest_from), tables):
-        publish(DraftBuild(seen, lake, Settings(as_of=as_of)))
+        with releasing_scratch(spark):
+            publish(DraftBuild(seen, lake, Settings(as_of=as_of)))
     marts = PublishedBuild(tables, lake)
     if marts.versions:
         export_datasets(marts, export)

@@ -169,6 +169,13 @@ def test_a_blocked_build_leaves_the_last_good_figures_to_export(spark, spoilt_ta
         assert measure_sum == (pytest.approx(sum(sizes)) if sizes else None)
 
 
+def test_the_builds_before_an_export_free_their_stored_steps(spark, tidy_tables, monkeypatch):
+    files = []
+    monkeypatch.setattr(queries, "publish", lambda build: files.extend(build.lines.inputFiles()))
+    queries.export_dashboard(spark, tidy_tables)
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_only_the_views_that_a_statement_names_are_created(spark, lake):
     session = spark.newSession()
     statement = "WITH few AS (FROM Growth SELECT staple) SELECT * FROM few ORDER BY 1 LIMIT 1 -- x"
