@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import compacted, splittable
+from pricetrail.llm.frames import compacted, sized_for, splittable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of links never grows.
     """
     edges = _ordered(links.toDF("one", "other")).distinct()
-    edges, moved = compacted(edges, "count(*)")
+    edges, count = compacted(edges, "count(*)")
+    moved = count
     while moved:
-        parents = splittable(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = splittable(sized_for(parents, count))
         above = parents.selectExpr("high AS low", "parent AS above")
         lifted = edges.join(parents, "high").join(above, "low", "left").selectExpr(
             "if(low = parent, high, parent) AS one",
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "low != parent OR above IS NOT NULL AS moved",
         )
         merged = _ordered(lifted, "moved").groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = compacted(merged, "count_if(moved)")
+        edges, moved = compacted(sized_for(merged, count), "count_if(moved)")
     return edges.selectExpr("high AS id", "low AS component")
 
 

@@ -33,8 +33,16 @@ def compacted(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any
     The tables of ids in a loop are far smaller than the corpus that shuffles are sized for.
     """
     rows, count, *values = measured(frame, "count(*)", *aggregates)
+    return sized_for(rows, count), *values
+
+
+def sized_for(frame: DataFrame, short_rows: int) -> DataFrame:
+    """The frame, with its last step done by no more tasks than so many short rows need.
+
+    Not for a shuffled join: a task that does many of its partitions can run out of memory.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(cores, count // _SHORT_ROWS_PER_TASK, 2)), *values
+    return frame.coalesce(max(cores, short_rows // _SHORT_ROWS_PER_TASK, 2))
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ wanted recall. Every link is confirmed on the full sets.
 Large groups of copies never part, so they are dealt with first. Equal sets share one
 representative. Then each document is linked to a single partner within a block of its node, which
 merges a dense group at linear cost. After that only pairs from different groups are compared.
+
+A crowd of texts that just miss the threshold neither parts nor merges, and no sketch tells its
+pairs from links. Its blocks are compared on their full sets inside the tasks, which pass on only
+the links that join two groups. So the pairs of a crowd never become rows.
 """
 
 from __future__ import annotations
@@ -23,14 +27,16 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.batches import text_udf
 from pricetrail.llm.components import connected_components
-from pricetrail.llm.frames import compacted
+from pricetrail.llm.frames import compacted, sized_for
 from pricetrail.llm.shingles import (
+    LINK,
     MINWISE_TOKENS,
     PROPOSAL,
     SKETCH,
     are_similar,
     propose_links,
     sketches,
+    spanning_links,
 )
 from pricetrail.operators.lookup import Lookup
 from pricetrail.sources.scratch import releasing_shuffles, stored
@@ -39,6 +45,10 @@ _CHILDREN = 2
 _PARTNER_GROWTH = 16
 _MOST_PARTS_OF_A_TIGHT_GROUP = 16
 
+# A block of a crowd holds about as many texts as so many full nodes, or fewer if they are long.
+_NODES_PER_CROWD_BLOCK = 8
+_CROWD_BLOCK_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -101,9 +111,10 @@ def near_duplicate_groups(
     with releasing_shuffles(docs.sparkSession):
         sketched = stored(texts.select("id", sketch("text").alias("of")).select("id", "of.*"))
         linkable = sketched.where("id IS NOT NULL AND size > 0")
-        firsts = _kept(linkable.groupBy("digest").agg(F.min("id").alias("id")))
+        firsts = linkable.groupBy("digest").agg(F.min("id").alias("id"))
+        firsts, count = compacted(firsts, "count(*)")
         sets = stored(linkable.join(firsts, ["digest", "id"]).dropDuplicates(["digest", "id"]))
-        components = _PathJoin(texts, sets, similarity).components()
+        components = _PathJoin(texts, sets, count, similarity).components()
 
     rows = sketched.selectExpr("id AS key", "size", "digest").join(firsts, "digest", "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "id", "key"))
@@ -131,45 +142,66 @@ def drop_near_duplicates(
 
 
 class _PathJoin:
-    """The join of distinct ``sets``: their ``id`` and sketch. ``texts`` has each id's text."""
+    """The join of ``count`` distinct ``sets``: their ``id`` and sketch. ``texts`` has the texts."""
 
-    def __init__(self, texts: DataFrame, sets: DataFrame, similarity: Similarity):
+    def __init__(self, texts: DataFrame, sets: DataFrame, count: int, similarity: Similarity):
         self._texts, self._sets, self._similarity = texts, sets, similarity
+        self._paths = count * similarity.trees * _CHILDREN
         self._threshold = Fraction(similarity.threshold).limit_denominator()
+        self._crowd_block = similarity.node_size * _NODES_PER_CROWD_BLOCK
         self._components = sets.selectExpr("id", "id AS component").limit(0)
+        self._pools = sets.selectExpr("id", "array(id) AS pools").limit(0)
 
     def components(self) -> DataFrame:
         """As :func:`connected_components` gives them for the links."""
         trees = F.explode(F.sequence(F.lit(1), F.lit(self._similarity.trees))).alias("node")
-        nodes = self._children(self._sets.select("id", "tokens", trees))
+        nodes = self._sets.select("id", "tokens", trees).select(self._children(), "id")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
+        nodes = _kept(nodes.join(self._summed(sizes.where("size > 1")), "node"))
 
         is_large = F.col("size") > self._similarity.node_size
-        crowds = _pooled(nodes.where(is_large))
-        sized = crowds.join(_kept(crowds.groupBy("node").count()), "node")
-        blocks = sized.select("node", "id", F.pmod(F.hash("id", "node"), self._blocks_for("count")))
-        first = nodes.where(~is_large).selectExpr("node", "id", "0L AS tile").union(blocks)
-        proposals = self._proposals(_distinct_tiles(first), partners=1)
-        pairs = _kept(proposals.groupBy("id").agg(F.min("other").alias("other")))
+        crowds = self._pooled(nodes.where(is_large))
+        sized = crowds.join(self._summed(crowds.groupBy("node").count()), "node")
+        block = F.pmod(F.hash("id", "node"), F.ceil(F.col("count") / self._similarity.node_size))
+        small = nodes.where(~is_large).selectExpr("node", "id", "0L AS tile")
+        first = _distinct_tiles(small.union(sized.select("node", "id", block)))
+        proposals = self._proposals(first, partners=1)
+        pairs = self._summed(proposals.groupBy("id").agg(F.min("other").alias("other")))
         self._link(pairs)
 
         # A small node was just compared whole, so members that proposed nothing are done with it.
         proposed = nodes.join(pairs, "id", "left")
-        leaves = self._leaves(proposed.where(is_large | F.col("other").isNotNull()))
+        leaves, crowded = self._ends(proposed.where(is_large | F.col("other").isNotNull()))
+        if crowded:
+            self._link_crowds(self._pooled_by_group(reduce(DataFrame.union, crowded)))
         if leaves:
-            self._link_all(_distinct_tiles(self._tiles(reduce(DataFrame.union, leaves))))
+            tiles = reduce(DataFrame.union, leaves).withColumn("tile", F.lit(0))
+            self._link_all(_distinct_tiles(tiles))
         return self._components
 
     def _link_all(self, tiles: DataFrame) -> None:
         """Link a few partners each, then more in the tiles that had more, until none is left."""
-        tiles, partners, unfinished = _kept(tiles), 1, True
+        tiles, partners, unfinished = self._summed(tiles), 1, True
         while unfinished:
             partners *= _PARTNER_GROWTH
             pairs, unfinished = compacted(self._proposals(tiles, partners), "bool_or(has_more)")
             self._link(pairs)
             tiles = tiles.join(pairs.where("has_more"), "tile", "left_semi")
 
-    def _children(self, members: DataFrame) -> DataFrame:
-        """One level down: each ``id`` that shares a ``node``, and its ``size`` and least id."""
+    def _link_crowds(self, pools: DataFrame) -> None:
+        """Merge all groups that have similar members in the same pool, and note who was in it."""
+        width, threshold = self._similarity.shingle_words, self._threshold
+
+        def links(tile: pa.Table) -> pa.Table:
+            return spanning_links(tile, width, threshold)
+
+        self._pools = self._summed(pools.groupBy("id").agg(F.collect_set("node").alias("pools")))
+        texts = self._texts_of(Lookup.of(self._pools.select("id")))
+        tiles = self._tiles(self._census(self._with_component(pools)).join(texts, "id"))
+        self._merge(tiles.groupBy("node", "low", "high").applyInArrow(links, LINK))
+
+    def _children(self) -> Column:
+        """A row for each ``node`` one level down that a member's ``tokens`` lead it to."""
 
         def child(branch: int) -> str:
             chosen = (
@@ -178,69 +210,86 @@ class _PathJoin:
             )
             return f"xxhash64(node, {branch}, {', '.join(chosen)})"
 
-        children = ", ".join(map(child, range(_CHILDREN)))
-        nodes = members.selectExpr(f"explode(array({children})) AS node", "id")
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
-        return _kept(nodes.join(_kept(sizes.where("size > 1")), "node"))
+        return F.explode(F.array(*map(F.expr, map(child, range(_CHILDREN))))).alias("node")
 
-    def _leaves(self, nodes: DataFrame) -> list[DataFrame]:
-        """Branch until each node has few members outside its main group; see :meth:`_census`."""
+    def _ends(self, nodes: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The members of the small and of the crowded nodes in which the paths end.
+
+        A node branches until few of its members are outside its main group; see :meth:`_census`.
+        Beside a large group a block of them is few, since each insider then meets them once.
+        """
         leaves, crowded, most = [], [], self._similarity.node_size
+        nodes = self._with_component(nodes.select("node", "id"))
         for levels_left in reversed(range(self._similarity.levels)):
             fate = f"""CASE
-                WHEN {levels_left} > 0 AND outsiders > {most} THEN 'branch'
-                WHEN greatest(insiders, outsiders) > {most} THEN 'crowded'
-                ELSE 'leaf'
+                WHEN insiders > {most} AND outsiders <= {self._crowd_block} THEN 'crowded'
+                WHEN outsiders <= {most} THEN 'leaf'
+                WHEN {levels_left} > 0 THEN 'branch'
+                ELSE 'crowded'
             END"""
             members, fates = compacted(self._census(nodes), f"collect_set({fate})")
             for name, found in (("leaf", leaves), ("crowded", crowded)):
                 found += [members.where(f"{fate} = '{name}'")] if name in fates else []
             if "branch" not in fates:
                 break
-            nodes = self._children(members.where(f"{fate} = 'branch'").join(self._sets, "id"))
-        if not crowded:
-            return leaves
-        pools = self._pooled_by_group(reduce(DataFrame.union, crowded))
-        outside = [_outside(reduce(DataFrame.union, leaves), pools)] if leaves else []
-        return [*outside, self._census(pools)]
+            branching = members.where(f"{fate} = 'branch'").groupBy("id", "component")
+            parents = branching.agg(F.collect_list("node").alias("nodes")).join(self._sets, "id")
+            parents = parents.select("id", "component", "tokens", F.explode("nodes").alias("node"))
+            nodes = parents.select(self._children(), "id", "component")
+        return leaves, crowded
 
     def _pooled_by_group(self, crowded: DataFrame) -> DataFrame:
         """All nodes that hold much of the same group as one. A sprawling group keeps its parts."""
-        sizes = self._components.groupBy(F.col("component").alias("main")).count()
+        sizes = self._summed(self._components.groupBy(F.col("component").alias("main")).count())
         anchor = F.expr(f"if(insiders * {_MOST_PARTS_OF_A_TIGHT_GROUP} >= count, main, anchor)")
-        return _pooled(crowded.join(_kept(sizes), "main", "left").withColumn("anchor", anchor))
+        return self._pooled(crowded.join(sizes, "main", "left").withColumn("anchor", anchor))
+
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """Nodes with the same ``anchor`` as one. A crowd has a node in every tree."""
+        return self._summed(members.selectExpr("xxhash64(anchor) AS node", "id").distinct())
 
     def _census(self, nodes: DataFrame) -> DataFrame:
         """The members of nodes with several groups, and how many are in and outside the largest."""
-        members = _kept(self._with_component(nodes.select("node", "id")))
+        members = _kept(nodes.select("node", "id", "component"))
         groups = members.groupBy("node", "component").agg(
             F.count("*").alias("count"), F.min("id").alias("anchor")
         )
         largest = F.max(F.struct("count", "component", "anchor"))
-        census = groups.groupBy("node").agg(
+        census = sized_for(groups, self._paths).groupBy("node").agg(
             largest["component"].alias("main"),
             largest["anchor"].alias("anchor"),
             F.max("count").alias("insiders"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        return members.join(_kept(census.where("outsiders > 0")), "node")
+        return members.join(self._summed(census.where("outsiders > 0")), "node")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Pair each block of a node's outsiders with every other block of the node."""
-        outer, inner = self._blocks_for("outsiders"), self._blocks_for("insiders")
+        """Pair each block of a node's outsiders with every other block: ``low`` with ``high``."""
         inside, spread = F.col("component") == F.col("main"), F.xxhash64("id")
+        weight = F.greatest(F.octet_length("text"), F.lit(_CROWD_BLOCK_BYTES // self._crowd_block))
+        blocks = members.groupBy("node").agg(
+            F.ceil(F.sum(F.when(~inside, weight)) / _CROWD_BLOCK_BYTES).alias("outer"),
+            F.ceil(F.sum(F.when(inside, weight)) / _CROWD_BLOCK_BYTES).alias("inner"),
+        )
+        outer, inner = F.col("outer"), F.col("inner")
         block = F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
         others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        paired = members.select("node", "id", block.alias("own"), F.explode(others).alias("other"))
-        tile = F.struct(F.least("own", "other"), F.greatest("own", "other"))
-        return paired.where("own != other").withColumn("tile", tile)
+        paired = members.join(_kept(blocks), "node").select(
+            "node", "component", "text", block.alias("own"), F.explode(others).alias("other")
+        )
+        return paired.where("own != other").selectExpr(
+            "node", "least(own, other) AS low", "greatest(own, other) AS high", "component", "text"
+        )
 
     def _proposals(self, tiles: DataFrame, partners: int) -> DataFrame:
         """Compare the members of each of the :func:`_distinct_tiles`."""
-        member = F.struct("id", "component", "size", "parity")
-        gathered = self._with_component(tiles).join(self._sets, "id").groupBy("tile")
+        pools = F.coalesce("pools", F.array()).alias("pools")
+        members = self._with_component(tiles).join(self._pools, "id", "left").join(self._sets, "id")
+        gathered = members.groupBy("tile").agg(
+            F.collect_list(F.struct("id", "component", pools, "size", "parity")).alias("members")
+        )
         compare = partial(propose_links, threshold=self._threshold, partners=partners)
-        return gathered.agg(F.collect_list(member).alias("members")).mapInArrow(compare, PROPOSAL)
+        return sized_for(gathered, self._paths).mapInArrow(compare, PROPOSAL)
 
     def _link(self, pairs: DataFrame) -> None:
         """Confirm the proposed pairs on their full sets, and merge the groups that they join."""
@@ -251,21 +300,28 @@ class _PathJoin:
             return are_similar(left, right, width, threshold)
 
         ordered = pairs.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
-        pairs = _kept(ordered.distinct())
-        wanted = Lookup.of(pairs.selectExpr("explode(array(id, other)) AS id").distinct())
+        pairs = self._summed(ordered.distinct())
+        ids = pairs.selectExpr("explode(array(id, other)) AS id").distinct()
+        wanted = Lookup.of(sized_for(ids, self._paths))
         if wanted.is_empty:
             return
-        texts = stored(self._texts.dropna().join(wanted.for_join(), "id", "left_semi").distinct())
+        texts = self._texts_of(wanted)
         both = pairs.join(texts, "id").join(texts.toDF("other", "other_text"), "other")
-        links = both.where(similar("text", "other_text")).select("id", "other")
+        self._merge(both.where(similar("text", "other_text")).select("id", "other"))
+
+    def _texts_of(self, ids: Lookup) -> DataFrame:
+        texts = self._texts.dropna().join(ids.for_join(), "id", "left_semi").distinct()
+        return stored(sized_for(texts, self._paths) if ids.is_broadcast else texts)
+
+    def _merge(self, links: DataFrame) -> None:
         self._components = connected_components(links.union(self._components))
 
     def _with_component(self, members: DataFrame) -> DataFrame:
         known = members.join(self._components, "id", "left")
         return known.withColumn("component", F.coalesce("component", "id"))
 
-    def _blocks_for(self, count: str) -> Column:
-        return F.ceil(F.col(count) / self._similarity.node_size)
+    def _summed(self, aggregate: DataFrame) -> DataFrame:
+        return _kept(sized_for(aggregate, self._paths))
 
 
 def _kept(ids: DataFrame) -> DataFrame:
@@ -273,18 +329,6 @@ def _kept(ids: DataFrame) -> DataFrame:
     return compacted(ids)[0]
 
 
-def _pooled(members: DataFrame) -> DataFrame:
-    """Nodes with the same ``anchor`` as one. A crowd of similar texts has a node in every tree."""
-    return _kept(members.selectExpr("xxhash64(anchor) AS node", "id").distinct())
-
-
-def _outside(leaves: DataFrame, pools: DataFrame) -> DataFrame:
-    """The leaves that do not lie wholly in one pool, where their pairs are compared anyway."""
-    shared = leaves.join(pools.withColumnRenamed("node", "pool"), "id")
-    counted = shared.groupBy("node", "pool", "insiders", "outsiders").count()
-    return leaves.join(counted.where("count = insiders + outsiders"), "node", "left_anti")
-
-
 def _distinct_tiles(members: DataFrame) -> DataFrame:
     """Each ``id`` of each ``node`` and ``tile``, with tiles of the same members as one ``tile``."""
     lists = members.groupBy("node", "tile").agg(F.sort_array(F.collect_set("id")).alias("ids"))

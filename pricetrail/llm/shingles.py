@@ -14,15 +14,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from pricetrail.llm.batches import extend_hash, list_array, mix, offsets_of, ranges, spaced_words
+from pricetrail.llm.batches import (
+    chunks,
+    extend_hash,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    spaced_words,
+)
 
 MINWISE_TOKENS = 128
 SKETCH = "struct<size:bigint,digest:binary,tokens:array<smallint>,parity:binary>"
 PROPOSAL = "tile bigint, id bigint, other bigint, has_more boolean"
+LINK = "id bigint, other bigint"
 
 # A parity bitmap has a power of two of bits, about four for each shingle, within these powers.
 _PARITY_POWERS = (7, 19)
 
+# A shingle that more texts hold than this is counted by matrix products, a slab of them at a time.
+_FEW_HOLDERS = 32
+_SHINGLES_PER_SLAB = 2048
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingles of all texts, and the offsets of each text's.
@@ -70,6 +84,52 @@ def are_similar(left: pa.Array, right: pa.Array, width: int, threshold: Fraction
     return pa.array(verdicts[: len(left)], pa.bool_())
 
 
+def spanning_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    """The fewest links that join each ``component`` with all that have a similar ``text``.
+
+    All pairs are compared on their full sets, but there are fewer links than components.
+    """
+    part, whole = threshold.as_integer_ratio()
+    sets = [shingle_sets(texts, width) for texts in chunks(tile["text"].combine_chunks())]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+    overlaps = _overlaps(np.concatenate([shingles for shingles, _ in sets]), sizes)
+    groups, ids, others = tile["component"].to_numpy().copy(), [], []
+    for one in np.flatnonzero(sizes):
+        later = slice(one + 1, None)
+        common = overlaps[one, later].astype(np.int64)
+        similar = common * whole >= (sizes[one] + sizes[later] - common) * part
+        reached = np.unique(groups[later][similar & (groups[later] != groups[one])])
+        if len(reached):
+            ids += [groups[one]] * len(reached)
+            others += reached.tolist()
+            groups[np.isin(groups, reached)] = groups[one]
+    return pa.table({"id": pa.array(ids, pa.int64()), "other": pa.array(others, pa.int64())})
+
+
+def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A matrix that holds, above its diagonal, how many shingles two sets share."""
+    order = np.argsort(shingles, kind="stable")
+    owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+    starts = run_starts(shingles[order])
+    holders = np.diff(starts, append=len(order))
+    overlaps, rare = np.zeros((len(sizes), len(sizes)), np.int32), holders <= _FEW_HOLDERS
+
+    shared = np.flatnonzero(rare)
+    for step in range(1, _FEW_HOLDERS):
+        shared = shared[holders[shared] > step]
+        places = ranges(starts[shared], holders[shared] - step)
+        np.add.at(overlaps, (owners[places], owners[places + step]), 1)
+
+    frequent = np.flatnonzero(~rare)
+    for first in range(0, len(frequent), _SHINGLES_PER_SLAB):
+        slab = frequent[first : first + _SHINGLES_PER_SLAB]
+        held = np.zeros((len(sizes), len(slab)), np.float32)
+        columns = np.repeat(np.arange(len(slab)), holders[slab])
+        held[owners[ranges(starts[slab], holders[slab])], columns] = 1
+        overlaps += (held @ held.T).astype(np.int32)
+    return overlaps
+
+
 def propose_links(
     batches: Iterable[pa.RecordBatch], threshold: Fraction, partners: int
 ) -> Iterator[pa.RecordBatch]:
@@ -77,14 +137,15 @@ def propose_links(
 
     Every shingle flips one bit, so two bitmaps differ in at most as many bits as the sets do in
     shingles: the filter never rejects a similar pair. Each member proposes its first ``partners``
-    from other components, and says whether it ``has_more``.
+    from other components, and says whether it ``has_more``. Members that share one of their
+    ``pools`` have been compared already.
     """
     for batch in batches:
         nodes = batch["members"]
         fields = (field.to_numpy(zero_copy_only=False) for field in nodes.flatten().flatten())
         members = [
-            (key, component, size, 8 * len(parity), int.from_bytes(parity, "little"))
-            for key, component, size, parity in zip(*(field.tolist() for field in fields))
+            (key, component, set(pools), size, 8 * len(parity), int.from_bytes(parity, "little"))
+            for key, component, pools, size, parity in zip(*(field.tolist() for field in fields))
         ]
         spans = pairwise(offsets_of(nodes.value_lengths().to_numpy()))
         proposals = [
@@ -98,13 +159,14 @@ def propose_links(
 
 def _proposals(members: list[tuple], threshold: Fraction, partners: int) -> Iterator[tuple]:
     part, whole = threshold.as_integer_ratio()
-    for key, component, size, bits, parity in members:
+    for key, component, pools, size, bits, parity in members:
         smallest, largest = -(-size * part // whole), size * whole // part
         possible = (
             other
-            for other, its_component, its_size, its_bits, its_parity in members
+            for other, its_component, its_pools, its_size, its_bits, its_parity in members
             if smallest <= its_size <= largest
             and its_component != component
+            and pools.isdisjoint(its_pools)
             and _differing_bits(parity ^ its_parity, bits, its_bits) * (whole + part)
             <= (size + its_size) * (whole - part)
         )

@@ -6,12 +6,14 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pricetrail.llm.components import connected_components
 from pricetrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from pricetrail.llm.queries import near_duplicates
+from pricetrail.llm.shingles import spanning_links
 from tests.llm.support import ODD_TEXTS, documents, frame_of, prose
 from tests.support.results import rows
 
@@ -74,6 +76,36 @@ def test_crowded_nodes_branch_and_are_tiled_without_losing_a_link(spark):
     assert rows(found) == by_all_pairs(docs, 3, 0.85)
 
 
+def test_a_crowd_that_just_misses_the_threshold_gives_no_row_per_pair(spark, monkeypatch):
+    base, frame, counts = prose(130, 1), type(spark.range(0)), []
+    near_misses = [edited(base, 2, n) for n in range(400)]
+    docs = list(enumerate([*near_misses, edited(near_misses[0], 1, 400)]))
+    map_in_arrow = frame.mapInArrow
+
+    def counted(*arguments):
+        proposals = map_in_arrow(*arguments)
+        counts.append(proposals.count())
+        return proposals
+
+    monkeypatch.setattr(frame, "mapInArrow", counted)
+    found = near_duplicate_groups(documents(spark, docs), Similarity(3, 0.85, levels=1))
+    assert rows(found) == by_all_pairs(docs, 3, 0.85)
+    assert sum(counts) < 42 * len(docs)
+
+
+def test_a_tile_gives_the_fewest_links_that_join_its_similar_texts():
+    base, long = prose(120, 1), prose(3000, 2)
+    texts = [edited(base, 1 + n % 4, n) for n in range(80)] + [x or "" for x in ODD_TEXTS * 2]
+    texts += [edited(long, 30 + n, n) for n in range(50)]
+    texts += [" ".join(f"a{n}" for n in range(size)) for size in (22, 19, 16)]
+    docs = list(enumerate(texts))
+    tile = pa.table({"component": range(len(texts)), "text": texts})
+    links = list(zip(*spanning_links(tile, 3, Fraction(85, 100)).to_pydict().values()))
+    expected = {key: group for key, _, group, _ in by_all_pairs(docs, 3, 0.85)}
+    assert smallest_reachable(expected, links) == expected
+    assert len(links) == len(expected) - len(set(expected.values()))
+
+
 def test_one_row_of_each_group_and_key_stays_and_so_do_rows_without_a_key(spark):
     text = prose(100, 1)
     given = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, text), (8, None), (9, None)]
