@@ -1,29 +1,39 @@
 """Byte-level BPE encoding and decoding, written with Spark's higher-order functions.
 
 A word starts as an array of its bytes' ids. A fold then merges the neighbouring pair of lowest
-rank until none is left, looking ranks up in a literal map. The corpus's frequent distinct words
+rank until none is left, looking ranks up in a constant map. The corpus's frequent distinct words
 are folded once and looked up afterwards; a rare word is folded where it stands. No text and no
 token is ever shuffled, only the word counts.
+
+Both tables enter the plan as subqueries. Written into it, they would be parsed anew by every action
+and printed in every description of the plan that the driver keeps.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+from array import array
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.batches import list_array, offsets_of
 from pricetrail.llm.frames import frequent_words, let, text_or_empty, word_counts
 from pricetrail.sources.scratch import measured
 
 # How GPT-2 vocabularies cut a text into words; (?U) makes \s mean Unicode white space in Java.
 WORD_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Spark searches a map from end to end, so a large map is kept as an array of small ones.
+# Spark searches a map from end to end, so a large map is kept as an array of small buckets.
 _WORDS_PER_BUCKET = 2
 
+# In a bucket these stand before a word and before its ids. UTF-8 never uses either byte.
+_WORD_MARK, _IDS_MARK = b"\xff", b"\xfe"
+
 # A pair that a word holds more often than this is merged everywhere in one step.
 _MANY_PAIRS = 32
 
@@ -50,29 +60,46 @@ class BytePairCodec:
         text: str = "text",
         output: str = "token_ids",
         cached_words: int = 300_000,
+        packed: bool = False,
     ) -> DataFrame:
         """Every row with the ids of its whole text as ``output``, replacing a column of that name.
 
         A null or empty text has no ids, and special tokens are ordinary text. Of pairs with equal
         rank the leftmost merges first. Letters and digits are those of the JVM's Unicode version.
         ``cached_words`` bounds the table of frequent words that each task gets; it changes the
-        speed and never the result.
+        speed and never the result. The driver copies that table several times. If it is short of
+        memory, have the table ``packed`` into strings, which take the tasks longer to search.
         """
         words = F.regexp_extract_all(text_or_empty(text), F.lit(self._word_pattern), 0)
         counts = word_counts(docs.select(F.explode(words).alias("word")))
-        table, buckets = self._word_table(frequent_words(counts, cached_words))
+        table, buckets = self._word_table(frequent_words(counts, cached_words), packed)
+
+        # A subquery may not be written inside a lambda. Named here and used exactly once, it is
+        # inlined by the optimiser, so the table is not copied into each row.
+        spare = "_" + max(docs.columns, key=len) + output
+        spare_ranks = spare + "_ranks"
+        tables = {spare: table.scalar(), spare_ranks: self._fold.rank_map(docs.sparkSession)}
 
-        def ids_of_text(known: Column) -> Column:
+        def folded(word: Column) -> Column:
+            return self._fold.ids_of(word, F.col(spare_ranks))
+
+        def from_maps(known: Column) -> Column:
             def ids_of_word(word: Column) -> Column:
-                return F.coalesce(known[_bucket(word, buckets)][word], self._fold.ids_of(word))
+                return F.coalesce(known[_bucket(word, buckets)][word], folded(word))
 
             return F.flatten(F.transform(words, ids_of_word))
 
-        # A subquery may not be written inside a lambda. Named here and used exactly once, it is
-        # inlined by the optimiser, so the table is not copied into each row.
-        spare = "_" + max(docs.columns, key=len) + output
-        with_table = docs.withColumn(spare, table.scalar())
-        return with_table.withColumn(output, let(F.col(spare), ids_of_text)).drop(spare)
+        def from_strings(known: Column) -> Column:
+            def ids_of_word(word: Column) -> Column:
+                found = _ids_in_bucket(known[_bucket(word, buckets)], word)
+                return let(found, lambda x: F.when(x != "", x).otherwise(_listed(folded(word))))
+
+            listed = F.array_join(F.transform(words, ids_of_word), ",")
+            return F.concat(F.lit("["), listed, F.lit("]"))
+
+        found = let(F.col(spare), from_strings if packed else from_maps)
+        ids = F.from_json(found, "array<int>") if packed else found
+        return docs.withColumns(tables).withColumn(output, ids).drop(*tables)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that some ids stand for. Null stays null; null and unknown ids add nothing."""
@@ -84,18 +111,28 @@ class BytePairCodec:
         found = F.transform(ids, lambda token: F.get(table, token)).cast("array<string>")
         return F.array_join(found, "").cast("binary")
 
-    def _word_table(self, words: DataFrame) -> tuple[DataFrame, int]:
-        """One row with the words' ids as an array of maps, and the length of that array."""
-        cores = words.sparkSession.sparkContext.defaultParallelism
-        ids = self._fold.ids_of(F.col("word")).alias("ids")
-        encoded, count = measured(words.repartition(cores).select("word", ids), "count(*)")
+    def _word_table(self, words: DataFrame, packed: bool) -> tuple[DataFrame, int]:
+        """One row with the words' ids as an array of buckets, and the length of that array.
+
+        A bucket is a map, or if ``packed`` a string. That is searched from its end, where its
+        commonest word stands.
+        """
+        spark, word = words.sparkSession, F.col("word")
+        spread = words.repartition(spark.sparkContext.defaultParallelism)
+        ranked = spread.withColumn("ranks", self._fold.rank_map(spark))
+        ids = self._fold.ids_of(word, F.col("ranks")).alias("ids")
+        encoded, count = measured(ranked.select(word, "occurrences", ids), "count(*)")
         buckets = count // _WORDS_PER_BUCKET + 1
-        filled = encoded.groupBy(_bucket(F.col("word"), buckets).alias("id")).agg(
-            F.collect_list(F.struct("word", "ids")).alias("entries")
-        )
-        slots = words.sparkSession.range(buckets).join(filled, "id", "left")
-        ordered = F.sort_array(F.collect_list(F.struct("id", "entries")))
-        return slots.agg(F.transform(ordered, lambda x: F.map_from_entries(x["entries"]))), buckets
+        if packed:
+            entry = F.concat(_mark(_WORD_MARK), word, _mark(_IDS_MARK), _listed(F.col("ids")))
+            by_count = F.sort_array(F.collect_list(F.struct("occurrences", entry.alias("entry"))))
+            entries = F.array_join(by_count["entry"], "")
+        else:
+            entries = F.collect_list(F.struct(word, "ids"))
+        filled = encoded.groupBy(_bucket(word, buckets).alias("id")).agg(entries.alias("entries"))
+        slots = spark.range(buckets).join(filled, "id", "left")
+        table = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
+        return slots.agg(table if packed else F.transform(table, F.map_from_entries)), buckets
 
 
 class _MergeFold:
@@ -112,19 +149,14 @@ class _MergeFold:
         self._id_bits = self._edge.bit_length()
         self._rank_shift = 63 - self._id_bits
         self._byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        self._rank_map = _rank_maps(ranks, 1 << self._id_bits)
 
-        # The pair of a left and a right id is in map number ``left ^ right``, under ``left``.
-        maps: list[dict[int, int]] = [{} for _ in range(1 << self._id_bits)]
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    maps[left ^ right][left] = rank
-        sparse = [entries or None for entries in maps]
-        self._rank_map = _literal(sparse, "array<map<string,int>>").cast("array<map<int,int>>")
-
-    def ids_of(self, word: Column) -> Column:
-        """The ids of a word that is not empty."""
+    def rank_map(self, spark: SparkSession) -> Column:
+        """A subquery for the rank of each pair that merges; see :func:`_rank_maps`."""
+        return spark.createDataFrame(pa.table({"ranks": self._rank_map})).scalar()
+
+    def ids_of(self, word: Column, ranks: Column) -> Column:
+        """The ids of a word that is not empty. ``ranks`` names the :meth:`rank_map`."""
         letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         edge = F.array(F.lit(self._edge))
         ids = _joined(edge, F.transform(letters, lambda byte: self._byte_ids[F.ascii(byte)]), edge)
@@ -137,7 +169,7 @@ class _MergeFold:
                 lambda cells: self._ids(F.slice(cells, 2, F.size(cells) - 2)),
             )
 
-        return let(self._rank_map, fold)
+        return let(ranks, fold)
 
     def _cells(self, ids: Column, rank_map: Column) -> Column:
         def cells(bound: Column) -> Column:
@@ -196,6 +228,21 @@ class _MergeFold:
         return F.transform(cells, self._id)
 
 
+def _rank_maps(ranks: Mapping[bytes, int], count: int) -> pa.ListArray:
+    """One array of maps. A pair of ids has its rank in map ``left ^ right``, under ``left``."""
+    pairs = array("i")
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                pairs.extend((left ^ right, left, rank))
+    triples = np.array(pairs, np.int32).reshape(-1, 3)
+    places, lefts, merged = triples[np.argsort(triples[:, 0], kind="stable")].T
+    offsets = pa.array(offsets_of(np.bincount(places, minlength=count)), pa.int32())
+    maps = pa.MapArray.from_arrays(offsets, pa.array(lefts), pa.array(merged))
+    return list_array(np.array([0, count]), maps)
+
+
 def _joined(*arrays: Column) -> Column:
     # Inside a lambda this is much faster than ``concat``.
     return F.flatten(F.array(*arrays))
@@ -215,6 +262,22 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.hash(word), F.lit(buckets))
 
 
+def _ids_in_bucket(bucket: Column, word: Column) -> Column:
+    """The word's :func:`_listed` ids. They are empty or null if the bucket lacks the word."""
+    rest = F.call_function(
+        "substring_index", bucket, F.concat(_mark(_WORD_MARK), word, _mark(_IDS_MARK)), F.lit(-1)
+    )
+    return F.call_function("substring_index", rest, _mark(_WORD_MARK), F.lit(1))
+
+
+def _mark(byte: bytes) -> Column:
+    return F.lit(byte).cast("string")
+
+
+def _listed(ids: Column) -> Column:
+    return F.array_join(ids.cast("array<string>"), ",")
+
+
 def _literal(value: list, kind: str) -> Column:
     """A large constant, passed as one string that the optimiser folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)

@@ -95,6 +95,23 @@ def test_the_sample_is_encoded_where_it_lies(spark, corpus, sample, byte_library
     assert "aggregate([], Subquery" in plan_of(result)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_the_tables_stay_out_of_the_plan(spark, codec, packed):
+    plan = plan_of(codec.encode(documents(spark, [(1, prose(50, 1))]), packed=packed))
+    assert len(plan) < 100_000
+    assert plan.count("aggregate([], Subquery") == 2
+
+
+@pytest.mark.parametrize("cached_words", [1, 2000])
+def test_a_packed_table_finds_only_whole_words(spark, codec, byte_library, cached_words):
+    digits = ",".join(map(str, byte_library.encode_ordinary("1234567")))
+    texts = [*["1234567"] * 20, "123", "567", "345", digits, "ÿ", "þ", *ODD_TEXTS]
+    docs = documents(spark, enumerate(texts))
+    encoded = codec.encode(docs, cached_words=cached_words, packed=True)
+    expected = [(key, byte_library.encode_ordinary(text or "")) for key, text in enumerate(texts)]
+    assert rows(encoded, "doc_id", "token_ids") == expected
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("theran s\n▁é.=0日🙂\x00", max_size=40), min_size=1, max_size=4))
 def test_every_prefix_is_counted_exactly(counter, piece_library, texts):
