@@ -6,7 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pricetrail.functions.cells import all_readable, is_missing_mark, is_number, map_numbers
+from pricetrail.functions.cells import (
+    all_readable,
+    comma_count,
+    is_missing_mark,
+    is_number,
+    map_numbers,
+)
+from pricetrail.functions.periods import MONTHS_IN_YEAR
 from pricetrail.settings import RETAIL
 from pricetrail.staging.layout import is_staged, month_at
 
@@ -18,18 +25,31 @@ def with_facts(lines: DataFrame) -> DataFrame:
     - ``gives_prices``: some staged cell is a number.
     - ``is_readable``: the line is sound, and all its cells are numbers or missing marks.
     - ``price_count`` and ``last_month_no``: how many prices a retail line has, and its newest.
+
+    Nearly every line is readable and has a usual header. Such a line is never split: without its
+    yearly averages it has a cell per month, and all that do not start with a point are prices.
     """
+    is_retail = f"kind = '{RETAIL}'"
+    year = f"((?:,[^,]*+){{{MONTHS_IN_YEAR}}}),[^,]*+"
+    months = f"regexp_replace(',' || cells, '{year}', '$1')"
     offsets = f"filter({map_numbers('cells', 'nth')}, nth -> {is_staged()})"
-    # Under a usual header, the last offset is also the newest month.
-    candidates = "if(odd_month_nos IS NULL, slice(priced_offsets, -1, 1), priced_offsets)"
-    priced = lines.selectExpr("*", f"if(kind = '{RETAIL}', {offsets}, NULL) AS priced_offsets")
+    priced = lines.selectExpr(
+        "*",
+        f"{all_readable('cells')} IS TRUE AS readable",
+        f"if({is_retail} AND readable AND odd_month_nos IS NULL, {months}, NULL) AS month_cells",
+        f"if({is_retail} AND month_cells IS NULL, {offsets}, NULL) AS priced_offsets",
+    )
+    price_count = comma_count("replace(month_cells, ',.')")
+    months_to_last_price = comma_count("trim(TRAILING ',.' FROM month_cells)")
+    newest_of_cells = f"array_max(transform(priced_offsets, nth -> {month_at()}))"
+    newest_of_text = f"first_month_no + nullif({months_to_last_price}, 0) - 1"
     return priced.selectExpr(
-        "* EXCEPT (priced_offsets)",
+        "* EXCEPT (readable, month_cells, priced_offsets)",
         f"{_any_staged_cell(is_missing_mark, is_number)} AS gives_rows",
         f"{_any_staged_cell(is_number)} AS gives_prices",
-        f"{all_readable('cells')} IS TRUE AS is_readable",
-        "coalesce(array_size(priced_offsets), 0) AS price_count",
-        f"array_max(transform({candidates}, nth -> {month_at()})) AS last_month_no",
+        "readable AS is_readable",
+        f"coalesce({price_count}, array_size(priced_offsets), 0) AS price_count",
+        f"coalesce({newest_of_text}, {newest_of_cells}) AS last_month_no",
     )
 
 

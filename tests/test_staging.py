@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from pricetrail.releases.queries import refused_downloads
 from pricetrail.staging import queries
+from pricetrail.staging.facts import with_facts
 from pricetrail.staging.layout import is_staged, month_at, with_layout
 from pricetrail.staging.lines import split_lines
 from tests.support.office import (
@@ -100,3 +103,34 @@ def test_farmgate_layouts_meet_in_one_panel(spark, tmp_path):
         ("Bean", "north", date(2025, 2, 1), 1, None),
         ("Carp", "tavelora", date(2025, 7, 1), 3, 7.0),
     ]
+
+
+def retail_facts(spark, texts, year_width=13):
+    lines = table(spark, "line_no int, cells string", *enumerate(texts)).selectExpr(
+        "*",
+        "'retail' AS kind",
+        f"{JANUARY_2018} AS first_month_no",
+        "1 AS months_in_period",
+        f"{year_width} AS year_width",
+        "cast(NULL AS array<int>) AS odd_month_nos",
+    )
+    return rows(with_facts(lines), "line_no", "price_count", "last_month_no")
+
+
+def test_prices_of_a_line_are_counted_without_marks_averages_and_unreadable_cells(spark):
+    # Made up for the test: the last five kinds of cell are corrupted on purpose.
+    kinds, choose = [".", "..", "..", "7", "-0.50", "...", ".5", "5.", "", "x"], random.Random(0)
+    lines = [choose.choices(kinds[:used], k=size) for used in (2, 5, 10) for size in range(1, 42)]
+
+    def facts(cells):
+        monthly = [cell for nth, cell in enumerate(cells, start=1) if nth % 13]
+        priced = [nth for nth, cell in enumerate(monthly) if re.fullmatch(r"-?\d+(\.\d+)?", cell)]
+        return len(priced), JANUARY_2018 + priced[-1] if priced else None
+
+    expected = [(nth, *facts(cells)) for nth, cells in enumerate([*lines, []])]
+    assert retail_facts(spark, [*map(",".join, lines), None]) == expected
+
+
+def test_a_usual_line_is_counted_without_dating_each_cell(spark):
+    # Dating any one cell would divide by this width, and fail.
+    assert retail_facts(spark, ["1.5,..,2,."], year_width=0) == [(0, 2, JANUARY_2018 + 2)]
