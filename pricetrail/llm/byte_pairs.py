@@ -15,6 +15,7 @@ import base64
 import json
 from array import array
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,15 @@ from pricetrail.sources.scratch import measured
 # How GPT-2 vocabularies cut a text into words; (?U) makes \s mean Unicode white space in Java.
 WORD_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same words, found sooner: most are runs of letters, which no contraction starts like.
+_LETTERS_FIRST = r"(?U) ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Spark searches a map from end to end, so a large map is kept as an array of small buckets.
 _WORDS_PER_BUCKET = 2
 
+# Common tokens have small ids. This odd factor keeps their pairs from crowding into a few buckets.
+_SCATTER = 0x9E3779B1
+
 # In a bucket these stand before a word and before its ids. UTF-8 never uses either byte.
 _WORD_MARK, _IDS_MARK = b"\xff", b"\xfe"
 
@@ -45,7 +52,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
-        self._word_pattern = word_pattern
+        self._word_pattern = _LETTERS_FIRST if word_pattern == WORD_PATTERN else word_pattern
         self._fold = _MergeFold(ranks)
 
     @classmethod
@@ -114,8 +121,8 @@ class BytePairCodec:
     def _word_table(self, words: DataFrame, packed: bool) -> tuple[DataFrame, int]:
         """One row with the words' ids as an array of buckets, and the length of that array.
 
-        A bucket is a map, or if ``packed`` a string. That is searched from its end, where its
-        commonest word stands.
+        A bucket is a map, or if ``packed`` a string. Its commonest word stands where the search
+        begins: at the start of a map, and at the end of a string.
         """
         spark, word = words.sparkSession, F.col("word")
         spread = words.repartition(spark.sparkContext.defaultParallelism)
@@ -125,10 +132,11 @@ class BytePairCodec:
         buckets = count // _WORDS_PER_BUCKET + 1
         if packed:
             entry = F.concat(_mark(_WORD_MARK), word, _mark(_IDS_MARK), _listed(F.col("ids")))
-            by_count = F.sort_array(F.collect_list(F.struct("occurrences", entry.alias("entry"))))
-            entries = F.array_join(by_count["entry"], "")
         else:
-            entries = F.collect_list(F.struct(word, "ids"))
+            entry = F.struct(word, "ids")
+        counted = F.collect_list(F.struct("occurrences", entry.alias("entry")))
+        by_count = F.sort_array(counted, asc=packed)["entry"]
+        entries = F.array_join(by_count, "") if packed else by_count
         filled = encoded.groupBy(_bucket(word, buckets).alias("id")).agg(entries.alias("entries"))
         slots = spark.range(buckets).join(filled, "id", "left")
         table = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
@@ -139,16 +147,20 @@ class _MergeFold:
     """The expression that encodes one word.
 
     Its state has one integer, a *cell*, for each token so far. From the top bits down a cell holds
-    the rank at which the token merges with the next, its position, and its id. So the smallest
-    cell marks the next merge, and a merge changes only two cells.
+    the rank at which the token merges with the next, its index in the state, and its id. So the
+    smallest cell says which merge is next and where, and a merge needs only two new ranks.
+
+    Spark interprets lambdas, where slicing and joining arrays is far slower than a ``transform``.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        # No token has this id. It stands at both ends of a word, and is the rank of "never".
-        self._edge = max(ranks.values()) + 1
-        self._id_bits = self._edge.bit_length()
+        # No token has this id, so it is the rank of a pair that never merges.
+        unused = max(ranks.values()) + 1
+        self._id_bits = unused.bit_length()
+        self._id_mask = (1 << self._id_bits) - 1
         self._rank_shift = 63 - self._id_bits
-        self._byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        self._never = unused << self._rank_shift
+        self._byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
         self._rank_map = _rank_maps(ranks, 1 << self._id_bits)
 
     def rank_map(self, spark: SparkSession) -> Column:
@@ -158,15 +170,14 @@ class _MergeFold:
     def ids_of(self, word: Column, ranks: Column) -> Column:
         """The ids of a word that is not empty. ``ranks`` names the :meth:`rank_map`."""
         letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        edge = F.array(F.lit(self._edge))
-        ids = _joined(edge, F.transform(letters, lambda byte: self._byte_ids[F.ascii(byte)]), edge)
+        ids = F.transform(letters, lambda byte: self._byte_ids[F.ascii(byte)])
 
         def fold(rank_map: Column) -> Column:
             return F.aggregate(
                 F.array_repeat(F.lit(0), F.octet_length(word) - 1),
                 self._cells(ids, rank_map),
                 lambda cells, _: self._merge_best(cells, rank_map),
-                lambda cells: self._ids(F.slice(cells, 2, F.size(cells) - 2)),
+                lambda cells: F.transform(cells, lambda cell: self._id(cell).cast("int")),
             )
 
         return let(ranks, fold)
@@ -175,7 +186,7 @@ class _MergeFold:
         def cells(bound: Column) -> Column:
             def cell(token: Column, at: Column) -> Column:
                 rank = self._rank(token, F.get(bound, at + 1), rank_map)
-                return rank + F.shiftleft(at.cast("bigint"), self._id_bits) + token
+                return _bits(rank, F.shiftleft(at.cast("bigint"), self._id_bits), token)
 
             return F.transform(bound, cell)
 
@@ -184,68 +195,71 @@ class _MergeFold:
     def _merge_best(self, cells: Column, rank_map: Column) -> Column:
         """The cells after merging the pair of lowest rank.
 
-        A fold cannot stop early. Once no pair merges, the first cell is made negative, so that the
+        A fold cannot stop early. Once no pair merges, the cells are made negative, so that the
         remaining steps need not search a long word again.
         """
-        unranked, position = (1 << self._rank_shift) - 1, -1 << self._id_bits
+        unranked = (1 << self._rank_shift) - 1
 
         def merge_at(best: Column, at: Column) -> Column:
-            before, after = cells[at - 2], cells[at + 1]
-            merged = F.shiftright(best, self._rank_shift).cast("int")
-            changed = F.array(
-                self._rank(self._id(before), merged, rank_map) + before.bitwiseAND(unranked),
-                self._rank(merged, self._id(after), rank_map)
-                + best.bitwiseAND(unranked & position)
-                + merged,
-            )
-            rest = F.slice(cells, at + 2, F.size(cells))
-            once = _joined(F.slice(cells, 1, at - 2), changed, rest)
+            merged = F.shiftright(best, self._rank_shift)
+            rank = self._rank(merged, self._id(F.get(cells, at + 2)), rank_map)
+            joined = _bits(rank, best.bitwiseAND(unranked - self._id_mask), merged)
+
+            def updated(cell: Column, index: Column) -> Column:
+                new_rank = self._rank(self._id(cell), merged, rank_map)
+                earlier = _if(index < at - 1, cell, _bits(new_rank, cell.bitwiseAND(unranked)))
+                moved_up = cell - (1 << self._id_bits)
+                return _if(index > at, moved_up, _if(index < at, earlier, joined))
+
+            once = F.transform(F.array_remove(cells, best), updated)
 
             alike = F.filter(cells, lambda cell: F.shiftright(cell, self._rank_shift) == merged)
             many = (F.size(cells) > _MANY_PAIRS) & (F.size(alike) > _MANY_PAIRS)
-            pair = self._ids(F.slice(cells, at, 2))
-            everywhere = _replace_all(self._ids(cells), pair, F.array(merged))
-            return F.when(many, self._cells(everywhere, rank_map)).otherwise(once)
+            pair = F.array(self._id(best), self._id(cells[at + 1]))
+            everywhere = _replace_all(F.transform(cells, self._id), pair, F.array(merged))
+            return _if(many, self._cells(everywhere, rank_map), once)
 
         def merge(best: Column) -> Column:
-            # Inside a lambda, ``array_position`` ends by throwing, at four times the fold's cost.
-            up_to = F.filter(cells, lambda x: x.bitwiseAND(unranked) <= best.bitwiseAND(unranked))
-            merged = let(F.size(up_to), lambda at: merge_at(best, at))
-            finished = _joined(F.array(F.lit(-1)), F.slice(cells, 2, F.size(cells)))
-            return F.when(best < self._edge << self._rank_shift, merged).otherwise(finished)
+            index = F.shiftright(best.bitwiseAND(unranked), self._id_bits).cast("int")
+            finished = F.transform(cells, lambda cell: cell.bitwiseOR(~self._id_mask))
+            return _if(best < self._never, let(index, lambda at: merge_at(best, at)), finished)
 
-        return F.when(cells[0] < 0, cells).otherwise(let(F.array_min(cells), merge))
+        return _if(cells[0] < 0, cells, let(F.array_min(cells), merge))
 
     def _rank(self, left: Column, right: Column, rank_map: Column) -> Column:
-        """The rank of a pair of ids, in a cell's top bits."""
-        rank = F.coalesce(rank_map[left.bitwiseXOR(right)][left], F.lit(self._edge))
-        return F.shiftleft(rank.cast("bigint"), self._rank_shift)
+        """The rank of a pair of ids, in a cell's top bits. At a word's end ``right`` is null."""
+        place = (left * _SCATTER).bitwiseXOR(right).bitwiseAND(self._id_mask)
+        return F.coalesce(F.shiftleft(rank_map[place][left], self._rank_shift), F.lit(self._never))
 
     def _id(self, cell: Column) -> Column:
-        return cell.bitwiseAND((1 << self._id_bits) - 1).cast("int")
-
-    def _ids(self, cells: Column) -> Column:
-        return F.transform(cells, self._id)
+        return cell.bitwiseAND(self._id_mask)
 
 
 def _rank_maps(ranks: Mapping[bytes, int], count: int) -> pa.ListArray:
-    """One array of maps. A pair of ids has its rank in map ``left ^ right``, under ``left``."""
-    pairs = array("i")
+    """One array of ``count`` maps, a power of two above all ids.
+
+    A pair of ids has its rank in map ``(left * _SCATTER ^ right) % count``, under ``left``.
+    """
+    pairs = array("q")
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                pairs.extend((left ^ right, left, rank))
-    triples = np.array(pairs, np.int32).reshape(-1, 3)
+                pairs.extend(((left * _SCATTER ^ right) % count, left, rank))
+    triples = np.array(pairs, np.int64).reshape(-1, 3)
     places, lefts, merged = triples[np.argsort(triples[:, 0], kind="stable")].T
     offsets = pa.array(offsets_of(np.bincount(places, minlength=count)), pa.int32())
     maps = pa.MapArray.from_arrays(offsets, pa.array(lefts), pa.array(merged))
     return list_array(np.array([0, count]), maps)
 
 
-def _joined(*arrays: Column) -> Column:
-    # Inside a lambda this is much faster than ``concat``.
-    return F.flatten(F.array(*arrays))
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    # Inside a lambda this is faster than ``when``.
+    return F.call_function("if", condition, then, otherwise)
+
+
+def _bits(*fields: Column) -> Column:
+    return reduce(lambda left, right: left.bitwiseOR(right), fields)
 
 
 def _replace_all(ids: Column, old: Column, new: Column) -> Column:
@@ -255,7 +269,7 @@ def _replace_all(ids: Column, old: Column, new: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(values.cast("array<string>"), "  "), F.lit(" "))
 
     replaced = F.replace(written(ids), written(old), written(new))
-    return F.split(F.trim(replaced), "  ").cast("array<int>")
+    return F.split(F.trim(replaced), "  ").cast("array<bigint>")
 
 
 def _bucket(word: Column, buckets: int) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -112,6 +113,36 @@ def test_a_packed_table_finds_only_whole_words(spark, codec, byte_library, cache
     assert rows(encoded, "doc_id", "token_ids") == expected
 
 
+def test_common_pairs_do_not_crowd_into_a_few_buckets(spark, codec):
+    sizes = F.transform("buckets", lambda bucket: F.size(bucket))
+    ranks = spark.range(1).select(codec._fold.rank_map(spark).alias("buckets"))
+    assert ranks.select(F.array_max(sizes)).first()[0] <= 16
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_merge_does_not_slice_its_word(spark, codec, packed):
+    plan = plan_of(codec.encode(documents(spark, [(1, "one")]), packed=packed))
+    assert "array_min(" in plan
+    assert "slice(" not in plan
+
+
+def test_rare_words_merge_at_either_end_and_leftmost_first(spark, codec, byte_library):
+    short = ["".join(x) for size in range(1, 7) for x in product("anté", repeat=size)]
+    runs = [f"x{unit * count}y" for unit in ("a", "an", "é") for count in range(30, 70)]
+    texts = ["\n".join(short), " ".join(short), " ".join(runs)]
+    encoded = codec.encode(documents(spark, enumerate(texts)), cached_words=0)
+    expected = list(enumerate(map(byte_library.encode_ordinary, texts)))
+    assert rows(encoded, "doc_id", "token_ids") == expected
+
+
+def test_trying_letters_first_cuts_the_same_words(spark, codec):
+    texts = ["".join(x) for x in product("'strevmldSé1. \n\u2003", repeat=4)]
+    used, published = (
+        F.regexp_extract_all("text", F.lit(x), 0) for x in (codec._word_pattern, WORD_PATTERN)
+    )
+    assert spark.createDataFrame(pa.table({"text": texts})).where(used != published).take(1) == []
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("theran s\n▁é.=0日🙂\x00", max_size=40), min_size=1, max_size=4))
 def test_every_prefix_is_counted_exactly(counter, piece_library, texts):
