@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from pricetrail.session import get_session
 from tests.support.odd_office import odd_office
-from tests.support.office import Office, tidy_office
+from tests.support.office import Office, tidy_office, untidy_office
 from tests.support.results import assert_scalable, watching_plans
 
 # Tests plan much and compute little, so the quick compiler alone is fastest.
@@ -66,3 +66,9 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tidy_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables that pass every check."""
     return tidy_office().write(tmp_path_factory.mktemp("tidy"))
+
+
+@pytest.fixture(scope="session")
+def untidy_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tidy tables with null and repeated keys and lines added."""
+    return untidy_office().write(tmp_path_factory.mktemp("untidy"))

@@ -87,6 +87,19 @@ def test_a_mismatch_shows_its_key_and_both_values(faulty):
     assert subject["actual"]["store_cut"] - subject["expected"]["store_cut"] == pytest.approx(1e-6)
 
 
+def test_the_second_derivation_copes_with_nulls_repeats_and_gaps(spark, untidy_tables):
+    # The staple without a name has no match in the two marts that it reaches.
+    assert rows(recompute.mismatch_counts(FullBuild.over(spark, untidy_tables))) == [
+        ("farmer_share", 601, 0),
+        ("growth", 6, 1),
+        ("pass_through", 4, 0),
+        ("staple_changes", 1133, 0),
+        ("verdicts", 4, 0),
+        ("wholesale_split", 601, 0),
+        ("yearly_changes", 5, 1),
+    ]
+
+
 def test_mart_rules_count_each_planted_mistake(faulty):
     assert rows(rules.tally(marts.mart_rules(faulty)), "rule", "violations") == [
         ("band_sane", 2),

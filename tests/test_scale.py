@@ -107,6 +107,19 @@ def test_the_second_derivation_shuffles_lines_and_never_cells(spark, tidy_tables
     assert "posexplode" in after_shuffles
 
 
+def test_the_second_derivation_reads_its_months_once_per_use(spark, tidy_tables):
+    plans = []
+    with watching_plans(plans.append):
+        plans.append(plan_of(QUERIES["check_recompute"](spark, tidy_tables)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bstore#", "".join(plans))) == 2
+    assert len(re.findall(r"Scan ExistingRDD\[[^\]]*\bspan#", "".join(plans))) == 3
+
+    # Store prices go from their lines into the checksums, and are neither stored nor shuffled.
+    (plan,) = (x for x in plans if "AS change_year" in x)
+    _, below_changes = plan.rsplit("AS change_year", 1)
+    assert "posexplode(split(cells" in below_changes.split("Exchange")[0]
+
+
 def test_a_cross_join_cannot_hide_behind_a_checkpoint_or_a_mart(spark, tmp_path):
     months = spark.range(12).toDF("calendar_month")
     pairs = spark.range(3).toDF("staple").crossJoin(months)
