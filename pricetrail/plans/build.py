Read only the needed part of each stored step in publish_marts

Symptom: publish_marts went through its stored lines, chains and drafts again and again, mostly for rows that it then dropped or only counted.
Evidence: On 0.13 GB, 18 scans read 7,099,435 rows from 446,044 stored lines, though most want one kind of table or the latest release. Seven scans went through all 130,212 chains for the nation's. Counting the six drafts took 12 more stages over 1,722,720 rows.
Fix: Lines are stored in folders by kind of table and rank of release, written without a sort. The nation's chains are set aside once. Each draft is counted while it is written; published rows are still counted as a reader finds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2371 -> 1392 s, shuffle 4.90 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 6.36 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 320 -> 274 MB; at 6 GB of input CPU 7846 -> 5912 s, shuffle 40.63 -> 39.57 GB, spill 0.00 -> 0.00 GB, read 64.52 -> 37.94 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1443 -> 1334 s, shuffle 4.38 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 6.13 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 319 -> 274 MB.

@@ -232,13 +232,13 @@ def _kept(name: str) -> property:
 class FullBuild(Build):
     """A build for runs that need every mart and every check.
 
-    The raw lines are scanned once. The chains of all steps and places are made from the stored
-    result, and each mart is computed once.
+    The raw lines are scanned once, and stored by kind and rank, of which most readers want only
+    some. The chains of all steps and places are made from that, and each mart is computed once.
     """
 
     @computed_once
     def lines(self) -> DataFrame:
-        return stored(super().lines)
+        return stored(super().lines, partition_by=["kind", "snapshot_rank"])
 
     @computed_once
     def cpi(self) -> DataFrame:
@@ -251,6 +251,13 @@ class FullBuild(Build):
     def chains(self, *steps: str, places: DataFrame | None = None) -> DataFrame:
         return self._all_chains
 
+    @computed_once
+    def national_chains(self) -> DataFrame:
+        """Set aside once, so that their many readers need not go through every place's chains."""
+        return checkpointed(super().national_chains)
+
+    national_store_chains = national_chains
+
     def keep(self, name: str, mart: DataFrame) -> DataFrame:
         """Compute a mart for all who will read it."""
         return checkpointed(mart)
@@ -277,6 +284,10 @@ class DraftBuild(FullBuild):
     def keep(self, name: str, mart: DataFrame) -> DataFrame:
         return self._store.draft(name, mart, self.version)
 
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each of the six marts, as counted while it was written."""
+        return {name: self._store.drafted_rows[name] for name in self.marts()}
+
     def release(self, names: Iterable[str] = MARTS) -> None:
         """Switch the lake's readers over to these marts, whether or not they were checked."""
         self._store.release(self.marts(names), self.version)

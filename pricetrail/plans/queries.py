@@ -72,7 +72,7 @@ def publish_marts(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) ->
     build = DraftBuild(Tables(spark, folder), lake, Settings(as_of=as_of))
     result = publish(build)
     store = MartStore(spark, lake)
-    built = concurrently(spark, {name: rows.count for name, rows in build.marts().items()})
+    built = build.row_counts()
     found = concurrently(spark, {name: store.read(name).count for name in store.versions()})
     gate = (result.blocking_violations, result.warnings, result.published)
     return summary_frame(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.sources.editions import EditionStore
@@ -24,10 +24,20 @@ def mart_order(name: str) -> list[Column]:
 
 
 class MartStore(EditionStore):
-    """Reads and publishes the marts under a lake's root, each written in its order."""
+    """Reads and publishes the marts under a lake's root, each written in its order.
+
+    Attributes:
+        drafted_rows: The number of rows in the last draft of each mart that this store wrote.
+    """
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, f"{lake}/mart")
+        self.drafted_rows: dict[str, int] = {}
 
     def draft(self, name: str, rows: DataFrame, version: str) -> DataFrame:
-        return super().draft(name, rows.orderBy(*mart_order(name)), version)
+        # Counted after the sort, which reads its input a second time to choose its ranges.
+        written = Observation()
+        ordered = rows.orderBy(*mart_order(name)).observe(written, F.count("*").alias("rows"))
+        draft = super().draft(name, ordered, version)
+        self.drafted_rows[name] = written.get["rows"]
+        return draft

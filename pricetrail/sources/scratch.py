@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,11 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.session import is_local
+from pricetrail.session import is_local, set_defaults
 from pricetrail.sources.storage import Location
 
 _SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Up to this many folders, a task writes to each as its rows come, instead of sorting them first.
+_OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _choosing_folder = threading.Lock()
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
@@ -55,15 +57,23 @@ def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any,
     return rows, *(values[name] for name in named)
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into Parquet: for large results whose readers need only a part."""
+def stored(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the frame once into Parquet: for large results whose readers need only a part.
+
+    ``partition_by`` names columns of few values, which then come last. A filter on them leaves the
+    other rows' files unopened.
+    """
     spark = frame.sparkSession
     folder = Location(spark, scratch_folder(spark, "model"))
     if (made := _short_lived.get()) is not None:
         made.append(folder)
     path = f"{folder}/rows"
     # Prices as text hardly repeat, so only a codec with entropy coding makes them much smaller.
-    frame.write.option("compression", "zstd").parquet(path)
+    writer = frame.write.option("compression", "zstd")
+    if partition_by:
+        set_defaults(spark, _OPEN_WRITERS)
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

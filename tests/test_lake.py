@@ -53,6 +53,18 @@ def test_a_warning_is_kept_but_does_not_block(spark, lake):
     assert rows(spark.read.parquet(str(finding)), "months_behind") == [(49,)]
 
 
+def test_a_build_with_nulls_and_repeats_is_counted_in_full_and_blocked(spark, untidy_tables):
+    blocked = (220, 7, False, None)
+    assert rows(queries.publish_marts(spark, untidy_tables)) == [
+        ("change_only_monthly", 93, *blocked),
+        ("farmer_share_monthly", 601, *blocked),
+        ("food_verdicts", 4, *blocked),
+        ("growth_since_2018", 6, *blocked),
+        ("price_changes_yearly", 5, *blocked),
+        ("seasonal_baseline", 48, *blocked),
+    ]
+
+
 def test_daily_runs_publish_skip_block_and_try_again(spark, spoilt_tables):
     good = (2 * 3 * 8 * 12, date(2025, 12, 1))
     assert rows(queries.daily_refresh(spark, spoilt_tables)) == [

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
 from pricetrail.operators import folding, lookup
+from pricetrail.plans.build import DraftBuild, FullBuild
 from pricetrail.registry import QUERIES
-from pricetrail.sources.marts import MartStore
+from pricetrail.sources.marts import MARTS, MartStore
 from pricetrail.sources.scratch import checkpointed, measured, shared_folder
+from pricetrail.sources.tables import Tables
 from tests.support.office import (
     INDEX_LABELS,
     JANUARY,
+    NATION,
     TIDY_HEADER,
     line,
     tidy_lines,
@@ -25,6 +29,7 @@ from tests.support.results import (
     assert_same_rows,
     assert_scalable,
     plan_of,
+    rows,
     running,
     watching_plans,
 )
@@ -98,6 +103,28 @@ def test_a_full_build_scans_the_raw_lines_once(spark, tidy_tables):
     assert len(re.findall(r"FileScan parquet \[[^\]]*line_text", "".join(plans))) == 1
 
 
+def test_readers_of_the_latest_store_lines_open_no_other_lines(spark, hot_tables):
+    build = FullBuild.over(spark, hot_tables)
+    assert re.search(r"PartitionFilters: \[[^\]]*kind#[^\]]*rank#", plan_of(build.retail_lines))
+    files = build.lines.selectExpr("input_file_name() AS file", "kind", "snapshot_rank").distinct()
+    assert len(rows(files)) == len(set(rows(files, "file")))
+
+
+def test_the_nations_chains_are_picked_out_once(spark, tidy_tables):
+    plans = []
+    with watching_plans(plans.append):
+        QUERIES["check_mart_rules"](spark, tidy_tables)
+    picked = rf"Filter .*= {NATION}\).*\n.*Scan ExistingRDD\[.*retail_yield#"
+    assert len(re.findall(picked, "".join(plans))) == 1
+
+
+def test_drafts_are_counted_without_reading_them_again(spark, tidy_tables, tmp_path):
+    build, defined = DraftBuild(Tables(spark, tidy_tables), str(tmp_path)), Defined(tidy_tables)
+    build.marts()
+    shutil.rmtree(tmp_path / "mart")
+    assert build.row_counts() == {name: len(defined[name]) for name in MARTS}
+
+
 def test_the_second_derivation_shuffles_lines_and_never_cells(spark, tidy_tables):
     plans = []
     with watching_plans(plans.append):
