Share latest rows and medians among the datasets of export_dashboard

Symptom: export_dashboard went back to the whole share mart for nearly every dataset, and worked out both sets of medians twice.
Evidence: On 0.13 GB, the export scanned the share mart 14 times for 14,832,362 rows, mostly to find its 26,828 latest ones. The newest move shuffled 1,508,242 rows to compare each place's last two months.
Fix: The latest rows and the two medians are worked out once per export and shared. The newest move reads only as far back as the place that lags most needs, which skips the files of earlier months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5194 -> 4791 s, shuffle 10.33 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 12.85 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 320 -> 274 MB; at 6 GB of input CPU 23358 -> 19089 s, shuffle 83.94 -> 80.27 GB, spill 0.00 -> 0.00 GB, read 115.33 -> 75.94 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 505 -> 403 MB; with hot keys, at 1 GB of input CPU 4803 -> 3962 s, shuffle 8.77 -> 8.48 GB, spill 0.00 -> 0.00 GB, read 17.53 -> 11.36 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 320 -> 274 MB.

@@ -13,6 +13,7 @@ from pricetrail.concurrency import computed_once, concurrently
 from pricetrail.functions.places import IS_NATIONAL
 from pricetrail.models import chains, growth, inflation, retail, seasons, shares, staples, verdicts
 from pricetrail.models.spans import Spans
+from pricetrail.serving import rankings, split
 from pricetrail.settings import CPI, FARMGATE, RETAIL, STEPS, WHOLESALE, Settings
 from pricetrail.sources.marts import MARTS, MartStore
 from pricetrail.sources.scratch import checkpointed, measured, stored
@@ -317,3 +318,18 @@ class PublishedBuild(Build):
         return self.shares.where(IS_NATIONAL)
 
     stored_shares = national_shares
+
+    # What several of the readers' figures draw on
+
+    @computed_once
+    def latest_shares(self) -> DataFrame:
+        """Each series' newest row, which is all that most figures need of the share mart."""
+        return checkpointed(self.shares.where("is_latest"))
+
+    @computed_once
+    def median_parts(self) -> DataFrame:
+        return checkpointed(split.median_parts(self.food_verdicts))
+
+    @computed_once
+    def up_down_summary(self) -> DataFrame:
+        return checkpointed(rankings.up_down_summary(self.food_verdicts))

@@ -28,18 +28,17 @@ class Dataset(NamedTuple):
 
 
 DATASETS = {
-    "price_split": Dataset("farmer", lambda marts: split.price_split(marts.shares)),
-    "typical_split": Dataset("traders", lambda marts: split.typical_split(marts.shares)),
-    "median_parts": Dataset(
-        "trader_part_now", lambda marts: split.median_parts(marts.food_verdicts)
-    ),
+    "price_split": Dataset("farmer", lambda marts: split.price_split(marts.latest_shares)),
+    "typical_split": Dataset("traders", lambda marts: split.typical_split(marts.latest_shares)),
+    "median_parts": Dataset("trader_part_now", lambda marts: marts.median_parts),
     "store_outran_farm": Dataset(
         "store_lead", lambda marts: rankings.store_outran_farm(marts.growth_since_2018)
     ),
-    "up_down_summary": Dataset(
-        "median_down", lambda marts: rankings.up_down_summary(marts.food_verdicts)
+    "up_down_summary": Dataset("median_down", lambda marts: marts.up_down_summary),
+    "newest_move": Dataset(
+        "share_now",
+        lambda marts: split.newest_move(split.newest_months(marts.shares, marts.latest_shares)),
     ),
-    "newest_move": Dataset("share_now", lambda marts: split.newest_move(marts.shares)),
     "national_series": Dataset(
         "price", lambda marts: charts.national_series(marts.national_shares)
     ),
@@ -61,7 +60,7 @@ DATASETS = {
     ),
     "food_cards": Dataset(
         "middle_change",
-        lambda marts: cards.food_cards(verdicts=marts.food_verdicts, shares=marts.national_shares),
+        lambda marts: cards.food_cards(verdicts=marts.food_verdicts, shares=marts.latest_shares),
     ),
     "change_only_cards": Dataset(
         "store_year",
@@ -71,7 +70,7 @@ DATASETS = {
     ),
     "basket_receipts": Dataset(
         "traders",
-        lambda marts: baskets.basket_receipts(marts.tables["basket_lines"], marts.national_shares),
+        lambda marts: baskets.basket_receipts(marts.tables["basket_lines"], marts.latest_shares),
     ),
     "fines_total": Dataset(
         "total_fine", lambda marts: claims.fines_total(marts.tables["public_claims"])
@@ -79,7 +78,12 @@ DATASETS = {
     "short_version": Dataset(
         "farmer",
         lambda marts: headlines.short_version(
-            marts.national_shares, marts.food_verdicts, marts.growth_since_2018, _CRISIS
+            marts.national_shares,
+            marts.food_verdicts,
+            marts.growth_since_2018,
+            _CRISIS,
+            latest=marts.latest_shares,
+            medians={"parts": marts.median_parts, "moves": marts.up_down_summary},
         ),
     ),
     "mart_summary": Dataset(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,14 +26,24 @@ class Crisis:
 
 
 def short_version(
-    shares: DataFrame, verdicts: DataFrame, growth: DataFrame, crisis: Crisis
+    shares: DataFrame,
+    verdicts: DataFrame,
+    growth: DataFrame,
+    crisis: Crisis,
+    *,
+    latest: DataFrame | None = None,
+    medians: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """The twelve headline numbers, each taken from the function that shows it in full."""
+    """The twelve headline numbers, each taken from the function that shows it in full.
+
+    A caller that has them already can give the ``latest`` rows of the shares, and the ``medians``:
+    :func:`median_parts` as ``parts`` and :func:`up_down_summary` as ``moves``.
+    """
     hook_shares = shares.where(F.col("staple") == crisis.hook_staple)
     hook = episode_low(episode(hook_shares, crisis.first_month, crisis.last_month))
-    latest = latest_national(shares)
+    latest = latest_national(shares if latest is None else latest)
     splits = latest_split(latest)
-    medians = concurrently(
+    medians = medians or concurrently(
         shares.sparkSession,
         {"parts": lambda: median_parts(verdicts), "moves": lambda: up_down_summary(verdicts)},
     )

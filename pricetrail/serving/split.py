@@ -63,6 +63,17 @@ def median_parts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def newest_months(shares: DataFrame, latest: DataFrame) -> DataFrame:
+    """The shares as far back as :func:`newest_move` looks in any place, given their latest rows.
+
+    The share mart is written in month order, so the files of earlier months are skipped.
+    """
+    monthly = latest.where("months_in_period = 1")
+    newest = monthly.groupBy("geo_code").agg(F.max("month").alias("month"))
+    (since,) = newest.selectExpr("string(add_months(min(month), -1))").first()
+    return shares.where(F.col("month") >= F.lit(since).cast("date"))
+
+
 def newest_move(shares: DataFrame) -> DataFrame:
     """Each place's largest whole-number move in a farmer's share, in its newest month."""
     monthly = shares.where("months_in_period = 1").selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 
@@ -9,10 +10,12 @@ import pytest
 
 from pricetrail import cli
 from pricetrail.plans import queries, views
-from pricetrail.plans.export import DATASETS
+from pricetrail.plans.build import DraftBuild, PublishedBuild
+from pricetrail.plans.export import DATASETS, export_datasets
 from pricetrail.plans.ingest import land
 from pricetrail.plans.refresh import refresh, stale_marts
 from pricetrail.registry import QUERIES
+from pricetrail.serving import split
 from pricetrail.sources import scratch
 from pricetrail.sources.editions import EditionStore
 from pricetrail.sources.lookups import write_lookups
@@ -28,7 +31,7 @@ from tests.support.office import (
     tidy_lines,
     tidy_office,
 )
-from tests.support.results import Defined, assert_same_rows, rows
+from tests.support.results import Defined, assert_same_rows, rows, table, watching_plans
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +176,43 @@ def test_the_export_holds_each_figure_and_changes_no_mart(spark, lake, tidy_tabl
     assert MartStore(spark, str(lake)).versions() == before
 
 
+def test_the_export_works_out_shared_rows_and_medians_once(spark, lake, tidy_tables, tmp_path):
+    plans = []
+    with watching_plans(plans.append):
+        export_datasets(PublishedBuild(Tables(spark, tidy_tables), str(lake)), str(tmp_path))
+    # One scan picks out the latest rows, and the other reads only the newest months.
+    scans = re.findall(r"FileScan parquet \[[^\]]*is_latest#.*", "".join(plans))
+    assert sorted(">= 2025-11-01" in scan for scan in scans) == [False, True]
+    assert sum("rangepartitioning(measure#" in plan for plan in plans) == 2
+
+
+def test_shared_rows_give_the_same_figures_despite_nulls_and_gaps(spark, untidy_tables, tmp_path):
+    tables, lake, out = Tables(spark, untidy_tables), f"{tmp_path}/lake", f"{tmp_path}/out"
+    DraftBuild(tables, lake).release()
+    export_datasets(PublishedBuild(tables, lake), out)
+    for name in ("price_split", "typical_split", "newest_move", "food_cards", "short_version"):
+        alone = QUERIES[name](spark, untidy_tables, lake=lake)
+        assert_same_rows(EditionStore(spark, out).read(name).toArrow(), alone.toArrow())
+
+
+def test_the_newest_months_reach_back_to_a_place_that_lags(spark):
+    history = [("ahead", 1, range(1, 9)), ("behind", 1, range(1, 6)), ("quarterly", 3, [1])]
+    shares = table(
+        spark,
+        """staple string, geo_code string, months_in_period int, month date, is_latest boolean,
+           farmer_share double""",
+        *(
+            (None, place, span, date(2025, month, 1), month == max(months), month / 10)
+            for place, span, months in history * 2
+            for month in months
+        ),
+    )
+    recent = split.newest_months(shares, shares.where("is_latest"))
+    assert min(rows(recent, "month")) == (date(2025, 4, 1),)
+    assert rows(split.newest_move(recent)) == rows(split.newest_move(shares)) != []
+    assert split.newest_months(shares, shares.limit(0)).isEmpty()
+
+
 def test_a_blocked_build_leaves_the_last_good_figures_to_export(spark, spoilt_tables, tidy_tables):
     defined = Defined(tidy_tables)
     for name, row_count, measure_sum in rows(queries.export_dashboard(spark, spoilt_tables)):
